@@ -1,0 +1,12 @@
+-- Each vocabulary term with its patterns under the word rule and the token rule.
+SELECT term_id, skill_name,
+       CASE WHEN starts_in_word THEN '(^|[^\pL\pN_])' ELSE '[\pL\pN_]' END || literal
+           || CASE WHEN ends_in_word THEN '($|[^\pL\pN_])' ELSE '[\pL\pN_]' END AS word_pattern,
+       CASE WHEN starts_in_word THEN '(^|[^\pL\pN_])' ELSE '' END || literal
+           || CASE WHEN ends_in_word THEN '($|[^\pL\pN_])' ELSE '' END AS token_pattern
+FROM (
+    SELECT *, '\Q' || lower(skill_name) || '\E' AS literal,
+           regexp_matches(skill_name, '^[\pL\pN_]') AS starts_in_word,
+           regexp_matches(skill_name, '[\pL\pN_]$') AS ends_in_word
+    FROM skill_terms
+)
