@@ -193,7 +193,7 @@ def salary_by_skill(warehouse: Warehouse) -> DataFrame:
             F.count_if(paid & F.col("salary_is_predicted")).alias("predicted"),
             F.try_divide(F.sum("salary_min").cast("double"), F.count("salary_min")).alias("mean_salary"),
         )
-        .join(exact_median(jobs, "skill_name", "salary_min", band_width=1000), "skill_name", "left")
+        .join(exact_median(jobs, "skill_name", "salary_min", band_width=100), "skill_name", "left")
         .withColumnRenamed("median", "median_salary")
     )
 

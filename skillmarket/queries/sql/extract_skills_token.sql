@@ -1,4 +1 @@
-SELECT ingest_seq, skill_name, regexp_matches(lower(description), word_pattern) AS by_word_rule
-FROM raw_postings
-JOIN ${term_patterns} ON CASE WHEN contains(lower(description), lower(skill_name))
-                              THEN regexp_matches(lower(description), token_pattern) END
+SELECT ingest_seq, skill_name, by_word_rule FROM ${term_matches} GROUP BY ALL HAVING bool_or(by_token_rule)

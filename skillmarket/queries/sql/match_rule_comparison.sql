@@ -1,6 +1,4 @@
-SELECT skill_name, count(ingest_seq) AS substring_rows,
-       count(*) FILTER (regexp_matches(lower(description), word_pattern)) AS word_rows,
-       count(*) FILTER (regexp_matches(lower(description), token_pattern)) AS token_rows
-FROM ${term_patterns}
-LEFT JOIN raw_postings ON contains(lower(description), lower(skill_name))
+SELECT skill_name, count(ingest_seq) AS substring_rows, count(*) FILTER (by_word_rule) AS word_rows,
+       count(*) FILTER (by_token_rule) AS token_rows
+FROM skill_terms LEFT JOIN ${term_matches} USING (skill_name)
 GROUP BY skill_name

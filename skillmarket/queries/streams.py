@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillmarket.operators.job_views import jobs_changed_by_load
 from skillmarket.queries.common import flat, output_folder, read_vocabulary, working_copy
 from skillmarket.schemas import JOB_KEY
-from skillmarket.sources.tables import table_path
+from skillmarket.sources.tables import spread_if_small, table_path
 from skillmarket.sources.warehouse import open_warehouse
 from skillmarket.streaming.daily_counts import track_daily_counts
 from skillmarket.streaming.fetch_health import track_fetch_health
@@ -22,10 +22,14 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_landing(spark, table_path(data_dir, table), table)
 
 
+def _postings_to_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(_stream(spark, data_dir, "raw_postings"), table_path(data_dir, "raw_postings"))
+
+
 def refresh_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landed snapshots into a copy of the warehouse, and return the jobs that are new or gained skills."""
     stored, folder = working_copy(spark, data_dir, output)
-    refresh_from_stream(_stream(spark, data_dir, "raw_postings"), folder, read_vocabulary(spark, data_dir))
+    refresh_from_stream(_postings_to_tag(spark, data_dir), folder, read_vocabulary(spark, data_dir))
     changed = jobs_changed_by_load(stored, open_warehouse(spark, folder))
     return flat(changed.select("stored_job_id", *JOB_KEY, "location", "created_date", "added_skills"))
 
@@ -37,7 +41,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_skill_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running counts of the jobs and employers that ask for each skill."""
-    postings = _stream(spark, data_dir, "raw_postings")
+    postings = _postings_to_tag(spark, data_dir)
     return track_skill_demand(postings, output_folder(spark, output), read_vocabulary(spark, data_dir))
 
 
@@ -48,5 +52,5 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_gap_closures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for each company's first posting with a skill from its stored gap."""
-    postings, stored = _stream(spark, data_dir, "raw_postings"), open_warehouse(spark, data_dir)
+    postings, stored = _postings_to_tag(spark, data_dir), open_warehouse(spark, data_dir)
     return track_gap_closures(postings, stored, output_folder(spark, output), read_vocabulary(spark, data_dir))

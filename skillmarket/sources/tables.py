@@ -28,18 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for work that scans or parses every text.
+    """``read_table`` for work that scans or parses every text."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A table too small to be split over all cores is dealt out by its first column. A larger one is
-    processed where it is read, without a shuffle.
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the ``rows`` read from ``path`` if its files are so small that most cores would stay idle.
+
+    A larger table is processed where it is read, without a shuffle.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    size = size_in_bytes(spark, table_path(data_dir, name))
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return table.repartition(tasks, table.columns[0]) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else table
+    size = size_in_bytes(rows.sparkSession, path)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -7,7 +7,8 @@ from skillmarket.functions.values import posting_date
 from skillmarket.operators.cleaning import fill_company
 from skillmarket.schemas import BIGINT, DATE, record
 from skillmarket.sources.tables import read_written
-from skillmarket.streaming.runner import catch_up, read_journal, write_to_journal
+from skillmarket.streaming.runner import catch_up
+from skillmarket.streaming.totals import add_to_journal, batch_time, update_totals
 
 DAILY_COUNTS = record(created_date=DATE, job_count=BIGINT)
 
@@ -19,17 +20,15 @@ def date_changes(postings: DataFrame) -> DataFrame:
 
     ``corrects`` marks those that an earlier batch had counted. Mere repeats end in the state store.
     """
-    # In a stream this is the batch's time: one value per batch, and the same when a batch is repeated.
-    batch = F.current_timestamp()
     return (
         fill_company(postings.where(F.col("title").isNotNull()))
-        .withColumns({"batch": batch, "created_date": posting_date()})
+        .withColumns({"batch": batch_time(), "created_date": posting_date()})
         .groupBy(*_JOB)
         .agg(
             F.min(F.struct("snapshot_id", "ingest_seq", "batch", "created_date")).alias("earliest"),
             (F.min("batch") != F.max("batch")).alias("corrects"),
         )
-        .where(F.col("earliest.batch") == batch)
+        .where(F.col("earliest.batch") == batch_time())
         .select(*_JOB, "earliest.created_date", "corrects")
     )
 
@@ -47,22 +46,21 @@ def count_changes(journal: DataFrame, batch_id: int) -> DataFrame:
             .agg(F.max_by("created_date", "batch_id").alias("created_date"))
         )
         moves = moves.union(replaced.select("created_date", F.lit(-1)))
-    return _sum_by_date(moves)
+    return _add_up(moves)
 
 
-def _sum_by_date(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("created_date").agg(F.sum("job_count").alias("job_count")).where(F.col("job_count") != 0)
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("created_date").agg(F.sum("job_count").alias("job_count"))
+    return totals.where(F.col("job_count") != 0)
 
 
 def track_daily_counts(postings: DataFrame, folder: str) -> DataFrame:
     """Bring the table ``daily_counts`` in ``folder`` up to date with a stream of postings, and return it."""
-    spark = postings.sparkSession
-    dates, moves, counts = (f"{folder}/{name}" for name in ("job_dates", "daily_count_changes", "daily_counts"))
+    path = f"{folder}/daily_counts"
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        write_to_journal(changes, dates, batch_id)
-        write_to_journal(count_changes(read_journal(spark, dates, changes.schema), batch_id), moves, batch_id)
-        _sum_by_date(read_journal(spark, moves, DAILY_COUNTS)).write.mode("overwrite").parquet(counts)
+        journal = add_to_journal(changes, f"{folder}/job_dates_journal", batch_id)
+        update_totals(count_changes(journal, batch_id), path, batch_id, _add_up)
 
     catch_up(date_changes(postings), folder, "daily_counts", update, "update")
-    return read_written(spark, counts, DAILY_COUNTS)
+    return read_written(postings.sparkSession, path, DAILY_COUNTS)

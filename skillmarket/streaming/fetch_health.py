@@ -4,27 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.paging import RESPONSE_KEY
-from skillmarket.streaming.runner import maintain_summary
-
-
-def fetch_health(responses: DataFrame, period: str = "15 minutes") -> DataFrame:
-    """Distinct responses per ``period`` of ``fetched_at`` by outcome. Takes a table or a stream."""
-    status = F.col("status")
-    return (
-        responses.select(*RESPONSE_KEY, "status", "fetched_at")
-        .dropDuplicates(list(RESPONSE_KEY))
-        .groupBy(F.window("fetched_at", period)["start"].alias("period_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(status == 200).alias("ok"),
-            F.count_if(status == 429).alias("throttled"),
-            F.count_if(status.between(500, 599)).alias("server_errors"),
-            F.count_if(status.isNull()).alias("no_response"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-        )
-    )
-
-
-def track_fetch_health(responses: DataFrame, folder: str) -> DataFrame:
-    """Bring the table ``fetch_health`` in ``folder`` up to date with a stream of responses, and return it."""
-    return maintain_summary(fetch_health(responses), folder, "fetch_health")
+from skillmarket.schemas import BIGINT, TIMESTAMP, record
+from skillmarket.sources.tables import read_written
+from skillmarket.streaming.runner import catch_up
+from skillmarket.streaming.totals import first_sightings, update_totals
+
+# Each count, and which responses it covers.
+OUTCOMES = {
+    "responses": "true",
+    "ok": "status = 200",
+    "throttled": "status = 429",
+    "server_errors": "status BETWEEN 500 AND 599",
+    "no_response": "status IS NULL",
+    "retries": "attempt > 1",
+}
+
+FETCH_HEALTH = record(period_start=TIMESTAMP, **dict.fromkeys(OUTCOMES, BIGINT))
+
+
+def count_outcomes(responses: DataFrame, period: str) -> DataFrame:
+    """The ``OUTCOMES`` per ``period`` of ``fetched_at``. Periods are aligned to UTC."""
+    periods = responses.groupBy(F.window("fetched_at", period)["start"].alias("period_start"))
+    return periods.agg(*[F.count_if(F.expr(condition)).alias(name) for name, condition in OUTCOMES.items()])
+
+
+def track_fetch_health(responses: DataFrame, folder: str, period: str = "15 minutes") -> DataFrame:
+    """Bring the table ``fetch_health`` in ``folder`` up to date with a stream of responses, and return it.
+
+    A response counts once, however often and however late it is delivered.
+    """
+    path = f"{folder}/fetch_health"
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("period_start").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
+
+    def update(new_responses: DataFrame, batch_id: int) -> None:
+        update_totals(count_outcomes(new_responses, period), path, batch_id, add_up)
+
+    distinct = first_sightings(responses.select(*RESPONSE_KEY, "status", "fetched_at"))
+    catch_up(distinct, folder, "fetch_health", update, "update")
+    return read_written(responses.sparkSession, path, FETCH_HEALTH)

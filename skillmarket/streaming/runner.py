@@ -3,13 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skillmarket.reporting import logged
-from skillmarket.schemas import BIGINT, TABLES, record
+from skillmarket.schemas import TABLES
 from skillmarket.session import session_settings
-from skillmarket.sources.tables import partition_writer, read_written
+from skillmarket.sources.filesystem import is_file
+from skillmarket.sources.tables import partition_writer
 
 # Ads arrive years late and copies at any distance, so no stream sets a watermark and state is never
 # evicted. It is therefore kept on disk rather than on the heap.
@@ -34,9 +33,10 @@ def read_landing(spark: SparkSession, landing: str, table: str, max_files: int |
     reader = spark.readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Given as a pattern, the path may be a single file as well as a folder.
-    parent, _, name = landing.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}").select(*TABLES[table].names)
+    if is_file(spark, landing):
+        # A stream takes a single file only in the form of a pattern.
+        landing = f"{landing[:-1]}[{landing[-1]}]"
+    return reader.parquet(landing).select(*TABLES[table].names)
 
 
 def catch_up(
@@ -59,20 +59,3 @@ def catch_up(
     )
     with logged(f"{name} stream"), session_settings(stream.sparkSession, STATE_SETTINGS):
         writer.start().awaitTermination()
-
-
-def maintain_summary(summary: DataFrame, folder: str, name: str) -> DataFrame:
-    """Keep the table ``name`` equal to a streaming aggregation with few groups, and return the table."""
-    path = f"{folder}/{name}"
-    catch_up(summary, folder, name, lambda rows, _: rows.write.mode("overwrite").parquet(path), "complete")
-    return read_written(summary.sparkSession, path, summary.schema)
-
-
-def write_to_journal(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch's rows to a table with one partition per batch, which a repeat of the batch replaces."""
-    partition_writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(path)
-
-
-def read_journal(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of ``write_to_journal`` with their ``batch_id``."""
-    return read_written(spark, path, record(schema, batch_id=BIGINT))

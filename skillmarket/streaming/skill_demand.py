@@ -1,43 +1,57 @@
 """Running counts of the jobs and employers that ask for each skill."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
 from skillmarket.functions.matching import Boundary
 from skillmarket.operators.cleaning import fill_company
 from skillmarket.operators.tagging import Vocabulary, tag_by_rules, unnest_skills
-from skillmarket.streaming.runner import maintain_summary
+from skillmarket.schemas import BIGINT, STRING, record
+from skillmarket.sources.tables import read_written
+from skillmarket.streaming.runner import catch_up
+from skillmarket.streaming.totals import first_sightings, update_totals
 
-# What is counted for a skill, and the columns that identify one of each.
-_FACTS = {"job": ("title", "company"), "company": ("company",), "snapshot": ("snapshot_id",)}
+SKILL_DEMAND = record(skill_name=STRING, job_count=BIGINT, company_count=BIGINT, last_snapshot_id=BIGINT)
 
 
-def skill_demand(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
-    """Per skill, its distinct jobs and companies and the last snapshot with it. Takes a table or a stream.
+def skill_facts(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
+    """Three facts per mention of a skill: that a job, a company and a snapshot has it.
 
-    Streams have no distinct counts, so each mention becomes three facts and the state lets every fact
-    through once. State is keyed by fact, which spreads even the commonest skill over all tasks.
+    With state kept per fact rather than per skill, even the commonest skill is spread over all tasks.
     """
-    columns = ("title", "company", "snapshot_id")
-    facts = [
-        F.struct(F.lit(kind).alias("kind"), *[F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns])
-        for kind, key in _FACTS.items()
-    ]
+
+    def fact(kind: str, *identity: str) -> Column:
+        parts = ("title", "company", "snapshot_id")
+        values = [(F.col(name) if name in identity else F.lit(None)).alias(name) for name in parts]
+        return F.struct(F.lit(kind).alias("kind"), *values)
+
+    facts = F.array(fact("job", "title", "company"), fact("company", "company"), fact("snapshot", "snapshot_id"))
     jobs = fill_company(postings.where(F.col("title").isNotNull()))
-    return (
-        unnest_skills(tag_by_rules(jobs, vocabulary, extracted_skills=Boundary.WORD))
-        .select("skill_name", F.inline(F.array(*facts)))
-        .dropDuplicates()
-        .groupBy("skill_name")
-        .agg(
-            F.count_if(F.col("kind") == "job").alias("job_count"),
-            F.count_if(F.col("kind") == "company").alias("company_count"),
-            F.max("snapshot_id").alias("last_snapshot_id"),
-        )
+    mentions = unnest_skills(tag_by_rules(jobs, vocabulary, extracted_skills=Boundary.WORD))
+    return mentions.select("skill_name", F.inline(facts))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("skill_name").agg(
+        F.sum("job_count").alias("job_count"),
+        F.sum("company_count").alias("company_count"),
+        F.max("last_snapshot_id").alias("last_snapshot_id"),
     )
 
 
 def track_skill_demand(postings: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> DataFrame:
     """Bring the table ``skill_demand`` in ``folder`` up to date with a stream of postings, and return it."""
-    return maintain_summary(skill_demand(postings, vocabulary), folder, "skill_demand")
+    path = f"{folder}/skill_demand"
+
+    def update(new_facts: DataFrame, batch_id: int) -> None:
+        counts = new_facts.select(
+            "skill_name",
+            (F.col("kind") == "job").cast("int").alias("job_count"),
+            (F.col("kind") == "company").cast("int").alias("company_count"),
+            F.col("snapshot_id").alias("last_snapshot_id"),
+        )
+        update_totals(_add_up(counts), path, batch_id, _add_up)
+
+    catch_up(first_sightings(skill_facts(postings, vocabulary)), folder, "skill_demand", update, "update")
+    return read_written(postings.sparkSession, path, SKILL_DEMAND)

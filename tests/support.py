@@ -1,5 +1,6 @@
 """Building input tables, and comparing results with DuckDB."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -31,6 +32,12 @@ def postings(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
     return table(spark, "raw_postings", [{"ingest_seq": i, "snapshot_id": 1, **row} for i, row in enumerate(rows, 1)])
 
 
+def response(page: int, *hits: Mapping[str, object], **overrides: object) -> dict:
+    """A row of ``search_pages``: a first, successful attempt with one hit, unless told otherwise."""
+    body = json.dumps({"results": hits or [{"title": "Analyst"}]})
+    return {"snapshot_id": 1, "query_idx": 0, "page": page, "attempt": 1, "status": 200, "body": body, **overrides}
+
+
 def warehouse_of(spark: SparkSession, skills_by_company: Mapping[str, Sequence[str]]) -> Warehouse:
     """A warehouse with one job per company."""
     numbered = list(enumerate(skills_by_company.items()))
@@ -80,12 +87,12 @@ def assert_rows(result: DataFrame | pa.Table, expected: Sequence[tuple]) -> None
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for ``statement``."""
 
     def columns(arrow: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in arrow.schema]
 
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert columns(actual) == columns(expected), f"{columns(actual)} instead of {columns(expected)}"
     assert_rows(actual, rows_of(expected))
