@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
 from skillmarket.functions.matching import WORD_CHARACTER, Boundary, term_pattern
-from skillmarket.operators.relational import broadcast_if_small, top_rows_per_group
+from skillmarket.models.stop_words import is_content_word
+from skillmarket.operators.relational import salted_join, top_rows_per_group
 from skillmarket.operators.tagging import Vocabulary, distinct_texts, listed_terms, term_table
 from skillmarket.sources.scratch import materialize
 
@@ -22,23 +23,36 @@ def related_skill_terms(
 
     ``similar_spelling`` marks the words that look like the skill itself, such as ``PowerBI``.
     """
-    terms = listed_terms(vocabulary)
     skills = term_table(postings.sparkSession, vocabulary).select("skill_name", F.lower("skill_name").alias("word"))
-    counts = materialize(_neighbour_counts(distinct_texts(postings), terms), "neighbours")
-    vectors = materialize(_unit_vectors(counts, min_occurrences), "word-vectors")
+    counts = materialize(_neighbour_counts(distinct_texts(postings), listed_terms(vocabulary)), "neighbours")
+    weights = materialize(_context_weights(counts, min_occurrences), "context-weights")
+    lengths = weights.groupBy("word", "occurrences").agg(F.sqrt(_stable_sum(F.col("weight") ** 2)).alias("length"))
 
-    skill_vectors = vectors.join(skills, "word").select("skill_name", "context", F.col("weight").alias("skill_weight"))
+    # ``listed_terms`` has checked the vocabulary's size, and both broadcasts hold one row per term.
+    skills = F.broadcast(skills)
+    skill_vectors = weights.join(F.broadcast(lengths.join(skills, "word")), "word").select(
+        "skill_name", "context", (F.col("weight") / F.col("length")).alias("skill_weight")
+    )
+    candidates = lengths.join(skills, "word", "left_anti").where(is_content_word("word"))
     similarities = (
-        vectors.join(skills, "word", "left_anti")
-        .join(broadcast_if_small(skill_vectors), "context")
-        .groupBy("skill_name", "word", "occurrences")
-        .agg(F.sum((F.col("weight") * F.col("skill_weight")).cast("decimal(12, 10)")).cast("double").alias("similarity"))
+        salted_join(weights, skill_vectors, "context", "word")
+        .groupBy("skill_name", "word")
+        .agg(_stable_sum(F.col("weight") * F.col("skill_weight")).alias("product"))
+        .join(candidates, "word")
+        .withColumn("similarity", F.col("product") / F.col("length"))
     )
-    return top_rows_per_group(similarities, ["skill_name"], n, F.desc("similarity"), "word").select(
-        "skill_name", "place", "word", "similarity", "occurrences", _similar_spelling("skill_name", "word").alias("similar_spelling")
+    return (
+        top_rows_per_group(similarities, ["skill_name"], n, F.desc("similarity"), "word")
+        .withColumn("similar_spelling", _similar_spelling("skill_name", "word"))
+        .select("skill_name", "place", "word", "similarity", "occurrences", "similar_spelling")
     )
 
 
+def _stable_sum(value: Column) -> Column:
+    """Aggregate: a sum in fixed point, which does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(18, 10)")).cast("double")
+
+
 def _tokens(text: str, terms: list[str]) -> Column:
     """The words of a text, where a term with spaces or punctuation counts as one."""
     compounds = sorted((term for term in terms if term and not term.isalnum()), key=len, reverse=True)
@@ -62,20 +76,19 @@ def _neighbour_counts(texts: DataFrame, terms: list[str]) -> DataFrame:
     return bigrams.select(F.inline(sides), "count")
 
 
-def _unit_vectors(counts: DataFrame, min_occurrences: int) -> DataFrame:
-    """Each common word's ``weight`` for each context, scaled so that the squares add up to one."""
-    per_word = counts.groupBy("word").agg(F.sum("count").alias("word_total"))
-    per_context = counts.groupBy("context").agg(F.sum("count").alias("context_total"))
-    overall = counts.agg(F.sum("count")).scalar()
-    information = F.log(F.col("count") / F.col("word_total") * overall / F.col("context_total"))
-    weights = (
-        counts.join(per_context.where(F.col("context_total") >= min_occurrences), "context")
-        .join(per_word.where(F.col("word_total") >= 2 * min_occurrences), "word")
-        .select("word", "context", F.ceil(F.col("word_total") / 2).alias("occurrences"), information.alias("weight"))
+def _context_weights(counts: DataFrame, min_occurrences: int) -> DataFrame:
+    """Each common word's positive ``weight`` for the contexts that it has more often than by chance."""
+    # An occurrence is counted once with each of its two neighbours.
+    per_word = counts.groupBy("word").agg(F.ceil(F.sum("count") / 2).alias("occurrences"))
+    per_context = counts.groupBy("context").agg(F.sum("count").alias("uses"))
+    common = salted_join(counts, per_word.where(F.col("occurrences") >= min_occurrences), "word", "context")
+    common = materialize(common, "common-neighbours")
+    expected = 2.0 * F.col("occurrences") * F.col("uses") / counts.agg(F.sum("count")).scalar()
+    return (
+        salted_join(common, per_context.where(F.col("uses") >= min_occurrences), "context", "word")
+        .select("word", "context", "occurrences", F.log(F.col("count") / expected).alias("weight"))
         .where(F.col("weight") > 0)
     )
-    lengths = weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return weights.join(lengths, "word").withColumn("weight", F.col("weight") / F.col("length")).drop("length")
 
 
 def _similar_spelling(skill: str, word: str) -> Column:

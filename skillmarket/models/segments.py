@@ -1,42 +1,74 @@
-"""Hiring segments: companies clustered by the skills they ask for."""
+"""Hiring segments: companies clustered by the skills they ask for.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+All companies start in one segment. Each step divides one segment by whether its companies ask for one
+skill, choosing the division that most lowers the squared distance to the segment means (Chavent, "A
+monothetic clustering method", 1998). That is the aim of k-means too, but it needs no random start, and every
+segment can be told in words: "SQL, but not Python".
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmarket.models.crossfit import MAX_FEATURES
 from skillmarket.operators.demand import top_skills
 from skillmarket.operators.gaps import company_skill_sets
 from skillmarket.operators.profiles import skill_profiles
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
-_PROFILES_PER_TASK = 50_000
-_MIN_TASKS = 4
+# Segments are told apart by at most this many of the commonest skills, which bounds the model's size.
+MAX_SKILLS = 256
 
 
-def company_segments(warehouse: Warehouse, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Every eligible company's ``skills``, its ``segment`` from k-means, and the ``segment_size``.
+class _Segment(NamedTuple):
+    """Who belongs to a segment, and how many of them hold each pair of skills.
 
-    Clustering runs on the distinct sets of skills, each weighted by its number of companies.
+    Skills are numbered from 1. Everybody holds number 0, so that row has the size and the plain counts.
     """
+
+    member: Column
+    pairs: np.ndarray
+
+
+def company_segments(warehouse: Warehouse, segments: int = 8) -> DataFrame:
+    """Every eligible company's ``skills``, its ``segment`` out of at most ``segments``, and the ``segment_size``."""
+    skills = [row.skill_name for row in top_skills(warehouse.job_skills, MAX_SKILLS).collect()]
     companies = materialize(company_skill_sets(warehouse), "company-skills")
-    profiles = skill_profiles(companies)
-    distinct = profiles.count()
-    if distinct < 2:
-        assigned = companies.withColumn("segment", F.lit(0))
-    else:
-        market = [row.skill_name for row in top_skills(warehouse.job_skills, MAX_FEATURES).collect()]
-        vectorizer = CountVectorizerModel.from_vocabulary(market, "skills", "features", binary=True)
-        # Starting centres are sampled by position, so the layout must follow from the data alone.
-        tasks = _MIN_TASKS + distinct // _PROFILES_PER_TASK
-        points = vectorizer.transform(profiles.repartition(tasks, "profile_id").sortWithinPartitions("profile_id"))
-        model = KMeans(k=segments, seed=seed, weightCol="members", predictionCol="segment").fit(points)
-        assigned = model.transform(vectorizer.transform(companies)).drop("features")
-    # There is one size per segment to broadcast.
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    return assigned.join(F.broadcast(sizes), "segment").select("company_name", "skills", "segment", "segment_size")
+    numbers = F.transform("skills", lambda skill: F.array_position(F.lit(skills).cast("array<string>"), skill))
+    profiles = materialize(skill_profiles(companies).withColumn("held", F.array_union(F.lit([0]), numbers)), "profiles")
+
+    found = [_Segment(F.lit(True), _count_pairs(profiles, len(skills)))]
+    while len(found) < segments:
+        gains = np.array([_gains(segment.pairs) for segment in found])
+        if gains.max() <= 0:
+            break
+        index, number = np.unravel_index(gains.argmax(), gains.shape)
+        parent, asks = found[index], F.array_contains("skills", skills[number - 1])
+        pairs = _count_pairs(profiles.where(parent.member & asks), len(skills))
+        found[index] = _Segment(parent.member & ~asks, parent.pairs - pairs)
+        found.append(_Segment(parent.member & asks, pairs))
+
+    number = F.coalesce(*[F.when(segment.member, index) for index, segment in enumerate(found)])
+    sizes = F.lit([int(segment.pairs[0, 0]) for segment in found]).cast("array<bigint>")
+    return companies.withColumn("segment", number).withColumn("segment_size", F.get(sizes, "segment"))
+
+
+def _count_pairs(profiles: DataFrame, skills: int) -> np.ndarray:
+    counts = profiles.selectExpr("*", "explode(held) AS a").selectExpr("*", "explode(held) AS b").groupBy("a", "b")
+    pairs = np.zeros((skills + 1, skills + 1))
+    for a, b, companies in counts.sum("members").collect():
+        pairs[a, b] = companies
+    return pairs
+
+
+def _gains(pairs: np.ndarray) -> np.ndarray:
+    """By how much dividing a segment at each skill lowers its squared distance; 0 if a side would be empty."""
+    size, inside = pairs[0, 0], pairs[:, :1]
+    outside = size - inside
+    between_means = pairs / np.maximum(inside, 1) - (pairs[0] - pairs) / np.maximum(outside, 1)
+    return (inside * outside / max(size, 1) * between_means**2).sum(axis=1)
 
 
 def describe_segments(assigned: DataFrame, n: int = 3) -> DataFrame:

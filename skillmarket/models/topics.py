@@ -1,7 +1,7 @@
 """The themes of posting texts, which describe demand where the vocabulary and the category say nothing."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 from skillmarket.functions.stats import percent, total
 from skillmarket.functions.text import words
 from skillmarket.functions.values import is_unknown_category
+from skillmarket.models.stop_words import is_content_word
 from skillmarket.schemas import INT, STRING, record
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.tables import small_table
 
-LANGUAGES = ("german", "english")
-
 # The model knows at most this many words, whatever the number of texts.
 MAX_WORDS = 5000
-MIN_WORD_LENGTH = 3
 
 # Words in fewer of the texts are names and typing errors; words in more are the stock phrases of any ad.
 TEXT_SHARE_RANGE = (0.002, 0.15)
 
-# Each update of the model looks at a fresh draw of about this many texts.
-TEXTS_PER_UPDATE = 2000
+# The model's updates share one pass over the texts. A small corpus is passed several times to fill them.
+MIN_TEXTS_PER_UPDATE = 2000
 
 
 def description_topics(
@@ -35,11 +33,14 @@ def description_topics(
     all postings with a description say how common the topic is; ``unknown_category_postings`` and
     ``leading_category`` say what it adds to the source's labels. Texts without a known word have a null topic.
     """
-    categories = raw.where(F.col("description").isNotNull()).withColumn("known", F.when(~is_unknown_category(), F.col("category")))
-    texts = categories.groupBy("description").agg(
-        F.count("*").alias("postings"),
-        F.count_if(F.col("known").isNull()).alias("unknown_category_postings"),
-        F.min("known").alias("category"),
+    texts = (
+        raw.where(F.col("description").isNotNull())
+        .groupBy("description")
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_if(is_unknown_category()).alias("unknown_category_postings"),
+            F.min_by("category", F.when(~is_unknown_category(), F.col("ingest_seq"))).alias("category"),
+        )
     )
     texts = materialize(texts.withColumn("words", words("description")).drop("description"), "text-words")
     text_count, posting_count = texts.agg(F.count("*"), total("postings")).first()
@@ -48,7 +49,7 @@ def description_topics(
     labels, assigned = [], texts.withColumn("topic", F.lit(None).cast("int"))
     if known_words:
         vectors = CountVectorizerModel.from_vocabulary(known_words, "words", "features").transform(texts)
-        rate = min(1.0, TEXTS_PER_UPDATE / text_count)
+        rate = min(1.0, max(1 / updates, MIN_TEXTS_PER_UPDATE / text_count))
         model = LDA(k=topics, maxIter=updates, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(vectors)
         for topic, indices, _ in model.describeTopics(top_words).collect():
             labels.append((topic, ", ".join(known_words[index] for index in indices)))
@@ -70,8 +71,7 @@ def description_topics(
 
 
 def _telling_words(texts: DataFrame, text_count: int) -> list[str]:
-    """The commonest words that are no stop words and neither too rare nor too common to mark a theme."""
-    stop_words = [word for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
+    """The commonest content words that are neither too rare nor too common to mark a theme."""
     fewest, most = (share * text_count for share in TEXT_SHARE_RANGE)
     common = (
         texts.select(F.explode(F.array_distinct("words")).alias("word"))
@@ -80,6 +80,6 @@ def _telling_words(texts: DataFrame, text_count: int) -> list[str]:
         .where(F.col("count").between(max(fewest, 2), most))
         .orderBy(F.desc("count"), "word")
         .limit(MAX_WORDS)
+        .where(is_content_word("word"))
     )
-    found = (row.word for row in common.collect())
-    return [word for word in found if len(word) >= MIN_WORD_LENGTH and not word.isdigit() and word not in stop_words]
+    return sorted(row.word for row in common.collect())

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from skillmarket.defaults import SKILLS, UNKNOWN
 from skillmarket.functions.values import without_nan
-from skillmarket.operators.relational import keep_first, top_rows_per_group
+from skillmarket.operators.relational import broadcast_if_small, keep_first, top_rows_per_group
 from skillmarket.operators.tagging import Vocabulary, extract_skills
 from skillmarket.schemas import INGEST_ORDER, LISTING_KEY
+from skillmarket.sources.scratch import materialize
 
 
 def dedup_postings(
@@ -46,8 +47,7 @@ def clean_postings(raw: DataFrame, vocabulary: Vocabulary = SKILLS, order: Struc
 def preview_skills(raw: DataFrame, vocabulary: Vocabulary = SKILLS, n: int = 10) -> DataFrame:
     """Title and skills of each snapshot's first ``n`` clean postings. Only those are tagged."""
     first = top_rows_per_group(dedup_postings(raw), ["snapshot_id"], n, "ingest_seq").select("ingest_seq")
-    # There are ``n`` ids per fetch to broadcast.
-    shown = raw.join(F.broadcast(first), "ingest_seq", "left_semi")
+    shown = raw.join(broadcast_if_small(materialize(first, "preview")), "ingest_seq", "left_semi")
     return extract_skills(shown, vocabulary).select("ingest_seq", "snapshot_id", "title", "extracted_skills")
 
 

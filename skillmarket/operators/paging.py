@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skillmarket.defaults import MAX_PAGES
 from skillmarket.schemas import LISTING_KEY, POSTING
 from skillmarket.sources.pages import hit_field, parse_pages
+from skillmarket.sources.scratch import materialize
 
 SEARCH_KEY = ("snapshot_id", "query_idx")
 RESPONSE_KEY = (*SEARCH_KEY, "page", "attempt")
@@ -62,11 +63,8 @@ def flatten_postings(pages: DataFrame) -> DataFrame:
 
 def fetch_outcomes(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """For each search, why it stopped, what it kept, and the responses and retries it took."""
-    attempts = (
-        parse_pages(responses, ["salary_min"])
-        .select(*RESPONSE_KEY, "failure", F.size("hits").alias("hits"))
-        .distinct()
-    )
+    pages = parse_pages(responses, ["title"])
+    attempts = pages.select(*RESPONSE_KEY, "failure", F.array_size("hits").alias("hits")).distinct()
     kept = F.col("pages_kept")
     failure = F.coalesce(F.get("slots", kept)["failure"], F.lit("absent"))
     hits = F.aggregate(F.slice("slots.hits", 1, kept), F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
@@ -82,11 +80,8 @@ def fetch_outcomes(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFram
 
 def search_term_yield(responses: DataFrame) -> DataFrame:
     """For each search, its hits and listings, those it found first, and those that no other term found."""
-    found = (
-        flatten_postings(valid_pages(responses, fields=LISTING_KEY))
-        .groupBy(*SEARCH_KEY, *LISTING_KEY)
-        .agg(F.count("*").alias("hits"))
-    )
+    hits = flatten_postings(valid_pages(responses, fields=LISTING_KEY))
+    found = materialize(hits.groupBy(*SEARCH_KEY, *LISTING_KEY).agg(F.count("*").alias("hits")), "found-listings")
     volume = found.groupBy(*SEARCH_KEY).agg(F.sum("hits").alias("hits"), F.count("*").alias("listings"))
     credit = (
         found.groupBy("snapshot_id", *LISTING_KEY)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
-# Keys with at least this share of the rows are salted. Adaptive execution splits milder skew.
-HOT_KEY_SHARE = 0.04
+# A key is hot if it is among this many commonest ones and has at least this many rows.
+MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 10_000
 
 _ID_LANES = 16_384
 
@@ -26,7 +27,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [F.min_by(name, position).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    # Text values make this a sorting aggregation, and a leading hash settles nearly every comparison.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(*values).select(*rows.columns)
 
 
 def top_rows(rows: DataFrame, n: int, *ascending: Column | str) -> DataFrame:
@@ -53,15 +55,22 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, with too many rows for one task. Found by a sketch in one pass."""
+    commonest = rows.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}) AS commonest").selectExpr("inline(commonest)")
+    return [row.item for row in commonest.where(f"count >= {MIN_HOT_ROWS}").collect()]
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join of ``facts`` to ``lookup`` that spreads hot keys over all tasks.
 
-    One pass over the key column finds the frequent keys, of which there are at most ``1 / HOT_KEY_SHARE``,
-    so ``facts`` should be a stored table. Their facts, and those without a key, are salted by the column
-    ``spread_by``, and only their ``lookup`` rows are repeated for each salt.
+    The facts of a hot key are salted by the column ``spread_by``, and only its ``lookup`` rows are repeated
+    for each salt. Finding the hot keys reads the key column once more, so ``facts`` should be a stored table.
     """
-    frequent = [value for value in facts.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(frequent), shuffle_partitions(facts)).otherwise(1)
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(lookup, key, how)
+    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), shuffle_partitions(facts)).otherwise(1)
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "salt"], how).drop("salt")

@@ -15,6 +15,7 @@ from skillmarket.functions.skill_lists import or_no_skills
 from skillmarket.functions.text import fingerprint
 from skillmarket.operators.relational import broadcast_if_small
 from skillmarket.schemas import TABLES
+from skillmarket.sources.scratch import materialize
 from skillmarket.sources.tables import small_table
 
 Vocabulary = Sequence[str] | DataFrame
@@ -30,7 +31,13 @@ def term_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """The vocabulary as a table of ``term_id`` and ``skill_name``."""
     if isinstance(vocabulary, DataFrame):
         return vocabulary
-    return small_table(spark, list(enumerate(vocabulary, 1)), TABLES["skill_terms"])
+    return small_table(spark, list(enumerate(dict.fromkeys(vocabulary), 1)), TABLES["skill_terms"])
+
+
+def for_every_term(figures: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``figures`` by ``skill_name``, with a row of nulls for each term that has none."""
+    terms = term_table(figures.sparkSession, vocabulary).select("skill_name")
+    return terms.join(figures, "skill_name", "left")
 
 
 def first_terms(vocabulary: Vocabulary, n: int) -> list[str]:
@@ -129,7 +136,7 @@ def distinct_texts(postings: DataFrame) -> DataFrame:
 
 def count_term_postings(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """For every ``term`` of a taxonomy of any size, the postings that mention it and the first of them."""
-    terms = taxonomy.select("term", F.lower("term").alias("phrase"))
+    terms = materialize(taxonomy.select("term", F.lower("term").alias("phrase")), "taxonomy")
     found = (
         find_phrases(distinct_texts(postings), terms)
         .groupBy("phrase")

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from skillmarket.functions.values import posting_date, utc_date
 from skillmarket.operators.cleaning import flag_salary
 from skillmarket.operators.relational import broadcast_if_small, salted_join
+from skillmarket.schemas import PRIMARY_KEYS
 from skillmarket.sources.warehouse import Warehouse
 
 # The one rule whose breach keeps a posting out of the warehouse.
 BLOCKING_RULE = "missing_title"
 
-UNIQUE_KEYS = (
-    ("companies", ("company_id",)),
-    ("companies", ("company_name",)),
-    ("jobs", ("job_id",)),
-    ("job_skills", ("job_id", "skill_name")),
-)
+UNIQUE_KEYS = (*PRIMARY_KEYS.items(), ("companies", ("company_name",)))
 REQUIRED_COLUMNS = {
     "companies": ("company_id", "company_name"),
     "jobs": ("job_id", "title"),

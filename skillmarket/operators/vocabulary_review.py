@@ -13,6 +13,7 @@ from skillmarket.operators.tagging import (
     distinct_texts,
     extract_skills,
     first_terms,
+    for_every_term,
     tag_by_rules,
     term_table,
     unnest_skills,
@@ -21,12 +22,6 @@ from skillmarket.schemas import LISTING_KEY
 from skillmarket.sources.scratch import materialize
 
 
-def _for_every_term(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``counts`` by ``skill_name``, with zeros for the terms that have none."""
-    terms = term_table(counts.sparkSession, vocabulary).select("skill_name").distinct()
-    return terms.join(counts, "skill_name", "left").fillna(0)
-
-
 def token_matches(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
     """One row per posting and skill under the token rule, and whether it is also found ``by_word_rule``."""
     tagged = tag_by_rules(postings, vocabulary, by_token=Boundary.TOKEN, by_word=Boundary.WORD)
@@ -42,7 +37,7 @@ def match_rule_comparison(postings: DataFrame, vocabulary: Vocabulary = SKILLS)
         .groupBy("skill_name")
         .agg(*[F.count_if(F.array_contains(name, F.col("skill_name"))).alias(name) for name in rules])
     )
-    return _for_every_term(counts, vocabulary)
+    return for_every_term(counts, vocabulary).fillna(0)
 
 
 def vocabulary_uplift(
@@ -73,7 +68,7 @@ def dedup_skill_loss(raw: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFra
         .groupBy("skill_name")
         .agg(F.count("*").alias("any_row"), kept.alias("kept_row"), (F.count("*") - kept).alias("lost"))
     )
-    return _for_every_term(counts, vocabulary)
+    return for_every_term(counts, vocabulary).fillna(0)
 
 
 def vocabulary_candidates(

@@ -1,8 +1,8 @@
 """Loading the warehouse.
 
 Parquet has no transactions across tables, and none is needed: tables are written parents first, and every
-write adds only what is absent. After a failure at any point, the same load run again ends where an unbroken
-one would have. A warehouse takes one writer at a time.
+write adds only what is absent. After a failure at any point, the same load run again ends with the rows of an
+unbroken one. A warehouse takes one writer at a time.
 """
 
 from collections.abc import Sequence

@@ -1,6 +1,8 @@
 """Every job and report as a function of a session and a data folder.
 
 The folder holds the input tables of ``skillmarket.schemas.TABLES`` as ``<name>.parquet`` and is never
-written to. Queries that write take an ``output`` folder; without one they work in a scratch folder under
+written to. Responses and CSV files may instead lie as delivered, in a subfolder of the table's name.
+
+Queries that write take an ``output`` folder; without one they work in a scratch folder under
 ``spark.checkpoint.dir`` that lasts as long as the application. Results are flat, with lists of skills as text.
 """

@@ -4,15 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
+from skillmarket.defaults import SKILLS
 from skillmarket.functions.skill_lists import as_text
 from skillmarket.operators.tagging import MAX_INLINE_TERMS, Vocabulary, first_terms
+from skillmarket.schemas import TABLES
+from skillmarket.sources.csv_files import scan_csv_files
+from skillmarket.sources.filesystem import exists
+from skillmarket.sources.pages import scan_pages
 from skillmarket.sources.scratch import scratch_folder
-from skillmarket.sources.tables import read_table, read_text_table
-from skillmarket.sources.warehouse import Warehouse, copy_warehouse, open_warehouse
+from skillmarket.sources.tables import read_table, read_text_table, table_path
+from skillmarket.sources.warehouse import Warehouse, copy_warehouse, stored_or_empty
+
+# The feeds that may also lie in the data folder as they were delivered, and how to read those files.
+_DELIVERED = {"search_pages": scan_pages, "raw_csv_files": scan_csv_files, "clean_csv_files": scan_csv_files}
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed from its Parquet table or, without one, from the JSON or CSV files in the folder ``name``."""
+    if exists(spark, table_path(data_dir, name)):
+        return read_text_table(spark, data_dir, name)
+    return _DELIVERED[name](spark, f"{data_dir}/{name}").select(*TABLES[name].names)
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    """The terms of ``skill_terms``: a list if they are few, else the table."""
+    """The terms of ``skill_terms``, as a list if they are few; the standard vocabulary without that table."""
+    if not exists(spark, table_path(data_dir, "skill_terms")):
+        return SKILLS
     table = read_table(spark, data_dir, "skill_terms")
     terms = first_terms(table, MAX_INLINE_TERMS + 1)
     return terms if len(terms) <= MAX_INLINE_TERMS else table
@@ -29,8 +46,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def working_copy(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Warehouse, str]:
-    """The stored warehouse, and an output folder that holds a copy of it to load into."""
-    stored, folder = open_warehouse(spark, data_dir), output_folder(spark, output)
+    """The stored warehouse, empty before the first load, and an output folder that holds a copy of it to load into."""
+    stored, folder = stored_or_empty(spark, data_dir), output_folder(spark, output)
     copy_warehouse(stored, folder)
     return stored, folder
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators import cleaning, paging
 from skillmarket.plans.ingest import CLEAN_CSV, QUARANTINE, RAW_CSV, quarantine, run_clean, run_fetch
-from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_vocabulary
+from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_feed, read_vocabulary
 from skillmarket.schemas import FILE_ORDER, HIT_ORDER, INGEST_ORDER, LISTING_KEY
 from skillmarket.sources import csv_files
 from skillmarket.sources.pages import parse_pages
@@ -14,46 +14,46 @@ from skillmarket.sources.tables import read_table, read_text_table
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response, with its number of hits or the failure that makes it unusable."""
-    pages = parse_pages(read_text_table(spark, data_dir, "search_pages"), ["title"])
+    pages = parse_pages(read_feed(spark, data_dir, "search_pages"), ["title"])
     return pages.select("response_id", *paging.RESPONSE_KEY, "failure", F.array_size("hits").alias("hits")).fillna({"hits": 0})
 
 
 def valid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that a fetch keeps, with their number of hits."""
-    pages = paging.valid_pages(read_text_table(spark, data_dir, "search_pages"), fields=["title"])
+    pages = paging.valid_pages(read_feed(spark, data_dir, "search_pages"), fields=["title"])
     return pages.withColumn("hits", F.size("hits"))
 
 
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw posting per hit of the kept pages, without writing anything."""
-    return paging.flatten_postings(paging.valid_pages(read_text_table(spark, data_dir, "search_pages")))
+    return paging.flatten_postings(paging.valid_pages(read_feed(spark, data_dir, "search_pages")))
 
 
 def fetch_raw_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the fetch job, and return the postings as read back from its CSV files."""
     folder = output_folder(spark, output)
-    run_fetch(read_text_table(spark, data_dir, "search_pages"), folder)
+    run_fetch(read_feed(spark, data_dir, "search_pages"), folder)
     return csv_files.read_raw_export(spark, f"{folder}/{RAW_CSV}", HIT_ORDER)
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fetch got for each snapshot and search term, and why it stopped."""
-    return paging.fetch_outcomes(read_text_table(spark, data_dir, "search_pages"))
+    return paging.fetch_outcomes(read_feed(spark, data_dir, "search_pages"))
 
 
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which search terms bring listings of their own, and which only repeat those of others."""
-    return paging.search_term_yield(read_text_table(spark, data_dir, "search_pages"))
+    return paging.search_term_yield(read_feed(spark, data_dir, "search_pages"))
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of the delivered raw CSV files."""
-    return csv_files.sound_records(csv_files.read_raw_csv(read_text_table(spark, data_dir, "raw_csv_files")))
+    return csv_files.sound_records(csv_files.read_raw_csv(read_feed(spark, data_dir, "raw_csv_files")))
 
 
 def read_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable records of the delivered clean CSV files."""
-    return flat(csv_files.sound_records(csv_files.read_clean_csv(read_text_table(spark, data_dir, "clean_csv_files"))))
+    return flat(csv_files.sound_records(csv_files.read_clean_csv(read_feed(spark, data_dir, "clean_csv_files"))))
 
 
 def write_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the cleaning job on the delivered raw files, and return the clean CSV as read back."""
     folder = output_folder(spark, output)
-    run_clean(read_text_table(spark, data_dir, "raw_csv_files"), folder, read_vocabulary(spark, data_dir))
+    run_clean(read_feed(spark, data_dir, "raw_csv_files"), folder, read_vocabulary(spark, data_dir))
     clean = csv_files.read_clean_export(spark, f"{folder}/{CLEAN_CSV}", FILE_ORDER)
     return flat(clean.select(*FILE_ORDER.names, *clean.drop(*FILE_ORDER.names).columns))
 
@@ -107,7 +107,7 @@ def preview_skills(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def merge_posting_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The listings of the search feed and the CSV feed, each tagged from its longest description."""
-    records = csv_files.read_raw_csv(read_text_table(spark, data_dir, "raw_csv_files"))
+    records = csv_files.read_raw_csv(read_feed(spark, data_dir, "raw_csv_files"))
     delivered, _ = quarantine(records, f"{output_folder(spark, output)}/{QUARANTINE}")
     feeds = {"search": read_table(spark, data_dir, "raw_postings"), "csv": delivered}
     listings = cleaning.merge_feeds(feeds, read_vocabulary(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillmarket.models import forecast, job_attributes, related_terms, segments, topics
 from skillmarket.operators.history import skill_trend
+from skillmarket.operators.tagging import for_every_term
 from skillmarket.queries.common import flat, postings_to_tag, read_vocabulary
 from skillmarket.reporting import log_figures
 from skillmarket.sources.tables import read_table
@@ -41,9 +42,10 @@ def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's expected share in the next snapshot; null while there are too few snapshots."""
-    forecasts = forecast.forecast_shares(skill_trend(*postings_to_tag(spark, data_dir)))
+    raw, vocabulary = postings_to_tag(spark, data_dir)
+    forecasts = forecast.forecast_shares(skill_trend(raw, vocabulary))
     log_figures("forecast backtest", forecast.backtest_errors(forecasts))
-    return forecasts.drop("previous_pct", "earlier_mean_pct")
+    return for_every_term(forecasts.drop("previous_pct", "earlier_mean_pct"), vocabulary).fillna({"snapshots": 0})
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

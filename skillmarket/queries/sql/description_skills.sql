@@ -1,5 +1,3 @@
 -- The terms in the enclosing row's description, in vocabulary order.
 SELECT coalesce(list(skill_name ORDER BY term_id), [])
-FROM ${term_patterns}
-WHERE CASE WHEN contains(lower(description), lower(skill_name))
-           THEN regexp_matches(lower(description), word_pattern) END
+FROM ${marked_description} JOIN ${marked_terms} ON contains(marked, as_word)

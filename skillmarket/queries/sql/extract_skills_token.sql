@@ -1 +1 @@
-SELECT ingest_seq, skill_name, by_word_rule FROM ${term_matches} GROUP BY ALL HAVING bool_or(by_token_rule)
+SELECT ingest_seq, skill_name, by_word_rule FROM ${term_matches} WHERE by_token_rule

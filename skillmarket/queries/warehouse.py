@@ -9,12 +9,12 @@ from skillmarket.operators import job_views, loading
 from skillmarket.operators.cleaning import clean_postings
 from skillmarket.plans import load, publish
 from skillmarket.plans.refresh import run_refresh
-from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_vocabulary, working_copy
+from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_feed, read_vocabulary, working_copy
 from skillmarket.schemas import BIGINT, JOB_KEY, record
 from skillmarket.sources import warehouse as storage
 from skillmarket.sources.jdbc import Database, embedded_database, read_jdbc
 from skillmarket.sources.scratch import materialize, scratch_folder
-from skillmarket.sources.tables import read_text_table, small_table
+from skillmarket.sources.tables import small_table
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, statement: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 def load_clean_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered clean CSV files, and return every job of the warehouse afterwards."""
     stored, folder = working_copy(spark, data_dir, output)
-    load.load_csv_files(read_text_table(spark, data_dir, "clean_csv_files"), folder)
+    load.load_csv_files(read_feed(spark, data_dir, "clean_csv_files"), folder)
     jobs = job_views.jobs_after_load(stored, storage.open_warehouse(spark, folder))
     return flat(jobs.select("stored_job_id", *JOB_KEY, *loading.JOB_VALUES, "skills"))
 
@@ -89,7 +89,7 @@ def load_clean_files(spark: SparkSession, data_dir: str, output: str | None = No
 def refresh_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fetch, clean and load the landed responses, and return every job of the warehouse afterwards."""
     stored, folder = working_copy(spark, data_dir, output)
-    run_refresh(read_text_table(spark, data_dir, "search_pages"), folder, read_vocabulary(spark, data_dir))
+    run_refresh(read_feed(spark, data_dir, "search_pages"), folder, read_vocabulary(spark, data_dir))
     jobs = job_views.jobs_after_load(stored, storage.open_warehouse(spark, folder))
     return flat(jobs.select("stored_job_id", *JOB_KEY, "location", "category", "created_date", "skills"))
 

@@ -64,6 +64,8 @@ TABLES = {
     "fetch_runs": record(snapshot_id=BIGINT, started_at=TIMESTAMP, country=STRING),
 }
 
+PRIMARY_KEYS = {"companies": ("company_id",), "jobs": ("job_id",), "job_skills": ("job_id", "skill_name")}
+
 # Cleaning tells listings apart by location; the warehouse merges one title's locations into one job.
 LISTING_KEY = ("title", "company", "location")
 JOB_KEY = ("company_name", "title")

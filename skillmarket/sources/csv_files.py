@@ -36,18 +36,18 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered files as rows of ``file_id`` and ``csv_text``.
+    """Delivered files as rows of ``file_id``, ``snapshot_id`` and ``csv_text``.
 
-    The last number in a file's name is its place in the delivery. Folders such as ``snapshot_id=3``
-    become columns.
+    A file's place in the delivery is the last number in its name or, without one, the time it was written.
+    Its snapshot is that of a folder such as ``snapshot_id=3``, or else 0.
     """
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, "([0-9]+)[^0-9]*$", 1).try_cast(BIGINT)
-    file_id = F.coalesce(number, F.raise_error(F.concat(F.lit("No delivery number in file name "), name)))
-    files = spark.read.text(folder, wholetext=True).select(file_id.alias("file_id"), "*")
-    if "snapshot_id" in files.columns:
-        files = files.withColumn("snapshot_id", F.col("snapshot_id").cast(BIGINT))
-    return files.withColumnRenamed("value", "csv_text")
+    number = F.regexp_extract("_metadata.file_name", "([0-9]+)[^0-9]*$", 1).try_cast(BIGINT)
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(
+        F.coalesce(number, F.unix_millis("_metadata.file_modification_time")).alias("file_id"),
+        (F.col("snapshot_id") if "snapshot_id" in files.columns else F.lit(0)).cast(BIGINT).alias("snapshot_id"),
+        F.col("value").alias("csv_text"),
+    )
 
 
 def read_raw_csv(files: DataFrame, na_values: Sequence[str] = NA_VALUES) -> DataFrame:
@@ -71,16 +71,17 @@ def read_clean_csv(files: DataFrame, na_values: Sequence[str] = NA_VALUES) -> Da
 
 def _read_records(files: DataFrame, schema: StructType, na_values: Sequence[str], flaw: Column) -> DataFrame:
     origin = [name for name in files.columns if name != "csv_text"] + ["record_no"]
-    text = F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}"))
+    records = F.regexp_extract_all(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
     as_text = record(**dict.fromkeys([*schema.names, "malformed"], STRING))
     fields = F.from_csv("record", as_text.toDDL(), {**_DIALECT, "columnNameOfCorruptRecord": "malformed"})
     missing = F.lit(list(na_values))
+    # Unpacked by a generator, a record is parsed once; a filter on a struct's fields would parse it again.
     return (
-        files.select("*", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record"))
+        files.select("*", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .select(*origin, "record", fields.alias("fields"))
-        .withColumns({field.name: _typed(F.col("fields")[field.name], field, missing) for field in schema})
-        .withColumn("reject_reason", F.when(F.isnull("fields.malformed"), flaw).otherwise("wrong_field_count"))
+        .select(*origin, "record", F.inline(F.array(fields)))
+        .withColumns({field.name: _typed(F.col(field.name), field, missing) for field in schema})
+        .withColumn("reject_reason", F.when(F.isnull("malformed"), flaw).otherwise("wrong_field_count"))
         .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))
         .select(*origin, *schema.names, "reject_reason", "record")
     )

@@ -1,5 +1,6 @@
 """Parquet tables: the named inputs of a data folder, and the tables that jobs write."""
 
+import secrets
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -64,7 +65,9 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def append(rows: DataFrame, path: str) -> int:
     """Add ``rows`` to a table and return how many there were."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(path)
+    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
+    # Under the default attempt id, the commit would also publish what a killed append left in ``_temporary``.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path)
     return written.get["rows"]
 
 

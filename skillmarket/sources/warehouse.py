@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillmarket.schemas import TABLES
+from skillmarket.schemas import PRIMARY_KEYS, TABLES
 from skillmarket.session import concurrently
 from skillmarket.sources.filesystem import exists
-from skillmarket.sources.tables import append, empty_table, read_table, table_path
+from skillmarket.sources.tables import append, append_absent, empty_table, read_table, read_written, table_path
 
 
 class Warehouse(NamedTuple):
@@ -46,26 +46,27 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(*(read_table(spark, folder, name) for name in WAREHOUSE_TABLES))
 
 
+def stored_or_empty(spark: SparkSession, folder: str) -> Warehouse:
+    """``open_warehouse``, with a table that does not exist taken as empty."""
+    return Warehouse(*(read_written(spark, table_path(folder, name), TABLES[name]) for name in WAREHOUSE_TABLES))
+
+
 def create_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open a warehouse, first creating those of its typed tables that do not exist."""
     absent = [name for name in WAREHOUSE_TABLES if not exists(spark, table_path(folder, name))]
-    _create_tables(spark, folder, {name: empty_table(spark, TABLES[name]) for name in absent})
+    concurrently(spark, *(partial(insert, empty_table(spark, TABLES[name]), folder, name) for name in absent))
     return open_warehouse(spark, folder)
 
 
 def copy_warehouse(warehouse: Warehouse, folder: str) -> None:
-    """Start a working copy in ``folder``. Tables that were written there in full stay as they are."""
-    spark = warehouse.spark
-    uncopied = {
-        name: table
-        for name, table in warehouse.by_name().items()
-        if not exists(spark, f"{table_path(folder, name)}/_SUCCESS")
-    }
-    _create_tables(spark, folder, uncopied)
-
-
-def _create_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> None:
-    concurrently(spark, *(partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()))
+    """Start a working copy in ``folder``, or finish one that broke off. A finished copy stays as it is."""
+
+    def copy(name: str, rows: DataFrame) -> None:
+        path = table_path(folder, name)
+        if not exists(warehouse.spark, f"{path}/_SUCCESS"):
+            append_absent(rows, path, PRIMARY_KEYS[name])
+
+    concurrently(warehouse.spark, *(partial(copy, name, rows) for name, rows in warehouse.by_name().items()))
 
 
 def insert(rows: DataFrame, folder: str, name: str) -> int:

@@ -10,7 +10,7 @@ from skillmarket.operators.validation import constraint_violations
 from skillmarket.plans import load, refresh
 from skillmarket.plans.audit import validate_postings
 from skillmarket.queries import warehouse as queries
-from skillmarket.schemas import TABLES
+from skillmarket.schemas import CLEAN_POSTING, TABLES
 from skillmarket.sources.tables import read_table
 from skillmarket.sources.warehouse import Warehouse, copy_warehouse, create_warehouse, open_warehouse
 from tests.support import assert_rows, postings, response, rows_of, table
@@ -95,6 +95,21 @@ def test_a_stopped_load_resumes_to_the_same_tables_and_ids(spark, example, built
     assert (run_log.text.count("load: failed"), run_log.text.count("load: succeeded")) == (2, 1)
 
 
+def test_files_of_a_killed_write_never_enter_a_table(spark, example, built, folder):
+    create_warehouse(spark, folder)
+    built[1].jobs.write.parquet(f"{folder}/jobs.parquet/_temporary/0/task_killed")
+    load.load_postings(clean_postings(example), folder)
+    assert contents(open_warehouse(spark, folder)) == contents(built[1])
+
+
+def test_delivered_files_alone_are_enough_for_a_first_load(spark, tmp_path):
+    (tmp_path / "clean_csv_files").mkdir()
+    record = "Analyst,Acme,Köln,,,,2025-09-01,,,False,['SQL']"
+    (tmp_path / "clean_csv_files/delivery.csv").write_text(f"{','.join(CLEAN_POSTING.names)}\n{record}", "utf-8-sig")
+    jobs = queries.load_clean_files(spark, str(tmp_path))
+    assert_rows(jobs.select("stored_job_id", "company_name", "location", "skills"), [(None, "Acme", "Köln", "SQL")])
+
+
 def test_new_ids_avoid_stored_and_dangling_ones(spark, odd_dir, folder):
     stored, files = open_warehouse(spark, odd_dir), read_table(spark, odd_dir, "clean_csv_files")
     copy_warehouse(stored, folder)

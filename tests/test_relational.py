@@ -26,9 +26,10 @@ def shuffling(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(shuffling, how):
-    key = F.when(F.col("id") < 10_000, 7).when(F.col("id") < 20_000, F.col("id") % 3000)
-    facts = shuffling.range(30_000).withColumn("key", key)
+    key = F.when(F.col("id") < 20_000, 7).when(F.col("id") < 40_000, F.col("id") % 3000)
+    facts = shuffling.range(60_000).withColumn("key", key)
     lookup = shuffling.range(2500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    assert set(relational.hot_keys(facts, "key")) == {7, None}
     salted = relational.salted_join(facts, lookup, "key", "id", how)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
     sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
