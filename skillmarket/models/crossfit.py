@@ -78,12 +78,15 @@ def rank_classes(training: DataFrame, jobs: DataFrame, n: int) -> DataFrame:
     if not names:
         return jobs.withColumn("ranking", F.array().cast("array<struct<name: string, score: double>>"))
     classes = F.lit(names)
-    model = NaiveBayes().fit(training.select("features", (F.array_position(classes, F.col("label")) - 1).alias("label")))
+    index = F.array_position(classes, F.col("label")) - 1
+    model = NaiveBayes(rawPredictionCol="", predictionCol="").fit(training.withColumn("label", index))
     by_score = F.zip_with(
-        vector_to_array(F.col("probability")), classes, lambda score, name: F.struct((-score).alias("rank"), name.alias("name"))
+        vector_to_array(F.col("probability")),
+        classes,
+        lambda score, name: F.struct((-score).alias("rank"), name.alias("name")),
     )
     ranking = F.transform(
         F.slice(F.sort_array(by_score), 1, n),
         lambda entry: F.struct(entry["name"].alias("name"), (-entry["rank"]).alias("score")),
     )
-    return model.setRawPredictionCol("").setPredictionCol("").transform(jobs).select(*jobs.columns, ranking.alias("ranking"))
+    return model.transform(jobs).select(*jobs.columns, ranking.alias("ranking"))

@@ -89,7 +89,8 @@ def generate_briefings(prompts: DataFrame, model: TextModel, concurrency: int |
             yield batch.assign(briefing=[model(prompt).strip() for prompt in batch.pop("prompt")])
 
     tasks = concurrency or prompts.sparkSession.sparkContext.defaultParallelism
-    return prompts.select("prompt_hash", "company_name", "prompt").repartition(tasks, "prompt_hash").mapInPandas(answer, ANSWERS)
+    requests = prompts.select("prompt_hash", "company_name", "prompt")
+    return requests.repartition(tasks, "prompt_hash").mapInPandas(answer, ANSWERS)
 
 
 def audit_briefings(briefings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:

@@ -42,9 +42,9 @@ def _store(edges: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every child has a single parent that is no child itself."""
-    ends = F.array(F.struct(F.col("child").alias("node"), F.lit(1)), F.struct(F.col("parent").alias("node"), F.lit(0)))
-    degrees = links.select(F.inline(ends).alias("node", "up")).groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n"))
-    return degrees.where((F.col("up") == 1) & (F.col("n") > 1)).isEmpty()
+    ends = links.unpivot([], ["child", "parent"], "role", "node")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("role") == "child").alias("is_child"), F.count("*").alias("links"))
+    return nodes.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _share_lowest_parent(links: DataFrame) -> DataFrame:
     """The small star: a node and all its parents are tied to the lowest of them."""
     joined = salted_join(links, _lowest_parents(links), "child", "parent")
-    return joined.select(F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent")), "lowest")
+    return joined.selectExpr("IF(parent = lowest, child, parent)", "lowest")
 
 
 def _skip_to_grandparent(links: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def skill_trend(raw: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
             F.map_from_entries(F.collect_list(F.when(skill.isNotNull(), F.struct(skill, "count")))).alias("found"),
         )
         .withColumn("skill_name", F.explode(terms))
-        .select("snapshot_id", skill, "postings", F.coalesce(F.try_element_at("found", skill), F.lit(0)).alias("mentions"))
+        .withColumn("mentions", F.coalesce(F.try_element_at("found", skill), F.lit(0)))
+        .select("snapshot_id", "skill_name", "postings", "mentions")
         .withColumn("pct", percent("mentions", "postings"))
         .withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in ("mentions", "pct")})
     )

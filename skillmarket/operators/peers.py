@@ -1,23 +1,28 @@
 """Each company's most similar employers, by the Jaccard similarity of their skills.
 
-The result is exact, yet companies are never compared with each other. All companies with one set of skills
-have the same peers, and only the few lowest names of a set can be anybody's peer. So the search runs on
-distinct sets, and widens only for those that are still short of provably best peers.
+The result is exact, yet companies are never paired. All companies with one set of skills have the same
+peers, and only the few lowest names of a set can be anybody's peer, so the search runs on distinct sets.
+
+Two sets meet at their intersection. Every set therefore lists its subsets that lack up to ``depth`` skills,
+and each subset keeps only its few best holders, which makes a pass linear in the number of sets. The depth
+grows for the sets whose peers are not yet provably the best. The last few, which have no close neighbours,
+look up the holders of their rarest skills instead.
 """
 
 from functools import reduce
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.gaps import company_skill_sets
-from skillmarket.operators.profiles import with_profile_id
 from skillmarket.operators.relational import salted_join, shuffle_partitions, top_rows_per_group
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
-# The similarities down to which the successive wider searches look. The last one finds every peer.
-SEARCH_FLOORS = (0.4, 0.0)
+# What a listed subset and a pass as such cost, in comparisons of two sets. They affect speed alone.
+SUBSET_COST = 30
+PASS_COST = 10_000_000
 
 _SLACK = 1e-9
 
@@ -28,105 +33,128 @@ def company_peers(warehouse: Warehouse, n: int = 5) -> DataFrame:
 
 
 def nearest_peers(company_skills: DataFrame, n: int) -> DataFrame:
-    """``company_peers`` for a table of ``company_name`` and sorted, non-empty ``skills``."""
+    """``company_peers`` for a table of ``company_name`` and distinct, non-empty ``skills``."""
     # One more than asked for, since a company finds itself among the best for its own skills.
     wanted = n + 1
-    companies = materialize(with_profile_id(company_skills), "company-skills")
-    leaders = top_rows_per_group(companies, ["profile_id"], wanted, "company_name")
-    leaders = materialize(leaders.withColumn("signature", _signature("skills")), "profile-leaders")
-    profiles = leaders.where(F.col("place") == 1).select("profile_id", "skills", "signature")
-    peers = leaders.select("company_name", "skills", "signature").toDF("peer_name", "peer_skills", "peer_signature")
-
-    # A set that is two or more skills away on either side is at most this similar.
-    beyond_neighbours = F.size("skills") / (F.size("skills") + 2)
-    found = _best(_close_neighbours(profiles, peers, wanted), wanted)
-    settled = [found.where(F.col("bar") > beyond_neighbours)]
-    unsettled = found.where(F.col("bar") <= beyond_neighbours)
-    for floor in SEARCH_FLOORS:
-        if unsettled.isEmpty():
+    companies = materialize(_encoded(company_skills), "company-skills")
+    leaders = materialize(top_rows_per_group(companies, ["set_id"], wanted, "company_name"), "set-leaders")
+    sizes = dict(leaders.groupBy("size").count().collect())
+
+    # A set's ``bar`` is a similarity that its last wanted peer is known to reach.
+    sets = leaders.where(F.col("place") == 1).select("set_id", "size", "codes", "signature")
+    open_sets, settled, depth = sets.withColumn("bar", F.lit(0.0)), [], 1
+    while True:
+        found = materialize(_best(_meet_at_subsets(open_sets, leaders, depth, wanted), wanted), "best-peers")
+        # A peer that this depth could not find is at most this similar.
+        proven = F.col("bar") > F.col("size") / (F.col("size") + depth + 1)
+        settled.append(found.where(proven))
+        open_sets = sets.join(found.where(~proven).select("set_id", "bar"), "set_id")
+        depth += 1
+        if not _worth_another_pass(found.where(~proven).count(), sizes, depth):
             break
-        found = _best(_peers_above(unsettled.withColumn("bar", F.greatest("bar", F.lit(floor))), peers), wanted)
-        settled.append(found.where(F.col("bar") >= floor))
-        unsettled = found.where(F.col("bar") < floor)
+    settled.append(_best(_meet_at_rare_skills(open_sets, leaders), wanted))
 
-    best = reduce(DataFrame.union, settled).select("profile_id", "best")
     others = F.slice(F.filter("best", lambda peer: peer["peer_name"] != F.col("company_name")), 1, n)
     return (
-        salted_join(companies, best, "profile_id", "company_name")
+        salted_join(companies, reduce(DataFrame.union, settled), "set_id", "company_name")
         .select("company_name", F.posexplode(others))
-        .select("company_name", (F.col("pos") + 1).alias("place"), "col.*")
-        .drop("rank")
+        .selectExpr("company_name", "pos + 1 AS place", "col.peer_name", "col.shared_skills", "col.similarity")
     )
 
 
-def _signature(skills: str) -> Column:
-    """One hashed bit per skill. Two signatures differ in no more bits than their sets differ in skills."""
-    return F.expr(f"aggregate({skills}, 0L, (bits, skill) -> bits ^ shiftleft(1L, pmod(hash(skill), 64)))")
+def _encoded(company_skills: DataFrame) -> DataFrame:
+    """Skills as 64-bit ``codes``. Their XOR identifies a set, and a subset's id follows without building it.
+
+    The ``signature`` flips one bit per skill, so two differ in no more bits than their sets do in skills.
+    """
+    return company_skills.withColumn("codes", F.transform("skills", lambda skill: F.xxhash64(skill))).selectExpr(
+        "company_name",
+        "codes",
+        "size(codes) AS size",
+        "aggregate(codes, 0L, (id, code) -> id ^ code) AS set_id",
+        "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, int(code & 63))) AS signature",
+    )
+
 
+def _worth_another_pass(open_sets: int, leaders_by_size: dict[int, int], depth: int) -> bool:
+    """Whether listing subsets to ``depth`` is cheaper than comparing the open sets with the leaders."""
+    subsets = sum(n * comb(size, lacking) for size, n in leaders_by_size.items() for lacking in range(depth + 1))
+    comparisons = open_sets * sum(leaders_by_size.values())
+    return PASS_COST + SUBSET_COST * subsets < comparisons and depth < max(leaders_by_size)
+
+
+def _subsets(sets: DataFrame, depth: int) -> DataFrame:
+    """Each set once per non-empty ``subset`` that lacks at most ``depth`` skills, with that subset's size."""
+    start = {"subset": F.col("set_id"), "shared_skills": F.col("size"), "at": F.lit(-1)}
+    rows = sets.repartition(shuffle_partitions(sets), "set_id").withColumns(start)
+    for _ in range(depth):
+        # Skills are taken away in rising position, and the position past the last one takes nothing.
+        rows = rows.withColumn("at", F.expr("explode(sequence(least(at + 1, size), size))")).withColumns(
+            {
+                "subset": F.expr("subset ^ coalesce(get(codes, at), 0)"),
+                "shared_skills": F.expr("shared_skills - int(at < size)"),
+            }
+        )
+    return rows.where(F.col("shared_skills") > 0)
 
-def _less_at_most_one(skills: str) -> Column:
-    """The set itself and each of its non-empty subsets that lacks one skill."""
-    subsets = F.array_append(F.transform(skills, lambda skill: F.array_remove(skills, skill)), F.col(skills))
-    return F.filter(subsets, lambda subset: F.size(subset) > 0)
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("peer_size") - shared)
 
-def _close_neighbours(profiles: DataFrame, peers: DataFrame, wanted: int) -> DataFrame:
-    """Candidates that differ from a profile by at most one skill on each side, met at a common subset.
 
-    Of the peers above one subset, those with fewer skills are more similar, so ``wanted`` of them suffice.
-    """
-    offers = peers.withColumn("subset", F.explode(_less_at_most_one("peer_skills")))
-    best_offers = top_rows_per_group(offers, ["subset"], wanted, F.size("peer_skills"), "peer_name")
-    return profiles.withColumn("subset", F.explode(_less_at_most_one("skills"))).join(best_offers, "subset")
+def _meet_at_subsets(sets: DataFrame, leaders: DataFrame, depth: int, wanted: int) -> DataFrame:
+    """Peers within ``depth`` skills on either side. Of one subset's holders, the smallest are most similar."""
+    holders = _subsets(leaders, depth).selectExpr("subset", "size AS peer_size", "company_name AS peer_name")
+    shared = F.col("shared_skills")
+    return (
+        _subsets(sets, depth)
+        .where(shared / F.col("size") >= F.col("bar"))
+        .join(top_rows_per_group(holders, ["subset"], wanted, "peer_size", "peer_name").hint("merge"), "subset")
+        .where(_similarity(shared) >= F.col("bar"))
+        .groupBy("set_id", "size", "peer_name", "peer_size")
+        .agg(F.max(shared).alias("shared_skills"))
+    )
 
 
-def _peers_above(profiles: DataFrame, peers: DataFrame) -> DataFrame:
-    """Every peer that shares a skill with a profile and is at least as similar as the profile's ``bar``.
+def _meet_at_rare_skills(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Every leader that shares a skill with a set and reaches its ``bar``, once.
 
-    Such a peer holds one of the profile's rarest few skills. Peers are dealt into blocks so that a common
+    Such a peer holds one of the set's rarest few skills. Leaders are dealt into blocks so that a common
     skill is spread over all tasks, and signatures rule out most of them inside the join.
     """
-    blocks = shuffle_partitions(peers)
-    offers = peers.withColumn("skill", F.explode("peer_skills"))
-    holders = offers.groupBy("skill").count()
-    rarest_first = holders.agg(F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"]).scalar()
-    spare = F.floor((1 - F.col("bar")) * F.size("skills") + _SLACK).cast("int")
+    blocks = shuffle_partitions(leaders)
+    holders = leaders.selectExpr(
+        "explode(codes) AS code",
+        f"pmod(hash(company_name), {blocks}) AS block",
+        "company_name AS peer_name",
+        *[f"{name} AS peer_{name}" for name in ("size", "codes", "signature")],
+    )
+    by_rarity = holders.groupBy("code").count().agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"])
+    dispensable = F.floor((1 - F.col("bar")) * F.col("size") + _SLACK).cast("int")
     probes = (
-        profiles.select("profile_id", "skills", "signature", "bar")
-        .withColumn("skill", F.explode(F.slice(F.array_intersect(rarest_first, "skills"), 1, spare + 1)))
+        sets.withColumn("codes", F.array_intersect(by_rarity.scalar(), "codes"))
+        .withColumn("code", F.explode(F.slice("codes", 1, dispensable + 1)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
-    offers = offers.withColumn("block", F.pmod(F.hash("peer_name"), F.lit(blocks)))
-
-    def meets_bar(differing: Column) -> Column:
-        sizes = F.size("skills") + F.size("peer_skills")
-        return sizes - differing >= F.col("bar") * (sizes + differing) - _SLACK
-
-    shared = F.size(F.array_intersect("skills", "peer_skills"))
+    shared_at_most = F.expr("(size + peer_size - bit_count(signature ^ peer_signature)) / 2")
+    common = F.array_intersect("codes", "peer_codes")
     return (
-        probes.repartition(blocks, "skill", "block")
-        .join(offers.repartition(blocks, "skill", "block"), ["skill", "block"])
-        .where(meets_bar(F.bit_count(F.col("signature").bitwiseXOR(F.col("peer_signature")))))
-        .where(meets_bar(F.size("skills") + F.size("peer_skills") - 2 * shared))
+        probes.repartition(blocks, "code", "block")
+        .join(holders.repartition(blocks, "code", "block").hint("merge"), ["code", "block"])
+        .where(_similarity(shared_at_most) >= F.col("bar"))
+        .where(F.get(common, 0) == F.col("code"))
+        .withColumn("shared_skills", F.size(common))
     )
 
 
 def _best(candidates: DataFrame, wanted: int) -> DataFrame:
-    """Each profile's ``best`` candidates, and as its ``bar`` the last one's similarity; 0 if too few."""
-    shared = F.col("shared_skills")
-    scored = (
-        candidates.withColumn("shared_skills", F.size(F.array_intersect("skills", "peer_skills")))
-        .withColumn("similarity", shared / (F.size("skills") + F.size("peer_skills") - shared))
-        .select("profile_id", "skills", "signature", "peer_name", "shared_skills", "similarity")
-        .distinct()
-    )
-    entry = F.struct(F.col("place").alias("rank"), "peer_name", "shared_skills", "similarity")
-    best = (
-        top_rows_per_group(scored, ["profile_id"], wanted, F.desc("similarity"), "peer_name")
-        .groupBy("profile_id", "skills", "signature")
+    """Each set's ``best`` candidates, and as its ``bar`` the last one's similarity; 0 if there are too few."""
+    scored = candidates.withColumn("similarity", _similarity(F.col("shared_skills")))
+    return (
+        top_rows_per_group(scored, ["set_id"], wanted, F.desc("similarity"), "peer_name")
+        .groupBy("set_id", "size")
         .agg(
-            F.sort_array(F.collect_list(entry)).alias("best"),
+            F.sort_array(F.collect_list(F.struct("place", "peer_name", "shared_skills", "similarity"))).alias("best"),
             F.when(F.count("*") == wanted, F.min("similarity")).otherwise(0.0).alias("bar"),
         )
     )
-    return materialize(best, "best-peers")

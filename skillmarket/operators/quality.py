@@ -42,7 +42,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
         rows.groupBy(*by)
         .agg(F.array(*entries).alias("entries"), F.count("*").alias("total"))
         .select(*by, F.inline("entries"), "total")
-        .select(*by, "column_name", "data_type", "present", (F.col("total") - F.col("present")).alias("missing"), "total")
+        .withColumn("missing", F.col("total") - F.col("present"))
+        .select(*by, "column_name", "data_type", "present", "missing", "total")
     )
 
 
@@ -161,8 +162,10 @@ def date_coverage(jobs: DataFrame, recent_days: int = 10) -> DataFrame:
 
 def date_concentration(jobs: DataFrame, days: int = 10) -> DataFrame:
     """The recent part of ``date_coverage`` in the form of the other shares."""
-    figures = date_coverage(jobs, days).select("recent_jobs", "dated_jobs", "recent_pct", "older_days", "older_single_days")
-    return figures.withColumnsRenamed({"recent_jobs": "n", "dated_jobs": "total", "recent_pct": "pct"})
+    figures = date_coverage(jobs, days).withColumnsRenamed(
+        {"recent_jobs": "n", "dated_jobs": "total", "recent_pct": "pct"}
+    )
+    return figures.select("n", "total", "pct", "older_days", "older_single_days")
 
 
 def merged_city_loss(raw: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ from skillmarket.sources.scratch import materialize
 def token_matches(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
     """One row per posting and skill under the token rule, and whether it is also found ``by_word_rule``."""
     tagged = tag_by_rules(postings, vocabulary, by_token=Boundary.TOKEN, by_word=Boundary.WORD)
-    matches = unnest_skills(tagged, "by_token")
-    return matches.withColumn("by_word_rule", F.array_contains("by_word", F.col("skill_name"))).drop("by_token", "by_word")
+    by_word_rule = F.array_contains("by_word", F.col("skill_name"))
+    return unnest_skills(tagged, "by_token").withColumn("by_word_rule", by_word_rule).drop("by_token", "by_word")
 
 
 def match_rule_comparison(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
@@ -52,7 +52,11 @@ def vocabulary_uplift(
             F.bool_or(F.arrays_overlap("extracted_skills", old)).alias("old"),
             F.bool_or(F.size("extracted_skills") > 0).alias("new"),
         )
-        .agg(F.count_if("old").alias("covered_old"), F.count_if("new").alias("covered_new"), F.count("*").alias("total"))
+        .agg(
+            F.count_if("old").alias("covered_old"),
+            F.count_if("new").alias("covered_new"),
+            F.count("*").alias("total"),
+        )
     )
 
 
@@ -63,7 +67,10 @@ def dedup_skill_loss(raw: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFra
         extract_skills(raw, vocabulary)
         .withColumn("skill_name", F.explode_outer("extracted_skills"))
         .groupBy("snapshot_id", *LISTING_KEY)
-        .agg(F.collect_set("skill_name").alias("skills"), F.min_by("extracted_skills", "ingest_seq").alias("kept_skills"))
+        .agg(
+            F.collect_set("skill_name").alias("skills"),
+            F.min_by("extracted_skills", "ingest_seq").alias("kept_skills"),
+        )
         .transform(unnest_skills, "skills")
         .groupBy("skill_name")
         .agg(F.count("*").alias("any_row"), kept.alias("kept_row"), (F.count("*") - kept).alias("lost"))

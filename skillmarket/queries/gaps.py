@@ -41,7 +41,8 @@ def company_skill_gap(spark: SparkSession, data_dir: str, company: str = DEFAULT
 
 def skill_gap_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill gap of every eligible company."""
-    return flat(gaps.skill_gap_all(open_warehouse(spark, data_dir)).withColumn("missing_count", F.size("missing_skills")))
+    all_gaps = gaps.skill_gap_all(open_warehouse(spark, data_dir))
+    return flat(all_gaps.withColumn("missing_count", F.size("missing_skills")))
 
 
 def city_missing_skills(spark: SparkSession, data_dir: str) -> DataFrame:

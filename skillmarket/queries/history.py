@@ -21,7 +21,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings stay open: every unbroken run of snapshots in which one was seen."""
-    return history.listing_spells(read_table(spark, data_dir, "raw_postings"), read_table(spark, data_dir, "fetch_runs"))
+    raw, fetch_runs = read_table(spark, data_dir, "raw_postings"), read_table(spark, data_dir, "fetch_runs")
+    return history.listing_spells(raw, fetch_runs)
 
 
 def posting_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from skillmarket.sources.tables import read_table, read_text_table
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response, with its number of hits or the failure that makes it unusable."""
     pages = parse_pages(read_feed(spark, data_dir, "search_pages"), ["title"])
-    return pages.select("response_id", *paging.RESPONSE_KEY, "failure", F.array_size("hits").alias("hits")).fillna({"hits": 0})
+    hits = F.coalesce(F.array_size("hits"), F.lit(0))
+    return pages.select("response_id", *paging.RESPONSE_KEY, "failure", hits.alias("hits"))
 
 
 def valid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +113,5 @@ def merge_posting_feeds(spark: SparkSession, data_dir: str, output: str | None =
     feeds = {"search": read_table(spark, data_dir, "raw_postings"), "csv": delivered}
     listings = cleaning.merge_feeds(feeds, read_vocabulary(spark, data_dir))
     carried_by = F.when(F.size("feeds") == len(feeds), "both").otherwise(F.get("feeds", 0)).alias("feeds")
-    return flat(listings.select(*LISTING_KEY, carried_by, "description", F.sort_array("extracted_skills").alias("skills")))
+    skills = F.sort_array("extracted_skills").alias("skills")
+    return flat(listings.select(*LISTING_KEY, carried_by, "description", skills))

@@ -1,7 +1,8 @@
 WITH held AS (
     SELECT company_name, unnest(skills) AS own FROM ${company_skill_sets}
 ), together AS (
-    SELECT a.own, b.own AS skill_name, count(*) AS companies FROM held AS a JOIN held AS b USING (company_name) GROUP BY ALL
+    SELECT a.own, b.own AS skill_name, count(*) AS companies
+    FROM held AS a JOIN held AS b USING (company_name) GROUP BY ALL
 ), scores AS (
     SELECT company_name, skill_name, coalesce(sum(together.companies), 0)::BIGINT AS score
     FROM (SELECT company_name, unnest(missing) AS skill_name FROM ${company_gaps})

@@ -3,7 +3,8 @@ WITH classed AS (
                    ELSE 'at_cap' END AS length_class
     FROM ${tagged_postings}
 )
-SELECT length_class, n, total, 100 * n / nullif(total, 0) AS pct, with_skill, 100 * with_skill / nullif(n, 0) AS skill_pct
+SELECT length_class, n, total, 100 * n / nullif(total, 0) AS pct,
+       with_skill, 100 * with_skill / nullif(n, 0) AS skill_pct
 FROM (
     SELECT length_class, count(ingest_seq) AS n, (SELECT count(*) FROM classed) AS total,
            count(*) FILTER (len(skills) > 0) AS with_skill

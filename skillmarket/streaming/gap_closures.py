@@ -42,5 +42,6 @@ def track_gap_closures(
     def alert(batch: DataFrame, _: int) -> None:
         log.info("gap closures: %d alerts", append_absent(gap_closures(batch, warehouse, vocabulary), path, ALERT_KEY))
 
-    catch_up(postings.select("snapshot_id", "ingest_seq", "title", "company", "description"), folder, "gap_closures", alert)
+    needed = postings.select(*SNAPSHOT_ORDER, "title", "company", "description")
+    catch_up(needed, folder, "gap_closures", alert)
     return read_written(postings.sparkSession, path, ALERTS)

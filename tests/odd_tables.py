@@ -14,8 +14,10 @@ NAN = float("nan")
 LONG_TEXT = "Wir betreiben Rechenzentren und pflegen Datenmodelle mit Blick aufs Ganze. " * 8
 
 TITLES = [None, "", "Analyst", "analyst", " Analyst ", "Analyst (m/w/d)", "Dev (offen", "(x) -", 'The "Lead", NA']
-COMPANIES = [None, "Unknown", "", "NA", "Acme GmbH", "ACME", "O'Neil & Co", "Tannvik Datenwerk AG", "Zeta\nWerk", "Ärzte eG"]
-LOCATIONS = [None, "", "Berlin", "berlin", "Deutschland", "Berlin, Deutschland", "Köln", "Köln", "NaN"]
+COMPANIES = [
+    None, "Unknown", "", "NA", "Acme GmbH", "ACME", "O'Neil & Co", "Tannvik Datenwerk AG", "Zeta\nWerk", "Ärzte eG",
+]
+LOCATIONS = [None, "", "Berlin", "berlin", "Deutschland", "Berlin, Deutschland", "Köln", "Ko\u0308ln", "NaN"]
 CATEGORIES = [None, "Unknown", "unknown", "IT", "Logistik, Einkauf"]
 SALARIES = [None, None, None, NAN, 0.0, -5.0, 1.005, 52000.0, 61000.125, 2.5e7, 1e16]
 CREATED = [
@@ -30,7 +32,10 @@ DESCRIPTIONS = [
     *(f"Team {number} nutzt {tool} täglich" for number in range(6) for tool in ("Azure", "Wolkix")),
 ]
 SKILL_LISTS = ["[]", "[]", "['SQL']", "['Power BI', 'C#']", "['Rust', 'SQL', 'Rust']", "['SQL', 'Py", "SQL;Git", ""]
-BAD_BODIES = [None, "", "<html>", "[]", "null", "{}", '{"results": null}', '{"results": []}', '{"results": [{"title": "A"}]']
+AMOUNT_TEXTS = ["", "N/A", "52000.0", "7", "0.005", "ab 50k", "45.000,00"]
+BAD_BODIES = [
+    None, "", "<html>", "[]", "null", "{}", '{"results": null}', '{"results": []}', '{"results": [{"title": "A"}]',
+]
 
 SNAPSHOTS = [1, 2, 4, 5, 9]
 
@@ -39,20 +44,24 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every input table."""
     rng = random.Random(seed)
     started = datetime(2025, 9, 1, 23, 30, tzinfo=UTC)
-    raw = [{"ingest_seq": seq, "snapshot_id": rng.choice(SNAPSHOTS), **_posting(rng)} for seq in rng.sample(range(-50, 5000), 600)]
+    positions = rng.sample(range(-50, 5000), 600)
+    raw = [{"ingest_seq": seq, "snapshot_id": rng.choice(SNAPSHOTS), **_posting(rng)} for seq in positions]
     return {
         "raw_postings": raw,
         "search_pages": _responses(rng, started),
         "raw_csv_files": [{**file, "snapshot_id": rng.choice([1, 2])} for file in _csv_files(rng, POSTING.names)],
         "clean_csv_files": _csv_files(rng, CLEAN_POSTING.names),
         "skill_terms": rng.sample([{"term_id": 3 * i, "skill_name": s} for i, s in enumerate(SKILLS)], len(SKILLS)),
-        "fetch_runs": [{"snapshot_id": i, "started_at": started + timedelta(weeks=i - 1), "country": "de"} for i in range(1, 6)],
+        "fetch_runs": [
+            {"snapshot_id": i, "started_at": started + timedelta(weeks=i - 1), "country": "de"} for i in range(1, 6)
+        ],
         **_warehouse(rng),
     }
 
 
 def _posting(rng: random.Random) -> dict:
-    choices = (TITLES, COMPANIES, LOCATIONS[:5], SALARIES, SALARIES, [None, "0", "1", "0.0", "ja"], CREATED, CATEGORIES, DESCRIPTIONS)
+    flags = [None, "0", "1", "0.0", "ja"]
+    choices = (TITLES, COMPANIES, LOCATIONS[:5], SALARIES, SALARIES, flags, CREATED, CATEGORIES, DESCRIPTIONS)
     return {name: rng.choice(values) for name, values in zip(POSTING.names, choices)}
 
 
@@ -86,25 +95,28 @@ def _responses(rng: random.Random, started: datetime) -> list[dict]:
 
 
 def _csv_files(rng: random.Random, header: list[str]) -> list[dict]:
-    texts = ["", "﻿\n", ",".join(header)]
+    texts = ["", "\N{BOM}\n", ",".join(header)]
     for _ in range(6):
         text, line_end = io.StringIO(), rng.choice(["\n", "\r\n"])
         writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerow(header)
         for _ in range(40):
-            amounts = {name: rng.choice(["", "N/A", "52000.0", "7", "0.005", "ab 50k", "45.000,00"]) for name in header[3:5]}
-            extras = {"has_salary_data": rng.choice(["True", "False", "true", ""]), "extracted_skills": rng.choice(SKILL_LISTS)}
+            amounts = {name: rng.choice(AMOUNT_TEXTS) for name in ("salary_min", "salary_max")}
+            flag = rng.choice(["True", "False", "true", ""])
+            extras = {"has_salary_data": flag, "extracted_skills": rng.choice(SKILL_LISTS)}
             values = _posting(rng) | amounts | extras
             fields = [values[name] for name in header]
             writer.writerow(rng.choice([fields] * 12 + [fields[:3], [*fields, ""], []]))
-        texts.append(rng.choice(["", "﻿"]) + text.getvalue().removesuffix(rng.choice(["", line_end])))
-    return [{"file_id": file_id, "csv_text": text} for file_id, text in zip(rng.sample(range(99), 10), [*texts, texts[-1]])]
+        texts.append(rng.choice(["", "\N{BOM}"]) + text.getvalue().removesuffix(rng.choice(["", line_end])))
+    texts.append(texts[-1])
+    return [{"file_id": i, "csv_text": text} for i, text in zip(rng.sample(range(99), len(texts)), texts)]
 
 
 def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
     names = [*COMPANIES[1:3], *COMPANIES[4:9], *(f"Firma {number}" for number in range(25))]
     company_ids = [*range(len(names) - 1), 2**40]
     amounts = [None, None, Decimal("0.00"), Decimal("45000.10"), Decimal("45000.20"), Decimal("99999999999.99")]
+    dates = [None, *(date(2025, 8, 25) - timedelta(age) for age in [0, 9, 10, 29, 30] * 5 + list(range(40, 60)))]
     jobs = [
         {
             "job_id": job_id,
@@ -115,16 +127,16 @@ def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
             "salary_max": rng.choice(amounts),
             "has_salary_data": rng.choice([None, True, False]),
             "salary_is_predicted": rng.choice([None, True, False]),
-            "created_date": rng.choice([None, *(date(2025, 8, 25) - timedelta(rng.choice([0, 9, 10, 29, 30, d])) for d in range(99))]),
+            "created_date": rng.choice(dates),
             "category": rng.choice(CATEGORIES),
         }
         for job_id in [*rng.sample(range(-5, 900), 130), 2**53 + 1]
     ]
-    tagged = [job["job_id"] for job in jobs] + [2**53 + 2]
     pool = ["SQL", "sql", "Python", "AWS", "Agile", "C#", ".NET", "Power BI"]
+    pairs = [(job["job_id"], skill) for job in jobs for skill in rng.sample(pool, rng.choice([0, 0, 1, 2, 4]))]
+    pairs += [(2**53 + 2, "Git"), (2**53 + 2, "SQL")]
     return {
         "companies": [{"company_id": i, "company_name": name} for i, name in zip(company_ids, names)],
         "jobs": jobs,
-        "job_skills": [{"job_id": i, "skill_name": s} for i in tagged for s in rng.sample(pool, rng.choice([0, 0, 1, 2, 4]))]
-        + [{"job_id": 2**53 + 2, "skill_name": "Git"}],
+        "job_skills": [{"job_id": job_id, "skill_name": skill} for job_id, skill in pairs],
     }

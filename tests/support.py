@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -63,7 +64,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> str:
-    return repr([f"{value + 0.0:.5f}".replace("-0.00000", "0.00000") if isinstance(value, float) else value for value in row])
+    return repr([f"{value:z.5f}" if isinstance(value, float) else value for value in row])
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -96,3 +97,18 @@ def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert columns(actual) == columns(expected), f"{columns(actual)} instead of {columns(expected)}"
     assert_rows(actual, rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with the details of every node."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No join without a key, no window without a partition, no row-wise Python, no text parsed twice."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+    for costly in ("lower(description", "from_json(", "from_csv("):
+        assert all(line.count(costly) <= 1 for line in plan.splitlines())
+        assert not any(costly in line for line in plan.splitlines() if line.startswith("Condition"))

@@ -50,7 +50,8 @@ def test_the_audit_flags_what_the_prompt_does_not_support(spark):
     prompts = briefings.briefing_prompts(skill_gap_all(warehouse_of(spark, MARKET)))
     written = spark.createDataFrame(texts.items(), "company_name string, briefing string")
     audit = briefings.audit_briefings(prompts.join(written, "company_name"))
-    assert rows_of(audit.select("company_name", "missing_sections", "unsupported_skills", "unsupported_figures", "grounded")) == [
+    flags = audit.select("company_name", "missing_sections", "unsupported_skills", "unsupported_figures", "grounded")
+    assert rows_of(flags) == [
         ("Acme", ["Strategic Risk"], ["Docker", "C#"], ["40%", "1,200"], False),
         ("Beta 24", [], [], [], True),
     ]
@@ -58,7 +59,8 @@ def test_the_audit_flags_what_the_prompt_does_not_support(spark):
 
 def test_narratives_use_the_configured_model_and_name_it(spark, odd_dir, folder):
     session = spark.newSession()
-    assert rows_of(briefing_narratives(session, odd_dir, folder).select("model", "grounded").distinct()) == [("template", True)]
+    templated = briefing_narratives(session, odd_dir, folder).select("model", "grounded")
+    assert rows_of(templated.distinct()) == [("template", True)]
     session.conf.set(MODEL_SETTING, "builtins:str.upper")
     echoed = briefing_narratives(session, odd_dir, folder).select("model", F.col("briefing").startswith("YOU ARE"))
     assert rows_of(echoed.distinct()) == [("builtins:str.upper", True)]

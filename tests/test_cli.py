@@ -20,7 +20,7 @@ def test_options_reach_the_query(spark, odd_dir, folder):
 
 
 def test_sql_results_are_shown(odd_dir, capsys):
-    assert cli.main(["open_warehouse", odd_dir, "--statement", "SELECT min(company_name) FROM companies WHERE company_id = 2"]) == 0
+    assert cli.main(["open_warehouse", odd_dir, "--statement", "SELECT * FROM companies WHERE company_id = 2"]) == 0
     assert "Acme GmbH" in capsys.readouterr().out
 
 

@@ -38,7 +38,8 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
 
 def test_alias_groups(spark):
     rng = random.Random(0)
-    names = ["GmbH", "AG", " ", "Acme", "ACME GmbH", "Acne", "Abcdefghi", "Abcdefghij", "Abcdefghji", "Müllerwerke 𝐚", "Mullerwerke 𝐚"]
+    names = ["GmbH", "AG", " ", "Acme", "ACME GmbH", "Acne", "Abcdefghi", "Abcdefghij", "Abcdefghji"]
+    names += ["Müllerwerke 𝐚", "Mullerwerke 𝐚"]
     names += ["Werk " + "".join(rng.choices("abc", k=rng.randint(5, 7))) + rng.choice(["", " KG"]) for _ in range(200)]
     cores = ["".join(word for word in words(name) if word not in LEGAL_FORMS) for name in names]
     employers = rng.choices([None, 999, *range(60)], k=100)
@@ -111,7 +112,8 @@ def similar_pairs(ads: list[str | None], threshold: float) -> set[tuple]:
 @pytest.mark.parametrize(("threshold", "max_paired_bucket"), [(0.8, 1000), (0.8, 16), (0.8, 1), (0.5, 4)])
 def test_near_duplicates_are_exact_and_nearly_complete(spark, edited_ads, threshold, max_paired_bucket):
     raw = postings(spark, *[{"description": text} for text in edited_ads])
-    found, true = rows_of(near_duplicate_descriptions(raw, threshold, max_paired_bucket)), similar_pairs(edited_ads, threshold)
+    found = rows_of(near_duplicate_descriptions(raw, threshold, max_paired_bucket))
+    true = similar_pairs(edited_ads, threshold)
     assert len(found) == len(set(found))
     assert set(found) <= true
     assert len(found) >= 0.99 * len(true) > 500

@@ -77,7 +77,7 @@ def test_delivered_files_read_as_another_writer_meant_them(spark, line_end):
     written = [(number, awkward_text(rng), awkward_text(rng)) for number in range(1, 301)]
     written.append((301, "long", 'viele "Worte",\n' * 30_000))
     csv.writer(text, lineterminator=line_end).writerows([title, *[""] * 7, body] for _, title, body in written)
-    files = table(spark, "raw_csv_files", [{"csv_text": f"﻿{HEADER}{line_end * 2}{text.getvalue()}"}])
+    files = table(spark, "raw_csv_files", [{"csv_text": f"\N{BOM}{HEADER}{line_end * 2}{text.getvalue()}"}])
     records = csv_files.sound_records(csv_files.read_raw_csv(files))
     assert_rows(records.select("record_no", "title", "description"), written)
 
@@ -88,13 +88,14 @@ def test_files_on_disk_are_ordered_by_the_number_in_their_name(spark, tmp_path):
         (tmp_path / f"snapshot_id=3/v1-part-{number}.csv").write_text(f"{HEADER}\nT{number},NA,,,,,,,", "utf-8-sig")
     files = csv_files.scan_csv_files(spark, str(tmp_path))
     records = csv_files.read_raw_csv(files, na_values=[""])
-    assert_rows(records.select("snapshot_id", "file_id", "title", "company"), [(3, 2, "T2", "NA"), (3, 10, "T10", "NA")])
+    expected = [(3, 2, "T2", "NA"), (3, 10, "T10", "NA")]
+    assert_rows(records.select("snapshot_id", "file_id", "title", "company"), expected)
 
 
 def test_cleaning_job(spark, folder, run_log):
     earlier = f"{HEADER}\nAnalyst,NA,Köln,ab 50k,,,,,SQL und Python\ntoo,few\nDev,Acme,,52000.0,,,,,\n"
     later = f"{HEADER}\nAnalyst,,Köln,1,,,,,Docker\n"
-    texts = {7: later, 3: earlier, 8: "﻿\n", 9: HEADER}
+    texts = {7: later, 3: earlier, 8: "\N{BOM}\n", 9: HEADER}
     files = table(spark, "raw_csv_files", [{"file_id": i, "snapshot_id": 1, "csv_text": t} for i, t in texts.items()])
 
     assert [run_clean(files, folder) for _ in range(2)] == [(2, 1), (2, 0)]

@@ -76,7 +76,7 @@ def test_a_replay_inserts_nothing(spark, example, built, folder):
 
 def test_a_later_snapshot_adds_skills_and_changes_no_job(spark, built, folder):
     copy_warehouse(built[1], folder)
-    repeat = {"snapshot_id": 2, "title": "Analyst", "company": "Acme", "location": "Kiel", "description": "Tableau, SQL"}
+    repeat = dict(snapshot_id=2, title="Analyst", company="Acme", location="Kiel", description="Tableau, SQL")
     assert load.load_postings(clean_postings(postings(spark, repeat)), folder) == (1, 1, 2, 0, 0, 1)
     assert rows_of(open_warehouse(spark, folder).jobs) == rows_of(built[1].jobs)
 
@@ -158,7 +158,8 @@ def test_retagging_adds_only_missing_skills_of_stored_jobs(spark, example, built
     copy_warehouse(built[1], folder)
     raw = example.union(postings(spark, {"ingest_seq": 99, "title": "Neu", "company": "Beta", "description": "und"}))
     added = load.retag_warehouse(raw, folder, ["SQL", "und"]).join(job_details(built[1]), "job_id")
-    assert_rows(added.select("company_name", "title", "skill_name"), [("Acme", "Analyst", "und"), ("Beta", "Developer", "und")])
+    expected = [("Acme", "Analyst", "und"), ("Beta", "Developer", "und")]
+    assert_rows(added.select("company_name", "title", "skill_name"), expected)
     assert load.retag_warehouse(raw, folder, ["SQL", "und"]).isEmpty()
     assert [rows.count() for rows in open_warehouse(spark, folder)] == [4, 4, 7]
 

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from skillmarket.models import job_attributes
 from skillmarket.models.forecast import backtest_errors, forecast_shares

@@ -12,7 +12,7 @@ from skillmarket.operators import relational
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.sources import scratch
 from skillmarket.sources.filesystem import make_temporary_folder
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(shuffling, how):
 def test_only_counted_tables_are_broadcast(shuffling):
     def plan(rows: int) -> str:
         joined = shuffling.range(99).join(relational.broadcast_if_small(shuffling.range(rows), max_rows=10), "id")
-        return joined._jdf.queryExecution().executedPlan().toString()
+        return plan_of(joined)
 
     assert "Broadcast" in plan(10)
     assert "Broadcast" not in plan(11)
@@ -56,7 +56,8 @@ def test_fresh_ids_are_unique_and_independent_of_layout(spark):
 
 
 def test_keep_first_keeps_the_nulls_of_the_first_row(spark):
-    rows = spark.createDataFrame([(None, 2, 0, "late"), (None, 1, 9, None), ("k", 1, 1, "x")], "key string, a int, b int, v string")
+    values = [(None, 2, 0, "late"), (None, 1, 9, None), ("k", 1, 1, "x")]
+    rows = spark.createDataFrame(values, "key string, a int, b int, v string")
     assert_rows(relational.keep_first(rows, ["key"], ["a", "b"]), [(None, 1, 9, None), ("k", 1, 1, "x")])
 
 

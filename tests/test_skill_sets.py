@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from skillmarket.operators.peers import company_peers
+from skillmarket.operators import peers
 from skillmarket.operators.skill_sets import frequent_skill_sets, skill_cover_order
 from tests.support import assert_rows, warehouse_of
 
@@ -17,14 +17,17 @@ def random_market(skills: int, largest: int) -> dict[str, set[str]]:
 
 
 @pytest.mark.parametrize(("skills", "largest"), [(5, 3), (25, 14), (400, 6)], ids=["dense", "wide", "sparse"])
-def test_peers_are_exact(spark, skills, largest):
+@pytest.mark.parametrize("deep", [False, True], ids=["one pass", "several passes"])
+def test_peers_are_exact(spark, monkeypatch, skills, largest, deep):
+    monkeypatch.setattr(peers, "_worth_another_pass", lambda _, __, depth: deep and depth <= 3)
     market = random_market(skills, largest) | {"Allein": {"Cobol"}}
     expected = []
     for name, own in market.items():
-        ranked = sorted((-len(own & theirs) / len(own | theirs), peer) for peer, theirs in market.items() if peer != name)
+        others = {peer: theirs for peer, theirs in market.items() if peer != name}
+        ranked = sorted((-len(own & theirs) / len(own | theirs), peer) for peer, theirs in others.items())
         best = [(peer, len(own & market[peer]), -score) for score, peer in ranked[:5] if score]
         expected += [(name, place, *peer) for place, peer in enumerate(best, 1)]
-    assert_rows(company_peers(warehouse_of(spark, market)), expected)
+    assert_rows(peers.company_peers(warehouse_of(spark, market)), expected)
 
 
 @pytest.mark.parametrize("contenders", [2, 12, 30])

@@ -1,5 +1,6 @@
 """Streams end at the batch result, however their input is cut up, restarted and replayed."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,7 +79,8 @@ def land_in_two_deliveries(spark, odd_dir, landing: Path, module, job) -> None:
 def test_the_refresh_stream_loads_each_snapshot_once(spark, odd_dir, tmp_path, folder, run_log):
     stored = open_warehouse(spark, odd_dir)
     copy_warehouse(stored, folder)
-    land_in_two_deliveries(spark, odd_dir, tmp_path / "landing", refresh, lambda stream: refresh.refresh_from_stream(stream, folder))
+    job = partial(refresh.refresh_from_stream, folder=folder)
+    land_in_two_deliveries(spark, odd_dir, tmp_path / "landing", refresh, job)
 
     changed = jobs_changed_by_load(stored, open_warehouse(spark, folder))
     columns = ("stored_job_id", "company_name", "title", "location", "created_date", "added_skills")
