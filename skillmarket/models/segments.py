@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.demand import top_skills
-from skillmarket.operators.gaps import company_skill_sets
+from skillmarket.operators.job_views import company_skill_sets
 from skillmarket.operators.profiles import skill_profiles
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse

@@ -4,6 +4,8 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 polylogarithmic number of passes however long the chains are, and never adds to the number of edges.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from skillmarket.operators.relational import salted_join
 from skillmarket.sources.scratch import materialize
 
 
-def link_by_key(memberships: DataFrame) -> DataFrame:
+def link_by_key(rows: DataFrame) -> DataFrame:
     """Edges that connect all values of ``node`` sharing a ``key``: one from each to the lowest, not all pairs."""
+    memberships = materialize(rows.select("node", "key").distinct(), "memberships")
     shared = (
         memberships.groupBy("key")
         .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
@@ -28,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     links = _store(edges.select(F.greatest(first, second), F.least(first, second)))
+    steps = cycle((_share_lowest_parent, _skip_to_grandparent))
     while not _only_stars(links):
-        links = _store(_share_lowest_parent(links))
-        links = _store(_skip_to_grandparent(links))
+        links = _store(next(steps)(links))
     return links.toDF("node", "component")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import COUNTRY_LOCATIONS
-from skillmarket.functions.skill_lists import skill_set
+from skillmarket.functions.skill_lists import or_no_skills, skill_set
 from skillmarket.functions.stats import count_unexploded, percent, total, wilson_interval
 from skillmarket.functions.text import role_of
 from skillmarket.functions.values import is_city, is_unknown_category
-from skillmarket.operators.job_views import with_company_name, with_skill_flag
+from skillmarket.operators.job_views import company_skill_sets, with_company_name, with_skill_flag
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.operators.relational import row_count, top_rows, top_rows_per_group
 from skillmarket.schemas import JOB_KEY
@@ -199,37 +199,35 @@ def salary_by_skill(warehouse: Warehouse) -> DataFrame:
 
 
 def company_profiles(warehouse: Warehouse) -> DataFrame:
-    """One hiring profile per company, with or without jobs: where and when it hires, and what is known."""
-    counts = ("job_count", "jobs_with_skill", "jobs_with_salary", "unknown_category_jobs")
+    """One hiring profile per company name, with or without jobs: where and when it hires, and what is known."""
+    counts = {
+        "job_count": F.lit(True),
+        "jobs_with_skill": F.col("has_skill"),
+        "jobs_with_salary": F.col("has_salary_data"),
+        "unknown_category_jobs": is_unknown_category(),
+    }
+    combined = [
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *[total(name).alias(name) for name in counts],
+    ]
+    # Jobs are combined per city before names are joined, so an agency's many jobs never meet in one task.
     per_city = (
         with_skill_flag(warehouse.jobs, warehouse.job_skills)
+        .withColumns({name: counted.cast("int") for name, counted in counts.items()})
+        .withColumns(dict.fromkeys(("first_date", "last_date"), F.col("created_date")))
         .groupBy("company_id", F.when(is_city(), F.col("location")).alias("city"))
-        .agg(
-            F.count("*").alias("job_count"),
-            F.count_if("has_skill").alias("jobs_with_skill"),
-            F.count_if("has_salary_data").alias("jobs_with_salary"),
-            F.count_if(is_unknown_category()).alias("unknown_category_jobs"),
-            F.min("created_date").alias("first_date"),
-            F.max("created_date").alias("last_date"),
-        )
+        .agg(*combined)
     )
     busiest = F.when(F.col("city").isNotNull(), F.struct(-F.col("job_count"), "city"))
-    hiring = per_city.groupBy("company_id").agg(
-        F.count("city").alias("city_count"),
-        F.min_by("city", busiest).alias("top_city"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *[F.sum(name).alias(name) for name in counts],
-    )
-    skills = (
-        warehouse.jobs.join(warehouse.job_skills, "job_id")
-        .groupBy("company_id")
-        .agg(F.size(F.collect_set("skill_name")).cast("bigint").alias("skill_count"))
-    )
     return (
-        warehouse.companies.join(hiring, "company_id", "left")
-        .join(skills, "company_id", "left")
-        .fillna(0, [*counts, "city_count", "skill_count"])
+        warehouse.companies.join(per_city, "company_id", "left")
+        .groupBy("company_name", "city")
+        .agg(*combined)
+        .groupBy("company_name")
+        .agg(F.count("city").alias("city_count"), F.min_by("city", busiest).alias("top_city"), *combined)
+        .join(company_skill_sets(warehouse), "company_name", "left")
+        .withColumn("skill_count", F.size(or_no_skills("skills")).cast("bigint"))
         .select(
             *("company_name", "job_count", "city_count", "top_city", "first_date", "last_date"),
             *("skill_count", "jobs_with_skill", "jobs_with_salary", "unknown_category_jobs"),

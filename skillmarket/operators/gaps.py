@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillmarket.functions.skill_lists import missing_skills, skill_set
 from skillmarket.functions.stats import count_unexploded
 from skillmarket.operators.demand import city_postings, skill_mentions
-from skillmarket.operators.job_views import with_skills
+from skillmarket.operators.job_views import company_skill_sets, with_skills
 from skillmarket.operators.profiles import skill_profiles, with_profile_id
 from skillmarket.operators.relational import broadcast_if_small, row_count, salted_join
 from skillmarket.operators.skill_sets import count_pairs
@@ -28,12 +28,6 @@ def market_list(job_skills: DataFrame) -> Column:
     return job_skills.select("skill_name").distinct().agg(skill_set()).scalar()
 
 
-def company_skill_sets(warehouse: Warehouse) -> DataFrame:
-    """The sorted ``skills`` of every ``company_name`` that has any."""
-    held = warehouse.jobs.join(warehouse.job_skills, "job_id").select("company_id", "skill_name").distinct()
-    return held.join(warehouse.companies, "company_id").groupBy("company_name").agg(skill_set().alias("skills"))
-
-
 def eligible_companies(warehouse: Warehouse) -> DataFrame:
     """The rows of ``companies`` with a detected skill on any job."""
     tagged = warehouse.jobs.join(warehouse.job_skills, "job_id", "left_semi").select("company_id").distinct()
@@ -42,7 +36,7 @@ def eligible_companies(warehouse: Warehouse) -> DataFrame:
 
 def companies_with_skills(warehouse: Warehouse) -> DataFrame:
     """The names of the companies that get a gap, ascending by code point."""
-    return eligible_companies(warehouse).select("company_name").orderBy("company_name")
+    return eligible_companies(warehouse).select("company_name").distinct().orderBy("company_name")
 
 
 def company_skills(warehouse: Warehouse, company: str) -> DataFrame:

@@ -30,6 +30,12 @@ def with_company_name(jobs: DataFrame, companies: DataFrame, how: str = "left")
     return salted_join(jobs, companies, "company_id", "job_id", how)
 
 
+def company_skill_sets(warehouse: Warehouse) -> DataFrame:
+    """The sorted ``skills`` of every ``company_name`` that has any."""
+    held = warehouse.jobs.join(warehouse.job_skills, "job_id").select("company_id", "skill_name").distinct()
+    return held.join(warehouse.companies, "company_id").groupBy("company_name").agg(skill_set().alias("skills"))
+
+
 def job_details(warehouse: Warehouse) -> DataFrame:
     """Every job with its ``company_name`` and ``skills``."""
     return with_skills(with_company_name(warehouse.jobs, warehouse.companies), warehouse.job_skills)
@@ -66,21 +72,19 @@ def jobs_changed_by_load(before: Warehouse, after: Warehouse) -> DataFrame:
     return jobs.where(changed).withColumnRenamed("skills", "added_skills")
 
 
-def companies_after_load(before: Warehouse, after: Warehouse) -> DataFrame:
-    """Every company of ``after``: whether it ``is_new``, its ``job_count`` and its ``skill_rows``."""
+def company_sizes(warehouse: Warehouse) -> DataFrame:
+    """Every company name with its ``job_count`` and the ``skill_rows`` of those jobs."""
     sizes = (
-        after.jobs.join(after.job_skills.groupBy("job_id").count(), "job_id", "left")
+        warehouse.jobs.join(warehouse.job_skills.groupBy("job_id").count(), "job_id", "left")
         .groupBy("company_id")
         .agg(F.count("*").alias("job_count"), F.sum("count").alias("skill_rows"))
     )
-    stored = before.companies.select("company_id", F.lit(True).alias("was_stored"))
-    return (
-        after.companies.join(stored, "company_id", "left")
-        .join(sizes, "company_id", "left")
-        .groupBy("company_name")
-        .agg(
-            (F.count("was_stored") == 0).alias("is_new"),
-            total("job_count").alias("job_count"),
-            total("skill_rows").alias("skill_rows"),
-        )
-    )
+    named = warehouse.companies.join(sizes, "company_id", "left").groupBy("company_name")
+    return named.agg(total("job_count").alias("job_count"), total("skill_rows").alias("skill_rows"))
+
+
+def companies_after_load(before: Warehouse, after: Warehouse) -> DataFrame:
+    """``company_sizes`` of ``after``, and whether each company ``is_new`` since ``before``."""
+    stored = before.companies.select("company_name", F.lit(True).alias("was_stored")).distinct()
+    marked = company_sizes(after).join(stored, "company_name", "left")
+    return marked.select("company_name", F.isnull("was_stored").alias("is_new"), "job_count", "skill_rows")

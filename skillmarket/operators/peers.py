@@ -15,7 +15,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmarket.operators.gaps import company_skill_sets
+from skillmarket.operators.job_views import company_skill_sets
 from skillmarket.operators.relational import salted_join, shuffle_partitions, top_rows_per_group
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse

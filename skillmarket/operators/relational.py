@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
-# A key is hot if it is among this many commonest ones and has at least this many rows.
-MAX_HOT_KEYS = 1000
+# A key is hot if it is among this many commonest ones and has at least this many rows. Adaptive execution
+# evens out milder skew.
+MAX_HOT_KEYS = 500
 MIN_HOT_ROWS = 10_000
 
 _ID_LANES = 16_384
@@ -57,8 +58,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, with too many rows for one task. Found by a sketch in one pass."""
-    commonest = rows.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}) AS commonest").selectExpr("inline(commonest)")
-    return [row.item for row in commonest.where(f"count >= {MIN_HOT_ROWS}").collect()]
+    sketch = rows.selectExpr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}, {2 * MAX_HOT_KEYS}) AS commonest")
+    return [row.item for row in sketch.select(F.inline("commonest")).where(F.col("count") >= MIN_HOT_ROWS).collect()]
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

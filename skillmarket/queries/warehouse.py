@@ -136,8 +136,7 @@ def _through_database(spark: SparkSession, data_dir: str, database: Database | N
 
 def jdbc_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the tables to a relational database and list its companies with their jobs and skills there."""
-    published = _through_database(spark, data_dir, database, times=1)
-    return job_views.companies_after_load(published, published).drop("is_new")
+    return job_views.company_sizes(_through_database(spark, data_dir, database, times=1))
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -30,5 +30,7 @@ def log_figures(name: str, figures: DataFrame) -> None:
     rows = figures.limit(MAX_LOGGED_ROWS + 1).collect()
     for row in rows[:MAX_LOGGED_ROWS]:
         log.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
+    if not rows:
+        log.info("%s: none", name)
     if len(rows) > MAX_LOGGED_ROWS:
         log.info("%s: further rows are not logged", name)

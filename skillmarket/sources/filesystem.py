@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks. They work on any path Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of a file, or of each file under a folder. The folder is listed only as far as it is asked for."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    files = filesystem.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getLen()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,7 +1,9 @@
 """Parquet tables: the named inputs of a data folder, and the tables that jobs write."""
 
+import math
 import secrets
 from collections.abc import Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillmarket.schemas import TABLES
-from skillmarket.sources.filesystem import exists, size_in_bytes
+from skillmarket.sources.filesystem import exists, file_sizes
 
 # Spark never splits files finer than its default cost of opening one.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -38,9 +40,10 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 
     A larger table is processed where it is read, without a shuffle.
     """
-    size = size_in_bytes(rows.sparkSession, path)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(filter(None, file_sizes(rows.sparkSession, path)), cores))
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _TEXT_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 

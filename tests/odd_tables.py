@@ -113,7 +113,7 @@ def _csv_files(rng: random.Random, header: list[str]) -> list[dict]:
 
 
 def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
-    names = [*COMPANIES[1:3], *COMPANIES[4:9], *(f"Firma {number}" for number in range(25))]
+    names = [*COMPANIES[1:3], *COMPANIES[4:9], *(f"Firma {number % 22}" for number in range(25)), "ACME"]
     company_ids = [*range(len(names) - 1), 2**40]
     amounts = [None, None, Decimal("0.00"), Decimal("45000.10"), Decimal("45000.20"), Decimal("99999999999.99")]
     dates = [None, *(date(2025, 8, 25) - timedelta(age) for age in [0, 9, 10, 29, 30] * 5 + list(range(40, 60)))]
