@@ -10,7 +10,7 @@ from skillmarket.functions.skill_lists import or_no_skills, skill_set
 from skillmarket.functions.stats import count_unexploded, percent, total, wilson_interval
 from skillmarket.functions.text import role_of
 from skillmarket.functions.values import is_city, is_unknown_category
-from skillmarket.operators.job_views import company_skill_sets, with_company_name, with_skill_flag
+from skillmarket.operators.job_views import company_skill_sets, distinct_job_skills, with_company_name, with_skill_flag
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.operators.relational import row_count, top_rows, top_rows_per_group
 from skillmarket.schemas import JOB_KEY
@@ -129,7 +129,8 @@ def demand_cube(warehouse: Warehouse) -> DataFrame:
 
 
 def _mentions_by(jobs: DataFrame, job_skills: DataFrame, key: str) -> DataFrame:
-    return jobs.join(job_skills, "job_id").groupBy(key, "skill_name").agg(F.count("*").alias("mentions"))
+    mentions = jobs.join(distinct_job_skills(job_skills), "job_id")
+    return mentions.groupBy(key, "skill_name").agg(F.count("*").alias("mentions"))
 
 
 def top_skills_by_city(warehouse: Warehouse, n: int = 10) -> DataFrame:
@@ -182,7 +183,7 @@ def role_demand(warehouse: Warehouse) -> DataFrame:
 
 def salary_by_skill(warehouse: Warehouse) -> DataFrame:
     """Mean and exact median of ``salary_min`` per skill, beside the few jobs that state one."""
-    jobs = warehouse.jobs.join(warehouse.job_skills, "job_id")
+    jobs = warehouse.jobs.join(distinct_job_skills(warehouse.job_skills), "job_id")
     paid = F.col("salary_min").isNotNull()
     return (
         jobs.groupBy("skill_name")

@@ -14,6 +14,11 @@ def skills_per_job(job_skills: DataFrame) -> DataFrame:
     return job_skills.groupBy("job_id").agg(skill_set().alias("skills"))
 
 
+def distinct_job_skills(job_skills: DataFrame) -> DataFrame:
+    """``job_skills`` without repeated rows. They are dropped per job, so a join by job needs no further shuffle."""
+    return skills_per_job(job_skills).select("job_id", F.explode("skills").alias("skill_name"))
+
+
 def with_skills(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Add each job's sorted ``skills``, which are empty if it has none."""
     return jobs.join(skills_per_job(job_skills), "job_id", "left").withColumn("skills", or_no_skills("skills"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skillmarket.functions.stats import percent
 from skillmarket.operators.demand import skill_mentions
-from skillmarket.operators.job_views import skills_per_job
+from skillmarket.operators.job_views import distinct_job_skills, skills_per_job
 from skillmarket.operators.profiles import skill_profiles
 from skillmarket.operators.relational import row_count
 from skillmarket.schemas import BIGINT, INT, STRING, record
@@ -32,7 +32,7 @@ def count_pairs(profiles: DataFrame, weight: str) -> DataFrame:
 
 def skill_pairs(job_skills: DataFrame) -> DataFrame:
     """Each pair of skills that share a job, with its ``lift``: how much more often than by chance."""
-    mentions = skill_mentions(job_skills)
+    mentions = skill_mentions(distinct_job_skills(job_skills))
     tagged_jobs = row_count(job_skills.select("job_id").distinct())
     lift = F.col("jobs_both").cast("double") * tagged_jobs / (F.col("jobs_a").cast("double") * F.col("jobs_b"))
     return (

@@ -3,5 +3,5 @@ SELECT jobs.* REPLACE (salary_min::DOUBLE AS salary_min, salary_max::DOUBLE AS s
        coalesce(skills, []) AS skills, job_id = min(job_id) OVER (PARTITION BY company_name, title) AS takes_loads
 FROM jobs
 LEFT JOIN companies USING (company_id)
-LEFT JOIN (SELECT job_id, list(skill_name ORDER BY skill_name) AS skills FROM job_skills GROUP BY job_id)
+LEFT JOIN (SELECT job_id, list(skill_name ORDER BY skill_name) AS skills FROM ${distinct_job_skills} GROUP BY job_id)
     USING (job_id)

@@ -134,7 +134,7 @@ def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
     ]
     pool = ["SQL", "sql", "Python", "AWS", "Agile", "C#", ".NET", "Power BI"]
     pairs = [(job["job_id"], skill) for job in jobs for skill in rng.sample(pool, rng.choice([0, 0, 1, 2, 4]))]
-    pairs += [(2**53 + 2, "Git"), (2**53 + 2, "SQL")]
+    pairs += [*pairs[::7], (2**53 + 2, "Git"), (2**53 + 2, "SQL")]
     return {
         "companies": [{"company_id": i, "company_name": name} for i, name in zip(company_ids, names)],
         "jobs": jobs,
