@@ -85,7 +85,7 @@ def _band_keys(shingles: Column, threshold: float) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:
-        sizes = sets.value_lengths().to_numpy()
+        sizes = sets.value_lengths().fill_null(0).to_numpy()
         hashes = sets.flatten().to_numpy().view(np.uint64)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
         keys = np.zeros((len(starts), bands), np.uint64)

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
-from skillmarket.functions.matching import Boundary, bounded_runs, character_runs, matched_terms
+from skillmarket.functions.matching import (
+    OTHER_CHARACTER,
+    WORD_CHARACTER,
+    Boundary,
+    bounded_runs,
+    character_runs,
+    matched_terms,
+)
 from skillmarket.functions.skill_lists import or_no_skills
 from skillmarket.functions.text import fingerprint
 from skillmarket.operators.relational import broadcast_if_small
@@ -89,20 +96,27 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """The lower-cased ``phrase`` values occurring between word boundaries in each ``description``.
 
     One row per text and phrase, with the text's other columns, which must identify it. Word boundaries
-    cut a text into runs, and an occurrence is a sequence of whole runs. A first join finds the runs that
-    open some phrase and how long those phrases are; a second looks up what the text says from there.
+    cut a text into runs, and an occurrence is a sequence of whole runs. A first join finds the words that
+    open some phrase and how far those phrases reach; a second looks up what the text says there.
     """
     identity = [name for name in texts.columns if name != "description"]
     phrases = phrases.select("phrase").distinct()
-    shape = character_runs(F.col("phrase"))
-    openings = phrases.select(F.get(shape, 0).alias("run"), F.size(shape).alias("length")).distinct()
-    longest = openings.agg(F.max("length")).scalar()
+    # A phrase opens with its first word, which a run of punctuation may ``lead``. Without any word it is one run.
+    lead = F.col("phrase").rlike(f"^{OTHER_CHARACTER}++{WORD_CHARACTER}").cast("int")
+    runs = character_runs(F.col("phrase"))
+    openings = phrases.select(F.get(runs, lead), lead, F.size(runs)).toDF("run", "lead", "length").distinct()
+    longest, any_wordless = openings.agg(F.max("length"), F.bool_or(~F.col("run").rlike(WORD_CHARACTER))).first()
+
+    # After an empty first run, words stand at the odd positions and each has a run before it.
+    starts = texts.select(*identity, F.array_prepend(bounded_runs(F.lower("description")), "").alias("runs"))
+    starts = starts.select("*", F.posexplode_outer("runs").alias("position", "run"))
+    if not any_wordless:
+        starts = starts.where(F.bit_get("position", F.lit(0)) == 1)
     return (
-        texts.select(*identity, bounded_runs(F.lower("description")).alias("runs"))
-        .select("*", F.posexplode_outer("runs").alias("position", "run"))
-        .select(*identity, "run", F.slice("runs", F.col("position") + 1, longest).alias("ahead"))
+        starts.where(F.col("position") > 0)
+        .select(*identity, "run", F.slice("runs", F.col("position"), (longest or 0) + 1).alias("nearby"))
         .join(broadcast_if_small(openings), "run")
-        .select(*identity, F.array_join(F.slice("ahead", 1, F.col("length")), "").alias("phrase"))
+        .select(*identity, F.array_join(F.slice("nearby", 2 - F.col("lead"), F.col("length")), "").alias("phrase"))
         .join(broadcast_if_small(phrases), "phrase", "left_semi")
         .distinct()
     )

@@ -139,12 +139,15 @@ def jdbc_tables(spark: SparkSession, data_dir: str, database: Database | None =
     return job_views.company_sizes(_through_database(spark, data_dir, database, times=1))
 
 
-def publish_warehouse(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Publish the tables to a relational database twice over, and return every job as read back from it.
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, database: Database | None = None, times: int = 2
+) -> DataFrame:
+    """Publish the tables to a relational database, and return every job as read back from it.
 
-    Without a ``database`` an embedded one is used, which works in local mode only.
+    Publishing two ``times`` shows that a new database takes a rerun without doubling rows; once is enough
+    after that. Without a ``database`` an embedded one is used, which works in local mode only.
     """
-    jobs = job_views.job_details(_through_database(spark, data_dir, database, times=2))
+    jobs = job_views.job_details(_through_database(spark, data_dir, database, times))
     return flat(jobs.select("job_id", "title", "company_id", "company_name", *loading.JOB_VALUES, "skills"))
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skillmarket.operators import relational
 from skillmarket.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -14,13 +15,22 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_count_as_hot():
+    """Make the few rows of a test take the salted paths that large tables take."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(relational, "MIN_HOT_ROWS", 10)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -49,6 +50,17 @@ def warehouse_of(spark: SparkSession, skills_by_company: Mapping[str, Sequence[s
     )
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows`` from tasks that die at the end of their first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     """A data folder with the given rows, in which every other table is empty."""
     for name in TABLES:

@@ -13,7 +13,7 @@ from skillmarket.queries import warehouse as queries
 from skillmarket.schemas import CLEAN_POSTING, TABLES
 from skillmarket.sources.tables import read_table
 from skillmarket.sources.warehouse import Warehouse, copy_warehouse, create_warehouse, open_warehouse
-from tests.support import assert_rows, postings, response, rows_of, table
+from tests.support import assert_rows, failing_once, postings, response, rows_of, table
 
 # One title in two cities, repeats of a listing, and a missing company beside a literal "Unknown".
 EXAMPLE = [
@@ -95,10 +95,10 @@ def test_a_stopped_load_resumes_to_the_same_tables_and_ids(spark, example, built
     assert (run_log.text.count("load: failed"), run_log.text.count("load: succeeded")) == (2, 1)
 
 
-def test_files_of_a_killed_write_never_enter_a_table(spark, example, built, folder):
+def test_lost_tasks_and_a_killed_write_leave_no_trace(spark, example, built, folder):
     create_warehouse(spark, folder)
     built[1].jobs.write.parquet(f"{folder}/jobs.parquet/_temporary/0/task_killed")
-    load.load_postings(clean_postings(example), folder)
+    assert load.load_postings(clean_postings(failing_once(example.coalesce(2))), folder) == built[0]
     assert contents(open_warehouse(spark, folder)) == contents(built[1])
 
 

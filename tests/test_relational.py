@@ -12,7 +12,8 @@ from skillmarket.operators import relational
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.sources import scratch
 from skillmarket.sources.filesystem import make_temporary_folder
-from tests.support import assert_rows, plan_of, rows_of
+from skillmarket.sources.tables import append
+from tests.support import assert_rows, failing_once, plan_of, rows_of
 
 
 @pytest.fixture
@@ -69,6 +70,11 @@ def test_medians_are_exact_across_bands(spark):
     assert_rows(medians, [(key, float(statistics.median(group))) for key, group in groups.items()])
 
 
+def test_a_retried_write_counts_and_stores_its_rows_once(spark, folder):
+    assert append(failing_once(spark.range(30_000, numPartitions=2)), folder) == 30_000
+    assert spark.read.parquet(folder).count() == 30_000
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
