@@ -12,6 +12,7 @@ from skillmarket.models.crossfit import cross_fit, job_tokens, rank_classes
 from skillmarket.operators.demand import top_skills
 from skillmarket.operators.gaps import market_list
 from skillmarket.operators.job_views import skills_per_job, with_skills
+from skillmarket.operators.relational import short_list
 from skillmarket.sources.warehouse import Warehouse
 
 # Yearly salaries outside this range are hourly or monthly amounts, or typing errors.
@@ -107,7 +108,7 @@ def predict_hidden_skills(warehouse: Warehouse, n: int = 3) -> DataFrame:
 
 def suggestion_hit_rate(suggestions: DataFrame, job_skills: DataFrame, n: int = 3) -> DataFrame:
     """One row: the jobs with skills, the share with a suggested one, and the share with an overall top ``n``."""
-    favourites = top_skills(job_skills, n).agg(F.collect_list("skill_name")).scalar()
+    favourites = short_list(top_skills(job_skills, n), "skill_name")
     hit = suggestions.join(job_skills, ["job_id", "skill_name"]).select("job_id", F.lit(True).alias("hit")).distinct()
     return (
         skills_per_job(job_skills)

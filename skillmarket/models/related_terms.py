@@ -49,8 +49,8 @@ def related_skill_terms(
 
 
 def _stable_sum(value: Column) -> Column:
-    """Aggregate: a sum in fixed point, which does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(18, 10)")).cast("double")
+    """Aggregate: a sum in whole millionths, which does not depend on the order of the rows."""
+    return F.sum(F.rint(value * 1e6).cast("bigint")) / 1e6
 
 
 def _tokens(text: str, terms: list[str]) -> Column:

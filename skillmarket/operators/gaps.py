@@ -12,7 +12,7 @@ from skillmarket.functions.stats import count_unexploded
 from skillmarket.operators.demand import city_postings, skill_mentions
 from skillmarket.operators.job_views import company_skill_sets, with_skills
 from skillmarket.operators.profiles import skill_profiles, with_profile_id
-from skillmarket.operators.relational import broadcast_if_small, row_count, salted_join
+from skillmarket.operators.relational import broadcast_if_small, row_count, salted_join, short_list
 from skillmarket.operators.skill_sets import count_pairs
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def market_skills(job_skills: DataFrame) -> DataFrame:
 
 def market_list(job_skills: DataFrame) -> Column:
     """The market as one sorted list, for use beside the rows of another table."""
-    return job_skills.select("skill_name").distinct().agg(skill_set()).scalar()
+    return short_list(job_skills.select("skill_name").distinct(), "skill_name")
 
 
 def eligible_companies(warehouse: Warehouse) -> DataFrame:
@@ -97,7 +97,7 @@ def gap_priorities(warehouse: Warehouse, n: int = 3) -> DataFrame:
     companies = materialize(with_profile_id(company_skill_sets(warehouse)), "company-skills")
     profiles = skill_profiles(companies)
     together = count_pairs(profiles, "members").toDF("held", "skill_name", "score")
-    market = skill_mentions(warehouse.job_skills).agg(F.collect_list(F.struct("skill_name", "mentions"))).scalar()
+    market = short_list(skill_mentions(warehouse.job_skills), F.struct("skill_name", "mentions"))
     scores = profiles.withColumn("held", F.explode("skills")).join(broadcast_if_small(together), "held")
     rank = F.struct(-F.col("score"), -F.col("mentions"), "skill_name", "score", "mentions")
     priorities = (

@@ -11,6 +11,7 @@ from skillmarket.defaults import SKILLS
 from skillmarket.functions.stats import percent
 from skillmarket.functions.values import posting_date
 from skillmarket.operators.cleaning import clean_postings, dedup_postings, flag_salary
+from skillmarket.operators.relational import short_list
 from skillmarket.operators.tagging import Vocabulary, term_table
 from skillmarket.operators.validation import with_fetch_date
 from skillmarket.schemas import BIGINT, BOOLEAN, INT, LISTING_KEY, POSTING, record
@@ -33,7 +34,7 @@ OLDEST_BAND = "365+"
 
 def _calendar(raw: DataFrame) -> Column:
     """The ids of the snapshots with rows, ascending, as one list with an entry per fetch."""
-    return raw.select("snapshot_id").distinct().agg(F.sort_array(F.collect_list("snapshot_id"))).scalar()
+    return short_list(raw.select("snapshot_id").distinct(), "snapshot_id")
 
 
 def _sightings(raw: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def posting_age(raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
 
 def skill_trend(raw: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
     """Every term's mentions and share in each snapshot, beside those of the snapshot before."""
-    terms = term_table(raw.sparkSession, vocabulary).agg(F.collect_set("skill_name")).scalar()
+    terms = short_list(term_table(raw.sparkSession, vocabulary), "skill_name")
     skill = F.col("skill_name")
     in_time = Window.partitionBy("skill_name").orderBy("snapshot_id")
     # A null skill stands for the posting itself, so that one pass counts postings and mentions.

@@ -50,6 +50,12 @@ def rejected_postings(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("title").isNull()).withColumn("reject_reason", F.lit("missing_title"))
 
 
+def trimmed_for_load(clean: DataFrame) -> DataFrame:
+    """``clean`` with descriptions only on the postings that a load will reject, as it reads no others."""
+    loadable = F.col("title").isNotNull()
+    return clean.where(loadable).drop("description").unionByName(clean.where(~loadable), allowMissingColumns=True)
+
+
 def merge_into_jobs(rows: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER) -> DataFrame:
     """One row per job of conformed ``rows``, with its ``skills`` and counts of ``postings`` and ``mentions``."""
     return (

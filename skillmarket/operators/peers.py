@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.job_views import company_skill_sets
-from skillmarket.operators.relational import salted_join, shuffle_partitions, top_rows_per_group
+from skillmarket.operators.relational import salted_join, short_list, shuffle_partitions, top_rows_per_group
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
@@ -129,10 +129,10 @@ def _meet_at_rare_skills(sets: DataFrame, leaders: DataFrame) -> DataFrame:
         "company_name AS peer_name",
         *[f"{name} AS peer_{name}" for name in ("size", "codes", "signature")],
     )
-    by_rarity = holders.groupBy("code").count().agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"])
+    by_rarity = short_list(holders.groupBy("code").count(), F.struct("count", "code"))["code"]
     dispensable = F.floor((1 - F.col("bar")) * F.col("size") + _SLACK).cast("int")
     probes = (
-        sets.withColumn("codes", F.array_intersect(by_rarity.scalar(), "codes"))
+        sets.withColumn("codes", F.array_intersect(by_rarity, "codes"))
         .withColumn("code", F.explode(F.slice("codes", 1, dispensable + 1)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )

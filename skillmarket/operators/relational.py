@@ -51,6 +51,16 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
+def short_list(rows: DataFrame, value: Column | str, max_rows: int = MAX_BROADCAST_ROWS) -> Column:
+    """The sorted ``value`` of all ``rows`` as a scalar subquery, for tables with a row per skill or snapshot.
+
+    The list reaches every task, so more than ``max_rows`` rows are an error rather than a silent cut.
+    """
+    too_long = F.raise_error(F.lit(f"More than {max_rows} values of {rows.columns[0]} do not fit into a list."))
+    listed = F.when(F.count("*") <= max_rows, F.sort_array(F.collect_list(value))).otherwise(too_long)
+    return rows.limit(max_rows + 1).agg(listed).scalar()
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast once they are counted as few; more of them join by shuffle."""
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillmarket.operators.cleaning import dedup_postings, fill_company, flag_salary
+from skillmarket.operators.relational import short_list
 from skillmarket.schemas import LISTING_KEY
 
 # 2 ** 15 HyperLogLog registers: 32 KB at most, and a standard error of 0.6%.
@@ -59,7 +60,7 @@ def frequent_employers(raw: DataFrame, min_share: float = 0.005) -> DataFrame:
     Counts are combined before the shuffle, which makes exact figures cheap enough to need no sketch.
     """
     sizes = raw.groupBy("snapshot_id").count()
-    size_of = sizes.agg(F.map_from_entries(F.collect_list(F.struct("snapshot_id", "count")))).scalar()
+    size_of = F.map_from_entries(short_list(sizes, F.struct("snapshot_id", "count")))
     return (
         fill_company(raw)
         .groupBy("snapshot_id", "company")

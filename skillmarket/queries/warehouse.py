@@ -109,7 +109,7 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, output: str | Non
     The three runs share nothing but what is in storage: the clean postings and the warehouse.
     """
     stored, folder = working_copy(spark, data_dir, output)
-    clean = materialize(clean_postings(*postings_to_tag(spark, data_dir)), "clean-postings")
+    clean = materialize(loading.trimmed_for_load(clean_postings(*postings_to_tag(spark, data_dir))), "clean-postings")
     for last_table in ("companies", "jobs"):
         with suppress(load.LoadStopped):
             load.load_postings(clean, folder, stop_after=last_table)

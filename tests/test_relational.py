@@ -46,6 +46,15 @@ def test_only_counted_tables_are_broadcast(shuffling):
     assert "Broadcast" not in plan(11)
 
 
+def test_a_list_for_every_task_is_whole_or_an_error(spark):
+    def listed(rows: int) -> list[int]:
+        return spark.range(1).select(relational.short_list(spark.range(rows), -F.col("id"), max_rows=3)).first()[0]
+
+    assert (listed(0), listed(3)) == ([], [-2, -1, 0])
+    with pytest.raises(Exception, match="More than 3 values"):
+        listed(4)
+
+
 def test_fresh_ids_are_unique_and_independent_of_layout(spark):
     def numbered(partitions: int) -> list[tuple]:
         rows = spark.range(50_000, numPartitions=partitions)
