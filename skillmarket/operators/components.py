@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.relational import salted_join
-from skillmarket.sources.scratch import materialize
+from skillmarket.sources.scratch import discard, materialize
 
 
 def link_by_key(rows: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _store(edges.select(F.greatest(first, second), F.least(first, second)))
     steps = cycle((_share_lowest_parent, _skip_to_grandparent))
     while not _only_stars(links):
-        links = _store(next(steps)(links))
+        earlier, links = links, _store(next(steps)(links))
+        discard(earlier)
     return links.toDF("node", "component")
 
 

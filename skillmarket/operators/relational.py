@@ -72,19 +72,28 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row.item for row in sketch.select(F.inline("commonest")).where(F.col("count") >= MIN_HOT_ROWS).collect()]
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: list | None = None,
+) -> DataFrame:
     """An inner or left join of ``facts`` to ``lookup`` that spreads hot keys over all tasks.
 
     The facts of a hot key are salted by the column ``spread_by``, and only its ``lookup`` rows are repeated
-    for each salt. Finding the hot keys reads the key column once more, so ``facts`` should be a stored table.
+    for each salt. ``hot`` lists the hot values of the first join column. Without it they are found by reading
+    that column once more, so ``facts`` should then be a stored table.
     """
-    hot = hot_keys(facts, key)
+    key, *others = [on] if isinstance(on, str) else on
+    hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
-        return facts.join(lookup, key, how)
+        return facts.join(lookup, [key, *others], how)
     salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), shuffle_partitions(facts)).otherwise(1)
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return salted.join(repeated, [key, *others, "salt"], how).drop("salt")
 
 
 def fresh_id(keys: Sequence[str], above: Column, *first: Column) -> Column:

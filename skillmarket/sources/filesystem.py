@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks. They work on any path Spark can read."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,10 +36,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. A path that exists already is refused."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that goes away when the application ends, or when the returned function is called.
+
+    A path that exists already is refused.
+    """
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return lambda: filesystem.delete(location, True)
