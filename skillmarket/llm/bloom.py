@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmarket.llm.joins import sized_for_join
+from skillmarket.llm.joins import is_small
 from skillmarket.operators.relational import salted_join
 from skillmarket.sources.scratch import materialize
 
-SEGMENT_WORDS = 4096
+# So small that only a segment with a frequent value has enough probes to count as hot.
+SEGMENT_WORDS = 1024
 
 _BITS_SET = 4
 _WORD = np.dtype([("slot", "<u2"), ("once", "<i8"), ("twice", "<i8")])
@@ -84,5 +85,8 @@ def suspected_repeats(rows: DataFrame, hashed: Column, bits_per_row: int = 16) -
 
     located = probes.withColumn("segment", F.expr(f"word div {SEGMENT_WORDS}"))
     seen_bits = F.col("twice")[(F.col("word") % SEGMENT_WORDS).cast("int")].bitwiseAND(F.col("mask"))
-    joined = salted_join(located, sized_for_join(twice_seen), "segment", "doc_id")
+    if is_small(twice_seen):
+        joined = located.join(F.broadcast(twice_seen), "segment")
+    else:
+        joined = salted_join(located, twice_seen.hint("shuffle_hash"), "segment", "doc_id")
     return joined.where(seen_bits == F.col("mask")).select(*rows.columns)

@@ -37,11 +37,16 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], having: Column, **f
     return relational.salted_join(rows, groups.drop("group_rows").hint("shuffle_hash"), keys, "doc_id", hot=hot)
 
 
-def sized_for_join(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is counted as small, else for a shuffle that sorts no texts."""
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table is counted as small enough to broadcast."""
     arrays = [field.name for field in stored.schema if isinstance(field.dataType, ArrayType)]
     values = stored.agg(F.sum(sum((F.greatest(F.size(name), F.lit(0)) for name in arrays), F.lit(1)))).first()[0]
-    return F.broadcast(stored) if (values or 0) <= MAX_BROADCAST_VALUES else stored.hint("shuffle_hash")
+    return (values or 0) <= MAX_BROADCAST_VALUES
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it ``is_small``, else for a shuffle that sorts no texts."""
+    return F.broadcast(stored) if is_small(stored) else stored.hint("shuffle_hash")
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
