@@ -113,7 +113,7 @@ class TreeCodec:
 
 
 def encode_documents(docs: DataFrame, codec: TreeCodec, round_trip: bool = False) -> DataFrame:
-    """``docs`` with the ``token_ids`` of each ``text``, as little-endian 32-bit integers, and their number ``n_tokens``.
+    """``docs`` with the ``token_ids`` of each ``text``, as little-endian 32-bit integers, and ``n_tokens``.
 
     With ``round_trip`` the same pass decodes the ids again, into the bytes ``decoded``.
 

@@ -35,7 +35,8 @@ def _words(text: Column | str) -> Column:
 def _over_runs(array: str, length: int, combine: Callable[[list[Column], Column], Column]) -> Column:
     """``combine(elements, position)`` for every run of ``length`` consecutive elements of an array column."""
     firsts = F.slice(array, 1, F.greatest(F.size(array) - (length - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, at: combine([first, *(F.get(array, at + i) for i in range(1, length))], at))
+    steps = range(1, length)
+    return F.transform(firsts, lambda first, at: combine([first, *(F.get(array, at + step) for step in steps)], at))
 
 
 def _k_grams(span: int, k: int) -> Column:

@@ -90,7 +90,7 @@ def _matches(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _parts(docs: DataFrame, rules: tuple[Rule, ...], scope_break: str) -> DataFrame:
-    """The ``rule``, ``start``, ``end`` and ``scope`` of every part. Weak parts that a strong one covers are left out."""
+    """The ``rule``, ``start``, ``end`` and ``scope`` of every part, but for weak ones within a strong one."""
     matches = _matches(docs, [*rules, Rule("scope", None, scope_break)])
     # Every later step works within one text, so this is the only shuffle. It also merges repeated rows.
     distinct = matches.repartition(*TEXT_KEY).distinct()

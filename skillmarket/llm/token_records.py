@@ -99,8 +99,8 @@ def write_token_records(
                 yield pa.record_batch(list(zip(*entries)), schema=index_schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(shards or shuffle_partitions(docs), "doc_id").sortWithinPartitions(*texts.columns)
-    ordered.mapInArrow(write_shard, INDEX).write.parquet(f"{path}/index")
+    ranges = texts.repartitionByRange(shards or shuffle_partitions(docs), "doc_id")
+    ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, INDEX).write.parquet(f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

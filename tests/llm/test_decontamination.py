@@ -51,7 +51,8 @@ def test_repetitive_texts_and_items_of_every_length(spark, nothing_is_small):
     rng = random.Random(0)
 
     def text(words: int) -> str:
-        return "".join(word + rng.choice([" ", "_", ", ", "\n"]) for word in rng.choices(["a", "A", "é", "7🚀"], k=words))
+        chosen = rng.choices(["a", "A", "é", "7🚀"], k=words)
+        return "".join(word + rng.choice([" ", "_", ", ", "\n"]) for word in chosen)
 
     items = [None, "", "?!", "É", "rare pair", "a " * 12, *(text(length) for length in (4, 5, 6, 9, 10, 11, 40, 300))]
     texts = [None, "", "É", "Rare-PAIR rare", "a " * 9, *items[5:], *(text(rng.randrange(80)) for _ in range(200))]

@@ -25,7 +25,7 @@ LAYOUTS = {
     "comments": f"<main><article>{BODY.format('')}</article><section id=comments><article><p>{CHATTER * 9}</article>",
     "classes": f"<body class=has-sidebar><div class=cookie-bar>{CHATTER}</div><div class='post-content'>"
     f"{BODY.format(INSETS)}</div><div class=x><p>{CHATTER}</p></div><div id=sidebar><p>{CHATTER}</div>",
-    "no hints": f"<div>{LINKS}</div><div>Short notice</div><div>{BODY.format('')}</div><div>{LINKS}</div><div>© us</div>",
+    "no hints": f"<div>{LINKS}</div><div>A remark</div><div>{BODY.format('')}</div><div>{LINKS}</div><div>© us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY.format('')}<td>{LINKS}</table>",
     "unseen": f"<title>T</title><script>a = '<p>{CHATTER}'</script>{BODY.format('<!-- <p>x --><style>p{}</style>')}",
     "headline": f"<article><header><h1>A title</h1><p>By somebody</p></header><p>{FIRST}<br>{SECOND}</article>",

@@ -68,7 +68,8 @@ def test_the_whole_text_decides_and_odd_rows_have_no_language(spark, model):
 
 def test_every_position_is_labelled(spark, model):
     first, second = spoken("el", 50), spoken("ab", 50)
-    empty, mixed = (row.lang_spans for row in sorted(language_spans(documents(spark, [None, first + second]), model).collect()))
+    rows = language_spans(documents(spark, [None, first + second]), model).collect()
+    empty, mixed = (row.lang_spans for row in sorted(rows))
     labels = [span.lang for span in mixed for _ in range(span.start, span.end)]
     assert empty == []
     assert np.mean(np.array(labels) == ["el"] * len(first) + ["ab"] * len(second)) > 0.95

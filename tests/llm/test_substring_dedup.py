@@ -43,7 +43,8 @@ def test_passages_are_found_in_the_middle_of_lines_and_across_them(spark, nothin
 
     def host() -> str:
         words = ["🚀", *made_up_words(rng, rng.randrange(60)), *rng.choice(passages), *made_up_words(rng, 9)]
-        return "".join(rng.choice((word, word.upper())) + rng.choice([" "] * 9 + ["\n", "\t ", "\r\n"]) for word in words)
+        gaps = [" "] * 9 + ["\n", "\t ", "\r\n"]
+        return "".join(rng.choice((word, word.upper())) + rng.choice(gaps) for word in words)
 
     texts = [host() for _ in range(200)] + [prose(1, 40_000), prose(1, 30_000), "ho " * 500]
     rows = dedup_passages(documents(spark, texts)).collect()

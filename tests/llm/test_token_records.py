@@ -56,7 +56,8 @@ def test_files_hold_odd_rows_in_order_and_need_no_index(spark, folder, vocabular
     ids, texts = [None, -5, 2, 2, 2, 7, 2**62], ["no id", None, "a", "a", "b", "", prose(0, 50_000)]
     write_token_records(with_clashing_columns(documents(spark, texts, ids), "file"), folder, vocabulary_file, shards=3)
     expected = [[*encoded, 0] for encoded in library_ids(vocabulary_file, texts)]
-    assert [(row.doc_id, ids_of(row)) for row in read_token_records(spark, folder).collect()] == list(zip(ids, expected))
+    records = read_token_records(spark, folder).collect()
+    assert [(row.doc_id, ids_of(row)) for row in records] == list(zip(ids, expected))
 
     data, streamed = b"".join(path.read_bytes() for path in sorted(Path(folder, "records").iterdir())), []
     while data:
