@@ -1,10 +1,15 @@
 """Relational building blocks that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillmarket.schemas import BIGINT, record
+from skillmarket.sources.scratch import materialize
+from skillmarket.sources.tables import small_table
+
 MAX_BROADCAST_ROWS = 200_000
 
 # A key is hot if it is among this many commonest ones and has at least this many rows. Adaptive execution
@@ -21,15 +26,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that is lowest in ``order`` for each value of ``keys``, nulls being equal.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
+    """The row that is lowest in ``order`` for each value of ``keys``, nulls being equal, with its group's ``figures``.
 
     As an aggregation it combines copies before the shuffle, and columns that nobody reads are pruned.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [F.min_by(name, position).alias(name) for name in rows.columns if name not in keys]
+    values += [figure.alias(name) for name, figure in figures.items()]
     # Text values make this a sorting aggregation, and a leading hash settles nearly every comparison.
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(*values).select(*rows.columns)
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(*values).select(*rows.columns, *figures)
 
 
 def top_rows(rows: DataFrame, n: int, *ascending: Column | str) -> DataFrame:
@@ -72,6 +78,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row.item for row in sketch.select(F.inline("commonest")).where(F.col("count") >= MIN_HOT_ROWS).collect()]
 
 
+def counted_hot_keys(counts: DataFrame, key: str, count: str) -> list:
+    """``hot_keys`` from a table that has the ``count`` of rows for each ``key`` already."""
+    large = counts.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return [row[key] for row in large.collect()]
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -96,13 +108,32 @@ def salted_join(
     return salted.join(repeated, [key, *others, "salt"], how).drop("salt")
 
 
-def fresh_id(keys: Sequence[str], above: Column, *first: Column) -> Column:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a narrow, stored ``lookup``: by broadcast if it is counted as small, else salted."""
+    sized = broadcast_if_small(lookup, MAX_BROADCAST_ROWS)
+    return salted_join(facts, lookup, key, spread_by, how) if sized is lookup else facts.join(sized, key, how)
+
+
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """All ``rows`` with their number from 1 in the column ``name``; ``order`` must leave no ties.
+
+    Ranges of the order are sorted and numbered side by side, and only the size of each range is collected.
+    """
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    located = stored.withColumn("range", F.shiftright(name, 33))
+    sizes = dict(sorted(located.groupBy("range").count().collect()))
+    shifts = [(number, first - (number << 33)) for number, first in zip(sizes, accumulate(sizes.values(), initial=1))]
+    shift = F.broadcast(small_table(rows.sparkSession, shifts, record(range=BIGINT, by=BIGINT)))
+    return located.join(shift, "range").select(*rows.columns, (F.col(name) + F.col("by")).alias(name))
+
+
+def fresh_id(keys: Sequence[str], above: Column) -> Column:
     """An id above ``above`` that differs for every row; ``keys`` must identify a row.
 
     Rows are hashed into lanes and numbered within each, and the lanes interleave. So ids cannot collide
-    as hashes can, need no global sort, and come out the same when a task runs again. Rows that are low
-    in ``first`` get the lowest ids of their lane.
+    as hashes can, need no global sort, and come out the same when a task runs again.
     """
     lane = F.pmod(F.xxhash64(*keys), F.lit(_ID_LANES))
-    number = F.row_number().over(Window.partitionBy(lane).orderBy(*first, *keys)).cast("bigint")
+    number = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
     return above + (number - 1) * _ID_LANES + lane + 1

@@ -1,6 +1,6 @@
 """Rules for raw postings before a load, and for the warehouse after one."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 from skillmarket.functions.values import posting_date, utc_date
 from skillmarket.operators.cleaning import flag_salary
 from skillmarket.operators.relational import broadcast_if_small, salted_join
-from skillmarket.schemas import PRIMARY_KEYS
+from skillmarket.schemas import PRIMARY_KEYS, REQUIRED_COLUMNS
 from skillmarket.sources.warehouse import Warehouse
 
 # The one rule whose breach keeps a posting out of the warehouse.
 BLOCKING_RULE = "missing_title"
 
 UNIQUE_KEYS = (*PRIMARY_KEYS.items(), ("companies", ("company_name",)))
-REQUIRED_COLUMNS = {
-    "companies": ("company_id", "company_name"),
-    "jobs": ("job_id", "title"),
-    "job_skills": ("job_id", "skill_name"),
-}
 FOREIGN_KEYS = (("jobs", "company_id", "companies"), ("job_skills", "job_id", "jobs"))
 
 
@@ -87,11 +82,11 @@ def _rows_per(table: DataFrame, *key: str) -> DataFrame:
     return table.groupBy(*key).agg(F.count("*").alias("rows"))
 
 
-def constraint_violations(warehouse: Warehouse) -> DataFrame:
+def constraint_violations(warehouse: Warehouse, unique_keys: Sequence[tuple] = UNIQUE_KEYS) -> DataFrame:
     """Each broken unique, not-null or foreign-key ``rule`` with its number of offending ``rows``."""
     tables = warehouse.by_name()
     breaches = []
-    for name, key in UNIQUE_KEYS:
+    for name, key in unique_keys:
         repeated = _rows_per(tables[name], *key).where(F.col("rows") > 1)
         breaches.append(repeated.select(F.lit(f"unique {name}({', '.join(key)})"), "rows"))
     for name, columns in REQUIRED_COLUMNS.items():

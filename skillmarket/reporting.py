@@ -1,15 +1,17 @@
-"""The run log: what each job did, in figures, on the ``skillmarket`` logger."""
+"""What each job did: the run log on the ``skillmarket`` logger, and reports as tables."""
 
 import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skillmarket.sources.versions import current_version, write_version
 
 log = logging.getLogger("skillmarket")
 
-MAX_LOGGED_ROWS = 1000
+REPORTS = "reports"
 
 
 @contextmanager
@@ -26,11 +28,22 @@ def logged(name: str) -> Iterator[None]:
 
 
 def log_figures(name: str, figures: DataFrame) -> None:
-    """Log a summary table, one line per row."""
-    rows = figures.limit(MAX_LOGGED_ROWS + 1).collect()
-    for row in rows[:MAX_LOGGED_ROWS]:
-        log.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
-    if not rows:
-        log.info("%s: none", name)
-    if len(rows) > MAX_LOGGED_ROWS:
-        log.info("%s: further rows are not logged", name)
+    """Log a summary table, one line per row. It is computed only if the log is switched on."""
+    if log.isEnabledFor(logging.INFO):
+        for row in figures.toLocalIterator():
+            log.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
+
+
+def write_report(figures: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store all ``figures`` as the newest version of ``reports/<name>`` in ``folder``, log them and return them."""
+    report = write_version(figures, f"{folder}/{REPORTS}/{name}")
+    log_figures(name, report)
+    return report
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The report ``name`` of the last run that wrote it to ``folder``."""
+    version = current_version(spark, f"{folder}/{REPORTS}/{name}")
+    if version is None:
+        raise FileNotFoundError(f"No job has written the report {name} to {folder}.")
+    return spark.read.parquet(version)

@@ -61,10 +61,25 @@ TABLES = {
     ),
     "job_skills": record(job_id=BIGINT, skill_name=STRING),
     "skill_terms": record(term_id=BIGINT, skill_name=STRING),
+    "skill_taxonomy": record(term_id=BIGINT, skill_name=STRING),
+    "stored_briefings": record(
+        briefing_id=BIGINT,
+        company_name=STRING,
+        company_skills=T.ArrayType(STRING),
+        market_skills=T.ArrayType(STRING),
+        missing_skills=T.ArrayType(STRING),
+        answered_at=TIMESTAMP,
+        answer=STRING,
+    ),
     "fetch_runs": record(snapshot_id=BIGINT, started_at=TIMESTAMP, country=STRING),
 }
 
 PRIMARY_KEYS = {"companies": ("company_id",), "jobs": ("job_id",), "job_skills": ("job_id", "skill_name")}
+REQUIRED_COLUMNS = {
+    "companies": ("company_id", "company_name"),
+    "jobs": ("job_id", "title"),
+    "job_skills": ("job_id", "skill_name"),
+}
 
 # Cleaning tells listings apart by location; the warehouse merges one title's locations into one job.
 LISTING_KEY = ("title", "company", "location")
@@ -74,3 +89,4 @@ JOB_KEY = ("company_name", "title")
 INGEST_ORDER = record(ingest_seq=BIGINT)
 HIT_ORDER = record(query_idx=BIGINT, page=INT, hit_no=INT)
 FILE_ORDER = record(file_id=BIGINT, record_no=INT)
+ORDERS = (INGEST_ORDER, HIT_ORDER, FILE_ORDER)

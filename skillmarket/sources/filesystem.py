@@ -36,6 +36,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
     filesystem, location = _locate(spark, path)

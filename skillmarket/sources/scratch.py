@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skillmarket.sources.filesystem import make_temporary_folder
 
@@ -57,6 +57,13 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return stored
 
 
+def materialize_measured(rows: DataFrame, label: str, /, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of the aggregates ``figures`` over all rows taken during the write."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *[figure.alias(name) for name, figure in figures.items()]), label)
+    return stored, seen.get
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skillmarket.schemas import TABLES
+from skillmarket.schemas import PRIMARY_KEYS, TABLES
 from skillmarket.sources.filesystem import exists, file_sizes
+from skillmarket.sources.versions import current_version
+
+# The subfolder that holds a version of the warehouse tables for each full build.
+BUILDS = "builds"
 
 # Spark never splits files finer than its default cost of opening one.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -25,9 +29,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def warehouse_folder(spark: SparkSession, folder: str) -> str:
+    """Where the warehouse tables of ``folder`` lie: in its newest complete build, or else in the folder itself."""
+    return current_version(spark, f"{folder}/{BUILDS}") or folder
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    folder = warehouse_folder(spark, data_dir) if name in PRIMARY_KEYS else data_dir
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name)).select(*TABLES[name].names)
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,8 +98,10 @@ def partition_writer(rows: DataFrame, column: str = "snapshot_id") -> DataFrameW
     return rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def replace_snapshots(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` over their snapshots in a Parquet table, and read just those snapshots back."""
+def replace_snapshots(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``rows`` over their snapshots in a Parquet table. Returns just those as read back, and their row count."""
     written = Observation()
-    partition_writer(rows.observe(written, F.collect_set("snapshot_id").alias("ids"))).parquet(path)
-    return read_written(rows.sparkSession, path, rows.schema).where(F.col("snapshot_id").isin(written.get["ids"]))
+    counted = rows.observe(written, F.collect_set("snapshot_id").alias("ids"), F.count("*").alias("rows"))
+    partition_writer(counted).parquet(path)
+    stored = read_written(rows.sparkSession, path, rows.schema)
+    return stored.where(F.col("snapshot_id").isin(written.get["ids"])), written.get["rows"]

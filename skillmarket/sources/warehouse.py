@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillmarket.schemas import PRIMARY_KEYS, TABLES
 from skillmarket.session import concurrently
 from skillmarket.sources.filesystem import exists
-from skillmarket.sources.tables import append, append_absent, empty_table, read_table, read_written, table_path
+from skillmarket.sources.tables import append, append_absent, empty_table, read_written, table_path, warehouse_folder
 
 
 class Warehouse(NamedTuple):
@@ -41,19 +41,25 @@ class Warehouse(NamedTuple):
 WAREHOUSE_TABLES = Warehouse._fields
 
 
+def _paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each table lies. The current build is looked up once, so all three belong to the same."""
+    current = warehouse_folder(spark, folder)
+    return {name: table_path(current, name) for name in WAREHOUSE_TABLES}
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open an existing warehouse. Open it again to see the rows of a later load."""
-    return Warehouse(*(read_table(spark, folder, name) for name in WAREHOUSE_TABLES))
+    return Warehouse(*(spark.read.schema(TABLES[name]).parquet(path) for name, path in _paths(spark, folder).items()))
 
 
 def stored_or_empty(spark: SparkSession, folder: str) -> Warehouse:
     """``open_warehouse``, with a table that does not exist taken as empty."""
-    return Warehouse(*(read_written(spark, table_path(folder, name), TABLES[name]) for name in WAREHOUSE_TABLES))
+    return Warehouse(*(read_written(spark, path, TABLES[name]) for name, path in _paths(spark, folder).items()))
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open a warehouse, first creating those of its typed tables that do not exist."""
-    absent = [name for name in WAREHOUSE_TABLES if not exists(spark, table_path(folder, name))]
+    absent = [name for name, path in _paths(spark, folder).items() if not exists(spark, path)]
     concurrently(spark, *(partial(insert, empty_table(spark, TABLES[name]), folder, name) for name in absent))
     return open_warehouse(spark, folder)
 
@@ -62,7 +68,7 @@ def copy_warehouse(warehouse: Warehouse, folder: str) -> None:
     """Start a working copy in ``folder``, or finish one that broke off. A finished copy stays as it is."""
 
     def copy(name: str, rows: DataFrame) -> None:
-        path = table_path(folder, name)
+        path = _paths(warehouse.spark, folder)[name]
         if not exists(warehouse.spark, f"{path}/_SUCCESS"):
             append_absent(rows, path, PRIMARY_KEYS[name])
 
@@ -71,4 +77,4 @@ def copy_warehouse(warehouse: Warehouse, folder: str) -> None:
 
 def insert(rows: DataFrame, folder: str, name: str) -> int:
     """Append ``rows`` to the warehouse table ``name`` and return their number."""
-    return append(rows.select(*TABLES[name].names), table_path(folder, name))
+    return append(rows.select(*TABLES[name].names), _paths(rows.sparkSession, folder)[name])

@@ -5,12 +5,12 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from skillmarket.operators import relational
 from skillmarket.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import assert_scalable, plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,8 @@ def small_keys_count_as_hot():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +59,23 @@ def run_log(caplog):
     """What the jobs log during the test."""
     caplog.set_level(logging.INFO, "skillmarket")
     return caplog
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every Parquet table that is written during the test. Each must pass ``assert_scalable``."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+    return plans
+
+
+@pytest.fixture
+def no_small_lookups(monkeypatch):
+    """Make lookups take the way that they take when they are too large to broadcast."""
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)

@@ -37,6 +37,13 @@ BAD_BODIES = [
     None, "", "<html>", "[]", "null", "{}", '{"results": null}', '{"results": []}', '{"results": [{"title": "A"}]',
 ]
 
+ANSWER_PARTS = [
+    "Hiring Focus", "MARKET COMPARISON", "It lacks", "missing", "dismissing", "SQL", "sql_", "Power BI", "C#", "C#10",
+    "ASP.NET", ".NET", "Azure Midos", "Git 24", "é", "🚀", "1.", "## 2.", "2", "02", "4.5%", "€48,000", "1..2", "Q3,5",
+    "7.5x", ".", "\n", "\r\n",
+]
+TAXONOMY = ["SQL", "sql", "SQL", "Power BI", "C#", ".NET", "Azure", "Azure Midos", "Git", "Midos"]
+
 SNAPSHOTS = [1, 2, 4, 5, 9]
 
 
@@ -56,6 +63,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"snapshot_id": i, "started_at": started + timedelta(weeks=i - 1), "country": "de"} for i in range(1, 6)
         ],
         **_warehouse(rng),
+        "skill_taxonomy": [{"term_id": i, "skill_name": name} for i, name in enumerate(TAXONOMY)],
+        "stored_briefings": [_briefing(rng, number, started) for number in range(150)],
     }
 
 
@@ -140,3 +149,15 @@ def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
         "jobs": jobs,
         "job_skills": [{"job_id": job_id, "skill_name": skill} for job_id, skill in pairs],
     }
+
+
+def _briefing(rng: random.Random, number: int, answered_at: datetime) -> dict:
+    lists = ("company_skills", "market_skills", "missing_skills")
+    answer = " ".join(rng.choices(ANSWER_PARTS, k=rng.randrange(25)))
+    return {
+        "briefing_id": number,
+        "company_name": rng.choice(["", "Git 24", "ACME"]),
+        **{name: rng.choice([None, [], *[rng.sample([None, *TAXONOMY], rng.choice([2, 6]))] * 3]) for name in lists},
+        "answered_at": answered_at,
+        "answer": None if number % 15 == 0 else answer,
+    }

@@ -101,3 +101,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path: Path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    ranked = relational.numbered(spark.range(5000, numPartitions=3), "place", F.desc("id"))
+    assert sorted(map(tuple, ranked.collect())) == [(number, 5000 - number) for number in range(5000)]
