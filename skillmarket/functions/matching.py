@@ -12,10 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
-OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
 
 # Java looks behind by whole code points only if the pattern itself holds a supplementary character.
-_WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
+WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
 
 
 class Boundary(StrEnum):
@@ -38,7 +37,7 @@ def term_pattern(term: str, boundary: Boundary = Boundary.WORD) -> str:
     lowered = term.lower()
     literal = rf"\Q{lowered}\E"
     before, after = _edge_check(lowered[0], boundary), _edge_check(lowered[-1], boundary)
-    left = f"(?<{before}{_WORD_CHARACTER_BEHIND}{literal})" if before else ""
+    left = f"(?<{before}{WORD_CHARACTER_BEHIND}{literal})" if before else ""
     right = f"(?{after}{WORD_CHARACTER})" if after else ""
     return literal + left + right
 
@@ -72,13 +71,13 @@ def _bytes(text: str) -> str:
     return f"X'{text.encode().hex()}'"
 
 
-def character_runs(lowered: Column) -> Column:
-    """The text cut at every word boundary, into alternating runs of word and other characters."""
-    return F.regexp_extract_all(lowered, F.lit(f"{WORD_CHARACTER}+|{OTHER_CHARACTER}+"), 0)
+def obeys(boundary: Boundary) -> Column:
+    """Whether an occurrence of ``phrase`` counts, given whether it has a ``word_before`` and a ``word_after`` it."""
+    if Boundary(boundary) is Boundary.SUBSTRING:
+        return F.lit(True)
 
+    def edge(inner_pattern: str, outer: str) -> Column:
+        inner = F.col("phrase").rlike(inner_pattern)
+        return inner != F.col(outer) if boundary == Boundary.WORD else ~(inner & F.col(outer))
 
-def bounded_runs(lowered: Column) -> Column:
-    """Those ``character_runs`` with a word boundary on both sides: all but leading and trailing punctuation."""
-    trimmed = F.regexp_replace(lowered, f"^{OTHER_CHARACTER}+", "")
-    runs = F.regexp_extract_all(trimmed, F.lit(rf"{OTHER_CHARACTER}++\z|({WORD_CHARACTER}+|{OTHER_CHARACTER}+)"))
-    return F.array_remove(runs, "")
+    return edge(f"^{WORD_CHARACTER}", "word_before") & edge(rf"{WORD_CHARACTER}\z", "word_after")

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
-from skillmarket.functions.matching import WORD_CHARACTER, Boundary, term_pattern
+from skillmarket.functions.matching import WORD_CHARACTER, Boundary
 from skillmarket.models.stop_words import is_content_word
-from skillmarket.operators.relational import salted_join, top_rows_per_group
-from skillmarket.operators.tagging import Vocabulary, distinct_texts, listed_terms, term_table
+from skillmarket.operators.relational import broadcast_if_small, salted_join, top_rows_per_group
+from skillmarket.operators.tagging import Vocabulary, distinct_texts, extract_skills, term_table
 from skillmarket.sources.scratch import materialize
 
 
@@ -24,13 +24,13 @@ def related_skill_terms(
     ``similar_spelling`` marks the words that look like the skill itself, such as ``PowerBI``.
     """
     skills = term_table(postings.sparkSession, vocabulary).select("skill_name", F.lower("skill_name").alias("word"))
-    counts = materialize(_neighbour_counts(distinct_texts(postings), listed_terms(vocabulary)), "neighbours")
+    tagged = extract_skills(distinct_texts(postings), vocabulary, Boundary.TOKEN)
+    counts = materialize(_neighbour_counts(tagged), "neighbours")
     weights = materialize(_context_weights(counts, min_occurrences), "context-weights")
     lengths = weights.groupBy("word", "occurrences").agg(F.sqrt(_stable_sum(F.col("weight") ** 2)).alias("length"))
 
-    # ``listed_terms`` has checked the vocabulary's size, and both broadcasts hold one row per term.
-    skills = F.broadcast(skills)
-    skill_vectors = weights.join(F.broadcast(lengths.join(skills, "word")), "word").select(
+    skills = broadcast_if_small(skills)
+    skill_vectors = weights.join(broadcast_if_small(lengths.join(skills, "word")), "word").select(
         "skill_name", "context", (F.col("weight") / F.col("length")).alias("skill_weight")
     )
     candidates = lengths.join(skills, "word", "left_anti").where(is_content_word("word"))
@@ -53,17 +53,21 @@ def _stable_sum(value: Column) -> Column:
     return F.sum(F.rint(value * 1e6).cast("bigint")) / 1e6
 
 
-def _tokens(text: str, terms: list[str]) -> Column:
-    """The words of a text, where a term with spaces or punctuation counts as one."""
-    compounds = sorted((term for term in terms if term and not term.isalnum()), key=len, reverse=True)
-    pattern = "|".join([*(term_pattern(term, Boundary.TOKEN) for term in compounds), f"{WORD_CHARACTER}+"])
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+def _tokens(text: str, terms: str) -> Column:
+    """The words of a text, where each of the ``terms`` found in it counts as one despite spaces or punctuation."""
 
+    def alternative(term: Column) -> Column:
+        ending = F.when(term.rlike(rf"{WORD_CHARACTER}\z"), f"(?!{WORD_CHARACTER})").otherwise("")
+        return F.struct(-F.length(term), F.format_string(r"\Q%s\E%s", F.lower(term), ending).alias("pattern"))
 
-def _neighbour_counts(texts: DataFrame, terms: list[str]) -> DataFrame:
+    longest_first = F.sort_array(F.transform(terms, alternative))["pattern"]
+    return F.regexp_extract_all(F.lower(text), F.concat_ws("|", longest_first, F.lit(f"{WORD_CHARACTER}+")), 0)
+
+
+def _neighbour_counts(texts: DataFrame) -> DataFrame:
     """How often each ``word`` has each ``context``: another word directly before or after it."""
     bigrams = (
-        texts.select(_tokens("description", terms).alias("tokens"))
+        texts.select(_tokens("description", "extracted_skills").alias("tokens"))
         .select("tokens", F.posexplode_outer("tokens").alias("position", "left"))
         .groupBy("left", F.get("tokens", F.col("position") + 1).alias("right"))
         .count()

@@ -1,23 +1,16 @@
 """Tagging descriptions with the terms of a vocabulary.
 
 A small vocabulary is compiled into one expression, which needs no shuffle. A large one stays a table and
-is joined to the words of the descriptions, at a cost that does not grow with the number of terms.
+is joined to the places where a term could begin, at a cost that does not grow with the number of terms.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
-from skillmarket.functions.matching import (
-    OTHER_CHARACTER,
-    WORD_CHARACTER,
-    Boundary,
-    bounded_runs,
-    character_runs,
-    matched_terms,
-)
+from skillmarket.functions.matching import WORD_CHARACTER, Boundary, matched_terms, obeys
 from skillmarket.functions.skill_lists import or_no_skills
 from skillmarket.functions.text import fingerprint
 from skillmarket.operators.relational import broadcast_if_small
@@ -30,8 +23,9 @@ Vocabulary = Sequence[str] | DataFrame
 
 MAX_INLINE_TERMS = 100
 
-# Beyond this many terms only the word rule is offered, because only it can be answered by a join.
-MAX_LISTED_TERMS = 2000
+# A phrase is looked up by so many of its first bytes. A character has at most ``_CHARACTER_BYTES``.
+_OPENING_BYTES = 3
+_CHARACTER_BYTES = 4
 
 
 def term_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -54,14 +48,6 @@ def first_terms(vocabulary: Vocabulary, n: int) -> list[str]:
     return list(vocabulary[:n])
 
 
-def listed_terms(vocabulary: Vocabulary) -> list[str]:
-    """All terms of a vocabulary that is small enough to be compiled into patterns."""
-    terms = first_terms(vocabulary, MAX_LISTED_TERMS + 1)
-    if len(terms) > MAX_LISTED_TERMS:
-        raise ValueError(f"This needs a vocabulary of at most {MAX_LISTED_TERMS} terms.")
-    return terms
-
-
 def extract_skills(
     postings: DataFrame, vocabulary: Vocabulary = SKILLS, boundary: Boundary = Boundary.WORD
 ) -> DataFrame:
@@ -69,17 +55,14 @@ def extract_skills(
 
     Case does not matter, and terms are literal: no stemming, synonyms or Unicode normalisation.
     """
-    terms = first_terms(vocabulary, MAX_INLINE_TERMS + 1)
-    if len(terms) <= MAX_INLINE_TERMS:
-        return tag_by_rules(postings, terms, extracted_skills=boundary)
-    if boundary != Boundary.WORD:
-        return tag_by_rules(postings, vocabulary, extracted_skills=boundary)
-    return _tag_by_join(postings, term_table(postings.sparkSession, vocabulary))
+    return tag_by_rules(postings, vocabulary, extracted_skills=boundary)
 
 
 def tag_by_rules(postings: DataFrame, vocabulary: Vocabulary, **rules: Boundary) -> DataFrame:
     """Add one list of terms per keyword, found in ``description`` under that keyword's boundary rule."""
-    terms = listed_terms(vocabulary)
+    terms = first_terms(vocabulary, MAX_INLINE_TERMS + 1)
+    if len(terms) > MAX_INLINE_TERMS:
+        return _tag_by_join(postings, vocabulary, rules)
     tags = {name: matched_terms("lowered", terms, boundary) for name, boundary in rules.items()}
     return postings.withColumn("lowered", F.lower("description")).withColumns(tags).drop("lowered")
 
@@ -92,51 +75,79 @@ def unnest_skills(rows: DataFrame, skills: str = "extracted_skills") -> DataFram
     return rows.withColumn("skill_name", F.explode_outer(skills)).where(F.col("skill_name").isNotNull())
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The lower-cased ``phrase`` values occurring between word boundaries in each ``description``.
+def find_phrases(texts: DataFrame, phrases: DataFrame, inside_words: bool = False) -> DataFrame:
+    """Every occurrence of a lower-cased ``phrase`` in a lower-cased ``description``, with the text's other columns.
 
-    One row per text and phrase, with the text's other columns, which must identify it. Word boundaries
-    cut a text into runs, and an occurrence is a sequence of whole runs. A first join finds the words that
-    open some phrase and how far those phrases reach; a second looks up what the text says there.
+    An occurrence has its ``offset`` in bytes, and says whether it has a ``word_before`` and a ``word_after`` it.
+    Unless ``inside_words`` is set, those that begin between two letters a-z are not looked for. A first join finds
+    the places where some phrase opens and how far those phrases reach; a second looks up what the text says there.
+    Neither keeps state, so ``texts`` may be a stream.
     """
     identity = [name for name in texts.columns if name != "description"]
-    phrases = phrases.select("phrase").distinct()
-    # A phrase opens with its first word, which a run of punctuation may ``lead``. Without any word it is one run.
-    lead = F.col("phrase").rlike(f"^{OTHER_CHARACTER}++{WORD_CHARACTER}").cast("int")
-    runs = character_runs(F.col("phrase"))
-    openings = phrases.select(F.get(runs, lead), lead, F.size(runs)).toDF("run", "lead", "length").distinct()
-    longest, any_wordless = openings.agg(F.max("length"), F.bool_or(~F.col("run").rlike(WORD_CHARACTER))).first()
-
-    # After an empty first run, words stand at the odd positions and each has a run before it.
-    starts = texts.select(*identity, F.array_prepend(bounded_runs(F.lower("description")), "").alias("runs"))
-    starts = starts.select("*", F.posexplode_outer("runs").alias("position", "run"))
-    if not any_wordless:
-        starts = starts.where(F.bit_get("position", F.lit(0)) == 1)
+    phrases = phrases.select(F.col("phrase").cast("binary")).where(F.length("phrase") > 0).distinct()
+    openings = phrases.select(F.substring("phrase", 1, _OPENING_BYTES), F.length("phrase")).toDF("opening", "length")
+    longest, widths = openings.agg(F.max("length"), F.collect_set(F.length("opening"))).first()
+
+    margin = F.lit(" " * _CHARACTER_BYTES)
+    padded = texts.select(*identity, F.concat(margin, F.lower("description"), margin).cast("binary").alias("text"))
+    size = F.length("text") - 2 * _CHARACTER_BYTES
+    places = padded.withColumn("offset", F.explode_outer(F.sequence(F.lit(0), size)))
+
+    def is_letter(step: int) -> Column:
+        return F.substring("text", F.col("offset") + (_CHARACTER_BYTES + step), 1).between(b"a", b"z")
+
+    def nearby(start: Column | int, length: Column | int) -> Column:
+        return F.substring("nearby", start + (_CHARACTER_BYTES + 1), length)
+
+    around = F.substring("text", F.col("offset") + 1, (longest or 0) + 2 * _CHARACTER_BYTES).alias("nearby")
+    before, after = (nearby(start, _CHARACTER_BYTES).cast("string") for start in (-_CHARACTER_BYTES, F.col("length")))
     return (
-        starts.where(F.col("position") > 0)
-        .select(*identity, "run", F.slice("runs", F.col("position"), (longest or 0) + 1).alias("nearby"))
-        .join(broadcast_if_small(openings), "run")
-        .select(*identity, F.array_join(F.slice("nearby", 2 - F.col("lead"), F.col("length")), "").alias("phrase"))
+        places.where(F.lit(inside_words) | ~(is_letter(0) & is_letter(1)))
+        .select(*identity, "offset", (size - F.col("offset")).alias("room"), around)
+        .withColumn("opening", F.explode(F.array(*[nearby(0, width) for width in widths or [1]])))
+        .join(broadcast_if_small(openings.distinct()), "opening")
+        .where(F.col("length") <= F.col("room"))
+        .withColumn("phrase", nearby(0, F.col("length")))
         .join(broadcast_if_small(phrases), "phrase", "left_semi")
-        .distinct()
+        .select(
+            *identity,
+            F.col("phrase").cast("string"),
+            "offset",
+            before.rlike(rf"{WORD_CHARACTER}\z").alias("word_before"),
+            after.rlike(f"^{WORD_CHARACTER}").alias("word_after"),
+        )
     )
 
 
-def _tag_by_join(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    terms = terms.withColumn("phrase", F.lower("skill_name"))
+def find_terms(texts: DataFrame, vocabulary: Vocabulary, inside_words: bool = False) -> DataFrame:
+    """``find_phrases`` for a vocabulary of any size, with the ``term_id`` and ``skill_name`` of each occurrence."""
+    terms = term_table(texts.sparkSession, vocabulary).withColumn("phrase", F.lower("skill_name"))
+    return find_phrases(texts, terms, inside_words).join(broadcast_if_small(terms), "phrase")
+
+
+def skill_sightings(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
+    """Each posting, without its description, at least once per ``skill_name`` in it. It also works on a stream."""
+    terms = first_terms(vocabulary, MAX_INLINE_TERMS + 1)
+    if len(terms) > MAX_INLINE_TERMS:
+        found = find_terms(postings, vocabulary).where(obeys(Boundary.WORD))
+    else:
+        found = unnest_skills(extract_skills(postings, terms))
+    return found.select(*postings.drop("description").columns, "skill_name")
+
+
+def _tag_by_join(postings: DataFrame, vocabulary: Vocabulary, rules: dict[str, Boundary]) -> DataFrame:
+    def in_order(boundary: Boundary) -> Column:
+        found = F.collect_set(F.when(obeys(boundary), F.struct("term_id", "skill_name")))
+        return F.array_distinct(F.sort_array(found)["skill_name"])
+
     texts = postings.select("description").distinct().withColumn("text_id", fingerprint("description"))
-    in_order = F.sort_array(F.collect_list(F.struct("term_id", "skill_name")))
-    tags = (
-        find_phrases(texts, terms)
-        .join(broadcast_if_small(terms), "phrase")
-        .groupBy("text_id")
-        .agg(F.array_distinct(in_order["skill_name"]).alias("extracted_skills"))
-    )
+    found = find_terms(texts, vocabulary, inside_words=Boundary.SUBSTRING in rules.values())
+    tags = found.groupBy("text_id").agg(*[in_order(boundary).alias(name) for name, boundary in rules.items()])
     # The null-safe key gives both sides a shuffle of their own, which adaptive execution needs to split
     # the rows of a boilerplate text.
     same_text = fingerprint("description").eqNullSafe(F.col("text_id"))
-    tagged = postings.drop("extracted_skills").join(tags, same_text, "left")
-    return tagged.withColumn("extracted_skills", or_no_skills("extracted_skills")).drop("text_id")
+    tagged = postings.drop(*rules).join(tags, same_text, "left")
+    return tagged.withColumns({name: or_no_skills(name) for name in rules}).drop("text_id")
 
 
 def distinct_texts(postings: DataFrame) -> DataFrame:
@@ -153,6 +164,9 @@ def count_term_postings(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     terms = materialize(taxonomy.select("term", F.lower("term").alias("phrase")), "taxonomy")
     found = (
         find_phrases(distinct_texts(postings), terms)
+        .where(obeys(Boundary.WORD))
+        .select("phrase", "ingest_seq", "postings")
+        .distinct()
         .groupBy("phrase")
         .agg(F.sum("postings").alias("postings"), F.min("ingest_seq").alias("first_ingest_seq"))
     )

@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from skillmarket.defaults import SKILLS
 from skillmarket.functions.matching import Boundary
 from skillmarket.operators import tagging
+from skillmarket.operators.vocabulary_review import match_rule_comparison, token_matches
 from tests.support import assert_rows, postings
 
 WORD_RULE_CASES = {
@@ -40,8 +42,12 @@ def tags(spark, texts, *arguments) -> list[list[str]]:
     return [row.extracted_skills for row in tagged.orderBy("ingest_seq").collect()]
 
 
-def holds(text: str | None, term: str) -> bool:
-    return text is not None and re.search(r"\b" + re.escape(term.lower()) + r"\b", text.lower()) is not None
+def holds(text: str | None, term: str, rule: Boundary = Boundary.WORD) -> bool:
+    if text is None or term.lower() not in text.lower():
+        return False
+    ends = term[0] + term[-1]
+    bounded = [rule == Boundary.WORD or (rule == Boundary.TOKEN and re.match(r"\w", end)) for end in ends]
+    return re.search(re.escape(term.lower()).join(r"\b" * bool(end) for end in bounded), text.lower()) is not None
 
 
 def random_texts(seed: int, count: int, longest: int) -> list[str]:
@@ -83,8 +89,15 @@ def test_taxonomy_counts_nested_terms_and_repeated_postings(spark):
     assert_rows(counts, list(zip(terms, [1, 3, 3, 1, 1, 0], [1, 1, 1, 1, 6, None])))
 
 
-def test_only_the_word_rule_takes_a_huge_vocabulary(spark):
-    terms = [f"t{number}" for number in range(tagging.MAX_LISTED_TERMS + 1)]
-    assert tags(spark, ["t7 t2000"], terms) == [["t7", "t2000"]]
-    with pytest.raises(ValueError, match="at most"):
-        tags(spark, ["t7"], terms, Boundary.TOKEN)
+def test_every_rule_takes_a_huge_vocabulary(spark):
+    terms, texts = list(dict.fromkeys(random_texts(1, 30_000, 6)))[:5000], [None, "", *random_texts(2, 150, 25)]
+    rows = postings(spark, *[{"description": text} for text in texts])
+    found = {
+        rule: [(seq, term) for seq, text in enumerate(texts, 1) for term in terms if holds(text, term, rule)]
+        for rule in (Boundary.SUBSTRING, Boundary.WORD, Boundary.TOKEN)
+    }
+    counts, by_word = [Counter(term for _, term in pairs) for pairs in found.values()], set(found[Boundary.WORD])
+    assert len(terms) == 5000
+    assert_rows(match_rule_comparison(rows, terms), [(term, *(count[term] for count in counts)) for term in terms])
+    by_token = token_matches(rows, terms).select("ingest_seq", "skill_name", "by_word_rule")
+    assert_rows(by_token, [(*pair, pair in by_word) for pair in found[Boundary.TOKEN]])
