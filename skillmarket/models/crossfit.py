@@ -5,30 +5,14 @@ jobs form one more fold, whose model so learns from all labels. The scores of th
 honest test of the method.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.functions.text import words
-from skillmarket.session import concurrently
-from skillmarket.sources.scratch import materialize
-
-FOLDS = 4
-
-# These bound the size of a model, whatever the number of jobs.
-MAX_FEATURES = 2048
-MAX_CLASSES = 2000
+from skillmarket.sources.scratch import materialize_measured
 
-# A token in fewer labelled jobs than this teaches nothing.
-MIN_TOKEN_JOBS = 3
-
-Learner = Callable[[DataFrame, DataFrame], DataFrame]
-"""Learns from the ``features`` and ``label`` of its first table and returns the second one scored."""
+LABELLED_FOLDS = 4
+FOLDS = range(LABELLED_FOLDS + 1)
 
 
 def job_tokens(*columns: str, skills: bool) -> Column:
@@ -38,55 +22,20 @@ def job_tokens(*columns: str, skills: bool) -> Column:
     return F.array_distinct(F.concat(words("title"), values, *held))
 
 
-def cross_fit(jobs: DataFrame, tokens: Column, label: Column, learner: Learner) -> DataFrame:
-    """``job_id``, ``label`` and the learner's columns for every job. A null ``label`` means unlabelled."""
-    examples = jobs.select("job_id", tokens.alias("tokens"), label.alias("label"))
-    examples = materialize(examples.withColumn("labelled", F.col("label").isNotNull()), "examples", "labelled")
-    labelled = examples.where("labelled")
-    known, (lowest, highest) = concurrently(
-        jobs.sparkSession, partial(_common_tokens, labelled), labelled.agg(F.min("job_id"), F.max("job_id")).first
+def in_folds(jobs: DataFrame, tokens: Column, label: Column) -> DataFrame:
+    """A stored table of every ``job_id`` with its ``tokens``, its ``label`` or null, and its ``fold``."""
+    labelled_id = F.when(F.col("label").isNotNull(), F.col("job_id"))
+    examples, ends = materialize_measured(
+        jobs.select("job_id", tokens.alias("tokens"), label.alias("label")),
+        "examples",
+        lowest=F.min(labelled_id),
+        highest=F.max(labelled_id),
     )
     # The two extreme ids are kept apart, so that any two labelled jobs leave every fold something to learn.
     fold = (
-        F.when(F.col("job_id") == F.lit(lowest), 0)
-        .when(F.col("job_id") == F.lit(highest), 1)
-        .otherwise(F.pmod(F.xxhash64("job_id"), F.lit(FOLDS)))
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(known or [""], "tokens", "features", binary=True)
-    vectors = vectorizer.transform(examples).drop("tokens")
-    labelled, unlabelled = vectors.where("labelled"), vectors.where(~F.col("labelled"))
-    splits = [(labelled.where(fold != k), labelled.where(fold == k)) for k in range(FOLDS)] + [(labelled, unlabelled)]
-    scored = concurrently(jobs.sparkSession, *(partial(learner, *split) for split in splits))
-    return materialize(reduce(DataFrame.unionByName, scored).drop("features", "labelled"), "scores")
-
-
-def _common_tokens(labelled: DataFrame) -> list[str]:
-    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= MIN_TOKEN_JOBS).orderBy(F.desc("count"), "token").limit(MAX_FEATURES)
-    return [row.token for row in common.collect()]
-
-
-def rank_classes(training: DataFrame, jobs: DataFrame, n: int) -> DataFrame:
-    """Add a ``ranking`` of the ``n`` likeliest text labels, as ``name`` and ``score``, by naive Bayes.
-
-    The model only counts, so it takes one pass and comes out the same under any partitioning.
-    """
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES + 1)
-    names = sorted(row.label for row in commonest.collect())
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"A classifier takes at most {MAX_CLASSES} different labels.")
-    if not names:
-        return jobs.withColumn("ranking", F.array().cast("array<struct<name: string, score: double>>"))
-    classes = F.lit(names)
-    index = F.array_position(classes, F.col("label")) - 1
-    model = NaiveBayes(rawPredictionCol="", predictionCol="").fit(training.withColumn("label", index))
-    by_score = F.zip_with(
-        vector_to_array(F.col("probability")),
-        classes,
-        lambda score, name: F.struct((-score).alias("rank"), name.alias("name")),
-    )
-    ranking = F.transform(
-        F.slice(F.sort_array(by_score), 1, n),
-        lambda entry: F.struct(entry["name"].alias("name"), (-entry["rank"]).alias("score")),
+        F.when(F.col("label").isNull(), LABELLED_FOLDS)
+        .when(F.col("job_id") == F.lit(ends["lowest"]), 0)
+        .when(F.col("job_id") == F.lit(ends["highest"]), 1)
+        .otherwise(F.pmod(F.xxhash64("job_id"), F.lit(LABELLED_FOLDS)))
     )
-    return model.transform(jobs).select(*jobs.columns, ranking.alias("ranking"))
+    return examples.withColumn("fold", fold.cast("int"))

@@ -1,18 +1,22 @@
 """Proposing what the source leaves out of a job: its category, its pay and the skills cut from its text."""
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.functions.stats import clamp, percent
 from skillmarket.functions.values import is_unknown_category
-from skillmarket.models.crossfit import cross_fit, job_tokens, rank_classes
+from skillmarket.models.crossfit import FOLDS, in_folds, job_tokens
+from skillmarket.models.naive_bayes import rank_labels
 from skillmarket.operators.demand import top_skills
 from skillmarket.operators.gaps import market_list
 from skillmarket.operators.job_views import skills_per_job, with_skills
 from skillmarket.operators.relational import short_list
+from skillmarket.session import concurrently
+from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
 # Yearly salaries outside this range are hourly or monthly amounts, or typing errors.
@@ -21,13 +25,16 @@ PLAUSIBLE_SALARY = (10_000.0, 300_000.0)
 # The ridge penalty on a token's effect, in jobs: a token seen this often keeps half of its effect.
 SHRINKAGE_JOBS = 1.0
 
+# Every token is hashed to a weight of the salary model, which has this many per token so that few share one.
+WEIGHTS_PER_TOKEN = 32
+
 
 def predict_category(warehouse: Warehouse) -> DataFrame:
     """Every job's ``known_category`` beside the one predicted from its title and skills, with a confidence."""
     label = F.when(~is_unknown_category(), F.col("category"))
     jobs = with_skills(warehouse.jobs, warehouse.job_skills)
     best = F.get("ranking", 0)
-    return cross_fit(jobs, job_tokens(skills=True), label, partial(rank_classes, n=1)).select(
+    return rank_labels(in_folds(jobs, job_tokens(skills=True), label), F.array("label"), n=1).select(
         "job_id",
         F.col("label").alias("known_category"),
         best["name"].alias("predicted_category"),
@@ -58,19 +65,26 @@ def estimate_salary(warehouse: Warehouse) -> DataFrame:
     stated = F.col("salary_min").between(*PLAUSIBLE_SALARY) & ~F.col("salary_is_predicted").eqNullSafe(True)
     label = F.when(stated, F.col("salary_min").cast("double"))
     jobs = with_skills(warehouse.jobs, warehouse.job_skills)
-    estimates = cross_fit(jobs, job_tokens("location", "category", skills=True), label, _regress_salary)
-    return estimates.withColumnRenamed("label", "stated_salary")
+    examples = in_folds(jobs, job_tokens("location", "category", skills=True), label)
+    known = examples.where(F.col("label").isNotNull()).select(F.explode("tokens")).distinct().count()
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WEIGHTS_PER_TOKEN * (known + 1))
+    regress = partial(_regress_salary, hashing.transform(examples))
+    estimates = concurrently(warehouse.spark, *(partial(regress, fold) for fold in FOLDS))
+    return materialize(reduce(DataFrame.union, estimates).toDF("job_id", "stated_salary", "estimated_salary"), "scores")
 
 
-def _regress_salary(training: DataFrame, jobs: DataFrame) -> DataFrame:
+def _regress_salary(vectors: DataFrame, fold: int) -> DataFrame:
     """Ridge regression on the logarithm, since seniority and place scale pay rather than add to it."""
-    examples = training.count()
+    training = vectors.where(F.col("label").isNotNull() & (F.col("fold") != fold)).withColumn("label", F.log("label"))
+    jobs = vectors.where(F.col("fold") == fold)
+    examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
     if not examples:
-        return jobs.withColumn("estimated_salary", F.lit(None).cast("double"))
-    ridge = LinearRegression(solver="normal", regParam=SHRINKAGE_JOBS / examples, standardization=False)
-    model = ridge.fit(training.select("features", F.log("label").alias("label")))
+        return jobs.select("job_id", "label", F.lit(None).cast("double"))
+    # MLlib divides the penalty by the spread of the labels.
+    penalty = SHRINKAGE_JOBS * spread / examples
+    model = LinearRegression(solver="l-bfgs", maxIter=30, regParam=penalty, standardization=False).fit(training)
     estimate = clamp(F.rint(F.exp("prediction")), *PLAUSIBLE_SALARY)
-    return model.transform(jobs).select(*jobs.columns, estimate.alias("estimated_salary"))
+    return model.transform(jobs).select("job_id", "label", estimate)
 
 
 def salary_error(estimates: DataFrame) -> DataFrame:
@@ -86,16 +100,12 @@ def salary_error(estimates: DataFrame) -> DataFrame:
 
 def predict_hidden_skills(warehouse: Warehouse, n: int = 3) -> DataFrame:
     """The ``n`` skills that jobs with each job's title and category most likely ask for, by ``place``."""
-
-    def rank_skills(training: DataFrame, jobs: DataFrame) -> DataFrame:
-        return rank_classes(training.withColumn("label", F.explode("label")), jobs, n)
-
     label = F.when(F.size("skills") > 0, F.col("skills"))
     jobs = with_skills(warehouse.jobs, warehouse.job_skills)
     # A model that met too few skills fills its places from the market, with a score of 0.
     names = F.slice(F.array_union("ranking.name", F.slice(market_list(warehouse.job_skills), 1, n)), 1, n)
     return (
-        cross_fit(jobs, job_tokens("category", skills=False), label, rank_skills)
+        rank_labels(in_folds(jobs, job_tokens("category", skills=False), label), F.col("label"), n)
         .select("job_id", "ranking", F.posexplode(names).alias("pos", "skill_name"))
         .select(
             "job_id",

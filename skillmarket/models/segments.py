@@ -6,78 +6,69 @@ monothetic clustering method", 1998). That is the aim of k-means too, but it nee
 segment can be told in words: "SQL, but not Python".
 """
 
-from typing import NamedTuple
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skillmarket.operators.demand import top_skills
 from skillmarket.operators.job_views import company_skill_sets
 from skillmarket.operators.profiles import skill_profiles
+from skillmarket.operators.relational import top_rows_per_group
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
-# Segments are told apart by at most this many of the commonest skills, which bounds the model's size.
-MAX_SKILLS = 256
-
-
-class _Segment(NamedTuple):
-    """Who belongs to a segment, and how many of them hold each pair of skills.
-
-    Skills are numbered from 1. Everybody holds number 0, so that row has the size and the plain counts.
-    """
-
-    member: Column
-    pairs: np.ndarray
-
 
 def company_segments(warehouse: Warehouse, segments: int = 8) -> DataFrame:
     """Every eligible company's ``skills``, its ``segment`` out of at most ``segments``, and the ``segment_size``."""
-    skills = [row.skill_name for row in top_skills(warehouse.job_skills, MAX_SKILLS).collect()]
     companies = materialize(company_skill_sets(warehouse), "company-skills")
-    numbers = F.transform("skills", lambda skill: F.array_position(F.lit(skills).cast("array<string>"), skill))
-    profiles = materialize(skill_profiles(companies).withColumn("held", F.array_union(F.lit([0]), numbers)), "profiles")
+    profiles = materialize(skill_profiles(companies), "profiles")
 
-    found = [_Segment(F.lit(True), _count_pairs(profiles, len(skills)))]
-    while len(found) < segments:
-        gains = np.array([_gains(segment.pairs) for segment in found])
-        if gains.max() <= 0:
+    members, splits = [F.lit(True)], _best_splits(profiles.withColumn("segment", F.lit(0)))
+    sizes = [split.size for split in splits.values()]
+    while splits and len(members) < segments:
+        best = max(splits.values(), key=lambda split: (split.gain, -split.segment))
+        if best.gain <= 0:
             break
-        index, number = np.unravel_index(gains.argmax(), gains.shape)
-        parent, asks = found[index], F.array_contains("skills", skills[number - 1])
-        pairs = _count_pairs(profiles.where(parent.member & asks), len(skills))
-        found[index] = _Segment(parent.member & ~asks, parent.pairs - pairs)
-        found.append(_Segment(parent.member & asks, pairs))
-
-    number = F.coalesce(*[F.when(segment.member, index) for index, segment in enumerate(found)])
-    sizes = F.lit([int(segment.pairs[0, 0]) for segment in found]).cast("array<bigint>")
-    return companies.withColumn("segment", number).withColumn("segment_size", F.get(sizes, "segment"))
+        parent, asks = members[best.segment], F.array_contains("skills", best.skill)
+        halves = profiles.where(parent).withColumn("segment", F.when(asks, len(members)).otherwise(best.segment))
+        members[best.segment], sizes[best.segment] = parent & ~asks, best.size - best.inside
+        members.append(parent & asks)
+        sizes.append(best.inside)
+        splits |= _best_splits(halves) if len(members) < segments else {}
 
+    number = F.coalesce(*[F.when(member, index) for index, member in enumerate(members)])
+    size = F.get(F.lit(sizes).cast("array<bigint>"), "segment")
+    return companies.withColumn("segment", number).withColumn("segment_size", size)
 
-def _count_pairs(profiles: DataFrame, skills: int) -> np.ndarray:
-    counts = profiles.selectExpr("*", "explode(held) AS a").selectExpr("*", "explode(held) AS b").groupBy("a", "b")
-    pairs = np.zeros((skills + 1, skills + 1))
-    for a, b, companies in counts.sum("members").collect():
-        pairs[a, b] = companies
-    return pairs
 
+def _best_splits(profiles: DataFrame) -> dict[int, Row]:
+    """For each ``segment`` of ``size`` companies, the ``skill`` to divide it at, those ``inside``, and the ``gain``.
 
-def _gains(pairs: np.ndarray) -> np.ndarray:
-    """By how much dividing a segment at each skill lowers its squared distance; 0 if a side would be empty."""
-    size, inside = pairs[0, 0], pairs[:, :1]
-    outside = size - inside
-    between_means = pairs / np.maximum(inside, 1) - (pairs[0] - pairs) / np.maximum(outside, 1)
-    return (inside * outside / max(size, 1) * between_means**2).sum(axis=1)
+    The gain is the sum over all other skills of (size * both - inside * holders)^2, divided by inside * outside *
+    size. Multiplied out, it needs only the pairs of skills that occur. A null skill stands for "any company".
+    """
+    any_skill = F.explode(F.array_append("skills", F.lit(None)))
+    pairs = profiles.withColumn("skill", any_skill).withColumn("other", any_skill).groupBy("segment", "skill", "other")
+    counted = pairs.agg(F.sum("members").cast("decimal(12)").alias("both"))
+    holders = F.max("both").over(Window.partitionBy("segment", "other"))
+    per_skill = (
+        counted.withColumn("holders", holders)
+        .groupBy("segment", "skill")
+        .agg(
+            F.max("both").cast("bigint").alias("inside"),
+            F.sum(F.col("both") * F.col("both")).cast("double").alias("squares"),
+            F.sum(F.col("both") * F.col("holders")).cast("double").alias("products"),
+        )
+    )
+    segment = Window.partitionBy("segment")
+    sized = per_skill.withColumns({"size": F.max("inside").over(segment), "whole": F.max("squares").over(segment)})
+    share = F.col("inside") / F.col("size")
+    spread = F.col("squares") - 2 * share * F.col("products") + share * share * F.col("whole")
+    gains = sized.withColumn("gain", F.coalesce(F.try_divide(spread, F.col("inside") * (1 - share)), F.lit(0.0)))
+    return {row.segment: row for row in top_rows_per_group(gains, ["segment"], 1, F.desc("gain"), "skill").collect()}
 
 
 def describe_segments(assigned: DataFrame, n: int = 3) -> DataFrame:
     """Each segment's size and the ``n`` skills that most of its companies ask for."""
-    return (
-        assigned.select("segment", "segment_size", F.explode("skills").alias("skill"))
-        .groupBy("segment", "segment_size", "skill")
-        .agg((-F.count("*")).alias("rank"))
-        .groupBy("segment", "segment_size")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"], 1, n).alias("leading_skills"))
-        .orderBy("segment")
-    )
+    asked = assigned.withColumn("skill", F.explode("skills")).groupBy("segment", "segment_size", "skill").count()
+    leading = top_rows_per_group(asked, ["segment"], n, F.desc("count"), "skill").groupBy("segment", "segment_size")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
+    return leading.agg(in_order.alias("leading_skills")).orderBy("segment")

@@ -14,21 +14,23 @@ from skillmarket.schemas import INT, STRING, record
 from skillmarket.sources.scratch import materialize
 from skillmarket.sources.tables import small_table
 
-# The model knows at most this many words, whatever the number of texts.
-MAX_WORDS = 5000
-
 # Words in fewer of the texts are names and typing errors; words in more are the stock phrases of any ad.
 TEXT_SHARE_RANGE = (0.002, 0.15)
 
-# The model's updates share one pass over the texts. A small corpus is passed several times to fill them.
-MIN_TEXTS_PER_UPDATE = 2000
-
 
 def description_topics(
-    raw: DataFrame, topics: int = 10, top_words: int = 8, updates: int = 20, seed: int = 0
+    raw: DataFrame,
+    topics: int = 10,
+    top_words: int = 8,
+    passes: int = 15,
+    text_share_range: tuple[float, float] = TEXT_SHARE_RANGE,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per ``topic`` of a latent Dirichlet allocation, with its ``top_words``.
 
+    Each of the ``passes`` learns from every text, and from every content word whose share of the texts lies in
+    ``text_share_range``.
+
     Every distinct description is assigned to its strongest topic. ``texts``, ``postings`` and ``pct`` of
     all postings with a description say how common the topic is; ``unknown_category_postings`` and
     ``leading_category`` say what it adds to the source's labels. Texts without a known word have a null topic.
@@ -44,13 +46,12 @@ def description_topics(
     )
     texts = materialize(texts.withColumn("words", words("description")).drop("description"), "text-words")
     text_count, posting_count = texts.agg(F.count("*"), total("postings")).first()
-    known_words = _telling_words(texts, text_count)
+    known_words = _telling_words(texts, *(share * text_count for share in text_share_range))
 
     labels, assigned = [], texts.withColumn("topic", F.lit(None).cast("int"))
     if known_words:
         vectors = CountVectorizerModel.from_vocabulary(known_words, "words", "features").transform(texts)
-        rate = min(1.0, max(1 / updates, MIN_TEXTS_PER_UPDATE / text_count))
-        model = LDA(k=topics, maxIter=updates, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(vectors)
+        model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
         for topic, indices, _ in model.describeTopics(top_words).collect():
             labels.append((topic, ", ".join(known_words[index] for index in indices)))
         strongest = F.array_max("weights")
@@ -70,16 +71,11 @@ def description_topics(
     return named.join(sizes, "topic", "right")
 
 
-def _telling_words(texts: DataFrame, text_count: int) -> list[str]:
-    """The commonest content words that are neither too rare nor too common to mark a theme."""
-    fewest, most = (share * text_count for share in TEXT_SHARE_RANGE)
-    common = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(max(fewest, 2), most))
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_WORDS)
-        .where(is_content_word("word"))
-    )
-    return sorted(row.word for row in common.collect())
+def _telling_words(texts: DataFrame, fewest: float, most: float) -> list[str]:
+    """The content words that are neither too rare nor too common to mark a theme.
+
+    Their number does not grow with the corpus: it is below the words of a mean text divided by the least share.
+    """
+    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(max(fewest, 2), most) & is_content_word("word"))
+    return sorted(row.word for row in telling.collect())

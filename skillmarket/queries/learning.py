@@ -1,50 +1,51 @@
-"""Predictions and discovered structure. Each model's held-out quality goes to the log beside a baseline."""
+"""Predictions and discovered structure. Each model's held-out quality is stored as a report, beside a baseline."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skillmarket.models import forecast, job_attributes, related_terms, segments, topics
 from skillmarket.operators.history import skill_trend
 from skillmarket.operators.tagging import for_every_term
-from skillmarket.queries.common import flat, postings_to_tag, read_vocabulary
-from skillmarket.reporting import log_figures
+from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_vocabulary
+from skillmarket.reporting import write_report
 from skillmarket.sources.tables import read_table
 from skillmarket.sources.warehouse import open_warehouse
 
 
-def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A proposed category for every job, beside the one that the source gave."""
     predictions = job_attributes.predict_category(open_warehouse(spark, data_dir))
-    log_figures("held-out category accuracy", job_attributes.category_accuracy(predictions))
+    write_report(job_attributes.category_accuracy(predictions), output_folder(spark, output), "category_accuracy")
     return predictions
 
 
-def estimate_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_salary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An estimated salary for every job, beside the one that it states."""
     estimates = job_attributes.estimate_salary(open_warehouse(spark, data_dir))
-    log_figures("held-out salary error", job_attributes.salary_error(estimates))
+    write_report(job_attributes.salary_error(estimates), output_folder(spark, output), "salary_error")
     return estimates
 
 
-def predict_hidden_skills(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def predict_hidden_skills(spark: SparkSession, data_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
     """The skills that each job probably needs, whether or not its description got as far as naming them."""
     warehouse = open_warehouse(spark, data_dir)
     suggestions = job_attributes.predict_hidden_skills(warehouse, n)
-    log_figures("held-out skill hit rate", job_attributes.suggestion_hit_rate(suggestions, warehouse.job_skills, n))
+    hit_rate = job_attributes.suggestion_hit_rate(suggestions, warehouse.job_skills, n)
+    write_report(hit_rate, output_folder(spark, output), "skill_hit_rate")
     return suggestions
 
 
-def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every eligible company's hiring segment."""
     assigned = segments.company_segments(open_warehouse(spark, data_dir))
-    log_figures("segment", segments.describe_segments(assigned))
+    write_report(segments.describe_segments(assigned), output_folder(spark, output), "segments")
     return flat(assigned)
 
 
-def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each skill's expected share in the next snapshot; null while there are too few snapshots."""
     raw, vocabulary = postings_to_tag(spark, data_dir)
     forecasts = forecast.forecast_shares(skill_trend(raw, vocabulary))
-    log_figures("forecast backtest", forecast.backtest_errors(forecasts))
+    write_report(forecast.backtest_errors(forecasts), output_folder(spark, output), "forecast_backtest")
     return for_every_term(forecasts.drop("previous_pct", "earlier_mean_pct"), vocabulary).fillna({"snapshots": 0})
 
 

@@ -6,7 +6,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
+from skillmarket.defaults import SKILLS
 from skillmarket.models import job_attributes
 from skillmarket.models.forecast import backtest_errors, forecast_shares
 from skillmarket.models.related_terms import related_skill_terms
@@ -44,6 +47,19 @@ def test_categories_beat_the_commonest_label_and_repeat(sample):
     assert rows_of(job_attributes.predict_category(reshuffled(sample))) == rows_of(predictions)
 
 
+@pytest.mark.parametrize("categories", [8, 2500])
+def test_any_number_of_titles_and_categories_is_learned(spark, no_small_lookups, categories):
+    jobs = [{"title": f"t{number % 8000}", "category": f"c{number % 8000 % categories}"} for number in range(80_000)]
+    predictions = job_attributes.predict_category(with_jobs(spark, *jobs))
+    assert job_attributes.category_accuracy(predictions).first().accuracy_pct > 95
+
+
+def test_the_pay_of_rare_titles_is_learned(spark):
+    jobs = [{"title": f"t{n % 5000}", "salary_min": Decimal(30_000 + n % 5000 % 9 * 8000)} for n in range(60_000)]
+    errors = job_attributes.salary_error(job_attributes.estimate_salary(with_jobs(spark, *jobs))).first()
+    assert errors.mean_error < 0.2 * errors.baseline_error
+
+
 def test_a_job_is_never_predicted_from_its_own_category(spark):
     def predicted(*categories):
         predictions = job_attributes.predict_category(with_jobs(spark, *[{"category": name} for name in categories]))
@@ -106,6 +122,14 @@ def test_segments_explain_the_skills_and_repeat(spark, sample_data, scale):
     assert rows_of(company_segments(reshuffled(warehouse))) == rows_of(assigned)
 
 
+def test_segments_see_skills_that_an_agency_pushes_down_the_ranking(spark):
+    groups = {f"{group}{number}": [f"{group}{skill}" for skill in range(60)] for group in "AB" for number in range(20)}
+    companies, jobs, job_skills = warehouse_of(spark, {"Q": [f"Q{skill}" for skill in range(256)]} | groups)
+    flood = job_skills.where("job_id = 0").withColumn("job_id", F.explode(F.sequence(F.lit(100), F.lit(150))))
+    assigned = company_segments(Warehouse(companies, jobs, job_skills.union(flood))).collect()
+    assert len({row.segment for row in assigned}) == len({(row.company_name[0], row.segment) for row in assigned}) == 3
+
+
 def test_segments_with_fewer_skill_sets_than_segments(spark):
     assigned = company_segments(warehouse_of(spark, {"A": ["SQL"], "B": ["SQL"], "C": ["Git"], "D": []}))
     assert_rows(describe_segments(assigned).drop("segment"), [(2, ["SQL"]), (1, ["Git"])])
@@ -146,9 +170,24 @@ def test_topics_separate_themes_and_account_for_every_text(spark):
     assert len(pure) >= 5
 
 
-def test_related_terms_find_planted_spellings_and_synonyms(spark):
+def test_topics_are_fitted_to_every_text_and_telling_word(spark, monkeypatch):
+    fits, fit = [], LDA.fit
+
+    def watched(estimator, texts):
+        fits.append((estimator.getSubsamplingRate(), texts.count(), texts.first().features.size))
+        return fit(estimator, texts)
+
+    monkeypatch.setattr(LDA, "fit", watched)
+    texts = [f"{n} " + " ".join(f"wort{(3 * n + step) % 6000}" for step in range(3)) for n in range(4000)]
+    description_topics(postings(spark, *[{"description": text} for text in texts]), passes=1, text_share_range=(0, 1))
+    assert fits == [(1.0, 4000, 6000)]
+
+
+@pytest.mark.parametrize("further_terms", [0, 5000])
+def test_related_terms_find_planted_spellings_and_synonyms(spark, further_terms):
     uses = {"Berichte mit {} bauen": ["Power BI", "PowerBI"], "Cluster unter {} betreiben": ["Kubernetes", "k8s"]}
     texts = [f"Stelle {n}: {use.format(tool)}" for use, tools in uses.items() for tool in tools for n in range(8)]
-    related = related_skill_terms(postings(spark, *[{"description": text} for text in [*texts, None]]), n=1)
+    vocabulary = [*SKILLS, *(f"Werkzeug {number}" for number in range(further_terms))]
+    related = related_skill_terms(postings(spark, *[{"description": text} for text in [*texts, None]]), vocabulary, n=1)
     expected = [("Power BI", "powerbi", 8, True), ("Kubernetes", "k8s", 8, False)]
     assert_rows(related.select("skill_name", "word", "occurrences", "similar_spelling"), expected)
