@@ -12,9 +12,16 @@ from skillmarket.functions.stats import count_unexploded
 from skillmarket.operators.demand import city_postings, skill_mentions
 from skillmarket.operators.job_views import company_skill_sets, with_skills
 from skillmarket.operators.profiles import skill_profiles, with_profile_id
-from skillmarket.operators.relational import broadcast_if_small, row_count, salted_join, short_list
+from skillmarket.operators.relational import (
+    broadcast_if_small,
+    join_lookup,
+    row_count,
+    salted_join,
+    short_list,
+    top_rows_per_group,
+)
 from skillmarket.operators.skill_sets import count_pairs
-from skillmarket.sources.scratch import materialize
+from skillmarket.sources.scratch import materialize, materialize_measured
 from skillmarket.sources.warehouse import Warehouse
 
 
@@ -39,11 +46,16 @@ def companies_with_skills(warehouse: Warehouse) -> DataFrame:
     return eligible_companies(warehouse).select("company_name").distinct().orderBy("company_name")
 
 
+def only_company(warehouse: Warehouse, company: str) -> Warehouse:
+    """The company with exactly this name and its jobs, beside the skills of the whole market."""
+    named = warehouse.companies.where(F.col("company_name") == company)
+    jobs = warehouse.jobs.join(broadcast_if_small(named.select("company_id")), "company_id", "left_semi")
+    return Warehouse(named, jobs, warehouse.job_skills)
+
+
 def company_skills(warehouse: Warehouse, company: str) -> DataFrame:
     """The distinct skills on the jobs of the company with exactly this name, ascending."""
-    named = warehouse.companies.where(F.col("company_name") == company).select("company_id")
-    jobs = warehouse.jobs.join(broadcast_if_small(named), "company_id", "left_semi")
-    return market_skills(warehouse.job_skills.join(jobs, "job_id", "left_semi"))
+    return market_skills(warehouse.job_skills.join(only_company(warehouse, company).jobs, "job_id", "left_semi"))
 
 
 def company_skill_gap(warehouse: Warehouse, company: str) -> DataFrame:
@@ -92,25 +104,29 @@ def gap_priorities(warehouse: Warehouse, n: int = 3) -> DataFrame:
     """Each company's ``n`` missing skills that go most often with the skills it has.
 
     A missing skill's ``score`` sums, over the company's skills, the companies that hold both. Ties go to
-    the skill with more ``mentions``. Scores are worked out once per distinct set of skills.
+    the skill with more ``mentions``. Scores are worked out once per distinct set of skills, and only for skills
+    that occur with one of the set. Places that those leave open go to the most mentioned skills, with a score of 0.
     """
-    companies = materialize(with_profile_id(company_skill_sets(warehouse)), "company-skills")
-    profiles = skill_profiles(companies)
-    together = count_pairs(profiles, "members").toDF("held", "skill_name", "score")
-    market = short_list(skill_mentions(warehouse.job_skills), F.struct("skill_name", "mentions"))
-    scores = profiles.withColumn("held", F.explode("skills")).join(broadcast_if_small(together), "held")
-    rank = F.struct(-F.col("score"), -F.col("mentions"), "skill_name", "score", "mentions")
-    priorities = (
-        profiles.select("*", F.inline(market))
-        .unionByName(scores, allowMissingColumns=True)
-        .where(~F.array_contains("skills", F.col("skill_name")))
-        .groupBy("profile_id", "skill_name")
-        .agg(F.coalesce(F.sum("score"), F.lit(0)).alias("score"), F.max("mentions").alias("mentions"))
-        .groupBy("profile_id")
-        .agg(F.slice(F.sort_array(F.collect_list(rank)), 1, n).alias("priorities"))
+    companies, most = materialize_measured(
+        with_profile_id(company_skill_sets(warehouse)), "company-skills", skills=F.max(F.size("skills"))
     )
-    return (
-        salted_join(companies, priorities, "profile_id", "company_name")
-        .select("company_name", F.posexplode("priorities"))
-        .select("company_name", (F.col("pos") + 1).alias("place"), "col.skill_name", "col.score", "col.mentions")
+    profiles, mentions = skill_profiles(companies), materialize(skill_mentions(warehouse.job_skills), "mentions")
+    pairs = count_pairs(profiles, "members").toDF("held", "skill_name", "score")
+    together = materialize(join_lookup(pairs, mentions, "skill_name", "held"), "skill-pairs")
+    scores = join_lookup(profiles.withColumn("held", F.explode("skills")), together, "held", "profile_id")
+
+    leaders = mentions.orderBy(F.desc("mentions"), "skill_name").limit(n + (most["skills"] or 0))
+    favourites = short_list(leaders, F.struct((-F.col("mentions")).alias("rank"), "skill_name", "mentions"))
+    enough = F.slice("favourites", 1, F.size("skills") + n)
+    lacking = F.slice(F.filter(enough, lambda skill: ~F.array_contains("skills", skill.skill_name)), 1, n)
+    fillers = profiles.withColumn("favourites", favourites).select("profile_id", F.inline(lacking))
+
+    candidates = (
+        scores.where(~F.array_contains("skills", F.col("skill_name")))
+        .unionByName(fillers.withColumn("score", F.lit(0)), allowMissingColumns=True)
+        .groupBy("profile_id", "skill_name")
+        .agg(F.sum("score").alias("score"), F.max("mentions").alias("mentions"))
     )
+    best = top_rows_per_group(candidates, ["profile_id"], n, F.desc("score"), F.desc("mentions"), "skill_name")
+    ranked = salted_join(companies, best, "profile_id", "company_name")
+    return ranked.select("company_name", "place", "skill_name", "score", "mentions")

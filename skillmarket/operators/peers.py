@@ -1,12 +1,16 @@
 """Each company's most similar employers, by the Jaccard similarity of their skills.
 
-The result is exact, yet companies are never paired. All companies with one set of skills have the same
-peers, and only the few lowest names of a set can be anybody's peer, so the search runs on distinct sets.
+The result is exact. All companies with one set of skills have the same peers, and only the few lowest names
+of a set can be anybody's peer, so the search runs on distinct sets.
 
 Two sets meet at their intersection. Every set therefore lists its subsets that lack up to ``depth`` skills,
 and each subset keeps only its few best holders, which makes a pass linear in the number of sets. The depth
-grows for the sets whose peers are not yet provably the best. The last few, which have no close neighbours,
-look up the holders of their rarest skills instead.
+grows for the sets whose peers are not yet provably the best.
+
+Sets without close neighbours take two more steps. The few smallest holders of each of their skills and pairs of
+skills settle every peer that shares two skills or fewer, and set a bar, again at linear cost. A peer that shares more
+is then met at the two rarest skills it has in common with the set, and only if enough skills follow on both sides to
+reach the bar. That join has no linear bound, but touches a small share of all pairs.
 """
 
 from functools import reduce
@@ -16,15 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.operators.job_views import company_skill_sets
-from skillmarket.operators.relational import salted_join, short_list, shuffle_partitions, top_rows_per_group
-from skillmarket.sources.scratch import materialize
+from skillmarket.operators.relational import join_lookup, salted_join, shuffle_partitions, top_rows_per_group
+from skillmarket.sources.scratch import materialize, materialize_measured
 from skillmarket.sources.warehouse import Warehouse
 
 # What a listed subset and a pass as such cost, in comparisons of two sets. They affect speed alone.
 SUBSET_COST = 30
 PASS_COST = 10_000_000
 
-_SLACK = 1e-9
+# The holders of a pair of skills are dealt into blocks of about this size, which different tasks take.
+HOLDERS_PER_BLOCK = 1000
 
 
 def company_peers(warehouse: Warehouse, n: int = 5) -> DataFrame:
@@ -41,18 +46,20 @@ def nearest_peers(company_skills: DataFrame, n: int) -> DataFrame:
     sizes = dict(leaders.groupBy("size").count().collect())
 
     # A set's ``bar`` is a similarity that its last wanted peer is known to reach.
-    sets = leaders.where(F.col("place") == 1).select("set_id", "size", "codes", "signature")
+    sets = leaders.where(F.col("place") == 1).select("set_id", "size", "codes")
     open_sets, settled, depth = sets.withColumn("bar", F.lit(0.0)), [], 1
     while True:
-        found = materialize(_best(_meet_at_subsets(open_sets, leaders, depth, wanted), wanted), "best-peers")
-        # A peer that this depth could not find is at most this similar.
+        # A peer that this depth cannot find is at most this similar.
         proven = F.col("bar") > F.col("size") / (F.col("size") + depth + 1)
+        best = _best(_meet_at_subsets(open_sets, leaders, depth, wanted), wanted)
+        found, figures = materialize_measured(best, "best-peers", unproven=F.count_if(~proven))
         settled.append(found.where(proven))
         open_sets = sets.join(found.where(~proven).select("set_id", "bar"), "set_id")
         depth += 1
-        if not _worth_another_pass(found.where(~proven).count(), sizes, depth):
+        if not _worth_another_pass(figures["unproven"], sizes, depth):
             break
-    settled.append(_best(_meet_at_rare_skills(open_sets, leaders), wanted))
+    if figures["unproven"]:
+        settled.append(_distant_peers(open_sets, leaders, wanted))
 
     others = F.slice(F.filter("best", lambda peer: peer["peer_name"] != F.col("company_name")), 1, n)
     return (
@@ -63,16 +70,12 @@ def nearest_peers(company_skills: DataFrame, n: int) -> DataFrame:
 
 
 def _encoded(company_skills: DataFrame) -> DataFrame:
-    """Skills as 64-bit ``codes``. Their XOR identifies a set, and a subset's id follows without building it.
-
-    The ``signature`` flips one bit per skill, so two differ in no more bits than their sets do in skills.
-    """
+    """Skills as 64-bit ``codes``. Their XOR identifies a set, and a subset's id follows without building it."""
     return company_skills.withColumn("codes", F.transform("skills", lambda skill: F.xxhash64(skill))).selectExpr(
         "company_name",
         "codes",
         "size(codes) AS size",
         "aggregate(codes, 0L, (id, code) -> id ^ code) AS set_id",
-        "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, int(code & 63))) AS signature",
     )
 
 
@@ -116,45 +119,69 @@ def _meet_at_subsets(sets: DataFrame, leaders: DataFrame, depth: int, wanted: in
     )
 
 
-def _meet_at_rare_skills(sets: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Every leader that shares a skill with a set and reaches its ``bar``, once.
+def _distant_peers(open_sets: DataFrame, leaders: DataFrame, wanted: int) -> DataFrame:
+    """The ``_best`` peers of sets that the subsets could not settle."""
+    held = leaders.select("company_name", "set_id", "size", "place", F.explode("codes").alias("code"))
+    counted = join_lookup(held, materialize(held.groupBy("code").count(), "skill-holders"), "code", "company_name")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("codes")
+    ordered = materialize(counted.groupBy("company_name", "set_id", "size", "place").agg(rarest_first), "by-rarity")
+    names = {"company_name": "peer_name", "size": "peer_size", "codes": "peer_codes", "rest": "peer_rest"}
+    holders = _skill_pairs(ordered).select("pair", *names).withColumnsRenamed(names)
 
-    Such a peer holds one of the set's rarest few skills. Leaders are dealt into blocks so that a common
-    skill is spread over all tasks, and signatures rule out most of them inside the join.
-    """
-    blocks = shuffle_partitions(leaders)
-    holders = leaders.selectExpr(
-        "explode(codes) AS code",
-        f"pmod(hash(company_name), {blocks}) AS block",
-        "company_name AS peer_name",
-        *[f"{name} AS peer_{name}" for name in ("size", "codes", "signature")],
-    )
-    by_rarity = short_list(holders.groupBy("code").count(), F.struct("count", "code"))["code"]
-    dispensable = F.floor((1 - F.col("bar")) * F.col("size") + _SLACK).cast("int")
-    probes = (
-        sets.withColumn("codes", F.array_intersect(by_rarity, "codes"))
-        .withColumn("code", F.explode(F.slice("codes", 1, dispensable + 1)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
-    shared_at_most = F.expr("(size + peer_size - bit_count(signature ^ peer_signature)) / 2")
-    common = F.array_intersect("codes", "peer_codes")
+    def probes(bars: DataFrame) -> DataFrame:
+        return _skill_pairs(ordered.where(F.col("place") == 1).join(bars.select("set_id", "bar"), "set_id"))
+
+    smallest = top_rows_per_group(holders, ["pair"], wanted, "peer_size", "peer_name").drop("place")
+    near = materialize(_best(_overlaps(probes(open_sets).join(smallest.hint("merge"), "pair")), wanted), "near-peers")
+    further = _overlaps(_meet_at_rare_pairs(probes(near), holders))
+    known = near.select("set_id", "size", F.inline("best"))
+    return _best(further.union(known.select(*further.columns)).distinct(), wanted)
+
+
+def _skill_pairs(sets: DataFrame) -> DataFrame:
+    """Each set once per ``pair`` of its skills, with the ``rest`` that follow both, and once per single skill."""
     return (
-        probes.repartition(blocks, "code", "block")
-        .join(holders.repartition(blocks, "code", "block").hint("merge"), ["code", "block"])
-        .where(_similarity(shared_at_most) >= F.col("bar"))
-        .where(F.get(common, 0) == F.col("code"))
-        .withColumn("shared_skills", F.size(common))
+        sets.repartition(shuffle_partitions(sets), "set_id")
+        .withColumn("first", F.expr("explode(sequence(0, size - 1))"))
+        .withColumn("second", F.expr("explode(sequence(first + 1, size))"))
+        .withColumn("pair", F.expr("codes[first] ^ coalesce(get(codes, second), 0)"))
+        .withColumn("rest", F.expr("size - 1 - second"))
+        .drop("first", "second", "place")
     )
 
 
+def _meet_at_rare_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The holders that can reach a probe's ``bar`` if its pair is the rarest two of three or more shared skills.
+
+    That depends only on a holder's size and rest, so it is decided per class of holders before any is touched.
+    """
+    kind = ["pair", "peer_size", "peer_rest"]
+    holders = holders.where(F.col("peer_rest") > 0)
+    blocks = F.ceil(F.count("*") / HOLDERS_PER_BLOCK).alias("blocks")
+    classes = materialize(holders.groupBy(*kind).agg(blocks), "holder-classes").hint("merge")
+    shared_at_most = 2 + F.least("rest", "peer_rest")
+    hopeful = probes.where(F.col("rest") > 0).join(classes, "pair").where(_similarity(shared_at_most) >= F.col("bar"))
+    sent = hopeful.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    dealt = holders.join(classes, kind).withColumn("block", F.pmod(F.hash("peer_name"), "blocks"))
+    return sent.join(dealt.hint("merge"), [*kind, "block"])
+
+
+def _overlaps(matches: DataFrame) -> DataFrame:
+    """Each matched peer that reaches its set's ``bar``, once, with the number of ``shared_skills``."""
+    shared = F.size(F.array_intersect("codes", "peer_codes"))
+    close = matches.where(_similarity(shared) >= F.col("bar")).withColumn("shared_skills", shared)
+    return close.select("set_id", "size", "peer_name", "peer_size", "shared_skills").distinct()
+
+
 def _best(candidates: DataFrame, wanted: int) -> DataFrame:
     """Each set's ``best`` candidates, and as its ``bar`` the last one's similarity; 0 if there are too few."""
     scored = candidates.withColumn("similarity", _similarity(F.col("shared_skills")))
+    entry = F.struct("place", "peer_name", "peer_size", "shared_skills", "similarity")
     return (
         top_rows_per_group(scored, ["set_id"], wanted, F.desc("similarity"), "peer_name")
         .groupBy("set_id", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "peer_name", "shared_skills", "similarity"))).alias("best"),
+            F.sort_array(F.collect_list(entry)).alias("best"),
             F.when(F.count("*") == wanted, F.min("similarity")).otherwise(0.0).alias("bar"),
         )
     )

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from skillmarket.operators import peers
+from skillmarket.operators.gaps import gap_priorities
 from skillmarket.operators.skill_sets import frequent_skill_sets, skill_cover_order
 from tests.support import assert_rows, warehouse_of
 
@@ -20,6 +21,7 @@ def random_market(skills: int, largest: int) -> dict[str, set[str]]:
 @pytest.mark.parametrize("deep", [False, True], ids=["one pass", "several passes"])
 def test_peers_are_exact(spark, monkeypatch, skills, largest, deep):
     monkeypatch.setattr(peers, "_worth_another_pass", lambda _, __, depth: deep and depth <= 3)
+    monkeypatch.setattr(peers, "HOLDERS_PER_BLOCK", 3)
     market = random_market(skills, largest) | {"Allein": {"Cobol"}}
     expected = []
     for name, own in market.items():
@@ -30,6 +32,36 @@ def test_peers_are_exact(spark, monkeypatch, skills, largest, deep):
     assert_rows(peers.company_peers(warehouse_of(spark, market)), expected)
 
 
+def test_peers_of_varied_companies_take_far_fewer_comparisons_than_all_pairs(spark, monkeypatch):
+    rng, matches, overlaps = random.Random(0), [], peers._overlaps
+    names, weights = [f"S{rank}" for rank in range(300)], [1 / rank for rank in range(1, 301)]
+    market = {f"Firma {number}": set(rng.choices(names, weights, k=rng.randint(3, 20))) for number in range(2500)}
+
+    def counted(rows):
+        matches.append(rows.count())
+        return overlaps(rows)
+
+    monkeypatch.setattr(peers, "_overlaps", counted)
+    found = peers.company_peers(warehouse_of(spark, market)).collect()
+    assert len(found) == 5 * len(market) and sum(matches) < 0.2 * len(market) ** 2
+    for name in rng.sample(list(market), 100):
+        ranked = sorted((-len(market[name] & held) / len(market[name] | held), peer) for peer, held in market.items())
+        best = [peer for _, peer in ranked if peer != name][:5]
+        assert [row.peer_name for row in sorted(row for row in found if row[0] == name)] == best
+
+
+def test_priorities_in_a_wide_market(spark, no_small_lookups):
+    market = random_market(400, 6) | {"Allein": {"Cobol"}, "Paar": {"Ada", "Lisp"}, "Halb": {"Ada"}}
+    mentions = Counter(skill for skills in market.values() for skill in skills)
+    together = Counter((held, other) for skills in market.values() for held in skills for other in skills)
+    expected = []
+    for name, own in market.items():
+        scores = {skill: sum(together[held, skill] for held in own) for skill in mentions.keys() - own}
+        best = sorted(scores, key=lambda skill: (-scores[skill], -mentions[skill], skill))[:3]
+        expected += [(name, place, skill, scores[skill], mentions[skill]) for place, skill in enumerate(best, 1)]
+    assert_rows(gap_priorities(warehouse_of(spark, market)), expected)
+
+
 @pytest.mark.parametrize("contenders", [2, 12, 30])
 def test_cover_order_is_the_greedy_one_whatever_the_pass_size(spark, contenders):
     market = random_market(16, 4)
