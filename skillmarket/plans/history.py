@@ -1,46 +1,55 @@
 """Tables that carry history forward, so that a new snapshot never needs the old ones read again."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmarket.operators.history import LISTINGS, merge_listings
 from skillmarket.operators.summaries import market_reach, reach_sketches
 from skillmarket.reporting import log, logged
-from skillmarket.sources.filesystem import matching_paths
-from skillmarket.sources.tables import empty_table, partition_writer, read_written
+from skillmarket.schemas import BIGINT, record
+from skillmarket.sources.tables import partition_writer, read_written, small_table
+from skillmarket.sources.versions import current_version, new_version, read_version
 
 CURRENT_LISTINGS = "listings"
 REACH_SKETCHES = "reach_sketches"
 
+# Within a version of the listings, the ids of the snapshots in it. Readers of the version skip this name.
+_MERGED = "_snapshots"
+_SNAPSHOT_IDS = record(snapshot_id=BIGINT)
+
 
-def _listing_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The path of each fully written version of the listings table, by its newest snapshot."""
-    markers = matching_paths(spark, f"{folder}/{CURRENT_LISTINGS}/*/*/_SUCCESS")
-    return {int(marker.split("/")[-3]): marker.removesuffix("/_SUCCESS") for marker in markers}
+class LateSnapshot(ValueError):
+    """A snapshot that was never merged is older than one that was."""
 
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The current listings table of ``folder``; empty before the first merge."""
-    versions = _listing_versions(spark, folder)
-    return read_written(spark, versions[max(versions)], LISTINGS) if versions else empty_table(spark, LISTINGS)
+    return read_version(spark, f"{folder}/{CURRENT_LISTINGS}", LISTINGS)
 
 
 def upsert_listings(raw: DataFrame, folder: str) -> None:
-    """Merge those snapshots of ``raw`` that are newer than the listings table into it.
+    """Merge the snapshots of ``raw`` that the listings table lacks into a new version of it. Replays are skipped.
 
-    Each merge writes a new version under the id of its newest snapshot, so readers and a failed merge
-    always find the previous table whole. Older versions may be removed at any time.
+    History cannot be rewritten, so a snapshot that arrives after a later one is refused with ``LateSnapshot``.
     """
-    spark = raw.sparkSession
+    spark, path = raw.sparkSession, f"{folder}/{CURRENT_LISTINGS}"
     with logged("listings"):
-        newest = newest_snapshot(raw)
-        if newest is None or any(version >= newest for version in _listing_versions(spark, folder)):
+        current = current_version(spark, path)
+        merged = snapshot_ids(read_written(spark, f"{current}/{_MERGED}/ids", _SNAPSHOT_IDS)) if current else []
+        new = sorted(set(snapshot_ids(raw)).difference(merged))
+        if not new:
             log.info("listings: no new snapshot")
             return
-        merged = merge_listings(read_listings(spark, folder), raw)
-        merged.write.parquet(f"{folder}/{CURRENT_LISTINGS}/{newest}/{uuid.uuid4().hex}")
+        if merged and new[0] < merged[-1]:
+            raise LateSnapshot(f"Snapshot {new[0]} came after {merged[-1]}: build the listings again in a new folder.")
+        with new_version(spark, path) as version:
+            merge_listings(read_listings(spark, folder), raw).write.parquet(version)
+            small_table(spark, list(zip(merged + new)), _SNAPSHOT_IDS).write.parquet(f"{version}/{_MERGED}/ids")
+
+
+def snapshot_ids(rows: DataFrame) -> list[int]:
+    """The snapshots that have rows, ascending. There is one per fetch, however large the fetches are."""
+    return sorted(row.snapshot_id for row in rows.select("snapshot_id").distinct().collect())
 
 
 def newest_snapshot(raw: DataFrame) -> int | None:

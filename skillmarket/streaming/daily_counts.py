@@ -1,52 +1,51 @@
-"""Jobs per posting date, from a stream in which ads repeat and a job's earliest posting may arrive last."""
+"""Jobs per posting date, from a stream in which ads repeat and a job's earliest posting may arrive last.
+
+Two streams run in turn. The first reduces postings to a journal of the moments when a job gets a new earliest
+posting. The second keeps each job's counted date in keyed state, and moves the job from that date to its new one.
+Each reads only what was added since its last run.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillmarket.functions.text import fingerprint
 from skillmarket.functions.values import posting_date
 from skillmarket.operators.cleaning import fill_company
-from skillmarket.schemas import BIGINT, DATE, record
-from skillmarket.sources.tables import read_written
+from skillmarket.schemas import BIGINT, DATE, STRING, record
+from skillmarket.sources.filesystem import exists
+from skillmarket.sources.tables import append
+from skillmarket.sources.versions import read_version
 from skillmarket.streaming.runner import catch_up
-from skillmarket.streaming.totals import add_to_journal, batch_time, update_totals
+from skillmarket.streaming.totals import batch_time, update_totals
 
 DAILY_COUNTS = record(created_date=DATE, job_count=BIGINT)
-
-_JOB = ["title", "company"]
+DATE_CHANGES = record(job=STRING, snapshot_id=BIGINT, ingest_seq=BIGINT, created_date=DATE)
 
 
 def date_changes(postings: DataFrame) -> DataFrame:
-    """In update mode, the jobs whose earliest posting came with this batch, and its ``created_date``.
-
-    ``corrects`` marks those that an earlier batch had counted. Mere repeats end in the state store.
-    """
+    """In update mode, the jobs whose earliest posting came with this batch. Mere repeats end in the state store."""
+    job = fingerprint(F.to_json(F.struct("title", "company")))
     return (
         fill_company(postings.where(F.col("title").isNotNull()))
-        .withColumns({"batch": batch_time(), "created_date": posting_date()})
-        .groupBy(*_JOB)
-        .agg(
-            F.min(F.struct("snapshot_id", "ingest_seq", "batch", "created_date")).alias("earliest"),
-            (F.min("batch") != F.max("batch")).alias("corrects"),
-        )
+        .withColumns({"job": job, "batch": batch_time(), "created_date": posting_date()})
+        .groupBy("job")
+        .agg(F.min(F.struct("snapshot_id", "ingest_seq", "batch", "created_date")).alias("earliest"))
         .where(F.col("earliest.batch") == batch_time())
-        .select(*_JOB, "earliest.created_date", "corrects")
+        .select("job", "earliest.*")
+        .select(*DATE_CHANGES.names)
     )
 
 
-def count_changes(journal: DataFrame, batch_id: int) -> DataFrame:
-    """What one batch of journalled ``date_changes`` adds to each date, less what its corrections take away."""
-    changes = journal.where(F.col("batch_id") == batch_id)
-    moves = changes.select("created_date", F.lit(1).alias("job_count"))
-    corrections = changes.where("corrects")
-    if not corrections.isEmpty():
-        replaced = (
-            journal.where(F.col("batch_id") < batch_id)
-            .join(corrections, _JOB, "left_semi")
-            .groupBy(*_JOB)
-            .agg(F.max_by("created_date", "batch_id").alias("created_date"))
-        )
-        moves = moves.union(replaced.select("created_date", F.lit(-1)))
-    return _add_up(moves)
+def date_moves(changes: DataFrame) -> DataFrame:
+    """In update mode, +1 for the date that each changed job has now, and -1 for the date it was counted under.
+
+    A change that is delivered again cancels itself.
+    """
+    change = F.struct("snapshot_id", "ingest_seq", "batch", "created_date")
+    histories = changes.withColumn("batch", batch_time()).groupBy("job").agg(F.collect_set(change).alias("history"))
+    counted = F.array_min(F.filter("history", lambda entry: entry.batch != batch_time()))
+    moves = histories.select(F.stack(F.lit(2), F.array_min("history"), F.lit(1), counted, F.lit(-1)))
+    return moves.toDF("entry", "job_count").where(F.col("entry").isNotNull()).select("entry.created_date", "job_count")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -56,11 +55,13 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 def track_daily_counts(postings: DataFrame, folder: str) -> DataFrame:
     """Bring the table ``daily_counts`` in ``folder`` up to date with a stream of postings, and return it."""
-    path = f"{folder}/daily_counts"
+    spark, path, journal = postings.sparkSession, f"{folder}/daily_counts", f"{folder}/date_changes"
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        journal = add_to_journal(changes, f"{folder}/job_dates_journal", batch_id)
-        update_totals(count_changes(journal, batch_id), path, batch_id, _add_up)
+    def update(moves: DataFrame, batch_id: int) -> None:
+        update_totals(_add_up(moves), path, batch_id, _add_up)
 
-    catch_up(date_changes(postings), folder, "daily_counts", update, "update")
-    return read_written(postings.sparkSession, path, DAILY_COUNTS)
+    catch_up(date_changes(postings), folder, "date_changes", lambda changes, _: append(changes, journal), "update")
+    if exists(spark, journal):
+        changes = spark.readStream.schema(DATE_CHANGES).parquet(journal)
+        catch_up(date_moves(changes), folder, "daily_counts", update, "update")
+    return read_version(spark, path, DAILY_COUNTS)

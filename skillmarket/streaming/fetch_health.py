@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators.paging import RESPONSE_KEY
 from skillmarket.schemas import BIGINT, TIMESTAMP, record
-from skillmarket.sources.tables import read_written
+from skillmarket.sources.versions import read_version
 from skillmarket.streaming.runner import catch_up
 from skillmarket.streaming.totals import first_sightings, update_totals
 
@@ -43,4 +43,4 @@ def track_fetch_health(responses: DataFrame, folder: str, period: str = "15 minu
 
     distinct = first_sightings(responses.select(*RESPONSE_KEY, "status", "fetched_at"))
     catch_up(distinct, folder, "fetch_health", update, "update")
-    return read_written(responses.sparkSession, path, FETCH_HEALTH)
+    return read_version(responses.sparkSession, path, FETCH_HEALTH)

@@ -1,5 +1,7 @@
 """Alerts for companies that begin to advertise a skill from their stored gap."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from skillmarket.operators.relational import keep_first
 from skillmarket.operators.tagging import Vocabulary, extract_skills, unnest_skills
 from skillmarket.reporting import log
 from skillmarket.schemas import BIGINT, STRING, record
+from skillmarket.sources.scratch import materialize
 from skillmarket.sources.tables import append_absent, read_written
 from skillmarket.sources.warehouse import Warehouse
 from skillmarket.streaming.runner import catch_up
@@ -19,12 +22,12 @@ ALERTS = record(company_name=STRING, skill_name=STRING, snapshot_id=BIGINT, inge
 ALERT_KEY = ("company_name", "skill_name")
 
 
-def gap_closures(postings: DataFrame, warehouse: Warehouse, vocabulary: Vocabulary = SKILLS) -> DataFrame:
-    """The earliest of ``postings`` that shows each skill of a company's gap."""
+def gap_closures(postings: DataFrame, gaps: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
+    """The earliest of ``postings`` that shows each of a company's ``missing_skills`` in ``gaps``."""
     mentions = unnest_skills(extract_skills(fill_company(postings), vocabulary))
     return (
         keep_first(mentions.withColumnRenamed("company", "company_name"), ALERT_KEY, SNAPSHOT_ORDER)
-        .join(skill_gap_all(warehouse), "company_name")
+        .join(gaps, "company_name")
         .where(F.array_contains("missing_skills", F.col("skill_name")))
         .select(*ALERTS.names)
     )
@@ -39,8 +42,12 @@ def track_gap_closures(
     """
     path = f"{folder}/gap_closures"
 
+    @cache
+    def gaps() -> DataFrame:
+        return materialize(skill_gap_all(warehouse).select("company_name", "missing_skills"), "gaps")
+
     def alert(batch: DataFrame, _: int) -> None:
-        log.info("gap closures: %d alerts", append_absent(gap_closures(batch, warehouse, vocabulary), path, ALERT_KEY))
+        log.info("gap closures: %d alerts", append_absent(gap_closures(batch, gaps(), vocabulary), path, ALERT_KEY))
 
     needed = postings.select(*SNAPSHOT_ORDER, "title", "company", "description")
     catch_up(needed, folder, "gap_closures", alert)

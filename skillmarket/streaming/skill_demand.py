@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
-from skillmarket.functions.matching import Boundary
 from skillmarket.operators.cleaning import fill_company
-from skillmarket.operators.tagging import Vocabulary, tag_by_rules, unnest_skills
+from skillmarket.operators.tagging import Vocabulary, skill_sightings
 from skillmarket.schemas import BIGINT, STRING, record
-from skillmarket.sources.tables import read_written
+from skillmarket.sources.versions import read_version
 from skillmarket.streaming.runner import catch_up
 from skillmarket.streaming.totals import first_sightings, update_totals
 
@@ -28,7 +27,7 @@ def skill_facts(postings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFra
 
     facts = F.array(fact("job", "title", "company"), fact("company", "company"), fact("snapshot", "snapshot_id"))
     jobs = fill_company(postings.where(F.col("title").isNotNull()))
-    mentions = unnest_skills(tag_by_rules(jobs, vocabulary, extracted_skills=Boundary.WORD))
+    mentions = skill_sightings(jobs.select("title", "company", "snapshot_id", "description"), vocabulary)
     return mentions.select("skill_name", F.inline(facts))
 
 
@@ -54,4 +53,4 @@ def track_skill_demand(postings: DataFrame, folder: str, vocabulary: Vocabulary
         update_totals(_add_up(counts), path, batch_id, _add_up)
 
     catch_up(first_sightings(skill_facts(postings, vocabulary)), folder, "skill_demand", update, "update")
-    return read_written(postings.sparkSession, path, SKILL_DEMAND)
+    return read_version(postings.sparkSession, path, SKILL_DEMAND)

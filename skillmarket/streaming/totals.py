@@ -1,7 +1,7 @@
 """Running totals over distinct things, which Spark cannot chain as two streaming aggregations.
 
-The state store decides what is new in a batch. The batch's contribution is then written to a journal under
-its batch id, where a repeat of the batch replaces it, and the totals are the journal added up.
+The state store decides what is new in a batch. Its contribution is added to the totals of the batch before,
+and the sum is published as the version with this batch's id. A repeat of the batch so gives the same totals.
 """
 
 from collections.abc import Callable
@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmarket.sources.tables import partition_writer, read_written
+from skillmarket.sources.versions import read_version, write_version
 
 
 def batch_time() -> Column:
@@ -26,15 +26,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return batches.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def add_to_journal(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write ``rows`` as the partition ``batch_id`` of the journal at ``path``, and return the whole journal."""
-    entries = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    partition_writer(entries, "batch_id").parquet(path)
-    return read_written(rows.sparkSession, path, entries.schema)
-
-
 def update_totals(
     contribution: DataFrame, path: str, batch_id: int, add_up: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Journal a batch's ``contribution``, and write the table at ``path`` anew from all contributions."""
-    add_up(add_to_journal(contribution, f"{path}_journal", batch_id)).write.mode("overwrite").parquet(path)
+    """Publish the table at ``path`` with a batch's ``contribution`` added."""
+    earlier = read_version(contribution.sparkSession, path, contribution.schema, before=batch_id)
+    write_version(add_up(contribution.union(earlier)), path, batch_id)

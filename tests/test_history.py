@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skillmarket.operators.history import merge_listings
 from skillmarket.operators.summaries import salary_quartiles
 from skillmarket.operators.vocabulary_review import description_review_sample
-from skillmarket.plans.history import read_listings, update_market_reach, upsert_listings
+from skillmarket.plans.history import LateSnapshot, read_listings, update_market_reach, upsert_listings
 from skillmarket.queries.sql import duckdb_sql
 from skillmarket.sources.tables import read_table
 from tests.support import assert_matches_sql, postings, rows_of
@@ -24,6 +24,12 @@ def test_listings_merged_one_by_one_equal_a_rebuild_and_ignore_replays(spark, od
     assert rows_of(merge_listings(listings, raw)) == rows_of(listings)
 
 
+def test_a_late_snapshot_is_not_mistaken_for_a_replay(spark, folder):
+    upsert_listings(postings(spark, {"title": "A", "snapshot_id": 3}), folder)
+    with pytest.raises(LateSnapshot, match="Snapshot 2 came after 3"):
+        upsert_listings(postings(spark, {"title": "B", "snapshot_id": 2}, {"title": "C", "snapshot_id": 4}), folder)
+
+
 def test_a_failed_merge_leaves_the_listings_whole(spark, folder):
     upsert_listings(postings(spark, {"title": "A"}), folder)
     later = postings(spark, {"title": "B", "snapshot_id": 2})

@@ -1,5 +1,6 @@
 """Streams end at the batch result, however their input is cut up, restarted and replayed."""
 
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -8,14 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skillmarket.defaults import SKILLS
 from skillmarket.operators.job_views import jobs_changed_by_load
 from skillmarket.plans.load import REJECTED_POSTINGS
 from skillmarket.queries.common import flat
 from skillmarket.queries.sql import duckdb_sql
 from skillmarket.sources.tables import read_table, table_path
+from skillmarket.sources.versions import read_version
 from skillmarket.sources.warehouse import copy_warehouse, open_warehouse
 from skillmarket.streaming import daily_counts, fetch_health, gap_closures, refresh, runner, skill_demand
-from tests.support import assert_matches_sql
+from skillmarket.streaming.totals import update_totals
+from tests.support import arrow_table, assert_matches_sql, assert_rows
 
 
 def fail_after_one_batch(module, job) -> None:
@@ -61,6 +65,41 @@ def test_running_totals_take_rows_in_any_order(spark, odd_dir, tmp_path, folder,
         assert_matches_sql(job().toArrow(), duckdb_sql(statement), odd_dir)
 
 
+def test_a_correction_moves_a_job_without_reading_older_changes(spark, tmp_path, folder):
+    def deliver(seq: int, created: str, *titles: str):
+        rows = [{"ingest_seq": seq, "snapshot_id": 1, "title": title, "created": created} for title in titles]
+        pq.write_table(arrow_table("raw_postings", rows), tmp_path / "landing" / f"{seq}.parquet")
+        stream = runner.read_landing(spark, str(tmp_path / "landing"), "raw_postings")
+        return daily_counts.track_daily_counts(stream, folder)
+
+    (tmp_path / "landing").mkdir()
+    deliver(5, "2025-03-02", "A", "B")
+    for journal in Path(folder, "date_changes").glob("*.parquet"):
+        journal.write_bytes(b"made unreadable for the test")
+    assert_rows(deliver(4, "2021-01-01", "A"), [(date(2021, 1, 1), 1), (date(2025, 3, 2), 1)])
+
+
+def test_a_failed_or_repeated_update_leaves_the_totals_right(spark, folder):
+    def add_up(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    batch = spark.range(4)
+    update_totals(batch, folder, 0, add_up)
+    with pytest.raises(Exception, match="disk full"):
+        update_totals(batch.withColumn("id", F.raise_error("disk full").cast("bigint")), folder, 1, add_up)
+    assert_rows(read_version(spark, folder, batch.schema), [(6,)])
+    for _ in range(2):
+        update_totals(batch, folder, 1, add_up)
+        assert_rows(read_version(spark, folder, batch.schema), [(12,)])
+
+
+def test_skill_demand_takes_a_huge_vocabulary(spark, odd_dir, folder):
+    vocabulary = [*SKILLS, *(f"Team {number} sucht" for number in range(5000))]
+    stream = runner.read_landing(spark, table_path(odd_dir, "raw_postings"), "raw_postings")
+    demand = skill_demand.track_skill_demand(stream, folder, vocabulary)
+    assert_matches_sql(demand.toArrow(), duckdb_sql("stream_skill_demand"), odd_dir)
+
+
 def land_in_two_deliveries(spark, odd_dir, landing: Path, module, job) -> None:
     """Run ``job`` after the early snapshots, and again after the later ones, where it first crashes."""
     raw, early = read_table(spark, odd_dir, "raw_postings").coalesce(1), F.col("snapshot_id") < 4
