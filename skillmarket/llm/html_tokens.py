@@ -47,9 +47,10 @@ class Context(NamedTuple):
 
 
 class Token(NamedTuple):
-    """A tag, with its name, or a run of text with character references decoded."""
+    """A tag, with its name, or a run of text with character references decoded. ``depth`` elements surround it."""
 
     offset: int
+    depth: int
     tag: str
     text: str
     context: Context
@@ -75,6 +76,10 @@ class _OpenElements:
     def context(self) -> Context:
         return self._stack[-1][1]
 
+    @property
+    def depth(self) -> int:
+        return len(self._stack) - 1
+
     def close(self, tag: str) -> Context:
         name, context = "", self.context
         while self._counts[tag] and name != tag:
@@ -90,7 +95,8 @@ class _OpenElements:
         elif tag in _SELF_ENDING and self._stack[-1][0] == tag:
             self.close(tag)
         outer = self.context
-        if tag == "h1" and self._stack[-1][0] == "header" and outer.mark == ARTICLE:
+        if tag == "h1" and outer.furniture and self._stack[-2][1].mark == ARTICLE:
+            # The headline belongs to the article even if the rest of the article's header does not.
             outer = self._stack[-2][1]
         furniture, main = _hints(attributes) if attributes and tag not in ("html", "body", "main") else (False, False)
         context = Context(
@@ -107,14 +113,18 @@ class _OpenElements:
 def page_tokens(html: str) -> list[Token]:
     """The tags and texts of a page in order, without comments, scripts, styles and other text that is not shown."""
     tokens, elements, position = [], _OpenElements(), 0
+
+    def add_text(end: int) -> None:
+        if end > position:
+            tokens.append(Token(position, elements.depth, "", unescape(html[position:end]), elements.context))
+
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            tokens.append(Token(position, "", unescape(html[position : markup.start()]), elements.context))
+        add_text(markup.start())
         _, closing, name, attributes = markup.groups()
         if name:
-            tag = name.lower()
+            tag, depth = name.lower(), elements.depth
             context = elements.close(tag) if closing else elements.open(tag, attributes)
-            tokens.append(Token(markup.start(), tag, "", context))
+            tokens.append(Token(markup.start(), min(depth, elements.depth), tag, "", context))
         position = markup.end()
-    tokens.append(Token(position, "", unescape(html[position:]), elements.context))
+    add_text(len(html))
     return tokens

@@ -26,6 +26,10 @@ LAYOUTS = {
     "classes": f"<body class=has-sidebar><div class=cookie-bar>{CHATTER}</div><div class='post-content'>"
     f"{BODY.format(INSETS)}</div><div class=x><p>{CHATTER}</p></div><div id=sidebar><p>{CHATTER}</div>",
     "no hints": f"<div>{LINKS}</div><div>A remark</div><div>{BODY.format('')}</div><div>{LINKS}</div><div>© us</div>",
+    "nameless comments": f"<div><div>{BODY.format(INSETS)}</div><div>{f'<div><p>{CHATTER}</p></div>' * 6}</div></div>",
+    "outweighed": f"<article>{BODY.format('')}</article>{f'<article><p>{CHATTER}</p></article>' * 40}",
+    "sections": f"<div><div><h1>A title</h1><p>{FIRST}</p><div><p>{SECOND}</p></div></div><p>{CHATTER}</p></div>",
+    "body apart": f"<div class=post><h1>A title</h1><div class=content><p>{FIRST}<p>{SECOND}</div></div><p>{CHATTER}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY.format('')}<td>{LINKS}</table>",
     "unseen": f"<title>T</title><script>a = '<p>{CHATTER}'</script>{BODY.format('<!-- <p>x --><style>p{}</style>')}",
     "headline": f"<article><header><h1>A title</h1><p>By somebody</p></header><p>{FIRST}<br>{SECOND}</article>",
