@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from skillmarket.functions.skill_lists import or_no_skills, skill_set
 from skillmarket.functions.stats import count_unexploded, total
 from skillmarket.functions.values import number_as_flag, posting_date, to_cents
-from skillmarket.operators.job_views import with_company_name, with_skills
-from skillmarket.operators.relational import fresh_id, salted_join
+from skillmarket.operators.job_views import with_skills
+from skillmarket.operators.relational import fresh_id, join_lookup, salted_join
 from skillmarket.operators.tagging import unnest_skills
 from skillmarket.schemas import JOB_KEY, TABLES
 from skillmarket.sources.scratch import materialize
@@ -71,9 +71,16 @@ def merge_into_jobs(rows: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER) -> D
     )
 
 
-def stored_job_ids(warehouse: Warehouse) -> DataFrame:
-    """The ``job_id`` that stands for each stored company name and title."""
-    named = with_company_name(warehouse.jobs, warehouse.companies, "inner")
+def stored_job_ids(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
+    """The ``job_id`` that stands for each stored company name and title, or for those at a stored batch's companies.
+
+    If these companies are few, the jobs of all others are dropped in the scan.
+    """
+    companies = warehouse.companies
+    if batch is not None:
+        employers = batch.select("company_name").distinct()
+        companies = materialize(companies.join(employers, "company_name", "left_semi"), "batch-companies")
+    named = join_lookup(warehouse.jobs, companies, "company_id", "job_id")
     return named.groupBy(*JOB_KEY).agg(F.min("job_id").alias("job_id"))
 
 
@@ -84,13 +91,17 @@ def _highest_id(column: str, owner: DataFrame, dependant: DataFrame) -> Column:
 
 
 def resolve_ids(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give each job of ``merge_into_jobs`` its stored ``job_id`` or, if it ``is_new``, an unused one."""
-    unused = fresh_id(JOB_KEY, _highest_id("job_id", warehouse.jobs, warehouse.job_skills), ~F.col("is_new"))
-    return (
-        batch.join(stored_job_ids(warehouse), list(JOB_KEY), "left")
-        .withColumn("is_new", F.col("job_id").isNull())
-        .withColumn("job_id", F.coalesce("job_id", unused))
-    )
+    """Give each job of a stored ``merge_into_jobs`` its existing ``job_id`` or, if it ``is_new``, an unused one.
+
+    Only the new jobs are numbered, and a warehouse without jobs is not searched.
+    """
+    known = batch.limit(0).withColumn("job_id", F.lit(0).cast("bigint"))
+    if not warehouse.jobs.isEmpty():
+        ids = materialize(stored_job_ids(warehouse, batch), "stored-ids")
+        known, batch = batch.join(ids, list(JOB_KEY)), batch.join(ids, list(JOB_KEY), "left_anti")
+    unused = fresh_id(JOB_KEY, _highest_id("job_id", warehouse.jobs, warehouse.job_skills))
+    new = materialize(batch.withColumn("job_id", unused), "new-jobs")
+    return new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
 
 
 def load_companies(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -100,10 +111,10 @@ def load_companies(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     return absent.select(unused.alias("company_id"), "company_name")
 
 
-def load_jobs(resolved: DataFrame, companies: DataFrame) -> DataFrame:
-    """The rows to add to ``jobs``, once ``companies`` holds all of the batch's names."""
+def load_jobs(resolved: DataFrame, companies: DataFrame, hot: list[str] | None = None) -> DataFrame:
+    """The rows to add to ``jobs``, once ``companies`` holds all of the batch's names, of which ``hot`` are hot keys."""
     ids = companies.groupBy("company_name").agg(F.min("company_id").alias("company_id"))
-    return salted_join(resolved.where("is_new"), ids, "company_name", "job_id").select(*TABLES["jobs"].names)
+    return salted_join(resolved.where("is_new"), ids, "company_name", "job_id", hot=hot).select(*TABLES["jobs"].names)
 
 
 def load_job_skills(resolved: DataFrame, job_skills: DataFrame) -> DataFrame:

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame
 
 from skillmarket.operators.validation import constraint_violations, posting_findings, warehouse_findings
 from skillmarket.plans.load import REJECTED_POSTINGS, write_rejects
-from skillmarket.reporting import log_figures, logged
+from skillmarket.reporting import logged, write_report
 from skillmarket.session import concurrently
 from skillmarket.sources.warehouse import Warehouse
 
 
 def validate_postings(raw: DataFrame, fetch_runs: DataFrame, folder: str) -> DataFrame:
-    """Return every broken rule, log the counts per snapshot and rule, and set unloadable rows aside."""
+    """Return every broken rule, report them per snapshot as ``broken_rules``, and set unloadable rows aside."""
     with logged("validate"):
         findings = posting_findings(raw, fetch_runs)
         counts = findings.groupBy("snapshot_id", "rule").count().orderBy("snapshot_id", "rule")
         concurrently(
             raw.sparkSession,
             lambda: write_rejects(raw, f"{folder}/{REJECTED_POSTINGS}"),
-            lambda: log_figures("validate", counts),
+            lambda: write_report(counts, folder, "broken_rules"),
         )
     return findings
 
 
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Log the broken schema rules and return the findings on single rows. No table is changed."""
+def check_warehouse(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Report the ``broken_constraints`` to ``folder`` and return the findings on single rows. No table is changed."""
     with logged("integrity check"):
-        log_figures("integrity check: broken rule", constraint_violations(warehouse))
+        write_report(constraint_violations(warehouse), folder, "broken_constraints")
     return warehouse_findings(warehouse)

@@ -1,31 +1,35 @@
-"""The jobs that hand postings on as CSV: fetch and clean."""
+"""The jobs that hand postings on: fetch, to CSV files or to the table of raw postings, and clean."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
-from skillmarket.operators.cleaning import clean_postings
+from skillmarket.operators.cleaning import fill_company, flag_salary
+from skillmarket.operators.cleaning_report import cleaning_report, first_records
 from skillmarket.operators.paging import flatten_postings, valid_pages
-from skillmarket.operators.quality import cleaning_stats, profile_columns
-from skillmarket.operators.tagging import Vocabulary
+from skillmarket.operators.relational import numbered
+from skillmarket.operators.tagging import Vocabulary, extract_skills
 from skillmarket.reporting import log, log_figures, logged
-from skillmarket.schemas import FILE_ORDER, HIT_ORDER, POSTING
+from skillmarket.schemas import HIT_ORDER, TABLES
 from skillmarket.session import concurrently
 from skillmarket.sources import csv_files
-from skillmarket.sources.scratch import materialize
-from skillmarket.sources.tables import append_absent
+from skillmarket.sources.scratch import discard, materialize
+from skillmarket.sources.tables import append_absent, read_written, replace_snapshots, table_path
 
 RAW_CSV = "raw_csv"
 CLEAN_CSV = "clean_csv"
 QUARANTINE = "quarantined_records"
+CLEANING_REPORT = "cleaning_report"
 
 
 class CleanSummary(NamedTuple):
-    """The records that a cleaning run wrote as clean postings, and those it set aside."""
+    """The records that a cleaning run wrote as clean postings, those it newly set aside, and its stored report."""
 
     written: int
     quarantined: int
+    report: DataFrame
 
 
 def run_fetch(responses: DataFrame, folder: str) -> int:
@@ -39,31 +43,58 @@ def run_fetch(responses: DataFrame, folder: str) -> int:
     return hits
 
 
+def land_postings(responses: DataFrame, folder: str) -> int:
+    """Add the hits of the snapshots that ``raw_postings`` in ``folder`` lacks, and return their number.
+
+    ``ingest_seq`` counts on from the highest stored one, by snapshot and then in fetch order. A snapshot appears
+    whole or not at all, and never changes afterwards, so land it once its fetch has ended.
+    """
+    path, columns = table_path(folder, "raw_postings"), TABLES["raw_postings"]
+    with logged("land"):
+        stored = read_written(responses.sparkSession, path, columns)
+        landed, highest = stored.agg(F.collect_set("snapshot_id"), F.max("ingest_seq")).first()
+        hits = flatten_postings(valid_pages(responses.where(~F.col("snapshot_id").isin(landed))))
+        ranked = numbered(hits, "ingest_seq", "snapshot_id", *HIT_ORDER.names)
+        rows = ranked.withColumn("ingest_seq", F.col("ingest_seq") + (highest or 0)).select(*columns.names)
+        _, added = replace_snapshots(rows, path)
+        log.info("land: added %d hits", added)
+    return added
+
+
+def _set_aside(records: DataFrame, path: str) -> int:
+    added = append_absent(csv_files.rejected_records(records), path, ["record_key"])
+    log.info("quarantine: added %d records", added)
+    return added
+
+
 def quarantine(records: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Parse CSV ``records`` once and add the flawed ones to the table at ``path``.
 
     Returns the sound records and the number of newly quarantined ones.
     """
     parsed = materialize(records, "csv-records")
-    added = append_absent(csv_files.rejected_records(parsed), path, FILE_ORDER.names)
-    log.info("quarantine: added %d records", added)
-    return csv_files.sound_records(parsed), added
+    return csv_files.sound_records(parsed), _set_aside(parsed, path)
 
 
 def run_clean(files: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> CleanSummary:
-    """Clean delivered raw CSV files into ``clean_csv`` in ``folder``, replacing their snapshots.
+    """Clean raw CSV files, delivered or written by a fetch, into ``clean_csv`` in ``folder``.
 
-    Malformed records go to ``quarantined_records``. The log gets the missing values of each field, and the
-    duplicates removed, companies filled and salary coverage of each snapshot.
+    Malformed records go to ``quarantined_records``, and the account of all records to ``cleaning_report``. A rerun
+    replaces the clean files and the report of its snapshots.
     """
     with logged("clean"):
-        raw, quarantined = quarantine(csv_files.read_raw_csv(files), f"{folder}/{QUARANTINE}")
-        clean = clean_postings(raw, vocabulary, FILE_ORDER)
-        written, _, _ = concurrently(
+        order = csv_files.record_order(files)
+        firsts = materialize(first_records(csv_files.read_raw_csv(files), order), "first-records")
+        clean = extract_skills(flag_salary(fill_company(csv_files.sound_records(firsts))), vocabulary)
+        # Only a delivered snapshot can be without records.
+        figures = cleaning_report(firsts, files if "csv_text" in files.columns else firsts)
+        written, quarantined, (report, _) = concurrently(
             files.sparkSession,
-            lambda: csv_files.write_clean_csv(clean, f"{folder}/{CLEAN_CSV}", FILE_ORDER),
-            lambda: log_figures("clean: missing values", profile_columns(raw, POSTING.names)),
-            lambda: log_figures("clean: effect", cleaning_stats(raw, FILE_ORDER).orderBy("snapshot_id")),
+            lambda: csv_files.write_clean_csv(clean, f"{folder}/{CLEAN_CSV}", order),
+            lambda: _set_aside(firsts, f"{folder}/{QUARANTINE}"),
+            lambda: replace_snapshots(figures, f"{folder}/{CLEANING_REPORT}"),
         )
+        discard(firsts)
+        log_figures("clean", report)
         log.info("clean: wrote %d postings", written)
-    return CleanSummary(written, quarantined)
+    return CleanSummary(written, quarantined, report)

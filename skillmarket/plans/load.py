@@ -15,16 +15,18 @@ from skillmarket.defaults import SKILLS
 from skillmarket.functions.stats import total
 from skillmarket.operators import loading
 from skillmarket.operators.cleaning import clean_postings
+from skillmarket.operators.relational import counted_hot_keys
 from skillmarket.operators.tagging import Vocabulary
 from skillmarket.operators.validation import constraint_violations
 from skillmarket.plans.ingest import quarantine
 from skillmarket.reporting import log, logged
-from skillmarket.schemas import FILE_ORDER, POSTING
+from skillmarket.schemas import POSTING
 from skillmarket.session import concurrently
-from skillmarket.sources.csv_files import read_clean_csv
-from skillmarket.sources.scratch import materialize
-from skillmarket.sources.tables import append_absent, read_table
-from skillmarket.sources.warehouse import create_warehouse, insert, open_warehouse
+from skillmarket.sources.csv_files import read_clean_csv, record_order
+from skillmarket.sources.scratch import discard, materialize, materialize_measured
+from skillmarket.sources.tables import BUILDS, append_absent, read_table
+from skillmarket.sources.versions import new_version
+from skillmarket.sources.warehouse import create_warehouse, insert, open_warehouse, stored_or_empty
 
 REJECTED_POSTINGS = "rejected_postings"
 REJECTED_RECORDS = "rejected_records"
@@ -55,8 +57,13 @@ def insert_absent(rows: DataFrame, folder: str, order: Sequence[str], stop_after
     For recovery drills, ``stop_after`` names a table after whose write the load fails with ``LoadStopped``.
     """
     spark = rows.sparkSession
-    warehouse = create_warehouse(spark, folder)
-    batch = materialize(loading.resolve_ids(loading.merge_into_jobs(rows, order), warehouse), "load-batch")
+    warehouse = stored_or_empty(spark, folder)
+    sums = {"batch_jobs": total("postings"), "batch_skills": total("mentions")}
+    (batch, processed), _ = concurrently(
+        spark,
+        lambda: materialize_measured(loading.merge_into_jobs(rows, order), "load-batch", **sums),
+        lambda: create_warehouse(spark, folder),
+    )
 
     def write(name: str, new_rows: DataFrame) -> int:
         inserted = insert(new_rows, folder, name)
@@ -64,16 +71,22 @@ def insert_absent(rows: DataFrame, folder: str, order: Sequence[str], stop_after
             raise LoadStopped(f"stopped after writing {name}")
         return inserted
 
-    def write_tables() -> tuple[int, int, int]:
-        return (
-            write("companies", loading.load_companies(batch.where("is_new"), warehouse)),
-            write("jobs", loading.load_jobs(batch, read_table(spark, folder, "companies"))),
-            write("job_skills", loading.load_job_skills(batch, warehouse.job_skills)),
-        )
-
-    size = batch.agg(F.count_distinct("company_name"), total("postings"), total("mentions"))
-    processed, inserted = concurrently(spark, size.first, write_tables)
-    summary = LoadSummary(*processed, *inserted)
+    def write_companies() -> tuple[int, int, list[str]]:
+        sizes, seen = materialize_measured(batch.groupBy("company_name").count(), "employers", names=F.count("*"))
+        inserted = write("companies", loading.load_companies(sizes, warehouse))
+        return seen["names"], inserted, counted_hot_keys(sizes, "company_name", "count")
+
+    (companies, new_companies, hot), resolved = concurrently(
+        spark, write_companies, lambda: loading.resolve_ids(batch, warehouse)
+    )
+    summary = LoadSummary(
+        batch_companies=companies,
+        **processed,
+        new_companies=new_companies,
+        new_jobs=write("jobs", loading.load_jobs(resolved, read_table(spark, folder, "companies"), hot)),
+        new_skills=write("job_skills", loading.load_job_skills(resolved, warehouse.job_skills)),
+    )
+    discard(batch)
     log.info("load: %s", summary)
     return summary
 
@@ -105,19 +118,33 @@ def load_postings(
 
 
 def load_csv_files(files: DataFrame, folder: str) -> LoadSummary:
-    """Load delivered clean CSV files with the skills they list. Flawed records go to ``rejected_records``."""
+    """Load clean CSV files, delivered or written by cleaning, with the skills they list.
+
+    Flawed records go to ``rejected_records``.
+    """
+    order = [*(["snapshot_id"] if "snapshot_id" in files.columns else []), *record_order(files).names]
     with logged("load"):
-        clean, _ = quarantine(read_clean_csv(files), f"{folder}/{REJECTED_RECORDS}")
-        return insert_absent(loading.conform_jobs(clean, FILE_ORDER.names), folder, FILE_ORDER.names)
+        clean, _ = quarantine(read_clean_csv(files).drop("description"), f"{folder}/{REJECTED_RECORDS}")
+        return insert_absent(loading.conform_jobs(clean, order), folder, order)
 
 
-def build_warehouse(raw: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> LoadSummary:
-    """Clean and load every snapshot of ``raw``, then verify the keys of the written tables."""
-    summary = load_postings(clean_postings(raw, vocabulary), folder)
+def require_no_violations(violations: DataFrame) -> None:
+    """Raise ``BrokenWarehouse`` unless a table of each broken ``rule`` and its ``rows`` is empty."""
     with logged("verify"):
-        violations = dict(constraint_violations(open_warehouse(raw.sparkSession, folder)).collect())
-        if violations:
-            raise BrokenWarehouse(f"rows breaking each rule: {violations}")
+        if broken := dict(violations.collect()):
+            raise BrokenWarehouse(f"rows breaking each rule: {broken}")
+
+
+def build_warehouse(raw: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> LoadSummary:
+    """Clean and load every snapshot of ``raw`` into empty tables, and make them the warehouse of ``folder``.
+
+    Each build goes to a new subfolder of ``builds``, with its rejected postings, and takes over only once its keys
+    are verified. Until then, and if it fails, readers and loads find the earlier tables.
+    """
+    spark = raw.sparkSession
+    with new_version(spark, f"{folder}/{BUILDS}") as build:
+        summary = load_postings(clean_postings(raw, vocabulary), build)
+        require_no_violations(constraint_violations(open_warehouse(spark, build)))
     return summary
 
 

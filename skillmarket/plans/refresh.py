@@ -1,20 +1,32 @@
 """The full refresh: landed responses through fetch, clean and load into the warehouse."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from skillmarket.defaults import SKILLS
 from skillmarket.operators.cleaning import clean_postings
 from skillmarket.operators.paging import flatten_postings, valid_pages
 from skillmarket.operators.tagging import Vocabulary
-from skillmarket.plans.load import LoadSummary, load_postings
+from skillmarket.plans.ingest import CLEAN_CSV, RAW_CSV, CleanSummary, run_clean, run_fetch
+from skillmarket.plans.load import LoadSummary, load_csv_files, load_postings
 from skillmarket.reporting import log, logged
 from skillmarket.schemas import HIT_ORDER
+from skillmarket.sources.csv_files import scan_csv_files
 from skillmarket.sources.tables import replace_snapshots
 
 FETCHED_POSTINGS = "fetched_postings"
 CLEAN_POSTINGS = "clean_postings"
 
 
+class StageCounts(NamedTuple):
+    """What each of the three stages reports."""
+
+    fetched: int
+    cleaned: CleanSummary
+    loaded: LoadSummary
+
+
 def run_refresh(responses: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> LoadSummary:
     """Run the three stages in order against the warehouse in ``folder``.
 
@@ -23,8 +35,21 @@ def run_refresh(responses: DataFrame, folder: str, vocabulary: Vocabulary = SKIL
     """
     with logged("refresh"):
         with logged("fetch"):
-            raw = replace_snapshots(flatten_postings(valid_pages(responses)), f"{folder}/{FETCHED_POSTINGS}")
-            log.info("fetch: collected %d hits", raw.count())
+            raw, hits = replace_snapshots(flatten_postings(valid_pages(responses)), f"{folder}/{FETCHED_POSTINGS}")
+            log.info("fetch: collected %d hits", hits)
         with logged("clean"):
-            clean = replace_snapshots(clean_postings(raw, vocabulary, HIT_ORDER), f"{folder}/{CLEAN_POSTINGS}")
+            clean, _ = replace_snapshots(clean_postings(raw, vocabulary, HIT_ORDER), f"{folder}/{CLEAN_POSTINGS}")
         return load_postings(clean, folder, ["snapshot_id", *HIT_ORDER.names])
+
+
+def run_file_stages(responses: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) -> StageCounts:
+    """Run fetch, clean and load so that each reads only the CSV files that the one before wrote to ``folder``.
+
+    This is how the stages run when they are scheduled apart. Unlike in ``run_refresh``, text such as ``NA`` passes
+    through CSV and so becomes missing. The first stage that fails ends the run.
+    """
+    spark = responses.sparkSession
+    with logged("file stages"):
+        fetched = run_fetch(responses, folder)
+        cleaned = run_clean(scan_csv_files(spark, f"{folder}/{RAW_CSV}"), folder, vocabulary)
+        return StageCounts(fetched, cleaned, load_csv_files(scan_csv_files(spark, f"{folder}/{CLEAN_CSV}"), folder))

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DecimalType
 from skillmarket.defaults import SKILLS
 from skillmarket.functions.skill_lists import as_text
 from skillmarket.operators.tagging import MAX_INLINE_TERMS, Vocabulary, first_terms
-from skillmarket.schemas import TABLES
+from skillmarket.plans.ingest import CLEAN_CSV, RAW_CSV
 from skillmarket.sources.csv_files import scan_csv_files
 from skillmarket.sources.filesystem import exists
 from skillmarket.sources.pages import scan_pages
@@ -17,13 +17,16 @@ from skillmarket.sources.warehouse import Warehouse, copy_warehouse, stored_or_e
 
 # The feeds that may also lie in the data folder as they were delivered, and how to read those files.
 _DELIVERED = {"search_pages": scan_pages, "raw_csv_files": scan_csv_files, "clean_csv_files": scan_csv_files}
+# Where the job before writes a feed.
+_WRITTEN = {"raw_csv_files": RAW_CSV, "clean_csv_files": CLEAN_CSV}
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed from its Parquet table or, without one, from the JSON or CSV files in the folder ``name``."""
+    """A feed from its Parquet table, or else from the files in the folder ``name``, or else from an earlier job's."""
     if exists(spark, table_path(data_dir, name)):
         return read_text_table(spark, data_dir, name)
-    return _DELIVERED[name](spark, f"{data_dir}/{name}").select(*TABLES[name].names)
+    folder = name if exists(spark, f"{data_dir}/{name}") else _WRITTEN.get(name, name)
+    return _DELIVERED[name](spark, f"{data_dir}/{folder}")
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -35,6 +38,12 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return terms if len(terms) <= MAX_INLINE_TERMS else table
 
 
+def read_taxonomy(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The wide list of skills in ``skill_taxonomy``; the vocabulary without that table."""
+    has_taxonomy = exists(spark, table_path(data_dir, "skill_taxonomy"))
+    return read_table(spark, data_dir, "skill_taxonomy") if has_taxonomy else read_vocabulary(spark, data_dir)
+
+
 def postings_to_tag(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
     """``raw_postings``, laid out for scanning its descriptions, and the vocabulary to look for."""
     return read_text_table(spark, data_dir, "raw_postings"), read_vocabulary(spark, data_dir)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmarket.operators import cleaning, paging
-from skillmarket.plans.ingest import CLEAN_CSV, QUARANTINE, RAW_CSV, quarantine, run_clean, run_fetch
+from skillmarket.operators.relational import broadcast_if_small
+from skillmarket.plans.history import newest_snapshot
+from skillmarket.plans.ingest import CLEAN_CSV, QUARANTINE, RAW_CSV, land_postings, quarantine, run_clean, run_fetch
 from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_feed, read_vocabulary
-from skillmarket.schemas import FILE_ORDER, HIT_ORDER, INGEST_ORDER, LISTING_KEY
+from skillmarket.schemas import HIT_ORDER, INGEST_ORDER, LISTING_KEY, POSTING
 from skillmarket.sources import csv_files
 from skillmarket.sources.pages import parse_pages
 from skillmarket.sources.tables import read_table, read_text_table
@@ -37,6 +39,22 @@ def fetch_raw_postings(spark: SparkSession, data_dir: str, output: str | None =
     return csv_files.read_raw_export(spark, f"{folder}/{RAW_CSV}", HIT_ORDER)
 
 
+def land_raw_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Grow the table ``raw_postings`` in ``output`` from the responses, and return it with each hit's rank.
+
+    The earlier snapshots are filled in first, then the newest is added. Trend and history queries take ``output``
+    as their data folder.
+    """
+    responses, folder = read_feed(spark, data_dir, "search_pages"), output_folder(spark, output)
+    is_newest = F.col("snapshot_id") == F.lit(newest_snapshot(responses))
+    land_postings(responses.where(~is_newest), folder)
+    land_postings(responses.where(is_newest), folder)
+    raw = read_table(spark, folder, "raw_postings")
+    firsts = broadcast_if_small(raw.groupBy("snapshot_id").agg(F.min("ingest_seq").alias("first")))
+    rank = (F.col("ingest_seq") - F.col("first") + 1).alias("hit_rank")
+    return raw.join(firsts, "snapshot_id").select("snapshot_id", rank, "ingest_seq", *POSTING.names)
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fetch got for each snapshot and search term, and why it stopped."""
     return paging.fetch_outcomes(read_feed(spark, data_dir, "search_pages"))
@@ -93,11 +111,18 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the cleaning job on the delivered raw files, and return the clean CSV as read back."""
-    folder = output_folder(spark, output)
-    run_clean(read_feed(spark, data_dir, "raw_csv_files"), folder, read_vocabulary(spark, data_dir))
-    clean = csv_files.read_clean_export(spark, f"{folder}/{CLEAN_CSV}", FILE_ORDER)
-    return flat(clean.select(*FILE_ORDER.names, *clean.drop(*FILE_ORDER.names).columns))
+    """Run the cleaning job on the delivered or fetched raw files, and return the clean CSV as read back."""
+    files, folder = read_feed(spark, data_dir, "raw_csv_files"), output_folder(spark, output)
+    run_clean(files, folder, read_vocabulary(spark, data_dir))
+    order = csv_files.record_order(files)
+    clean = csv_files.read_clean_export(spark, f"{folder}/{CLEAN_CSV}", order)
+    return flat(clean.select(*order.names, *clean.drop(*order.names).columns))
+
+
+def cleaning_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the cleaning job, and return its stored account of every record: 14 metrics per snapshot."""
+    files = read_feed(spark, data_dir, "raw_csv_files")
+    return run_clean(files, output_folder(spark, output), read_vocabulary(spark, data_dir)).report
 
 
 def preview_skills(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

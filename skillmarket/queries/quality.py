@@ -83,6 +83,6 @@ def posting_validation(spark: SparkSession, data_dir: str, output: str | None =
     return validate_postings(raw, fetch_runs, output_folder(spark, output))
 
 
-def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphans, twins and wrong salary flags of the warehouse. Broken schema rules go to the log."""
-    return check_warehouse(open_warehouse(spark, data_dir))
+def warehouse_integrity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The orphans, twins and wrong salary flags of the warehouse. Broken schema rules go to a report."""
+    return check_warehouse(open_warehouse(spark, data_dir), output_folder(spark, output))

@@ -2,20 +2,25 @@
 
 *Delivered* files come from a collector: many small files whose record order matters, held one per row in
 a ``csv_text`` column. *Exported* files are written here: a folder per snapshot, in as many parts as there
-are tasks, with the order in columns after the posting's fields.
+are tasks, with the order in columns after the posting's fields. The jobs read either kind.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from skillmarket.functions.skill_lists import format_skill_list, parse_skill_list
+from skillmarket.functions.text import fingerprint
 from skillmarket.functions.values import plain_number
-from skillmarket.schemas import BIGINT, BOOLEAN, CLEAN_POSTING, DOUBLE, POSTING, STRING, record
-from skillmarket.sources.tables import partition_writer
+from skillmarket.operators.relational import broadcast_if_small
+from skillmarket.schemas import BIGINT, BOOLEAN, CLEAN_POSTING, DOUBLE, FILE_ORDER, INT, ORDERS, POSTING, STRING, record
+from skillmarket.sources.filesystem import full_uri
+from skillmarket.sources.tables import partition_writer, small_table
 
 # Whole-field values by which collectors and spreadsheets mark a missing value.
 NA_VALUES = (
@@ -34,27 +39,50 @@ _EXPORT_DIALECT = {**_DIALECT, "header": "true", "lineSep": "\n", "encoding": "U
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# The header of each kind of export, with its posting fields and its order columns.
+_EXPORTS = {",".join(kind.names + order.names): (kind, order) for kind in (POSTING, CLEAN_POSTING) for order in ORDERS}
+
 
 def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered files as rows of ``file_id``, ``snapshot_id`` and ``csv_text``.
+    """The files under ``folder``, as ``read_raw_csv`` and ``read_clean_csv`` take them. Exports are told by a header.
 
-    A file's place in the delivery is the last number in its name or, without one, the time it was written.
-    Its snapshot is that of a folder such as ``snapshot_id=3``, or else 0.
+    Delivered files become rows of ``file_id``, ``snapshot_id``, ``file`` and ``csv_text``. ``file`` is the path within
+    the folder, and ``file_id`` its place when paths are ordered by all the numbers in them. The snapshot is that of a
+    subfolder such as ``snapshot_id=3``, or else 0.
     """
-    number = F.regexp_extract("_metadata.file_name", "([0-9]+)[^0-9]*$", 1).try_cast(BIGINT)
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(
-        F.coalesce(number, F.unix_millis("_metadata.file_modification_time")).alias("file_id"),
-        (F.col("snapshot_id") if "snapshot_id" in files.columns else F.lit(0)).cast(BIGINT).alias("snapshot_id"),
-        F.col("value").alias("csv_text"),
-    )
+    root = unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/")
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    file = F.substr(path, F.lit(len(root) + 2)).alias("file")
+    lines = record(value=STRING)
+
+    first_line = spark.read.schema(lines).text(folder).first()
+    if first_line and first_line.value in _EXPORTS:
+        kind, order = _EXPORTS[first_line.value]
+        reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
+        rows = reader.schema(record(_as_text(kind), order, malformed=STRING, snapshot_id=BIGINT)).csv(folder)
+        unordered = F.when(F.isnull(order.names[-1]), F.to_csv(F.struct(*kind.names), _DIALECT))
+        fields = F.struct(*kind.names, F.coalesce("malformed", unordered).alias("malformed"))
+        return rows.select("snapshot_id", file, *order.names, fields.alias("fields"))
+
+    files = spark.read.schema(lines).text(folder, wholetext=True)
+    names = [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in files.inputFiles()]
+    names.sort(key=lambda name: (list(map(int, re.findall("[0-9]+", name))), name))
+    places = small_table(spark, list(enumerate(names, 1)), record(file_id=BIGINT, file=STRING))
+    snapshot = (F.col("snapshot_id") if "snapshot_id" in files.columns else F.lit(0)).cast(BIGINT).alias("snapshot_id")
+    named = files.select(snapshot, file, F.col("value").alias("csv_text"))
+    return named.join(broadcast_if_small(places), "file").select("file_id", *named.columns)
+
+
+def record_order(files: DataFrame) -> StructType:
+    """The columns that say which of a snapshot's records in ``files`` came first."""
+    return next((order for order in ORDERS if set(order.names) <= set(files.columns)), FILE_ORDER)
 
 
 def read_raw_csv(files: DataFrame, na_values: Sequence[str] = NA_VALUES) -> DataFrame:
-    """One row per record of delivered raw files.
+    """One row per record of raw files.
 
-    ``record_no`` counts from 1 after the header. ``reject_reason`` is set for a malformed record, whose
-    text is then kept in ``record``.
+    In a delivered file ``record_no`` counts from 1 after the header; an export has its own order columns.
+    ``reject_reason`` is set for a malformed record, whose text is then kept in ``record``.
     """
     return _read_records(files, POSTING, na_values, F.lit(None))
 
@@ -69,41 +97,63 @@ def read_clean_csv(files: DataFrame, na_values: Sequence[str] = NA_VALUES) -> Da
     return _read_records(files, CLEAN_POSTING, na_values, incomplete)
 
 
-def _read_records(files: DataFrame, schema: StructType, na_values: Sequence[str], flaw: Column) -> DataFrame:
-    origin = [name for name in files.columns if name != "csv_text"] + ["record_no"]
+def _as_text(schema: StructType) -> StructType:
+    return record(**dict.fromkeys(schema.names, STRING))
+
+
+def _split_delivered(files: DataFrame, schema: StructType) -> DataFrame:
     records = F.regexp_extract_all(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
-    as_text = record(**dict.fromkeys([*schema.names, "malformed"], STRING))
+    as_text = record(_as_text(schema), malformed=STRING)
     fields = F.from_csv("record", as_text.toDDL(), {**_DIALECT, "columnNameOfCorruptRecord": "malformed"})
-    missing = F.lit(list(na_values))
+    numbered = files.select("*", F.posexplode(records).alias("record_no", "record")).where(F.col("record_no") > 0)
     # Unpacked by a generator, a record is parsed once; a filter on a struct's fields would parse it again.
+    return numbered.drop("csv_text").select("*", F.inline(F.array(fields)))
+
+
+def _read_records(files: DataFrame, schema: StructType, na_values: Sequence[str], flaw: Column) -> DataFrame:
+    delivered = "csv_text" in files.columns
+    if delivered:
+        records = _split_delivered(files, schema)
+    else:
+        written = F.struct(*[f"fields.{name}" for name in schema.names], *record_order(files).names)
+        text = F.coalesce("fields.malformed", F.to_csv(written, _DIALECT))
+        records = files.select("*", text.alias("record"), "fields.*").drop("fields")
+    origin, missing = records.columns[: records.columns.index("record")], F.lit(list(na_values))
     return (
-        files.select("*", F.posexplode(records).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .select(*origin, "record", F.inline(F.array(fields)))
-        .withColumns({field.name: _typed(F.col(field.name), field, missing) for field in schema})
+        records.withColumns({field.name: _typed(field, missing, delivered) for field in schema})
         .withColumn("reject_reason", F.when(F.isnull("malformed"), flaw).otherwise("wrong_field_count"))
         .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))
         .select(*origin, *schema.names, "reject_reason", "record")
     )
 
 
-def _typed(text: Column, field: StructField, missing: Column) -> Column:
+def _typed(field: StructField, missing: Column, delivered: bool) -> Column:
+    text = F.col(field.name)
     if field.dataType == BOOLEAN:
         return text.eqNullSafe("True")
     value = F.when(~F.array_contains(missing, text), text)
     if field.dataType == DOUBLE:
-        return plain_number(value)
+        return plain_number(value) if delivered else value.try_cast(DOUBLE)
     return parse_skill_list(value) if isinstance(field.dataType, ArrayType) else value
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The records that were read without a flaw."""
-    return records.where(F.col("reject_reason").isNull()).drop("reject_reason", "record")
+    return records.where(F.col("reject_reason").isNull()).drop("file", "reject_reason", "record")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """File, number, reason and text of the other records."""
-    return records.where(F.col("reject_reason").isNotNull()).select("file_id", "record_no", "reject_reason", "record")
+    """File, number, reason and text of the other records, and a ``record_key`` that is the same on a rerun.
+
+    A file from a table is named by its id. An export's records have no number, but end with their order.
+    """
+    file = F.col("file" if "file" in records.columns else "file_id").cast(STRING)
+    delivered = "record_no" in records.columns
+    number = F.col("record_no") if delivered else F.lit(None).cast(INT)
+    key = fingerprint(F.concat_ws("\n", file if delivered else "snapshot_id", number, "record"))
+    flawed = records.where(F.col("reject_reason").isNotNull())
+    place = file.alias("file"), number.alias("record_no")
+    return flawed.select(*place, "reject_reason", "record", key.alias("record_key"))
 
 
 def write_raw_csv(raw: DataFrame, folder: str, order: StructType) -> int:
@@ -113,7 +163,8 @@ def write_raw_csv(raw: DataFrame, folder: str, order: StructType) -> int:
 
 def write_clean_csv(clean: DataFrame, folder: str, order: StructType) -> int:
     """As ``write_raw_csv`` for clean postings, with skills written like ``['Python', 'SQL']``."""
-    rows = clean.withColumn("extracted_skills", format_skill_list("extracted_skills"))
+    flag = F.when(F.col("has_salary_data"), "True").otherwise("False")
+    rows = clean.withColumns({"has_salary_data": flag, "extracted_skills": format_skill_list("extracted_skills")})
     return _export(rows.select(*CLEAN_POSTING.names, *order.names, "snapshot_id"), folder, order)
 
 

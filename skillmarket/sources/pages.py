@@ -31,12 +31,14 @@ def parse_pages(responses: DataFrame, fields: Sequence[str] = tuple(POSTING.name
     )
     body = record(results=ArrayType(_hit_schema(fields)))
     # Spark stops reading at the end of the first value. Placed in an envelope, a body that is cut off or
-    # followed by other text keeps the parser from reaching the closing flag.
-    envelope = F.concat(F.lit('{"body":'), F.when(F.col("status") == 200, F.col("body")), F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, record(body=body, whole=BOOLEAN), {"allowSingleQuotes": "false"})
+    # followed by other text keeps the parser from reaching the closing flag, or adds a value to the list.
+    text = F.when(F.col("status") == 200, F.col("body"))
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',{}],"whole":true}'))
+    parsed = F.from_json(envelope, record(values=ArrayType(body), whole=BOOLEAN), {"allowSingleQuotes": "false"})
+    is_whole = F.col("body.whole") & (F.size("body.values") == 2)
     return (
         responses.withColumn("body", parsed)
-        .withColumn("body", F.when(F.col("body.whole"), F.col("body.body")))
+        .withColumn("body", F.when(is_whole, F.get("body.values", 0)))
         .withColumns({"failure": failure, "hits": hits})
         .drop("body")
     )

@@ -9,10 +9,20 @@ from pathlib import Path
 import pytest
 
 from skillmarket.operators import paging
-from skillmarket.plans.ingest import CLEAN_CSV, QUARANTINE, RAW_CSV, run_clean, run_fetch
-from skillmarket.schemas import FILE_ORDER, HIT_ORDER, INGEST_ORDER, POSTING
+from skillmarket.plans.ingest import (
+    CLEAN_CSV,
+    CLEANING_REPORT,
+    QUARANTINE,
+    RAW_CSV,
+    land_postings,
+    run_clean,
+    run_fetch,
+)
+from skillmarket.queries.history import skill_trend
+from skillmarket.schemas import FILE_ORDER, HIT_ORDER, INGEST_ORDER, POSTING, TABLES
 from skillmarket.sources import csv_files
 from skillmarket.sources.pages import scan_pages
+from skillmarket.sources.tables import read_table
 from tests.support import assert_rows, postings, response, rows_of, table
 
 HEADER = ",".join(POSTING.names)
@@ -35,6 +45,8 @@ def test_a_search_stops_at_its_first_unusable_page(spark):
         ([response(1), response(1, attempt=2, status=None)], "no_response", 0),
         ([response(1, body='{"results": [{"title": "A"}]')], "bad_json", 0),
         ([response(1, body='{"results": [{"title": "A"}]}<html>')], "bad_json", 0),
+        ([response(1, body='{"results": [{"title": "A"}]},"x":1')], "bad_json", 0),
+        ([response(1, body='{"results": [{"title": "A"}]},{}')], "bad_json", 0),
         ([response(2)], "absent", 0),
         ([response(page) for page in range(1, 18)] * 2, "page_limit", 15),
     ]
@@ -82,23 +94,35 @@ def test_delivered_files_read_as_another_writer_meant_them(spark, line_end):
     assert_rows(records.select("record_no", "title", "description"), written)
 
 
-def test_files_on_disk_are_ordered_by_the_number_in_their_name(spark, tmp_path):
-    (tmp_path / "snapshot_id=3").mkdir()
-    for number in (2, 10):
-        (tmp_path / f"snapshot_id=3/v1-part-{number}.csv").write_text(f"{HEADER}\nT{number},NA,,,,,,,", "utf-8-sig")
-    files = csv_files.scan_csv_files(spark, str(tmp_path))
-    records = csv_files.read_raw_csv(files, na_values=[""])
-    expected = [(3, 2, "T2", "NA"), (3, 10, "T10", "NA")]
+def deliver(folder: Path, name: str, *records: str) -> None:
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join([HEADER, *records]), "utf-8-sig")
+
+
+def test_files_on_disk_are_ordered_by_all_numbers_in_their_path(spark, tmp_path):
+    names = ["3/v1-part-2.csv", "3/v1-part-10.csv", "12/jobs_2025-09-30.csv", "12/jobs_2025-10-01 ö+%.csv"]
+    for name in names:
+        deliver(tmp_path / "in box", f"snapshot_id={name}", f"{name},NA,,,,,,,")
+    records = csv_files.read_raw_csv(csv_files.scan_csv_files(spark, str(tmp_path / "in box")), na_values=[""])
+    expected = [(int(name.partition("/")[0]), place, name, "NA") for place, name in enumerate(names, 1)]
     assert_rows(records.select("snapshot_id", "file_id", "title", "company"), expected)
 
 
+def test_files_of_one_name_keep_their_own_rejects(spark, tmp_path, folder):
+    names = [f"snapshot_id={snapshot}/part-1.csv" for snapshot in (2, 1)]
+    for name in names:
+        deliver(tmp_path / "in", name, "too,few")
+        assert run_clean(csv_files.scan_csv_files(spark, str(tmp_path / "in")), folder).quarantined == 1
+    assert_rows(spark.read.parquet(f"{folder}/{QUARANTINE}").select("file"), list(zip(names)))
+
+
 def test_cleaning_job(spark, folder, run_log):
     earlier = f"{HEADER}\nAnalyst,NA,Köln,ab 50k,,,,,SQL und Python\ntoo,few\nDev,Acme,,52000.0,,,,,\n"
     later = f"{HEADER}\nAnalyst,,Köln,1,,,,,Docker\n"
     texts = {7: later, 3: earlier, 8: "\N{BOM}\n", 9: HEADER}
     files = table(spark, "raw_csv_files", [{"file_id": i, "snapshot_id": 1, "csv_text": t} for i, t in texts.items()])
 
-    assert [run_clean(files, folder) for _ in range(2)] == [(2, 1), (2, 0)]
+    assert [run_clean(files, folder)[:2] for _ in range(2)] == [(2, 1), (2, 0)]
 
     clean = csv_files.read_clean_export(spark, f"{folder}/{CLEAN_CSV}", FILE_ORDER)
     assert_rows(
@@ -106,6 +130,34 @@ def test_cleaning_job(spark, folder, run_log):
         [(3, 1, "Unknown", False, ["Python", "SQL"]), (3, 3, "Acme", True, [])],
     )
     assert {record["extracted_skills"] for record in exported_records(folder)} == {"['Python', 'SQL']", "[]"}
-    assert_rows(spark.read.parquet(f"{folder}/{QUARANTINE}"), [(3, 2, "wrong_field_count", "too,few")])
-    for figure in ("removed=1", "companies_filled=1", "salary_pct=50.0", "column_name=company"):
-        assert figure in run_log.text
+    rejects = spark.read.parquet(f"{folder}/{QUARANTINE}").drop("record_key")
+    assert_rows(rejects, [("3", 2, "wrong_field_count", "too,few")])
+    figures = ("duplicates_removed, n=1", "companies_filled, n=1", "with_salary, n=1, total=2, pct=50.0")
+    assert all(f"metric={figure}" in run_log.text for figure in (*figures, "missing_company, n=2"))
+
+
+def test_the_cleaning_report_is_whole_and_a_rerun_replaces_its_snapshots(spark, folder):
+    def report(snapshots, records: str):
+        files = [{"file_id": number, "snapshot_id": number, "csv_text": f"{HEADER}\n{records}"} for number in snapshots]
+        return run_clean(table(spark, "raw_csv_files", files).coalesce(1), folder).report
+
+    assert report(range(200), "too,few").count() == 200 * 14
+    assert report([7], "").count() == 14
+    quarantined = spark.read.parquet(f"{folder}/{CLEANING_REPORT}").where("metric = 'quarantined'")
+    assert_rows(quarantined.select("snapshot_id", "n"), [(number, int(number != 7)) for number in range(200)])
+
+
+def test_landing_only_adds_snapshots_and_feeds_the_history_queries(spark, folder):
+    def land(*rows) -> int:
+        return land_postings(table(spark, "search_pages", rows), folder)
+
+    first = [response(2, {"title": "B"}), response(1, {"title": "NA", "description": "SQL"}, {})]
+    assert land(*first, response(1, snapshot_id=2, status=500)) == 3
+    before = rows_of(read_table(spark, folder, "raw_postings"))
+    later = response(1, {"title": "C", "description": "SQL"}, snapshot_id=2**50)
+    assert [land(*first, later), land(later)] == [1, 0]
+    raw = read_table(spark, folder, "raw_postings")
+    assert raw.schema == TABLES["raw_postings"] and rows_of(raw)[:3] == before
+    assert_rows(raw.select("ingest_seq", "title"), [(1, "NA"), (2, None), (3, "B"), (4, "C")])
+    trend = skill_trend(spark, folder).where("skill_name = 'SQL'")
+    assert_rows(trend.select("snapshot_id", "pct"), [(1, 100 / 3), (2**50, 100.0)])

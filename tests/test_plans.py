@@ -27,8 +27,8 @@ def test_number_of_shuffles(spark, odd_dir, name, shuffles):
 @pytest.mark.parametrize(
     "name", ["top_skills_from_raw", "resolve_ids", "skill_trend", "truncation_share", "dedup_skill_loss"]
 )
-def test_descriptions_are_tagged_once_and_never_shuffled(spark, odd_dir, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_descriptions_are_tagged_once_and_never_shuffled(spark, odd_dir, written_plans, name):
+    plan = "\n".join([plan_of(QUERIES[name](spark, odd_dir)), *written_plans])
     assert plan.count("lower(description") == 1
     assert shuffled_columns(plan) and not any("description" in columns for columns in shuffled_columns(plan))
 
@@ -38,6 +38,22 @@ def test_unused_descriptions_are_not_read(spark, odd_dir, name):
     assert "description" not in plan_of(QUERIES[name](spark, odd_dir))
 
 
+def test_cleaning_files_parses_and_shuffles_the_records_once(spark, odd_dir, written_plans):
+    QUERIES["clean_raw_files"](spark, odd_dir)
+    plan = "\n".join(written_plans)
+    assert plan.count("from_csv(") == 1
+    assert len([columns for columns in shuffled_columns(plan) if re.search(r"\btitle#", columns)]) == 1
+
+
+@pytest.mark.parametrize(("name", "lookups"), [("build_warehouse", 0), ("load_clean_files", 1)])
+def test_loads_number_only_new_jobs_and_search_only_their_companies(spark, odd_dir, written_plans, name, lookups):
+    QUERIES[name](spark, odd_dir)
+    (numbering,) = (plan for plan in written_plans if "row_number()" in plan and "title" in plan)
+    searches = [plan for plan in written_plans if "min(job_id" in plan]
+    assert ("LeftAnti" in numbering, len(searches)) == (bool(lookups), lookups)
+    assert all("BroadcastHashJoin" in plan and "batch-companies" in plan for plan in searches)
+
+
 def test_a_city_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(location,Köln)" in plan_of(QUERIES["jobs_by_city"](spark, odd_dir, "Köln"))
 
