@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators import job_views, loading
 from skillmarket.operators.cleaning import clean_postings
-from skillmarket.plans import load, publish
-from skillmarket.plans.refresh import run_refresh
+from skillmarket.plans import load, publish, repair, sync
+from skillmarket.plans.refresh import run_file_stages, run_refresh
 from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_feed, read_vocabulary, working_copy
 from skillmarket.schemas import BIGINT, JOB_KEY, record
 from skillmarket.sources import warehouse as storage
@@ -29,7 +29,8 @@ def _loadable_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _planned_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, storage.Warehouse]:
     stored = storage.open_warehouse(spark, data_dir)
-    return loading.resolve_ids(loading.merge_into_jobs(_loadable_postings(spark, data_dir)), stored), stored
+    batch = materialize(loading.merge_into_jobs(_loadable_postings(spark, data_dir)), "load-batch")
+    return loading.resolve_ids(batch, stored), stored
 
 
 def conform_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: the jobs that loading the raw postings would add."""
     resolved, stored = _planned_load(spark, data_dir)
-    batch = materialize(resolved.drop("skills", "postings", "mentions"), "load-batch")
+    batch = resolved.where("is_new")
     companies = stored.companies.union(loading.load_companies(batch, stored))
     added = loading.load_jobs(batch, companies).join(batch.select("job_id", "company_name"), "job_id")
     return flat(added.select(*JOB_KEY, *loading.JOB_VALUES))
@@ -94,8 +95,17 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, output: str | None = N
     return flat(jobs.select("stored_job_id", *JOB_KEY, "location", "category", "created_date", "skills"))
 
 
+def chained_file_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill a new warehouse by fetch, clean and load, each reading the CSV files of the one before; return its jobs."""
+    folder = output_folder(spark, output)
+    run_file_stages(read_feed(spark, data_dir, "search_pages"), folder, read_vocabulary(spark, data_dir))
+    jobs = job_views.job_details(storage.open_warehouse(spark, folder))
+    values = ("location", "category", "has_salary_data", "salary_is_predicted", "created_date", "skills")
+    return flat(jobs.select(*JOB_KEY, *values))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a warehouse from the raw postings alone, verify its keys, and return its jobs."""
+    """Build or rebuild a warehouse from the raw postings alone, verify its keys, and return its jobs."""
     raw, vocabulary = postings_to_tag(spark, data_dir)
     folder = output_folder(spark, output)
     load.build_warehouse(raw, folder, vocabulary)
@@ -124,6 +134,14 @@ def retag_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
     return load.retag_warehouse(raw, folder, vocabulary)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a copy without twin jobs, dangling references or wrong salary flags, and return its jobs."""
+    done = repair.repair_warehouse(storage.open_warehouse(spark, data_dir), output_folder(spark, output))
+    _, jobs, job_skills = done.warehouse
+    merged = done.removed_jobs.groupBy(F.col("absorbed_by").alias("job_id")).agg(F.count("*").alias("merged_jobs"))
+    return flat(job_views.with_skills(jobs.join(merged, "job_id", "left").fillna({"merged_jobs": 0}), job_skills))
+
+
 def _through_database(spark: SparkSession, data_dir: str, database: Database | None, times: int) -> storage.Warehouse:
     """The tables as the database holds them after they were published so many times."""
     stored, folder = storage.open_warehouse(spark, data_dir), scratch_folder(spark, "read-back")
@@ -151,6 +169,20 @@ def publish_warehouse(
     return flat(jobs.select("job_id", "title", "company_id", "company_name", *loading.JOB_VALUES, "skills"))
 
 
+def sync_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, output: str | None = None, times: int = 2
+) -> DataFrame:
+    """Insert what a live database lacks and its keys allow, and return the outcome for every key of the warehouse.
+
+    Syncing two ``times`` shows that a rerun inserts nothing; once is enough after that. Without a ``database`` an
+    embedded one is used, which works in local mode only.
+    """
+    stored, folder = storage.open_warehouse(spark, data_dir), output_folder(spark, output)
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        runs = [sync.sync_database(stored, target, folder) for _ in range(times)]
+    return runs[-1].outcomes
+
+
 def bi_job_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, statement: str | None = None
 ) -> DataFrame:

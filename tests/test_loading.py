@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators.cleaning import clean_postings
 from skillmarket.operators.gaps import skill_gap_all
-from skillmarket.operators.job_views import job_details
+from skillmarket.operators.job_views import company_skill_sets, job_details
 from skillmarket.operators.validation import constraint_violations
 from skillmarket.plans import load, refresh
 from skillmarket.plans.audit import validate_postings
+from skillmarket.plans.repair import repair_warehouse
+from skillmarket.queries import ingest as ingest_queries
 from skillmarket.queries import warehouse as queries
+from skillmarket.reporting import read_report
 from skillmarket.schemas import CLEAN_POSTING, TABLES
 from skillmarket.sources.tables import read_table
 from skillmarket.sources.warehouse import Warehouse, copy_warehouse, create_warehouse, open_warehouse
@@ -135,7 +138,7 @@ def test_twins_resolve_to_their_lowest_id(spark, odd_dir):
         assert job.job_id > stored[0].job_id if job.is_new else job.job_id == lowest[job.company_name, job.title]
 
 
-def test_a_build_fails_on_broken_keys(spark, example, folder):
+def test_broken_keys_are_found(spark):
     broken = Warehouse(
         table(spark, "companies", [{"company_id": 1, "company_name": "A"}, {"company_id": 2, "company_name": "A"}]),
         table(spark, "jobs", [{"job_id": 1, "company_id": 9}, {"job_id": 1, "title": "T"}]),
@@ -149,9 +152,53 @@ def test_a_build_fails_on_broken_keys(spark, example, folder):
         "foreign key jobs(company_id)": 1,
         "foreign key job_skills(job_id)": 2,
     }
-    copy_warehouse(broken, folder)
-    with pytest.raises(load.BrokenWarehouse, match="unique jobs"):
-        load.build_warehouse(example, folder)
+
+
+def test_a_rebuild_equals_a_fresh_build_and_a_broken_one_changes_nothing(spark, example, built, folder, monkeypatch):
+    older = postings(spark, {"title": "Analyst", "company": "Acme", "location": "Kiel"}, {"title": "Removed"})
+    load.load_postings(clean_postings(older), folder)
+    load.build_warehouse(example, folder)
+    assert contents(open_warehouse(spark, folder)) == contents(built[1])
+
+    with monkeypatch.context() as patch, pytest.raises(load.BrokenWarehouse, match="unique jobs"):
+        patch.setattr(load.loading, "load_jobs", lambda *_: built[1].jobs.union(built[1].jobs))
+        load.build_warehouse(older, folder)
+    assert contents(open_warehouse(spark, folder)) == contents(built[1])
+
+    load.load_postings(clean_postings(older), folder)
+    assert read_table(spark, folder, "jobs").count() == built[1].jobs.count() + 1
+
+
+def test_stages_on_each_others_files_build_the_warehouse_of_a_refresh(spark, tmp_path, folder):
+    awkward = {"title": 'The "Lead",\r\n\\ ', "salary_min": 2.5e7, "description": "SQL\nund 'Git'"}
+    places = [{"title": "Analyst", "location": {"display_name": f"Ort {number}"}} for number in range(12)]
+    rows = [response(page, hit, snapshot_id=10) for page, hit in enumerate(places[:6], 1)]
+    rows += [response(1, *places[:5:-1], awkward, {"description": "no title"}, snapshot_id=9)]
+    responses = table(spark, "search_pages", rows)
+    direct = refresh.run_refresh(responses, str(tmp_path / "direct"))
+
+    first, again = (refresh.run_file_stages(responses, folder) for _ in range(2))
+
+    assert (first.fetched, first.cleaned[:2], first.loaded, again.loaded[3:]) == (14, (14, 0), direct, (0, 0, 0))
+    assert contents(open_warehouse(spark, folder)) == contents(open_warehouse(spark, str(tmp_path / "direct")))
+    (reject,) = spark.read.parquet(f"{folder}/{load.REJECTED_RECORDS}").collect()
+    assert (reject.file.partition("/")[0], reject.reject_reason) == ("snapshot_id=9", "missing_title")
+    assert "no title" in reject.record
+    assert ingest_queries.read_raw_csv(spark, folder).count() == 14
+
+
+def test_a_repair_accounts_for_every_row_and_a_second_changes_nothing(spark, odd_dir, folder):
+    stored = open_warehouse(spark, odd_dir)
+    first = repair_warehouse(stored, folder)
+    assert first.warehouse.jobs.count() + first.removed_jobs.count() == stored.jobs.count()
+    assert rows_of(company_skill_sets(first.warehouse)) == rows_of(company_skill_sets(stored))
+    originals = first.removed_jobs.drop("absorbed_by").union(first.changed_jobs.drop("reason"))
+    assert rows_of(stored.jobs.subtract(first.warehouse.jobs)) == rows_of(originals)
+    assert {"missing_job", "moved_to_twin", "repeated"} <= {row.reason for row in first.changed_skills.collect()}
+
+    second = repair_warehouse(open_warehouse(spark, folder), folder)
+    assert contents(second.warehouse) == contents(first.warehouse)
+    assert all(changes.isEmpty() for changes in second[1:])
 
 
 def test_retagging_adds_only_missing_skills_of_stored_jobs(spark, example, built, folder):
@@ -195,4 +242,11 @@ def test_validation_sets_unloadable_rows_aside_once(spark, example, folder, run_
         findings = validate_postings(example, table(spark, "fetch_runs", []), folder)
     assert_rows(findings.where("blocks_load"), [(9, "missing_title", 1, True)])
     assert spark.read.parquet(f"{folder}/{load.REJECTED_POSTINGS}").count() == 1
-    assert "validate: snapshot_id=1, rule=missing_company, count=2" in run_log.messages
+    assert "broken_rules: snapshot_id=1, rule=missing_company, count=2" in run_log.messages
+
+
+def test_the_validation_report_is_whole_for_many_snapshots(spark, folder):
+    raw = postings(spark, *[{"snapshot_id": number} for number in range(400)])
+    validate_postings(raw, table(spark, "fetch_runs", []), folder)
+    expected = [(number, rule, 1) for number in range(400) for rule in ("missing_title", "missing_company", "bad_date")]
+    assert_rows(read_report(spark, folder, "broken_rules"), expected)

@@ -1,12 +1,14 @@
 """Publishing to a database, the BI extract, ad hoc SQL and dashboard lists."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from skillmarket.operators import dashboard, demand, gaps
-from skillmarket.plans import publish
+from skillmarket.plans import publish, sync
 from skillmarket.sources import jdbc
+from skillmarket.sources.versions import current_version
 from skillmarket.sources.warehouse import open_warehouse
-from tests.support import assert_rows, rows_of, warehouse_of
+from tests.support import assert_rows, rows_of, table, warehouse_of
 
 
 @pytest.fixture
@@ -19,9 +21,10 @@ def test_a_database_ends_up_equal_to_the_last_published_warehouse(spark, stored)
         publish.publish_warehouse(warehouse_of(spark, {"Gone": ["SQL"]}), database)
         counts = publish.publish_warehouse(stored, database)
         published = jdbc.read_jdbc(spark, database)
-        assert counts == {name: rows.count() for name, rows in stored.by_name().items()}
+        assert [sum(count) for count in counts.values()] == [rows.count() for rows in stored]
+        assert [name for name, count in counts.items() if count.repeated] == ["job_skills"]
         for original, copy in zip(stored, published):
-            assert (copy.dtypes, rows_of(copy)) == (original.dtypes, rows_of(original))
+            assert (copy.dtypes, rows_of(copy)) == (original.dtypes, rows_of(original.distinct()))
         assert rows_of(demand.jobs_by_city(published, "Berlin")) == rows_of(demand.jobs_by_city(stored, "Berlin"))
 
 
@@ -36,12 +39,50 @@ def test_rows_inserted_twice_are_mended_or_reported(spark, monkeypatch, faulty_w
     warehouse = warehouse_of(spark, {"Acme": ["SQL"]})
     with jdbc.embedded_database(spark) as database:
         if faulty_writes < publish.PUBLISH_ATTEMPTS:
-            assert set(publish.publish_warehouse(warehouse, database).values()) == {1}
+            assert set(publish.publish_warehouse(warehouse, database).values()) == {(1, 0)}
         else:
             with pytest.raises(publish.PublishFailed):
                 publish.publish_warehouse(warehouse, database)
 
 
+@pytest.mark.parametrize("job", [{"job_id": 0, "title": "Same id"}, {"job_id": 9}], ids=["key", "not null"])
+def test_rows_that_break_a_rule_leave_the_published_tables_as_they_were(spark, job):
+    sound, later = warehouse_of(spark, {"Acme": ["SQL"]}), warehouse_of(spark, {"Beta": ["Git"]})
+    with jdbc.embedded_database(spark) as database:
+        publish.publish_warehouse(sound, database)
+        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+            publish.publish_warehouse(later._replace(jobs=later.jobs.union(table(spark, "jobs", [job]))), database)
+        assert list(map(rows_of, jdbc.read_jdbc(spark, database))) == list(map(rows_of, sound))
+
+
+def test_a_sync_survives_lost_tasks_resumes_and_leaves_rules_that_hold(spark, folder, monkeypatch):
+    warehouse = warehouse_of(spark, {"Acme": ["SQL", "SQL ", "sql", "sql"], "Acme ": [], "ACME": []})
+    companies = table(spark, "companies", [{"company_id": -1, "company_name": "Acme"}])
+    faults = iter(["retried", None, "stopped"])
+
+    def unreliable(rows, database, name, mode):
+        fault = next(faults, None)
+        if fault == "stopped":
+            raise RuntimeError("simulated crash")
+        for _ in range(2 if fault == "retried" else 1):
+            jdbc.write_jdbc(rows, database, name, mode)
+
+    monkeypatch.setattr(sync, "write_jdbc", unreliable)
+    with jdbc.embedded_database(spark) as database:
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            sync.sync_database(warehouse, database, folder)
+        grown = warehouse._replace(companies=warehouse.companies.union(companies))
+        resumed = sync.sync_database(grown, database, folder)
+        assert resumed.inserted == {"companies": 0, "jobs": 3, "job_skills": 3}
+        assert_rows(resumed.outcomes.where("outcome != 'stored'"), [("companies", -1, None, 1, "duplicate_name")])
+        orphan = table(spark, "jobs", [{"job_id": 7, "title": "", "company_id": 7}])
+        for name, rows in (("companies", companies), ("jobs", orphan)):
+            with pytest.raises(Py4JJavaError, match="constraint"):
+                jdbc.write_jdbc(jdbc.database_rows(rows, name), database, name, "append")
+    set_aside = spark.read.parquet(current_version(spark, f"{folder}/{sync.SET_ASIDE}/job_skills"))
+    assert_rows(set_aside, [(0, "sql", 2, "repeated")])
+
+
 def test_a_database_does_not_print_its_credentials():
     # Address and password are made up for the test.
     database = jdbc.Database("jdbc:postgresql://db.example/jobs?password=hunter2", {"password": "hunter2"})
