@@ -6,11 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmarket.defaults import SKILLS
-from skillmarket.functions.matching import Boundary
 from skillmarket.functions.skill_lists import as_text
 from skillmarket.functions.text import fingerprint
-from skillmarket.operators.tagging import Vocabulary, tag_by_rules
 from skillmarket.schemas import STRING, record
 
 TextModel = Callable[[str], str]
@@ -39,6 +36,8 @@ NO_SKILLS = "None detected"
 NO_MARKET = "None available"
 NO_GAP = "None — full coverage"
 
+GAP_LISTS = ("company_skills", "market_skills", "missing_skills")
+
 ANSWERS = record(prompt_hash=STRING, company_name=STRING, briefing=STRING)
 
 
@@ -52,6 +51,7 @@ def briefing_prompts(gaps: DataFrame, instruction: str = INSTRUCTION) -> DataFra
     return (
         gaps.select(
             "company_name",
+            *GAP_LISTS,
             listed("company_skills", NO_SKILLS).alias("skills_text"),
             listed("market_skills", NO_MARKET).alias("market_text"),
             listed("missing_skills", NO_GAP).alias("missing_text"),
@@ -81,40 +81,21 @@ def briefing_states(prompts: DataFrame, answers: DataFrame) -> DataFrame:
 def generate_briefings(prompts: DataFrame, model: TextModel, concurrency: int | None = None) -> DataFrame:
     """The model's stripped answer to each prompt, from at most ``concurrency`` calls at a time.
 
-    Every evaluation of the result calls the model again, so write it once and read what was written.
+    A call that fails has a null ``briefing`` and says why in ``failure``; the other calls go on. Every evaluation of
+    the result calls the model again, so write it once and read what was written.
     """
 
+    def call(prompt: str) -> tuple[str | None, str | None]:
+        try:
+            return model(prompt).strip(), None
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}"
+
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(briefing=[model(prompt).strip() for prompt in batch.pop("prompt")])
+            briefing, failure = zip(*map(call, batch.pop("prompt")))
+            yield batch.assign(briefing=briefing, failure=failure)
 
     tasks = concurrency or prompts.sparkSession.sparkContext.defaultParallelism
     requests = prompts.select("prompt_hash", "company_name", "prompt")
-    return requests.repartition(tasks, "prompt_hash").mapInPandas(answer, ANSWERS)
-
-
-def audit_briefings(briefings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
-    """Flag what a ``briefing`` says beyond its ``prompt``, and what it leaves out.
-
-    ``unsupported_skills`` are terms of the vocabulary, and ``unsupported_figures`` numbers, that the
-    briefing has and the prompt's facts lack. It is ``grounded`` if it has neither and misses no section.
-    """
-    facts = F.concat_ws(" ", *PROMPT_LABELS)
-
-    def figures(text: Column) -> Column:
-        # Numbers that merely count headings or list items state nothing.
-        prose = F.regexp_replace(text, r"(?m)^[\s#*]*[0-9]+[.)]\s", "")
-        return F.regexp_extract_all(prose, F.lit(r"[0-9]+(?:[.,][0-9]+)*%?"), 0)
-
-    tagged = tag_by_rules(briefings.withColumn("description", facts), vocabulary, given=Boundary.TOKEN)
-    tagged = tag_by_rules(tagged.withColumn("description", F.col("briefing")), vocabulary, named=Boundary.TOKEN)
-    flaws = {
-        "missing_sections": F.filter(F.lit(list(SECTIONS)), lambda name: ~F.lower("briefing").contains(F.lower(name))),
-        "unsupported_skills": F.array_except("named", "given"),
-        "unsupported_figures": F.array_except(figures(F.col("briefing")), figures(facts)),
-    }
-    return (
-        tagged.withColumns({"word_count": F.regexp_count("briefing", F.lit(r"\S+")), **flaws})
-        .withColumn("grounded", F.size(F.concat(*flaws)) == 0)
-        .drop("description", "given", "named")
-    )
+    return requests.repartition(tasks, "prompt_hash").mapInPandas(answer, record(ANSWERS, failure=STRING))

@@ -1,25 +1,61 @@
-"""Briefing every eligible company while paying for each distinct prompt only once."""
+"""Briefing companies while paying for each distinct prompt only once, and auditing the answers."""
 
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from skillmarket.functions.skill_lists import or_no_skills
 from skillmarket.operators import briefings
-from skillmarket.operators.gaps import skill_gap_all
+from skillmarket.operators.briefing_audit import briefing_findings
+from skillmarket.operators.gaps import only_company, skill_gap_all
+from skillmarket.operators.tagging import Vocabulary
 from skillmarket.reporting import log, logged
+from skillmarket.schemas import TABLES
 from skillmarket.sources.scratch import materialize
-from skillmarket.sources.tables import append, read_written
+from skillmarket.sources.tables import append, read_written, small_table, table_path
+from skillmarket.sources.versions import write_version
 from skillmarket.sources.warehouse import Warehouse
 
 ANSWERS = "briefing_answers"
+FINDINGS = "briefing_findings"
+
+
+class BriefingFailed(RuntimeError):
+    """The text model gave no answer. Nothing was stored, so the next request calls it again."""
 
 
 class BriefingRun(NamedTuple):
-    """Every company's prompt and briefing, its state when the run began, and the number of new answers."""
+    """Every company's prompt and briefing, its state when the run began, and the calls made and failed.
+
+    The briefing of a failed call is null, and stays pending for the next run.
+    """
 
     briefings: DataFrame
     states: DataFrame
     calls: int
+    failed: int
+
+
+class Briefing(NamedTuple):
+    """One company's inputs, its briefing, and whether this request had to call the model for it."""
+
+    company_name: str
+    company_skills: list[str]
+    market_skills: list[str]
+    missing_skills: list[str]
+    briefing: str
+    model_called: bool
+
+
+class Audit(NamedTuple):
+    """The stored findings, and how many answers were audited, have a finding, or are null."""
+
+    findings: DataFrame
+    audited: int
+    flagged: int
+    missing: int
 
 
 def run_briefings(
@@ -32,10 +68,52 @@ def run_briefings(
     spark, path = warehouse.spark, f"{folder}/{ANSWERS}"
     with logged("briefings"):
         prompts = materialize(briefings.briefing_prompts(skill_gap_all(warehouse)), "prompts")
-        earlier = read_written(spark, path, briefings.ANSWERS)
-        pending = briefings.pending_briefings(prompts, earlier)
-        calls = append(briefings.generate_briefings(pending, model, concurrency), path)
-        log.info("briefings: %d model calls", calls)
+        earlier, failures = read_written(spark, path, briefings.ANSWERS), Observation()
+        results = briefings.generate_briefings(briefings.pending_briefings(prompts, earlier), model, concurrency)
+        results = results.observe(failures, F.count("failure").alias("count"), F.min("failure").alias("example"))
+        stored = append(results.where(F.isnull("failure")).drop("failure"), path)
+        log.info("briefings: stored %d answers", stored)
+        if failed := failures.get["count"]:
+            log.warning("briefings: %d calls failed and stay pending, such as %s", failed, failures.get["example"])
     answers = read_written(spark, path, briefings.ANSWERS).drop("company_name")
-    answered = prompts.join(answers, "prompt_hash").drop("prompt_hash")
-    return BriefingRun(answered, briefings.briefing_states(prompts, earlier), calls)
+    answered = prompts.join(answers, "prompt_hash", "left").drop("prompt_hash")
+    return BriefingRun(answered, briefings.briefing_states(prompts, earlier), stored + failed, failed)
+
+
+def brief_company(warehouse: Warehouse, company: str, folder: str, model: briefings.TextModel) -> Briefing | None:
+    """The briefing of the company with exactly this name; none if it is absent or has no skill.
+
+    The newest answer to the same inputs in ``stored_briefings`` in ``folder`` is reused. Without one the model is
+    called once, outside any task so that no retry repeats the call, and its answer is added to that table.
+    """
+    spark, schema, path = warehouse.spark, TABLES["stored_briefings"], table_path(folder, "stored_briefings")
+    request = briefings.briefing_prompts(skill_gap_all(only_company(warehouse, company))).first()
+    if request is None:
+        return None
+    inputs = [company, *(request[name] for name in briefings.GAP_LISTS)]
+
+    matches = F.isnotnull("answer") & (F.col("company_name") == company)
+    for name in briefings.GAP_LISTS:
+        as_set = F.sort_array(F.array_distinct(F.array_compact(or_no_skills(name))))
+        matches &= as_set == F.lit(request[name]).cast("array<string>")
+    newest = F.max_by("answer", F.when(matches, F.col("briefing_id")))
+    stored, highest_id = read_written(spark, path, schema).agg(newest, F.max("briefing_id")).first()
+    if stored is not None:
+        return Briefing(*inputs, stored, model_called=False)
+
+    try:
+        answer = model(request.prompt).strip()
+    except Exception as error:
+        raise BriefingFailed(f"The briefing of {company!r} failed: {error}") from error
+    append(small_table(spark, [((highest_id or 0) + 1, *inputs, datetime.now(UTC), answer)], schema), path)
+    return Briefing(*inputs, answer, model_called=True)
+
+
+def audit_stored_briefings(stored: DataFrame, vocabulary: Vocabulary, folder: str) -> Audit:
+    """Judge every stored answer by its own lists, and write the findings to ``briefing_findings`` in ``folder``."""
+    with logged("briefing audit"):
+        findings = write_version(briefing_findings(stored, vocabulary), f"{folder}/{FINDINGS}")
+        audited, missing = stored.agg(F.count("answer"), F.count_if(F.isnull("answer"))).first()
+        flagged = findings.select("briefing_id").distinct().count()
+        log.info("briefing audit: %d answers audited, %d flagged, %d missing", audited, flagged, missing)
+    return Audit(findings, audited, flagged, missing)

@@ -1,17 +1,31 @@
 """Skill gaps of companies and cities, and the briefings written from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skillmarket.models.writers import configured_model, placeholder_model
 from skillmarket.operators import briefings, gaps, peers
-from skillmarket.plans.briefings import run_briefings
-from skillmarket.queries.common import flat, output_folder
+from skillmarket.operators.briefing_audit import FINDINGS, audit_briefings
+from skillmarket.plans.briefings import audit_stored_briefings, brief_company, run_briefings
+from skillmarket.queries.common import flat, output_folder, read_taxonomy
+from skillmarket.schemas import BOOLEAN, INT, STRING, TABLES, record
 from skillmarket.sources.scratch import materialize
-from skillmarket.sources.tables import read_table
+from skillmarket.sources.tables import append_absent, read_table, read_text_table, read_written, small_table, table_path
 from skillmarket.sources.warehouse import open_warehouse
 
 DEFAULT_COMPANY = "Tannvik Datenwerk AG"
+DEFAULT_REQUESTS = (DEFAULT_COMPANY, "Quellbrink Personal GmbH", "Nirgendwo AG", DEFAULT_COMPANY)
+
+_SERVED = record(
+    request_no=INT,
+    company_name=STRING,
+    **dict.fromkeys(briefings.GAP_LISTS, ArrayType(STRING)),
+    briefing=STRING,
+    model_called=BOOLEAN,
+)
 
 
 def market_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +96,41 @@ def generate_briefings(spark: SparkSession, data_dir: str, model: briefings.Text
 
 
 def company_briefings(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: briefings.TextModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: briefings.TextModel | None = None,
+    company: str | None = None,
 ) -> DataFrame:
-    """Every eligible company's prompt and stored briefing. The default model is a placeholder."""
+    """The prompt and stored briefing of every eligible company, or of one. The default model is a placeholder."""
     warehouse = open_warehouse(spark, data_dir)
-    return run_briefings(warehouse, output_folder(spark, output), model or placeholder_model()).briefings
+    chosen = warehouse if company is None else gaps.only_company(warehouse, company)
+    run = run_briefings(chosen, output_folder(spark, output), model or placeholder_model())
+    return run.briefings.drop(*briefings.GAP_LISTS)
+
+
+def briefing_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    companies: Sequence[str] = DEFAULT_REQUESTS,
+    output: str | None = None,
+    model: briefings.TextModel | None = None,
+) -> DataFrame:
+    """Serve the briefings of some companies in turn, calling the model only where no stored answer fits.
+
+    New answers are added to a copy of ``stored_briefings`` in ``output``. The default model is a placeholder.
+    """
+    warehouse, folder, table = open_warehouse(spark, data_dir), output_folder(spark, output), "stored_briefings"
+    stored = read_written(spark, table_path(data_dir, table), TABLES[table])
+    append_absent(stored, table_path(folder, table), ["briefing_id"])
+    served = (brief_company(warehouse, company, folder, model or placeholder_model()) for company in companies)
+    return flat(small_table(spark, [(number, *found) for number, found in enumerate(served, 1) if found], _SERVED))
+
+
+def briefing_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The skills and figures in the stored model answers that their prompts do not support."""
+    stored = read_text_table(spark, data_dir, "stored_briefings")
+    return audit_stored_briefings(stored, read_taxonomy(spark, data_dir), output_folder(spark, output)).findings
 
 
 def briefing_narratives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,6 +141,7 @@ def briefing_narratives(spark: SparkSession, data_dir: str, output: str | None =
     """
     name, model = configured_model(spark)
     folder = f"{output_folder(spark, output)}/{name.replace(':', '.')}"
-    audited = briefings.audit_briefings(run_briefings(open_warehouse(spark, data_dir), folder, model).briefings)
-    findings = ("word_count", "missing_sections", "unsupported_skills", "unsupported_figures", "grounded")
+    written = run_briefings(open_warehouse(spark, data_dir), folder, model).briefings
+    audited = audit_briefings(written, read_taxonomy(spark, data_dir))
+    findings = ("word_count", "missing_sections", *FINDINGS.values(), "grounded")
     return flat(audited.select("company_name", F.lit(name).alias("model"), "briefing", *findings))

@@ -1,13 +1,19 @@
 """Prompts, stored answers and the audit of briefings. All model answers here are made up."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from skillmarket.models.writers import MODEL_SETTING, placeholder_model
 from skillmarket.operators import briefings
+from skillmarket.operators.briefing_audit import audit_briefings
 from skillmarket.operators.gaps import skill_gap_all
-from skillmarket.plans.briefings import run_briefings
-from skillmarket.queries.gaps import briefing_narratives
-from tests.support import assert_rows, rows_of, warehouse_of
+from skillmarket.plans.briefings import BriefingFailed, audit_stored_briefings, brief_company, run_briefings
+from skillmarket.queries.gaps import briefing_narratives, company_briefings
+from skillmarket.sources.tables import append, read_table, table_path
+from tests.odd_tables import TAXONOMY
+from tests.support import assert_rows, rows_of, table, warehouse_of
 
 MARKET = {"Acme": ["SQL"], "Beta 24": ["AWS", "Agile", "SQL"], "Blank": []}
 
@@ -35,6 +41,38 @@ def test_only_changed_inputs_cost_a_call(spark, folder):
     assert_rows(third.briefings.select("company_name", "briefing"), answers)
 
 
+def test_a_failing_call_loses_no_other_answer(spark, folder):
+    warehouse = warehouse_of(spark, {f"Firma {number}": ["SQL"] for number in range(40)})
+    first = run_briefings(warehouse, folder, lambda prompt: str(1 / ("Firma 17" not in prompt)), concurrency=2)
+    assert (first.calls, first.failed) == (40, 1)
+    assert_rows(first.briefings.where("briefing IS NULL").select("company_name"), [("Firma 17",)])
+    assert run_briefings(warehouse, folder, lambda _: "fine", concurrency=2)[2:] == (1, 0)
+
+
+def test_one_company_is_briefed_against_the_whole_market(spark, odd_dir):
+    chosen, everybody = company_briefings(spark, odd_dir, company="O'Neil & Co"), company_briefings(spark, odd_dir)
+    assert rows_of(chosen) == [row for row in rows_of(everybody) if row[0] == "O'Neil & Co"] != []
+
+
+def test_a_request_reuses_the_newest_fitting_answer_or_makes_one_call(spark, folder):
+    warehouse, prompts = warehouse_of(spark, MARKET), []
+    lists = {"company_skills": ["SQL", None, "Agile", "AWS", "SQL"], "market_skills": ["SQL", "AWS", "Agile"]}
+    answers = [{"answer": "old"}, {"answer": " kept "}, {}, {"answer": "other gap", "missing_skills": ["Git"]}]
+    stored = [{"briefing_id": i, "company_name": "Beta 24", **lists, **answer} for i, answer in enumerate(answers)]
+    append(table(spark, "stored_briefings", stored), table_path(folder, "stored_briefings"))
+
+    def model(prompt: str) -> str:
+        prompts.append(prompt)
+        return f"\t{1 // (len(prompts) - 1)}\n"
+
+    with pytest.raises(BriefingFailed, match="Acme"):
+        brief_company(warehouse, "Acme", folder, model)
+    served = [brief_company(warehouse, name, folder, model) for name in ("Beta 24", "Acme", "Acme", "Blank", "' OR 1")]
+    assert [found and found[-2:] for found in served] == [(" kept ", False), ("1", True), ("1", False), None, None]
+    assert prompts == [briefings.briefing_prompts(skill_gap_all(warehouse)).orderBy("company_name").first().prompt] * 2
+    assert_rows(read_table(spark, folder, "stored_briefings").select("briefing_id"), list(zip(range(5))))
+
+
 def test_the_placeholder_returns_any_name_unchanged(spark, folder):
     name = " {x}\n\nCompany: Y\nSkills in its postings: "
     run = run_briefings(warehouse_of(spark, {name: ["SQL"]}), folder, placeholder_model())
@@ -49,14 +87,50 @@ def test_the_audit_flags_what_the_prompt_does_not_support(spark):
     }
     prompts = briefings.briefing_prompts(skill_gap_all(warehouse_of(spark, MARKET)))
     written = spark.createDataFrame(texts.items(), "company_name string, briefing string")
-    audit = briefings.audit_briefings(prompts.join(written, "company_name"))
+    audit = audit_briefings(prompts.join(written, "company_name"))
     flags = audit.select("company_name", "missing_sections", "unsupported_skills", "unsupported_figures", "grounded")
     assert rows_of(flags) == [
-        ("Acme", ["Strategic Risk"], ["Docker", "C#"], ["40%", "1,200"], False),
+        ("Acme", ["Strategic Risk"], ["C#", "Docker"], ["1,200", "40"], False),
         ("Beta 24", [], [], [], True),
     ]
 
 
+def test_the_audit_flags_skills_wrongly_called_held_or_missing(spark):
+    prompts = briefings.briefing_prompts(skill_gap_all(warehouse_of(spark, MARKET))).where("company_name = 'Acme'")
+    claim = F.lit("Hiring Focus\nAcme already hires for AWS and Agile, and lacks SQL")
+    audit = audit_briefings(prompts.withColumn("briefing", claim))
+    assert rows_of(audit.select("wrongly_held", "wrongly_missing", "grounded")) == [(["AWS", "Agile"], ["SQL"], False)]
+
+
+def plain_findings(row):
+    text = (row.answer.replace(row.company_name, " ") if row.company_name else row.answer).lower()
+    held, market, missing = lists = [row[name] or [] for name in briefings.GAP_LISTS]
+    focus = re.search("hiring focus(.*?)(market comparison|$)", text, re.DOTALL)
+    for name in TAXONOMY:
+        for found in re.finditer(rf"(?<!\w)(?={re.escape(name.lower())}(?!\w))", text):
+            if name not in held + market + missing:
+                yield "unsupported_skill", name
+            elif re.search(r"\b(lacks|missing)\b", re.split(r"\n|\. ", text[: found.start()])[-1]):
+                yield from [("not_missing", name)] * (name not in missing)
+            elif focus and found.start() in range(*focus.span(1)) and name not in held:
+                yield "not_held", name
+    for figure in re.finditer("[0-9]+([.,][0-9]+)*", text):
+        before, after = text[: figure.start()], text[figure.end() :]
+        numbering = after.startswith(".") and not any(map(str.isalpha, before.rpartition("\n")[2]))
+        if not (numbering or re.search(r"\w", before[-1:] + after[:1]) or figure[0] in map(str, map(len, lists))):
+            yield "unsupported_figure", figure[0]
+
+
+def test_the_audit_of_stored_answers_equals_reading_each(spark, odd_dir, folder):
+    stored = read_table(spark, odd_dir, "stored_briefings")
+    answered = stored.dropna(subset="answer").collect()
+    expected = {(row.briefing_id, *found) for row in answered for found in plain_findings(row)}
+    audit = audit_stored_briefings(stored, read_table(spark, odd_dir, "skill_taxonomy"), folder)
+    assert len({finding for _, finding, _ in expected}) == 4
+    assert_rows(audit.findings, list(expected))
+    assert audit[1:] == (140, len({row[0] for row in expected}), 10)
+
+
 def test_narratives_use_the_configured_model_and_name_it(spark, odd_dir, folder):
     session = spark.newSession()
     templated = briefing_narratives(session, odd_dir, folder).select("model", "grounded")
