@@ -9,9 +9,10 @@ import pytest
 
 from skillmarket.functions.text import LEGAL_FORMS
 from skillmarket.operators.components import connected_components
-from skillmarket.operators.identity import company_alias_groups, repost_groups
+from skillmarket.operators.identity import company_alias_groups, repost_groups, top_employers_by_alias
 from skillmarket.operators.near_duplicates import near_duplicate_descriptions
-from tests.support import assert_rows, postings, rows_of, table
+from skillmarket.sources.warehouse import Warehouse
+from tests.support import assert_rows, postings, rows_of, table, warehouse_of
 
 
 def groups_of(nodes, linked) -> dict[int, set[int]]:
@@ -59,6 +60,20 @@ def test_alias_groups(spark):
     assert_rows(grouped, [(i, names[i], min(g), len(g), sum(e in g for e in employers)) for i, g in groups.items()])
 
 
+def test_employers_are_ranked_with_their_spellings_merged(spark):
+    market = {"Acme": ["SQL"], "ACME GmbH": ["Git", "SQL"], "Zeta": ["AWS"], "Beta": [], "beta AG": []}
+    companies, jobs, job_skills = warehouse_of(spark, market)
+    more_jobs = table(spark, "jobs", [{"job_id": 10, "company_id": 1}, {"job_id": 11, "company_id": 2}, {"job_id": 12}])
+    idle = table(spark, "companies", [{"company_id": 9, "company_name": "GmbH"}])
+    ranking = top_employers_by_alias(Warehouse(companies.union(idle), jobs.union(more_jobs), job_skills))
+    assert rows_of(ranking) == [
+        (0, 1, "ACME GmbH", 2, 3, ["Git", "SQL"], ["AWS"]),
+        (2, 3, "Zeta", 1, 2, ["AWS"], ["Git", "SQL"]),
+        (3, 2, "Beta", 2, 2, None, None),
+        (9, 4, "GmbH", 1, 0, None, None),
+    ]
+
+
 def test_repost_groups(spark):
     rng = random.Random(0)
     texts = [None, "Siehe Anzeige", "🚀" * 199] * 15 + [f"{number:0200}" for number in range(40)]
