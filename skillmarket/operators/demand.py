@@ -14,6 +14,7 @@ from skillmarket.operators.job_views import company_skill_sets, distinct_job_ski
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.operators.relational import row_count, top_rows, top_rows_per_group
 from skillmarket.schemas import JOB_KEY
+from skillmarket.sources.scratch import materialize
 from skillmarket.sources.warehouse import Warehouse
 
 
@@ -72,15 +73,11 @@ def top_skills_of_postings(rows: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("skill_name")
         .agg(F.count("skill_name").alias("mentions"), count_unexploded("position").alias("jobs"))
     )
-    ranked = F.struct((-F.col("mentions")).alias("rank"), "skill_name", "mentions")
-    summary = counts.agg(
-        F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, ranked))).alias("ranking"),
-        total(F.when(F.col("mentions") > 0, F.col("jobs"))).alias("jobs_with_skill"),
-        total("jobs").alias("total_jobs"),
-    )
-    return summary.select("*", F.posexplode(F.slice("ranking", 1, n))).select(
-        (F.col("pos") + 1).alias("place"), "col.skill_name", "col.mentions", "jobs_with_skill", "total_jobs"
-    )
+    stored = materialize(counts, "skill-counts")
+    mentioned = stored.where(F.col("mentions") > 0)
+    samples = {"jobs_with_skill": mentioned, "total_jobs": stored}
+    totals = {name: sample.agg(total("jobs")).scalar() for name, sample in samples.items()}
+    return top_rows(mentioned.drop("jobs"), n, -F.col("mentions"), "skill_name").withColumns(totals)
 
 
 def jobs_by_category(jobs: DataFrame) -> DataFrame:

@@ -106,16 +106,15 @@ def gap_coverage(warehouse: Warehouse) -> DataFrame:
 
 def data_quality_report(warehouse: Warehouse) -> DataFrame:
     """The four completeness figures to publish next to any ``metric`` from the warehouse."""
-
-    def named(metric: str, share: DataFrame) -> DataFrame:
-        return share.select(F.lit(metric).alias("metric"), "*")
-
-    return (
-        named("unknown_category", unknown_category_share(warehouse.jobs))
-        .union(named("with_salary", salary_coverage(warehouse.jobs)))
-        .union(named("with_skill", skill_coverage(warehouse)))
-        .union(named("gap_eligible", gap_coverage(warehouse)))
+    of_jobs = with_skill_flag(warehouse.jobs, warehouse.job_skills).agg(
+        F.count("*").alias("total"),
+        F.count_if(is_unknown_category()).alias("unknown_category"),
+        F.count_if("has_salary_data").alias("with_salary"),
+        F.count_if("has_skill").alias("with_skill"),
     )
+    shares = of_jobs.unpivot("total", None, "metric", "n").withColumn("pct", percent("n", "total"))
+    eligible = gap_coverage(warehouse).select(F.lit("gap_eligible").alias("metric"), "*")
+    return shares.select(*eligible.columns).union(eligible)
 
 
 def truncation_share(raw: DataFrame, vocabulary: Vocabulary = SKILLS, cap: int = DESCRIPTION_CAP) -> DataFrame:
