@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
-from skillmarket.queries.catalog import QUERIES
+from skillmarket.queries.catalog import QUERIES, Catalog
 from skillmarket.reporting import log
 from skillmarket.session import build_session
 from skillmarket.sources.jdbc import Database
@@ -24,7 +24,7 @@ def read_database(path: str) -> Database:
 
 # How the parameters that are neither text nor numbers are given, and what to tell the user about them.
 _OPTIONS = {
-    "output": (str, "folder for the tables that the query writes (default: a scratch folder)"),
+    "output": (str, "folder for the tables and reports that the query writes (default: none are kept)"),
     "statement": (str, "SQL over companies, jobs and job_skills"),
     "database": (read_database, "file of key=value lines with url, user and password"),
     "model": (resolve_name, "text model as package.module:function"),
@@ -36,18 +36,20 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
-        kind, text = _OPTIONS.get(parameter.name, (type(parameter.default), "default: %(default)s"))
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default, help=text)
+        plain = str if parameter.default is None else type(parameter.default)
+        kind, text = _OPTIONS.get(parameter.name, (plain, "default: %(default)s"))
+        values = {"nargs": "+"} if kind is tuple else {"type": kind}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **values, default=parameter.default, help=text)
     command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     command.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
     command.add_argument("--log-file", help="append the run log to this file as well")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Catalog = QUERIES) -> int:
     """Run the query that the arguments name. The exit status is 1 if it fails."""
     parser = argparse.ArgumentParser(prog="skillmarket", description="Job-posting and skill-demand analytics.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         _add_query(commands, name, query)
     options = vars(parser.parse_args(arguments))
     name, save, rows, log_file = (options.pop(key) for key in ("query", "save", "rows", "log_file"))
@@ -58,7 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
         log.addHandler(handler)
     try:
-        result = QUERIES[name](build_session(), **options)
+        if "output" in options and not options["output"]:
+            log.warning("%s: without --output, the tables that it writes are removed when it ends", name)
+        result = queries[name](build_session(), **options)
         if save:
             result.write.parquet(save)
         else:

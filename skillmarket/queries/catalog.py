@@ -2,14 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from skillmarket.queries import demand, duplicates, gaps, history, ingest, learning, quality, skills, streams, warehouse
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (ingest, skills, warehouse, demand, gaps, quality, history, duplicates, streams, learning)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+Catalog = dict[str, Callable[..., DataFrame]]
+
+
+def catalog_of(*modules: ModuleType) -> Catalog:
+    """The public functions that ``modules`` define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = catalog_of(ingest, skills, warehouse, demand, gaps, quality, history, duplicates, streams, learning)

@@ -19,6 +19,11 @@ def test_options_reach_the_query(spark, odd_dir, folder):
     assert spark.read.parquet(folder).count() == 2
 
 
+def test_a_load_without_an_output_folder_warns(odd_dir, run_log):
+    assert cli.main(["fetch_raw_postings", odd_dir]) == 0
+    assert "without --output" in run_log.text
+
+
 def test_sql_results_are_shown(odd_dir, capsys):
     assert cli.main(["open_warehouse", odd_dir, "--statement", "SELECT * FROM companies WHERE company_id = 2"]) == 0
     assert "Acme GmbH" in capsys.readouterr().out
