@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skillmarket.llm.batches import whole_text
-from skillmarket.operators import relational
+from skillmarket.operators.relational import counted_hot_keys, salted_join
 from skillmarket.sources.scratch import materialize
 
 # What findings about a text are filed under. The hash tells apart different texts that share an id.
@@ -32,9 +32,8 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], having: Column, **f
     """
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *aggregates).where(having), "groups")
-    large = groups.where(F.col("group_rows") >= relational.MIN_HOT_ROWS).orderBy(F.desc("group_rows"))
-    hot = [row[keys[0]] for row in large.limit(relational.MAX_HOT_KEYS).collect()]
-    return relational.salted_join(rows, groups.drop("group_rows").hint("shuffle_hash"), keys, "doc_id", hot=hot)
+    hot = counted_hot_keys(groups, keys[0], "group_rows")
+    return salted_join(rows, groups.drop("group_rows").hint("shuffle_hash"), keys, "doc_id", hot=hot)
 
 
 def is_small(stored: DataFrame) -> bool:

@@ -3,12 +3,13 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_scalable, plan_of
+from tests.support import rows_of
 
 # Names that the operators use for results or for working columns, and one that needs quoting.
 CLASHING_NAMES = ("text_hash", "words", "start", "digest", "size", "row", "found", "salt", "partner", "a.b")
@@ -29,9 +30,8 @@ def assert_passed_through(rows: Sequence) -> None:
     assert rows and all(row[name] == "mine" for row in rows for name in CLASHING_NAMES)
 
 
-def assert_native(rows: DataFrame) -> None:
-    assert_scalable(rows)
-    assert not any(node in plan_of(rows) for node in ("EvalPython", "InPandas", "InArrow"))
+def assert_native(plans: Iterable[str]) -> None:
+    assert not any(node in plan for plan in plans for node in ("EvalPython", "InPandas", "InArrow", "ExistingRDD"))
 
 
 def made_up_words(rng: random.Random, count: int) -> list[str]:
@@ -46,3 +46,10 @@ def stored_texts(data_dir: str, table: str = "documents") -> dict[int, str | Non
     """The texts of a sample table by their id, ascending."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     return dict(sorted(zip(rows[0].to_pylist(), rows["text"].to_pylist())))
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return rows_of(pa.table(connection.sql(statement)))

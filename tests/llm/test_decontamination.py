@@ -5,11 +5,19 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
-from skillmarket.llm import decontamination, queries
+from skillmarket.llm import queries
 from skillmarket.llm.decontamination import drop_contaminated, mark_contamination
-from skillmarket.sources.scratch import materialize
-from tests.llm.corpus import assert_native, assert_passed_through, documents, prose, stored_texts, with_clashing_columns
-from tests.support import assert_rows
+from skillmarket.llm.statements import BENCHMARK_CONTAMINATION_SQL
+from tests.llm.corpus import (
+    assert_native,
+    assert_passed_through,
+    documents,
+    prose,
+    sql_rows,
+    stored_texts,
+    with_clashing_columns,
+)
+from tests.support import assert_rows, plan_of
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -33,18 +41,16 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def test_the_sample_corpus_without_python(spark, corpus_dir, monkeypatch):
-    def checked(rows, label):
-        assert_native(rows)
-        return materialize(rows, label)
-
-    monkeypatch.setattr(decontamination, "materialize", checked)
+def test_the_sample_corpus_without_python(spark, corpus_dir, written_plans):
     expected = [
         (doc_id, words, hit, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in brute_force(stored_texts(corpus_dir), stored_texts(corpus_dir, "benchmark"))
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, corpus_dir), expected)
+    report = queries.benchmark_contamination(spark, corpus_dir)
+    assert_native([plan_of(report), *written_plans])
+    assert_rows(report, expected)
+    assert_rows(report, sql_rows(BENCHMARK_CONTAMINATION_SQL, corpus_dir))
 
 
 def test_repetitive_texts_and_items_of_every_length(spark, nothing_is_small):

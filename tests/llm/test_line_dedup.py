@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skillmarket.llm import queries
 from skillmarket.llm.bloom import suspected_repeats
 from skillmarket.llm.line_dedup import dedup_lines
-from tests.llm.corpus import assert_passed_through, documents, prose, stored_texts, with_clashing_columns
+from skillmarket.llm.statements import DEDUPLICATED_LINES_SQL
+from tests.llm.corpus import assert_passed_through, documents, prose, sql_rows, stored_texts, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -25,7 +26,9 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
 
 def test_the_sample_corpus(spark, corpus_dir):
     expected = [(*counts, sha256(text.encode()).hexdigest()) for *counts, text in brute_force(stored_texts(corpus_dir))]
-    assert_rows(queries.deduplicated_lines(spark, corpus_dir), expected)
+    report = queries.deduplicated_lines(spark, corpus_dir).toArrow()
+    assert_rows(report, expected)
+    assert_rows(report, sql_rows(DEDUPLICATED_LINES_SQL, corpus_dir))
 
 
 @pytest.mark.parametrize("bits_per_line", [1, 16])

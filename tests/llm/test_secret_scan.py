@@ -4,11 +4,10 @@ import random
 import re
 from hashlib import sha256
 
-from skillmarket.llm import queries, secret_scan
+from skillmarket.llm import queries
 from skillmarket.llm.secret_scan import find_secrets
-from skillmarket.sources.scratch import materialize
 from tests.llm.corpus import assert_native, assert_passed_through, documents, stored_texts, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 ACCESS_ID = "AKIA" + "TEST" * 4
 RANDOM_KEY = "notAReal/Key+0" * 3
@@ -35,19 +34,16 @@ def scanned(spark, texts) -> list[list]:
     return [row.secrets for row in sorted(find_secrets(documents(spark, texts)).collect())]
 
 
-def test_the_sample_corpus_without_python(spark, corpus_dir, monkeypatch):
-    def checked(rows, label):
-        assert_native(rows)
-        return materialize(rows, label)
-
+def test_the_sample_corpus_without_python(spark, corpus_dir, written_plans):
     def summary(text):
         found = strong_findings(text)
         listed = ",".join(":".join(map(str, finding)) for finding in found)
         return *(sum(finding[0] == kind for finding in found) for kind in STRONG), sha256(listed.encode()).hexdigest()
 
-    monkeypatch.setattr(secret_scan, "materialize", checked)
     expected = [(doc_id, *summary(text)) for doc_id, text in stored_texts(corpus_dir).items()]
-    assert_rows(queries.secret_spans(spark, corpus_dir).drop("spans"), expected)
+    report = queries.secret_spans(spark, corpus_dir)
+    assert_native([plan_of(report), *written_plans])
+    assert_rows(report.drop("spans"), expected)
 
 
 def test_strong_findings_equal_plain_regular_expressions(spark, nothing_is_small):
