@@ -12,6 +12,7 @@ and offset of every record. Each task attempt writes a file of its own name, and
 of attempts that succeed. So a lost or repeated task can leave an unlisted file, but never a listed broken one.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -43,7 +44,7 @@ RECORDS = record(doc_id=BIGINT, start=BIGINT, n_tokens=BIGINT, token_ids=BinaryT
 _MASK_DELTA = 0xA282EAD8
 _HEADER_BYTES, _FOOTER_BYTES = 12, 4
 # The more text is encoded at once, the more of its words are repeats.
-_ENCODE_BYTES = 12 * 1024 * 1024
+_ENCODE_BYTES = 8 * 1024 * 1024
 _RECORDS_AT_ONCE = 512
 
 
@@ -77,14 +78,18 @@ def write_token_records(
     repeated one: null ids come first, and rows that share an id are ordered by text. No rows give an empty index,
     and no other column is read.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast from task to task, and with this one the encoder and all that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     uri = full_uri(docs.sparkSession, f"{path}/records")
     index_schema = to_arrow_schema(INDEX)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder = TextEncoder(definition)
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         id_bytes = 2 if max(encoder.highest_id, end_id) < 2**16 else 4
         name, start = f"shard-{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.rec", 0
         filesystem, folder = FileSystem.from_uri(uri)

@@ -1,25 +1,52 @@
-"""Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding every word where it stands."""
+"""Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding every word where it stands.
+
+Plain byte-level BPE splits a text into pieces and encodes each on its own. Some pairs of bytes always have a piece
+boundary at or between them, whatever surrounds them. Texts are cut there, and the library is asked only for the
+fragments that it has not encoded before. Other tokenizers get the whole texts.
+"""
 
 import json
+from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skillmarket.llm.batches import encode_distinct, flat_bytes, offsets_of
+from skillmarket.llm.text import ASCII_SPACE
+
+# An encoder remembers the first so many fragments, which include all common ones, in about 50 MB.
+REMEMBERED_FRAGMENTS = 1_000_000
 
+_BYTES = np.arange(256)
+_LETTER, _SPACE = (np.isin(_BYTES, list(characters.encode())) for characters in (ascii_letters, ASCII_SPACE))
 # Bytes that start a character other than white space. Beyond ASCII, white space starts with the four excepted.
-_STARTS_VISIBLE = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
-_WORDS_PER_CALL = 256
+_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
+
+# By first and second byte: whether a piece starts at the first, and whether one starts at the second.
+_CUT_AT_FIRST = np.outer(_SPACE, _VISIBLE).ravel()
+_CUT_AT_SECOND = (np.outer(_SPACE & (_BYTES != 0x20), _VISIBLE) | np.outer(_LETTER, ~_LETTER & (_BYTES < 0x80))).ravel()
+
+# The library is fastest on short texts, a few at a time.
+_FRAGMENTS_PER_TEXT = 32
+_TEXTS_PER_CALL = 32
 
 
-def _ends_pieces_at_spaces(settings: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, in which a space before a visible character starts a new piece."""
+def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     return byte_level and not settings["normalizer"] and all(token["special"] for token in settings["added_tokens"])
 
 
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    places = np.flatnonzero((_CUT_AT_FIRST | _CUT_AT_SECOND)[pairs])
+    found = pairs[places]
+    return np.concatenate([places[_CUT_AT_FIRST[found]], places[_CUT_AT_SECOND[found]] + 1])
+
+
 class TextEncoder:
     """Encodes whole texts. No special tokens are added, and their spellings in a text are ordinary text."""
 
@@ -28,28 +55,41 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ends_pieces_at_spaces(json.loads(definition))
+        self._by_fragment = _is_plain_byte_level(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
         self.highest_id = len(self._token_bytes) - 1
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
-        in_words = isinstance(text, list)
-        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=in_words, add_special_tokens=False)
+        several = isinstance(text, list)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=several, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        spelled = words.cast(pa.large_string())
-        calls = range(0, max(len(words), 1), _WORDS_PER_CALL)
-        ids = np.concatenate([self._ids(spelled[at : at + _WORDS_PER_CALL].to_pylist()) for at in calls])
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
-        return pa.LargeListArray.from_arrays(first_ids, ids)
+    def _encode_new(self, fragments: pa.Array) -> pa.LargeListArray:
+        """A fragment that opens with a space and a visible character may share a text with the one before it."""
+        data, bounds = flat_bytes(fragments)
+        follows = (np.diff(bounds) > 1) & (data[bounds[:-1]] == 0x20) & _VISIBLE[np.roll(data, -1)[bounds[:-1]]]
+        follows[::_FRAGMENTS_PER_TEXT] = False
+        spelled, text_bounds = data.tobytes(), bounds[np.append(~follows, True)].tolist()
+        texts = [spelled[start:end].decode() for start, end in pairwise(text_bounds)]
+        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, calls)])
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.LargeListArray:
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
+        if len(self._known) < REMEMBERED_FRAGMENTS:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text. A byte-level tokenizer is asked once per distinct word, with the same result."""
-        if not self._by_word:
+        """The ids of each text."""
+        if not self._by_fragment:
             return [self._ids(text) for text in texts.to_pylist()]
         data, text_bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        return encode_distinct(data, spaces[_STARTS_VISIBLE[data[spaces + 1]]], text_bounds, self._encode_words)
+        return encode_distinct(data, _certain_cuts(data), text_bounds, self._encode_fragments)

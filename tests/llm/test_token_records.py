@@ -37,10 +37,11 @@ def ids_of(row) -> list[int]:
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_equals_the_library_on_whole_texts(name):
     rng = random.Random(0)
-    parts = [*"ab1   \n\t'.\x1c\x7f\x85\xa0  　é中—あ🚀", "'s", "tion", "<|endoftext|>"]
+    parts = [*"ab1   \n\t\r\v'.\x1c\x7f\x85\xa0  　é中—あ🚀", "'s", "tion", "<|endoftext|>"]
     texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1000))]
     encoder = TextEncoder(tokenizer_file(name).read_text(encoding="utf-8"))
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == library_ids(tokenizer_file(name), texts)
+    for part in (texts[:500], texts, texts):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(part))] == library_ids(tokenizer_file(name), part)
     assert [ids.tolist() for ids in encoder.encode(pa.array(["", ""]))] == [[], []]
 
 
