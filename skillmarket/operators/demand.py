@@ -14,7 +14,7 @@ from skillmarket.operators.job_views import company_skill_sets, distinct_job_ski
 from skillmarket.operators.quantiles import exact_median
 from skillmarket.operators.relational import row_count, top_rows, top_rows_per_group
 from skillmarket.schemas import JOB_KEY
-from skillmarket.sources.scratch import materialize
+from skillmarket.sources.scratch import materialize_measured
 from skillmarket.sources.warehouse import Warehouse
 
 
@@ -73,11 +73,11 @@ def top_skills_of_postings(rows: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("skill_name")
         .agg(F.count("skill_name").alias("mentions"), count_unexploded("position").alias("jobs"))
     )
-    stored = materialize(counts, "skill-counts")
-    mentioned = stored.where(F.col("mentions") > 0)
-    samples = {"jobs_with_skill": mentioned, "total_jobs": stored}
-    totals = {name: sample.agg(total("jobs")).scalar() for name, sample in samples.items()}
-    return top_rows(mentioned.drop("jobs"), n, -F.col("mentions"), "skill_name").withColumns(totals)
+    mentioned = F.col("mentions") > 0
+    samples = {"jobs_with_skill": total(F.when(mentioned, F.col("jobs"))), "total_jobs": total("jobs")}
+    stored, sizes = materialize_measured(counts, "skill-counts", **samples)
+    ranking = top_rows(stored.where(mentioned).drop("jobs"), n, -F.col("mentions"), "skill_name")
+    return ranking.withColumns({name: F.lit(sizes[name]).cast("bigint") for name in samples})
 
 
 def jobs_by_category(jobs: DataFrame) -> DataFrame:

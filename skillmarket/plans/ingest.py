@@ -15,7 +15,7 @@ from skillmarket.reporting import log, log_figures, logged
 from skillmarket.schemas import HIT_ORDER, TABLES
 from skillmarket.session import concurrently
 from skillmarket.sources import csv_files
-from skillmarket.sources.scratch import discard, materialize
+from skillmarket.sources.scratch import materialize, working_tables
 from skillmarket.sources.tables import append_absent, read_written, replace_snapshots, table_path
 
 RAW_CSV = "raw_csv"
@@ -50,7 +50,7 @@ def land_postings(responses: DataFrame, folder: str) -> int:
     whole or not at all, and never changes afterwards, so land it once its fetch has ended.
     """
     path, columns = table_path(folder, "raw_postings"), TABLES["raw_postings"]
-    with logged("land"):
+    with logged("land"), working_tables():
         stored = read_written(responses.sparkSession, path, columns)
         landed, highest = stored.agg(F.collect_set("snapshot_id"), F.max("ingest_seq")).first()
         hits = flatten_postings(valid_pages(responses.where(~F.col("snapshot_id").isin(landed))))
@@ -82,7 +82,7 @@ def run_clean(files: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) ->
     Malformed records go to ``quarantined_records``, and the account of all records to ``cleaning_report``. A rerun
     replaces the clean files and the report of its snapshots.
     """
-    with logged("clean"):
+    with logged("clean"), working_tables():
         order = csv_files.record_order(files)
         firsts = materialize(first_records(csv_files.read_raw_csv(files), order), "first-records")
         clean = extract_skills(flag_salary(fill_company(csv_files.sound_records(firsts))), vocabulary)
@@ -94,7 +94,6 @@ def run_clean(files: DataFrame, folder: str, vocabulary: Vocabulary = SKILLS) ->
             lambda: _set_aside(firsts, f"{folder}/{QUARANTINE}"),
             lambda: replace_snapshots(figures, f"{folder}/{CLEANING_REPORT}"),
         )
-        discard(firsts)
         log_figures("clean", report)
         log.info("clean: wrote %d postings", written)
     return CleanSummary(written, quarantined, report)

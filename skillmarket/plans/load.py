@@ -23,7 +23,7 @@ from skillmarket.reporting import log, logged
 from skillmarket.schemas import POSTING
 from skillmarket.session import concurrently
 from skillmarket.sources.csv_files import read_clean_csv, record_order
-from skillmarket.sources.scratch import discard, materialize, materialize_measured
+from skillmarket.sources.scratch import materialize, materialize_measured, working_tables
 from skillmarket.sources.tables import BUILDS, append_absent, read_table
 from skillmarket.sources.versions import new_version
 from skillmarket.sources.warehouse import create_warehouse, insert, open_warehouse, stored_or_empty
@@ -86,7 +86,6 @@ def insert_absent(rows: DataFrame, folder: str, order: Sequence[str], stop_after
         new_jobs=write("jobs", loading.load_jobs(resolved, read_table(spark, folder, "companies"), hot)),
         new_skills=write("job_skills", loading.load_job_skills(resolved, warehouse.job_skills)),
     )
-    discard(batch)
     log.info("load: %s", summary)
     return summary
 
@@ -107,7 +106,7 @@ def load_postings(
 
     Postings without a title go to ``rejected_postings`` in the same folder.
     """
-    with logged("load"):
+    with logged("load"), working_tables():
         rejected, summary = concurrently(
             clean.sparkSession,
             lambda: write_rejects(clean, f"{folder}/{REJECTED_POSTINGS}", order),
@@ -123,7 +122,7 @@ def load_csv_files(files: DataFrame, folder: str) -> LoadSummary:
     Flawed records go to ``rejected_records``.
     """
     order = [*(["snapshot_id"] if "snapshot_id" in files.columns else []), *record_order(files).names]
-    with logged("load"):
+    with logged("load"), working_tables():
         clean, _ = quarantine(read_clean_csv(files).drop("description"), f"{folder}/{REJECTED_RECORDS}")
         return insert_absent(loading.conform_jobs(clean, order), folder, order)
 

@@ -10,6 +10,7 @@ from skillmarket.plans.load import require_no_violations
 from skillmarket.reporting import logged
 from skillmarket.schemas import PRIMARY_KEYS
 from skillmarket.session import concurrently
+from skillmarket.sources.scratch import working_tables
 from skillmarket.sources.tables import BUILDS, read_written
 from skillmarket.sources.versions import new_version
 from skillmarket.sources.warehouse import Warehouse, copy_warehouse, open_warehouse
@@ -22,7 +23,7 @@ def repair_warehouse(warehouse: Warehouse, folder: str) -> Repair:
     if its keys and references hold and it has one job per title and company. Companies are copied as they are.
     """
     spark = warehouse.spark
-    with logged("repair"), new_version(spark, f"{folder}/{BUILDS}") as build:
+    with logged("repair"), working_tables(), new_version(spark, f"{folder}/{BUILDS}") as build:
         repaired, *changes = plan_repair(warehouse)
         paths = [f"{build}/{name}" for name in Repair._fields[1:]]
         writes = (partial(rows.write.parquet, path) for rows, path in zip(changes, paths))

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,7 @@ from skillmarket.sources.filesystem import make_temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_working: ContextVar[list[DataFrame]] = ContextVar("working tables")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -54,6 +57,7 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[stored] = remove
+    _working.get([]).append(stored)
     return stored
 
 
@@ -67,4 +71,23 @@ def materialize_measured(rows: DataFrame, label: str, /, **figures: Column) -> t
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
-        _removers.pop(table)()
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard at the end of a block all that it materialized, but for the tables passed to the function it gets."""
+    tables, outer = [], _working.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        outer.append(table)
+        return table
+
+    token = _working.set(tables)
+    try:
+        yield keep
+    finally:
+        _working.reset(token)
+        discard(*tables)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators import relational
 from skillmarket.operators.quantiles import exact_median
+from skillmarket.session import concurrently
 from skillmarket.sources import scratch
-from skillmarket.sources.filesystem import make_temporary_folder
+from skillmarket.sources.filesystem import exists, make_temporary_folder
 from skillmarket.sources.tables import append
 from tests.support import assert_rows, failing_once, plan_of, rows_of
 
@@ -106,3 +107,15 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path: Path):
 def test_rows_are_numbered_across_ranges(spark):
     ranked = relational.numbered(spark.range(5000, numPartitions=3), "place", F.desc("id"))
     assert sorted(map(tuple, ranked.collect())) == [(number, 5000 - number) for number in range(5000)]
+
+
+def test_a_block_removes_its_working_tables_but_not_its_result(spark):
+    def is_stored(table) -> bool:
+        return exists(spark, table.inputFiles()[0])
+
+    with scratch.working_tables():
+        with scratch.working_tables() as keep:
+            (step,) = concurrently(spark, lambda: scratch.materialize(spark.range(3), "step"))
+            result = keep(scratch.materialize(step, "result"))
+        assert (is_stored(step), is_stored(result)) == (False, True)
+    assert not is_stored(result)
