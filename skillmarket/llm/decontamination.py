@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.llm.batches import whole_text
-from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts
+from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts, sized_for_join
 from skillmarket.llm.text import ascii_lower, merged_spans
 from skillmarket.operators.relational import broadcast_if_small
 from skillmarket.sources.scratch import discard, materialize
@@ -80,7 +80,7 @@ def _seeds(docs: DataFrame, items: DataFrame, spans: list[int], k: int) -> DataF
     per_span = (_fingerprints(items.where(F.col("span") == span), [span], k, "span") for span in spans)
     wanted = materialize(reduce(DataFrame.union, per_span).select("fingerprint", "span").distinct(), "item-prints")
     words = keyed_texts(docs).select(*TEXT_KEY, _words("text")).withColumn("n_words", F.size("words").cast("bigint"))
-    picks = _fingerprints(words, spans, k, *TEXT_KEY, "n_words").join(broadcast_if_small(wanted), "fingerprint", "left")
+    picks = _fingerprints(words, spans, k, *TEXT_KEY, "n_words").join(sized_for_join(wanted), "fingerprint", "left")
     is_seed = F.col("span").isNotNull()
     seeds = F.collect_set(F.when(is_seed, F.struct("position", "span"))).alias("seeds")
     return picks.where(is_seed | (F.coalesce("pick", F.lit(0)) == 0)).groupBy(*TEXT_KEY, "n_words").agg(seeds)

@@ -4,6 +4,7 @@ The network reads a text as consecutive windows of ``WINDOW`` bytes, so that tho
 however long or short the texts are. Prediction is one pass over the documents without a shuffle.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -64,19 +65,21 @@ def fit_language_model(
     per_language: int = 1000,
     max_texts: int = 20_000,
     excerpt_chars: int = 1024,
-    units: int = 8,
-    steps: int = 240,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of a bounded sample, with every language weighing the same.
 
     The sample is at most ``per_language`` texts of each language and ``max_texts`` in all, and ``excerpt_chars``
     characters from anywhere in each. Rows without a language or without a letter teach nothing. If there are no
-    others, the model knows no language.
+    others, the model knows no language. The ``units`` of each direction, which the cost of prediction follows, and the
+    ``steps`` of training grow with the number of languages unless they are given.
     """
     sample = _sample(labelled, per_language, max_texts, excerpt_chars)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
+    units = units or 4 * math.ceil(math.sqrt(max(len(languages), 4)))
     model = LanguageModel(languages.tolist(), gru.initial_weights(units, len(languages), random))
     if len(languages) < 2:
         return model
@@ -89,7 +92,7 @@ def fit_language_model(
         classes = random.integers(len(languages), size=_TRAINING_BATCH)
         return windows[:, random.integers(first_window[classes], first_window[classes + 1])], classes
 
-    gru.train(model.weights, next_batch, steps, _LEARNING_RATE)
+    gru.train(model.weights, next_batch, steps or 60 * max(len(languages), 4), _LEARNING_RATE)
     return model
 
 

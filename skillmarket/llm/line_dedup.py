@@ -11,7 +11,7 @@ from skillmarket.llm.batches import whole_text
 from skillmarket.llm.bloom import suspected_repeats
 from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts, with_group_figures
 from skillmarket.llm.text import ASCII_SPACE, ascii_lower
-from skillmarket.sources.scratch import discard, materialize
+from skillmarket.sources.scratch import materialize, working_tables
 
 
 def _line_digests(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -23,15 +23,14 @@ def _line_digests(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int = 10, bits_per_line: int = 16) -> DataFrame:
     """A stored table of ``TEXT_KEY`` and ``dropped_lines``, numbered from 0, for each text that loses a line."""
-    lines = materialize(_line_digests(docs, min_chars), "lines")
-    suspects = materialize(suspected_repeats(lines, F.xxhash64("digest"), bits_per_line), "suspects")
-    confirmed = with_group_figures(
-        suspects, ["digest"], F.col("keeper") < F.col("last"), keeper=F.min("doc_id"), last=F.max("doc_id")
-    )
-    later = confirmed.where(F.col("doc_id") > F.col("keeper")).groupBy(*TEXT_KEY)
-    dropped = materialize(later.agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines")), "dropped-lines")
-    discard(lines, suspects)
-    return dropped
+    with working_tables() as keep:
+        lines = materialize(_line_digests(docs, min_chars), "lines")
+        suspects = materialize(suspected_repeats(lines, F.xxhash64("digest"), bits_per_line), "suspects")
+        confirmed = with_group_figures(
+            suspects, ["digest"], F.col("keeper") < F.col("last"), keeper=F.min("doc_id"), last=F.max("doc_id")
+        )
+        later = confirmed.where(F.col("doc_id") > F.col("keeper")).groupBy(*TEXT_KEY)
+        return keep(materialize(later.agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines")), "dropped"))
 
 
 def _without_lines(lines: Column, dropped: Column) -> Column:

@@ -18,7 +18,7 @@ from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts, sized_for_join,
 from skillmarket.llm.links import complete_groups, confirm, connect, in_mixed_groups, with_component
 from skillmarket.llm.minmax_hash import MinMaxHasher
 from skillmarket.schemas import BIGINT, record
-from skillmarket.sources.scratch import discard, materialize
+from skillmarket.sources.scratch import materialize, working_tables
 
 _SKETCH = record(n_shingles=BIGINT, set_hash=BIGINT, set_hash_tail=BIGINT, buckets=ArrayType(BIGINT))
 _SET = record(shingles=ArrayType(BIGINT))
@@ -51,38 +51,42 @@ def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.union(copies.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
+def _with_lowest_id(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that share ``keys`` with another, each with the lowest id among them as its ``partner``."""
+    return with_group_figures(rows, keys, F.col("group_rows") > 1, partner=F.min("doc_id"))
+
+
+def _shingle_sets(docs: DataFrame, sketches: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """The full sets of the documents that ``sketches`` names. They are as large as texts, so only these are stored."""
+    texts = _one_row_each(docs.select("doc_id", "text"), materialize(sketches.select(*TEXT_KEY, "n_rows"), "chosen"))
+    shingle_set = text_by_text(lambda text: (hasher.shingle_set(text),), _SET)
+    return materialize(with_fields(texts, shingle_set("text"), _SET).drop("text"), "shingle-sets")
+
+
 def _groups(docs: DataFrame, sketches: DataFrame, hasher: MinMaxHasher, percent: int) -> DataFrame:
     """The ``component_id`` of each ``doc_id`` that is connected with a lower one."""
-    filled = sketches.where(F.col("n_shingles") > 0)
-    several = F.col("group_rows") > 1
-    equal = with_group_figures(filled, ["set_hash", "set_hash_tail"], several, partner=F.min("doc_id"))
+    equal = _with_lowest_id(sketches.where(F.col("n_shingles") > 0), "set_hash", "set_hash_tail")
     copies = materialize(equal.where(F.col("doc_id") > F.col("partner")).select("doc_id", "partner"), "copies")
 
-    representatives = filled.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    representatives = sketches.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
     banded = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
-    members = materialize(with_group_figures(banded, ["bucket"], several, partner=F.min("doc_id")), "members")
+    members = materialize(_with_lowest_id(banded, "bucket"), "members")
     candidates = materialize(members.groupBy("doc_id").agg(F.min("partner").alias("partner")), "candidates")
-
-    chosen = materialize(sketches.join(candidates, "doc_id", "left_semi").select(*TEXT_KEY, "n_rows"), "chosen")
-    shingle_set = text_by_text(lambda text: (hasher.shingle_set(text),), _SET)
-    texts = _one_row_each(docs.select("doc_id", "text"), chosen)
-    sets = materialize(with_fields(texts, shingle_set("text"), _SET).drop("text"), "shingle-sets")
+    sets = _shingle_sets(docs, sketches.join(candidates, "doc_id", "left_semi"), hasher)
     groups = connect(copies.union(confirm(candidates.where(F.col("doc_id") > F.col("partner")), sets, percent)))
 
     mixed = in_mixed_groups(with_component(members, groups), "bucket")
     unsettled = materialize(mixed.select("doc_id").distinct(), "unsettled")
-    if not unsettled.isEmpty():
-        groups = complete_groups(groups, sets.join(sized_for_join(unsettled), "doc_id", "left_semi"), percent)
-    discard(copies, members, candidates, chosen, sets, unsettled)
-    return groups
+    if unsettled.isEmpty():
+        return groups
+    return complete_groups(groups, sets.join(sized_for_join(unsettled), "doc_id", "left_semi"), percent)
 
 
 def _components(docs: DataFrame, hasher: MinMaxHasher, percent: int) -> DataFrame:
-    sketches = materialize(_sketches(docs, hasher), "sketches")
-    labelled = with_component(sketches, _groups(docs, sketches, hasher, percent))
-    components = materialize(labelled.select(*TEXT_KEY, "n_rows", "n_shingles", "component_id"), "components")
-    discard(sketches)
-    return components
+    with working_tables() as keep:
+        sketches = materialize(_sketches(docs, hasher), "sketches")
+        labelled = with_component(sketches, _groups(docs, sketches, hasher, percent))
+        return keep(materialize(labelled.select(*TEXT_KEY, "n_rows", "n_shingles", "component_id"), "components"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHasher | None = None) -> DataFrame:
