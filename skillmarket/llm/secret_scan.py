@@ -72,8 +72,12 @@ SCOPE_BREAK = r"\n[\x20\t\r]*\n"
 _MATCHES = "array<struct<rule: int, number: int, gap: int, length: int, checked: boolean>>"
 
 
-def _matches(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Each match as the number of its ``rule``, its length, the ``gap`` since the match before and its check."""
+def _matches(docs: DataFrame, part_rules: tuple[Rule, ...], scope_break: str) -> DataFrame:
+    """Each match as the number of its ``rule``, its length, the ``gap`` since the match before and its check.
+
+    Scope breaks count as one more rule, in the texts that have any other match.
+    """
+    rules = [*part_rules, Rule("scope", None, scope_break)]
     found = [F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias(f"found_{i}") for i, rule in enumerate(rules)]
 
     def described(i: int, rule: Rule) -> Column:
@@ -86,12 +90,13 @@ def _matches(docs: DataFrame, rules: list[Rule]) -> DataFrame:
         return F.when(F.size(f"found_{i}") > 0, matches.cast(_MATCHES)).otherwise(F.array())
 
     every = F.concat(*[described(i, rule) for i, rule in enumerate(rules)])
-    return keyed_texts(docs).select("*", *found).select(*TEXT_KEY, F.inline(every))
+    has_part = sum((F.size(f"found_{i}") for i in range(len(part_rules))), F.lit(0)) > 0
+    return keyed_texts(docs).select("*", *found).select(*TEXT_KEY, F.inline(F.when(has_part, every)))
 
 
 def _parts(docs: DataFrame, rules: tuple[Rule, ...], scope_break: str) -> DataFrame:
     """The ``rule``, ``start``, ``end`` and ``scope`` of every part, but for weak ones within a strong one."""
-    matches = _matches(docs, [*rules, Rule("scope", None, scope_break)])
+    matches = _matches(docs, rules, scope_break)
     # Every later step works within one text, so this is the only shuffle. It also merges repeated rows.
     distinct = matches.repartition(*TEXT_KEY).distinct()
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy(*TEXT_KEY, "rule").orderBy("number"))
