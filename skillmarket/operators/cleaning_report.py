@@ -21,7 +21,9 @@ def first_records(records: DataFrame, order: StructType) -> DataFrame:
     identity = F.concat_ws("/", *order.names, "record")
     apart = records.withColumn("flawed_at", F.when(F.isnotnull("reject_reason"), identity))
     counts = {"copies": F.count("*")} | {count: F.count_if(F.isnull(name)) for count, name in MISSING.items()}
-    return keep_first(apart, ["snapshot_id", *LISTING_KEY, "flawed_at"], order.names, **counts).drop("flawed_at")
+    # Led by the snapshot, the position is not null even for a damaged record that has lost its order.
+    keys, position = ["snapshot_id", *LISTING_KEY, "flawed_at"], ["snapshot_id", *order.names]
+    return keep_first(apart, keys, position, **counts).drop("flawed_at")
 
 
 def cleaning_report(firsts: DataFrame, snapshots: DataFrame) -> DataFrame:

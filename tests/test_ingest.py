@@ -116,6 +116,14 @@ def test_files_of_one_name_keep_their_own_rejects(spark, tmp_path, folder):
     assert_rows(spark.read.parquet(f"{folder}/{QUARANTINE}").select("file"), list(zip(names)))
 
 
+def test_a_damaged_record_of_an_export_is_quarantined(spark, tmp_path, folder):
+    (tmp_path / "in/snapshot_id=1").mkdir(parents=True)
+    (tmp_path / "in/snapshot_id=1/part.csv").write_text(f"{HEADER},ingest_seq\nA,,,2.5E7,,,,,,1\ncut,off\nB,,,,,,,,,\n")
+    assert run_clean(csv_files.scan_csv_files(spark, str(tmp_path / "in")), folder)[:2] == (1, 2)
+    clean = csv_files.read_clean_export(spark, f"{folder}/{CLEAN_CSV}", INGEST_ORDER)
+    assert_rows(clean.select("title", "salary_min", "has_salary_data"), [("A", 2.5e7, True)])
+
+
 def test_cleaning_job(spark, folder, run_log):
     earlier = f"{HEADER}\nAnalyst,NA,Köln,ab 50k,,,,,SQL und Python\ntoo,few\nDev,Acme,,52000.0,,,,,\n"
     later = f"{HEADER}\nAnalyst,,Köln,1,,,,,Docker\n"
