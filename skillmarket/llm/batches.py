@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Unless the session says otherwise, texts reach Python in batches of this size rather than Spark's 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -38,8 +41,14 @@ def text_function(work: Callable[..., Sequence], result: StructType) -> Callable
         return pa.StructArray.from_arrays(columns, fields=fields)
 
     def over_batch(*inputs: pa.Array) -> pa.Array:
-        return pa.concat_arrays([over_slice([column[rows] for column in inputs]) for rows in slices(inputs[0])])
-
+        results = pa.concat_arrays([over_slice([column[rows] for column in inputs]) for rows in slices(inputs[0])])
+        # A worker outlives its task. Without this it would hold its peak memory while later stages need it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return results
+
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     # The work is deterministic. The mark only keeps the optimizer from repeating it for each use of a field.
     function = F.arrow_udf(over_batch, result).asNondeterministic()
     return lambda text, *others: function(whole_text(text), *others)
