@@ -9,8 +9,9 @@ ASCII_SPACE = " \t\n\v\f\r"
 
 
 def ascii_lower(text: Column | str) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """``text`` with A-Z in lower case and every other character as it is. ``lower`` is much faster where it fits."""
+    all_ascii = F.octet_length(text) == F.length(text)
+    return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def merged_spans(starts: Column, ends: Column) -> Column:
