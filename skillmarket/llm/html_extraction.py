@@ -7,7 +7,7 @@ article's own. One linear scan finds the run of tokens with the highest sum.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat, starmap
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skillmarket.llm.batches import slices, text_by_text, whole_text, with_fields
-from skillmarket.llm.html_tokens import ARTICLE, INLINE, MAIN, NO_MARK, Token, page_tokens
+from skillmarket.llm.html_layout import INSIDE, OUTSIDE, UNMARKED, read_page
+from skillmarket.llm.html_tokens import INLINE, Token
 from skillmarket.schemas import BIGINT, BOOLEAN, STRING, record
 
 TAG_COST = 3.25
@@ -29,17 +30,11 @@ _PROSE_BLOCKS = frozenset(
 )
 # An estimate starts from a prior that weighs as much as so many labelled tokens.
 _PRIOR_TOKENS = 20
-# An element can be the article's container if it holds this share of the words outside links and furniture.
-_CONTAINER_SHARE = 0.25
 _COUNTS = record(is_word=BOOLEAN, element=STRING, zone=STRING, furniture=BOOLEAN, content=BIGINT, total=BIGINT)
 
 
 class Feature(NamedTuple):
-    """The description of a token, of which there are a few hundred.
-
-    ``zone`` is ``outside`` the element that seems to contain the article, ``inside`` one that the page marks as
-    such, or else ``unmarked``.
-    """
+    """The description of a token, of which there are a few hundred."""
 
     is_word: bool
     element: str
@@ -48,9 +43,9 @@ class Feature(NamedTuple):
 
     def prior(self) -> float:
         """The probability of belonging to the article before any page is seen."""
-        if self.zone == "inside":
+        if self.zone == INSIDE:
             return 0.99
-        if self.zone == "outside":
+        if self.zone == OUTSIDE:
             return 0.01
         return 0.3 if self.furniture or self.element == "a" or (self.element == "layout" and not self.is_word) else 0.9
 
@@ -62,47 +57,6 @@ def _features(tokens: list[Token], zones: Iterable[str]) -> Iterator[Feature]:
         yield Feature(not token.tag, element, zone, token.context.furniture)
 
 
-def _around_headline(tokens: list[Token], words: list[int]) -> range:
-    """The tokens of the closest element around the best-marked ``<h1>`` that is an article or holds enough words."""
-    headlines = (at for at, token in enumerate(tokens) if token.tag == "h1" and not token.context.furniture)
-    start = end = max(headlines, key=lambda at: tokens[at].context.mark, default=None)
-    held, enough = 0, _CONTAINER_SHARE * sum(words)
-    for depth in range(0 if start is None else tokens[start].depth, 0, -1):
-        while tokens[start - 1].depth >= depth:
-            start -= 1
-            held += words[start]
-        while end < len(tokens) and tokens[end].depth >= depth:
-            held += words[end] * (tokens[end].context.block != "h1")
-            end += 1
-        if held > enough or tokens[start - 1].tag == "article":
-            return range(start, end)
-    return range(len(tokens))
-
-
-def _zones(tokens: list[Token], sizes: list[int]) -> list[str]:
-    words = [0 if token.tag or token.context.link else size for token, size in zip(tokens, sizes)]
-    container, by_mark = _around_headline(tokens, words), [0] * (ARTICLE + 1)
-    for at in container:
-        by_mark[tokens[at].context.mark] += words[at]
-    mark = next((kind for kind in (ARTICLE, MAIN) if sum(by_mark[kind:]) > _CONTAINER_SHARE * sum(by_mark)), NO_MARK)
-
-    def zone(at: int, token: Token) -> str:
-        if at not in container or (token.context.mark < mark and token.context.block != "h1"):
-            return "outside"
-        return "unmarked" if mark == NO_MARK else "inside"
-
-    return list(starmap(zone, enumerate(tokens)))
-
-
-def _read_page(html: str) -> tuple[list[Token], list[int], list[str]]:
-    """The tokens, how many words or tags each counts for, and their zones. A stretch of furniture is one tag."""
-    tokens, sizes, in_furniture = page_tokens(html), [], False
-    for token in tokens:
-        hidden, in_furniture = in_furniture and token.context.furniture, token.context.furniture
-        sizes.append(0 if hidden else 1 if token.tag else len(token.text.split()))
-    return tokens, sizes, _zones(tokens, sizes)
-
-
 def best_run(scores: Iterable[float]) -> slice:
     """The earliest and shortest run with the highest sum, which is empty if no score is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -134,8 +88,8 @@ def fit_content_model(labelled: DataFrame) -> dict[tuple, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, total = Counter(), Counter()
         for page in (page for b in batches for rows in slices(b["html"]) for page in b[rows].to_pylist()):
-            tokens, sizes, zones = _read_page(page["html"])
-            for view in (zones, repeat("unmarked")):
+            tokens, sizes, zones = read_page(page["html"])
+            for view in (zones, repeat(UNMARKED)):
                 for token, size, feature in zip(tokens, sizes, _features(tokens, view)):
                     total[feature] += size
                     content[feature] += size * (page["start"] <= token.offset < page["end"])
@@ -150,7 +104,7 @@ def fit_content_model(labelled: DataFrame) -> dict[tuple, float]:
 
 
 def _main_text(html: str, model: dict[tuple, float]) -> tuple[str]:
-    tokens, sizes, zones = _read_page(html)
+    tokens, sizes, zones = read_page(html)
 
     def score(feature: Feature, size: int) -> float:
         probability = model.get(feature) or feature.prior()

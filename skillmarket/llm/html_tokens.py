@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -87,7 +88,7 @@ class _OpenElements:
             self._counts[name] -= 1
         return context
 
-    def open(self, tag: str, attributes: str) -> Context:
+    def open(self, tag: str, attributes: str, is_wrapper: bool) -> Context:
         if tag in _VOID:
             return self.context
         if tag not in INLINE and self.context.block == "p":
@@ -102,7 +103,7 @@ class _OpenElements:
         context = Context(
             outer.block if tag in INLINE else tag,
             outer.link or tag == "a",
-            furniture or tag in _FURNITURE_TAGS or (outer.furniture and tag != "main"),
+            ((furniture or tag in _FURNITURE_TAGS) and not is_wrapper) or (outer.furniture and tag != "main"),
             max(outer.mark, ARTICLE if tag == "article" else MAIN if main or tag == "main" else NO_MARK),
         )
         self._stack.append((tag, context))
@@ -110,8 +111,11 @@ class _OpenElements:
         return context
 
 
-def page_tokens(html: str) -> list[Token]:
-    """The tags and texts of a page in order, without comments, scripts, styles and other text that is not shown."""
+def page_tokens(html: str, wrappers: Container[int] = ()) -> list[Token]:
+    """The tags and texts of a page in order, without comments, scripts, styles and other text that is not shown.
+
+    The elements that start at the offsets ``wrappers`` are no furniture, whatever they declare.
+    """
     tokens, elements, position = [], _OpenElements(), 0
 
     def add_text(end: int) -> None:
@@ -123,7 +127,7 @@ def page_tokens(html: str) -> list[Token]:
         _, closing, name, attributes = markup.groups()
         if name:
             tag, depth = name.lower(), elements.depth
-            context = elements.close(tag) if closing else elements.open(tag, attributes)
+            context = elements.close(tag) if closing else elements.open(tag, attributes, markup.start() in wrappers)
             tokens.append(Token(markup.start(), min(depth, elements.depth), tag, "", context))
         position = markup.end()
     add_text(len(html))

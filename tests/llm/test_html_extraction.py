@@ -30,6 +30,9 @@ LAYOUTS = {
     "outweighed": f"<article>{BODY.format('')}</article>{f'<article><p>{CHATTER}</p></article>' * 40}",
     "sections": f"<div><div><h1>A title</h1><p>{FIRST}</p><div><p>{SECOND}</p></div></div><p>{CHATTER}</p></div>",
     "body apart": f"<div class=post><h1>A title</h1><div class=content><p>{FIRST}<p>{SECOND}</div></div><p>{CHATTER}",
+    "in parts": f"<article><div><h1>A title</h1><p>{FIRST}</div><div><p>{SECOND}</div></article><p>{CHATTER}",
+    "in sections": f"<div><section><h1>A title</h1><p>{FIRST}</section><section><p>{SECOND}</section></div>{LINKS}",
+    "wrapped": f"<form><div class=sidebar-right><nav>{LINKS}</nav>{BODY.format(INSETS)}<footer>{CHATTER}</form>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY.format('')}<td>{LINKS}</table>",
     "unseen": f"<title>T</title><script>a = '<p>{CHATTER}'</script>{BODY.format('<!-- <p>x --><style>p{}</style>')}",
     "headline": f"<article><header><h1>A title</h1><p>By somebody</p></header><p>{FIRST}<br>{SECOND}</article>",
