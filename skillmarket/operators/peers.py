@@ -7,10 +7,10 @@ Two sets meet at their intersection. Every set therefore lists its subsets that
 and each subset keeps only its few best holders, which makes a pass linear in the number of sets. The depth
 grows for the sets whose peers are not yet provably the best.
 
-Sets without close neighbours take two more steps. The few smallest holders of each of their skills and pairs of
-skills settle every peer that shares two skills or fewer, and set a bar, again at linear cost. A peer that shares more
-is then met at the two rarest skills it has in common with the set, and only if enough skills follow on both sides to
-reach the bar. That join has no linear bound, but touches a small share of all pairs.
+Sets without close neighbours take two more steps. The few smallest holders of some pairs of their skills set a bar,
+again at linear cost. A peer that shares two skills or fewer can only be such a smallest holder. One that shares more
+is met at the two rarest skills it has in common with the set, and only if enough skills follow on both sides to reach
+the bar. That join has no linear bound, but touches a small and falling share of all pairs.
 """
 
 from functools import reduce
@@ -28,6 +28,9 @@ from skillmarket.sources.warehouse import Warehouse
 SUBSET_COST = 30
 PASS_COST = 10_000_000
 
+# The bar is set with the pairs of skills that lie at most this far apart in a set, rarest first.
+BAR_DISTANCE = 2
+
 # The holders of a pair of skills are dealt into blocks of about this size, which different tasks take.
 HOLDERS_PER_BLOCK = 1000
 
@@ -131,21 +134,23 @@ def _distant_peers(open_sets: DataFrame, leaders: DataFrame, wanted: int) -> Dat
     def probes(bars: DataFrame) -> DataFrame:
         return _skill_pairs(ordered.where(F.col("place") == 1).join(bars.select("set_id", "bar"), "set_id"))
 
-    smallest = top_rows_per_group(holders, ["pair"], wanted, "peer_size", "peer_name").drop("place")
-    near = materialize(_best(_overlaps(probes(open_sets).join(smallest.hint("merge"), "pair")), wanted), "near-peers")
-    further = _overlaps(_meet_at_rare_pairs(probes(near), holders))
-    known = near.select("set_id", "size", F.inline("best"))
-    return _best(further.union(known.select(*further.columns)).distinct(), wanted)
+    smallest = materialize(top_rows_per_group(holders, ["pair"], wanted, "peer_size", "peer_name"), "smallest-holders")
+    first_matches = probes(open_sets).where(F.col("distance") <= BAR_DISTANCE).join(smallest, "pair")
+    reached = _best(_overlaps(first_matches), wanted).select("set_id", "bar").union(open_sets.select("set_id", "bar"))
+    raised = probes(materialize(reached.groupBy("set_id").agg(F.max("bar").alias("bar")), "bars"))
+    slight = raised.where(F.when(F.col("rest") < 0, 1).otherwise(2) / F.col("size") >= F.col("bar"))
+    found = _overlaps(_meet_at_rare_pairs(raised, holders)).union(_overlaps(slight.join(smallest, "pair")))
+    return _best(found.distinct(), wanted)
 
 
 def _skill_pairs(sets: DataFrame) -> DataFrame:
-    """Each set once per ``pair`` of its skills, with the ``rest`` that follow both, and once per single skill."""
+    """Each set once per ``pair`` of its skills, with the ``rest`` that follow both; and per single skill, with -1."""
     return (
         sets.repartition(shuffle_partitions(sets), "set_id")
         .withColumn("first", F.expr("explode(sequence(0, size - 1))"))
         .withColumn("second", F.expr("explode(sequence(first + 1, size))"))
         .withColumn("pair", F.expr("codes[first] ^ coalesce(get(codes, second), 0)"))
-        .withColumn("rest", F.expr("size - 1 - second"))
+        .withColumns({"rest": F.expr("size - 1 - second"), "distance": F.expr("second - first")})
         .drop("first", "second", "place")
     )
 
@@ -176,7 +181,7 @@ def _overlaps(matches: DataFrame) -> DataFrame:
 def _best(candidates: DataFrame, wanted: int) -> DataFrame:
     """Each set's ``best`` candidates, and as its ``bar`` the last one's similarity; 0 if there are too few."""
     scored = candidates.withColumn("similarity", _similarity(F.col("shared_skills")))
-    entry = F.struct("place", "peer_name", "peer_size", "shared_skills", "similarity")
+    entry = F.struct("place", "peer_name", "shared_skills", "similarity")
     return (
         top_rows_per_group(scored, ["set_id"], wanted, F.desc("similarity"), "peer_name")
         .groupBy("set_id", "size")

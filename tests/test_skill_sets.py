@@ -43,7 +43,7 @@ def test_peers_of_varied_companies_take_far_fewer_comparisons_than_all_pairs(spa
 
     monkeypatch.setattr(peers, "_overlaps", counted)
     found = peers.company_peers(warehouse_of(spark, market)).collect()
-    assert len(found) == 5 * len(market) and sum(matches) < 0.2 * len(market) ** 2
+    assert len(found) == 5 * len(market) and sum(matches) < 0.1 * len(market) ** 2
     for name in rng.sample(list(market), 100):
         ranked = sorted((-len(market[name] & held) / len(market[name] | held), peer) for peer, held in market.items())
         best = [peer for _, peer in ranked if peer != name][:5]
