@@ -39,6 +39,8 @@ _EXPORT_DIALECT = {**_DIALECT, "header": "true", "lineSep": "\n", "encoding": "U
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_LINES = record(value=STRING)
+
 # The header of each kind of export, with its posting fields and its order columns.
 _EXPORTS = {",".join(kind.names + order.names): (kind, order) for kind in (POSTING, CLEAN_POSTING) for order in ORDERS}
 
@@ -51,26 +53,34 @@ def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     subfolder such as ``snapshot_id=3``, or else 0.
     """
     root = unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/")
-    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    file = F.substr(path, F.lit(len(root) + 2)).alias("file")
-    lines = record(value=STRING)
-
-    first_line = spark.read.schema(lines).text(folder).first()
+    file = F.substr(_file_path(), F.lit(len(root) + 2)).alias("file")
+    first_line = spark.read.schema(_LINES).text(folder).first()
     if first_line and first_line.value in _EXPORTS:
-        kind, order = _EXPORTS[first_line.value]
-        reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
-        rows = reader.schema(record(_as_text(kind), order, malformed=STRING, snapshot_id=BIGINT)).csv(folder)
-        unordered = F.when(F.isnull(order.names[-1]), F.to_csv(F.struct(*kind.names), _DIALECT))
-        fields = F.struct(*kind.names, F.coalesce("malformed", unordered).alias("malformed"))
-        return rows.select("snapshot_id", file, *order.names, fields.alias("fields"))
-
-    files = spark.read.schema(lines).text(folder, wholetext=True)
-    names = [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in files.inputFiles()]
-    names.sort(key=lambda name: (list(map(int, re.findall("[0-9]+", name))), name))
-    places = small_table(spark, list(enumerate(names, 1)), record(file_id=BIGINT, file=STRING))
+        return _scan_export(spark, folder, file, *_EXPORTS[first_line.value])
+    return _scan_delivery(spark, folder, file)
+
+
+def _file_path() -> Column:
+    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _scan_export(spark: SparkSession, folder: str, file: Column, kind: StructType, order: StructType) -> DataFrame:
+    reader = spark.read.options(**_EXPORT_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
+    rows = reader.schema(record(_as_text(kind), order, malformed=STRING, snapshot_id=BIGINT)).csv(folder)
+    unordered = F.when(F.isnull(order.names[-1]), F.to_csv(F.struct(*kind.names), _DIALECT))
+    fields = F.struct(*kind.names, F.coalesce("malformed", unordered).alias("malformed"))
+    return rows.select("snapshot_id", file, *order.names, fields.alias("fields")).fillna({"snapshot_id": 0})
+
+
+def _scan_delivery(spark: SparkSession, folder: str, file: Column) -> DataFrame:
+    files = spark.read.schema(_LINES).text(folder, wholetext=True)
+    paths = [unquote(urlsplit(uri).path) for uri in files.inputFiles()]
+    paths.sort(key=lambda path: (list(map(int, re.findall("[0-9]+", path))), path))
+    places = broadcast_if_small(small_table(spark, list(enumerate(paths, 1)), record(file_id=BIGINT, path=STRING)))
     snapshot = (F.col("snapshot_id") if "snapshot_id" in files.columns else F.lit(0)).cast(BIGINT).alias("snapshot_id")
-    named = files.select(snapshot, file, F.col("value").alias("csv_text"))
-    return named.join(broadcast_if_small(places), "file").select("file_id", *named.columns)
+    named = files.select(_file_path().alias("path"), snapshot, file, F.col("value").alias("csv_text"))
+    return named.join(places, "path", "left").select("file_id", "snapshot_id", "file", "csv_text")
 
 
 def record_order(files: DataFrame) -> StructType:
