@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
-# Unless the session says otherwise, texts reach Python in batches of this size rather than Spark's 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+# Unless the session says otherwise, texts reach Python in batches of this size rather than Spark's 64 MB. Both
+# the worker and the JVM's buffers outside the heap grow to several times a batch.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "768k"
 
 
 def whole_text(text: Column | str = "text") -> Column:

@@ -67,6 +67,18 @@ def unframe(framed: bytes) -> bytes:
     return payload
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_ENCODE_BYTES``, whatever size they come in."""
+    waiting = []
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        waiting.append(part)
+        if sum(held.nbytes for held in waiting) >= _ENCODE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def write_token_records(
     docs: DataFrame, path: str, tokenizer_file: str | Path, end_id: int = 0, shards: int | None = None
 ) -> None:
@@ -95,7 +107,7 @@ def write_token_records(
         filesystem, folder = FileSystem.from_uri(uri)
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(f"{folder}/{name}", buffer_size=2**20) as shard:
-            for part in (b[rows] for b in chain([first], batches) for rows in slices(b["text"], _ENCODE_BYTES)):
+            for part in _regrouped(chain([first], batches)):
                 entries = []
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                     entries.append((doc_id, name, shard.tell(), id_bytes, len(ids) + 1, start))
