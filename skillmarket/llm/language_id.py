@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType
 
 from skillmarket.llm import gru
 from skillmarket.llm.batches import offsets_of, text_by_text, text_function, whole_text, with_fields
-from skillmarket.operators.relational import top_rows_per_group
 from skillmarket.schemas import DOUBLE, INT, STRING, record
 
 UNDETERMINED = "und"
@@ -51,13 +50,17 @@ def _blocks(windows: np.ndarray) -> list[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int, max_texts: int, excerpt_chars: int) -> pa.Table:
-    """Excerpts of labelled texts. Hashes choose the texts and the place of each excerpt, so reruns agree."""
+    """Excerpts of labelled texts. Hashes choose the texts and the place of each excerpt, so reruns agree.
+
+    A language's texts compete for ``per_language`` slots, which spreads even the commonest one over all tasks.
+    """
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     drawn = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     excerpts = drawn.withColumn("text", F.substring("text", start.cast("int"), excerpt_chars))
-    chosen = top_rows_per_group(excerpts, ["lang"], per_language, "draw")
-    return chosen.orderBy("place", "lang").limit(max_texts).select("lang", "text").toArrow()
+    slots = excerpts.groupBy("lang", F.pmod(F.hash("draw"), F.lit(per_language)).alias("slot"))
+    chosen = slots.agg(F.min_by("text", "draw").alias("text"))
+    return chosen.orderBy("slot", "lang").limit(max_texts).select("lang", "text").toArrow()
 
 
 def fit_language_model(
