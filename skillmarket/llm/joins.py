@@ -51,10 +51,12 @@ def sized_for_join(stored: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """``docs`` with the columns of ``findings``, a stored table with one row per ``TEXT_KEY`` at most.
 
-    They replace columns of the same names. Rows with a null id find their findings like any other.
+    They replace columns of the same names. Rows with a null id find their findings like any other. Texts are hashed
+    before the join, so they enter its shuffle only if they are read after it.
     """
     values = [name for name in findings.columns if name not in TEXT_KEY]
-    found_id, found_hash = (f"{name}_{uuid.uuid4().int}" for name in TEXT_KEY)
+    found_id, found_hash, own_hash = (f"{name}_{uuid.uuid4().int}" for name in (*TEXT_KEY, "own_hash"))
     found = sized_for_join(findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash}))
-    same_text = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.xxhash64("text") == F.col(found_hash))
-    return docs.drop(*values).join(found, same_text, how).drop(found_id, found_hash)
+    same_text = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
+    hashed = docs.withColumn(own_hash, F.xxhash64("text")).drop(*values)
+    return hashed.join(found, same_text, how).drop(found_id, found_hash, own_hash)
