@@ -28,7 +28,8 @@ _BITS_SET = 4
 _WORD = np.dtype([("slot", "<u2"), ("once", "<i8"), ("twice", "<i8")])
 
 
-def _bit_mask(hashed: Column) -> Column:
+def bit_mask(hashed: Column) -> Column:
+    """The bits that a hash sets in its word of a filter."""
     draws, mask = F.hash(hashed), F.lit(0)
     for bit in range(_BITS_SET):
         place = F.shiftright(draws, 6 * bit).bitwiseAND(63)
@@ -78,7 +79,7 @@ def suspected_repeats(rows: DataFrame, hashed: Column, bits_per_row: int = 16) -
     checked size is broadcast and probed in the scan. A larger one is met at its segments, salted by ``doc_id``.
     """
     n_words = max(1, rows.count() * bits_per_row // 64)
-    probes = rows.withColumns({"word": F.pmod(hashed, F.lit(n_words)), "mask": _bit_mask(hashed)})
+    probes = rows.withColumns({"word": F.pmod(hashed, F.lit(n_words)), "mask": bit_mask(hashed)})
     partials = probes.select("word", "mask").mapInArrow(_partial_filters, "segment bigint, words binary")
     owned = partials.repartition("segment").sortWithinPartitions("segment")
     twice_seen = materialize(owned.mapInArrow(_merged_segments, "segment bigint, twice array<bigint>"), "twice-seen")

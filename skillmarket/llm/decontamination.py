@@ -3,6 +3,7 @@
 Both sides keep the least k-gram hash of every run of ``window`` words (Schleimer et al., 2003). Equal runs choose
 the same k-gram, so every shared run of that length yields a common fingerprint, although only about two words in
 seven are joined. Each such seed is extended to the runs around it, which are confirmed by their SHA-256 digests.
+The search reads the texts once and never shuffles them, however large the benchmark is.
 
 Array columns are built in steps and exploded with the ``outer`` generators. That keeps the optimizer from copying
 their expressions into lambdas and inferred filters, where they would be computed again for every element.
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.llm.batches import whole_text
-from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts, sized_for_join
+from skillmarket.llm.joins import TEXT_KEY, attach, keyed_texts
+from skillmarket.llm.lookups import look_up
 from skillmarket.llm.text import ascii_lower, merged_spans
-from skillmarket.operators.relational import broadcast_if_small
-from skillmarket.sources.scratch import discard, materialize
+from skillmarket.sources.scratch import materialize, working_tables
 
 # In lower-cased text: a run of a-z, digits and characters beyond ASCII.
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
@@ -60,55 +61,50 @@ def _fingerprints(rows: DataFrame, spans: list[int], k: int, *keep: str) -> Data
     return grams.select(*keep, "pick", F.col("gram").bitwiseOR(_POSITIONS).alias("fingerprint"), position)
 
 
-def _digested_runs(rows: DataFrame, *keep: str) -> DataFrame:
-    """The ``start``, ``end`` and ``digest`` of each of ``runs`` that lies within ``words``."""
+def _digested_runs(first: Column, last: Column) -> Column:
+    """A generator of the ``start`` and ``digest`` of the runs of ``span`` in ``words`` from ``first`` to ``last``."""
 
-    def digested(run: Column) -> Column:
-        phrase = F.array_join(F.slice("words", run.start + 1, run.span), " ")
-        return F.struct(run.start, run.start + run.span, F.unhex(F.sha2(phrase, 256)))
+    def digested(start: Column) -> Column:
+        phrase = F.array_join(F.slice("words", start + 1, F.col("span")), " ")
+        return F.struct(start.alias("start"), F.unhex(F.sha2(phrase, 256)).alias("digest"))
 
-    within = F.filter("runs", lambda run: run.start + run.span <= F.size("words"))
-    return rows.select(*keep, F.inline(F.transform(within, digested)).alias("start", "end", "digest"))
-
-
-def _runs(first: Column, last: Column, span: Column) -> Column:
-    return F.transform(F.sequence(first, last), lambda start: F.struct(start.alias("start"), span.alias("span")))
+    starts = F.filter(F.sequence(first, last), lambda start: start + F.col("span") <= F.size("words"))
+    return F.inline(F.transform(starts, digested))
 
 
 def _seeds(docs: DataFrame, items: DataFrame, spans: list[int], k: int) -> DataFrame:
-    """Every text's ``n_words``, and the ``seeds`` where it shares a fingerprint with an item."""
+    """Each fingerprint that a text shares with an item, with the item's ``span`` and the text's ``n_words``.
+
+    A seed takes along the few ``words`` that it can extend over, so no text has to be fetched again. They begin at
+    ``offset``, and ``position`` counts from there. A text without seeds has a row with a null ``span``.
+    """
     per_span = (_fingerprints(items.where(F.col("span") == span), [span], k, "span") for span in spans)
     wanted = materialize(reduce(DataFrame.union, per_span).select("fingerprint", "span").distinct(), "item-prints")
-    words = keyed_texts(docs).select(*TEXT_KEY, _words("text")).withColumn("n_words", F.size("words").cast("bigint"))
-    picks = _fingerprints(words, spans, k, *TEXT_KEY, "n_words").join(sized_for_join(wanted), "fingerprint", "left")
-    is_seed = F.col("span").isNotNull()
-    seeds = F.collect_set(F.when(is_seed, F.struct("position", "span"))).alias("seeds")
-    return picks.where(is_seed | (F.coalesce("pick", F.lit(0)) == 0)).groupBy(*TEXT_KEY, "n_words").agg(seeds)
-
-
-def _confirmed_runs(docs: DataFrame, seeds: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The runs of words around the seeds that are windows of an item, with its ``item_id``."""
-
-    def runs_around(seed: Column) -> Column:
-        slack = F.least(F.greatest(seed.span - k, F.lit(0)), seed.position)
-        return _runs(seed.position - slack, seed.position, seed.span)
+    picks = _fingerprints(keyed_texts(docs).select(*TEXT_KEY, _words("text")), spans, k, *TEXT_KEY, "words")
+    slack = max(spans[-1] - k, 0)
+    offset = F.greatest(F.col("position") - slack, F.lit(0))
+    # Without lambdas these stay in the generated code of the lookup, which does not copy a text's words for each pick.
+    seed = (
+        F.size("words").cast("bigint").alias("n_words"),
+        offset.alias("offset"),
+        (F.col("position") - offset).alias("position"),
+        F.slice("words", offset + 1, slack + spans[-1]).alias("words"),
+    )
+    return look_up(picks, wanted, "fingerprint", *TEXT_KEY, *seed, always=F.coalesce("pick", F.lit(0)) == 0)
 
-    seeded = attach(docs.select("doc_id", "text"), seeds.where(F.size("seeds") > 0).drop("n_words"), "inner")
-    runs = F.array_distinct(F.flatten(F.transform("seeds", runs_around))).alias("runs")
-    candidates = _digested_runs(keyed_texts(seeded, "seeds").select(*TEXT_KEY, _words("text"), runs), *TEXT_KEY)
-    item_runs = items.withColumn("runs", _runs(F.lit(0), F.size("words") - F.col("span"), F.col("span")))
-    windows = materialize(_digested_runs(item_runs, "item_id").select("digest", "item_id").distinct(), "item-windows")
-    return candidates.join(broadcast_if_small(windows), "digest")
 
+def _confirmed_runs(seeds: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ``start`` and ``end`` of the runs around the seeds that are windows of an item, with its ``item_id``."""
+    windows = items.select("item_id", _digested_runs(F.lit(0), F.size("words") - F.col("span")))
+    windows = materialize(windows.select("digest", "item_id").distinct(), "item-windows")
+    earliest = F.greatest(F.col("position") - F.greatest(F.col("span") - k, F.lit(0)), F.lit(0))
+    runs = seeds.dropna(subset="span").select(*TEXT_KEY, "offset", "span", _digested_runs(earliest, F.col("position")))
+    start = F.col("offset") + F.col("start")
+    return look_up(runs, windows, "digest", *TEXT_KEY, start.alias("start"), (start + F.col("span")).alias("end"))
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
-    """A stored table of ``TEXT_KEY`` and the results of ``mark_contamination``, with a row for every text."""
-    items = benchmark.select("item_id", _words(whole_text())).where(F.size("words") > 0)
-    items = materialize(items.withColumn("span", F.least(F.size("words"), F.lit(window))), "items")
-    spans = sorted(items.agg(F.collect_set("span")).first()[0]) or [window]
-    seeds = materialize(_seeds(docs, items, spans, k), "seeds")
 
-    found = seeds.drop("seeds").unionByName(_confirmed_runs(docs, seeds, items, k), allowMissingColumns=True)
+def _per_text(found: DataFrame) -> DataFrame:
+    """One row per text, from rows that give its ``n_words`` or one of its confirmed runs."""
     per_text = found.groupBy(*TEXT_KEY).agg(
         F.max("n_words").alias("n_words"),
         F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end"))).alias("runs"),
@@ -117,10 +113,18 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
     ordered = per_text.withColumns({"starts": F.sort_array("runs.start"), "ends": F.sort_array("runs.end")})
     hit_spans = merged_spans(F.col("starts"), F.col("ends")).alias("hit_spans")
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    overlap = ordered.select(*TEXT_KEY, "n_words", hit_spans, "item_ids").withColumn("n_hit", n_hit)
-    stored = materialize(overlap, "overlap")
-    discard(items, seeds)
-    return stored
+    return ordered.select(*TEXT_KEY, "n_words", hit_spans, "item_ids").withColumn("n_hit", n_hit)
+
+
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
+    """A stored table of ``TEXT_KEY`` and the results of ``mark_contamination``, with a row for every text."""
+    with working_tables() as keep:
+        items = benchmark.select("item_id", _words(whole_text())).where(F.size("words") > 0)
+        items = materialize(items.withColumn("span", F.least(F.size("words"), F.lit(window))), "items")
+        spans = sorted(items.agg(F.collect_set("span")).first()[0]) or [window]
+        seeds = materialize(_seeds(docs, items, spans, k), "seeds")
+        lengths, runs = seeds.select(*TEXT_KEY, "n_words"), _confirmed_runs(seeds, items, k)
+        return keep(materialize(_per_text(lengths.unionByName(runs, allowMissingColumns=True)), "overlap"))
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5) -> DataFrame:

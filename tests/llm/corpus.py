@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -34,6 +35,11 @@ def assert_native(plans: Iterable[str]) -> None:
     assert not any(node in plan for plan in plans for node in ("EvalPython", "InPandas", "InArrow", "ExistingRDD"))
 
 
+def assert_no_text_is_shuffled(plans: Iterable[str]) -> None:
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", "\n".join(plans))
+    assert shuffles and not any(re.search(r"\btext#", columns) for columns in shuffles)
+
+
 def made_up_words(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices("abcdefghijklmnoprstuäé", k=rng.randint(3, 8))) for _ in range(count)]
 

@@ -5,11 +5,14 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
-from skillmarket.llm import queries
+import pytest
+
+from skillmarket.llm import lookups, queries
 from skillmarket.llm.decontamination import drop_contaminated, mark_contamination
 from skillmarket.llm.statements import BENCHMARK_CONTAMINATION_SQL
 from tests.llm.corpus import (
     assert_native,
+    assert_no_text_is_shuffled,
     assert_passed_through,
     documents,
     prose,
@@ -53,7 +56,10 @@ def test_the_sample_corpus_without_python(spark, corpus_dir, written_plans):
     assert_rows(report, sql_rows(BENCHMARK_CONTAMINATION_SQL, corpus_dir))
 
 
-def test_repetitive_texts_and_items_of_every_length(spark, nothing_is_small):
+@pytest.mark.parametrize("broadcast", [True, False], ids=["small benchmark", "large benchmark"])
+def test_repetitive_texts_and_items_of_every_length(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
     rng = random.Random(0)
 
     def text(words: int) -> str:
@@ -68,6 +74,20 @@ def test_repetitive_texts_and_items_of_every_length(spark, nothing_is_small):
     assert_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def test_a_passage_in_most_texts_is_salted_and_a_full_filter_loses_nothing(
+    spark, nothing_is_small, written_plans, monkeypatch
+):
+    monkeypatch.setattr(lookups, "MAX_FILTER_WORDS", 1)
+    items = [prose(seed, 30) for seed in range(20)]
+    texts = [f"{prose(100 + n, n)} {items[0] if n % 3 else ''} {prose(200 + n, 7)}" for n in range(60)] + [None] * 30
+    marked = mark_contamination(documents(spark, texts), benchmark(spark, items))
+    report = marked.select("doc_id", "n_words", "n_hit", "item_ids")
+    assert_rows(report, brute_force(dict(enumerate(texts)), dict(enumerate(items))))
+    assert len([plan for plan in written_plans if re.search(r"hashpartitioning\(key_hash.*salt#", plan)]) == 2
+    assert_native(written_plans)
+    assert_no_text_is_shuffled([plan_of(report), *written_plans])
+
+
 def test_odd_ids_and_columns(spark):
     item = prose(0, 12)
     texts, ids = [f"one two {item}", item, item, "clean", "clean", None], [None, 1, 1, 1, None, 2]
