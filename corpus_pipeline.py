@@ -12,13 +12,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillmarket.llm.bpe import TreeCodec, encode_documents
+from skillmarket.llm.bpe import encode_documents
 from skillmarket.llm.decontamination import drop_contaminated
 from skillmarket.llm.language_id import fit_language_model, keep_languages
 from skillmarket.llm.line_dedup import dedup_lines
-from skillmarket.llm.merges import Vocabulary
 from skillmarket.llm.near_dedup import drop_near_duplicates
 from skillmarket.llm.queries import RANK_FILE
+from skillmarket.llm.rank_files import read_codec
 from skillmarket.llm.tables import read_benchmark, read_corpus_table, tokenizer_file
 from skillmarket.session import build_session
 from skillmarket.sources.scratch import discard, materialize
@@ -66,7 +66,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, and say whether they decode to it. A null text has no ids."""
-    codec = TreeCodec(Vocabulary.from_rank_file(tokenizer_file(RANK_FILE)))
+    codec = read_codec(tokenizer_file(RANK_FILE))
     encoded = encode_documents(docs.select(*DOCUMENT_COLUMNS), codec, round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", lossless.alias("lossless"))

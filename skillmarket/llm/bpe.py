@@ -11,7 +11,7 @@ split pattern, so a window also stops there.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,8 @@ ROUND_TRIP = record(ENCODED, decoded=BinaryType())
 # Merging a leaf takes a step per byte of its longest piece, so longer pieces than this are halved further.
 _LONG_PIECE = 64
 
+_NEVER_ASSIGNED = "\uffff"
+
 # A leaf is None; a branch is its left tree, the offset of its seam and its right tree.
 _Tree = tuple | None
 
@@ -43,10 +45,21 @@ class TreeCodec:
     """Encodes and decodes by halving, down to leaves of at most ``leaf_size`` bytes or ids.
 
     ``pattern`` has no capturing groups and should match every character, as text between its matches is skipped.
+    It takes the characters ``unassigned`` for neither letters nor numbers, as an older Unicode version would.
     """
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, leaf_size: int = 2048):
+    def __init__(
+        self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, leaf_size: int = 2048, unassigned: Iterable = ()
+    ):
         self.vocabulary, self.pattern, self.leaf_size = vocabulary, regex.compile(pattern), leaf_size
+        self.unassigned = frozenset(unassigned)
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of ``text`` that are encoded separately."""
+        if text.isascii() or self.unassigned.isdisjoint(text):
+            return self.pattern.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if character in self.unassigned else character for character in text)
+        return [text[piece.start() : piece.end()] for piece in self.pattern.finditer(masked)]
 
     def _window(self, ids: np.ndarray, width: int, room: int) -> tuple[list[bytes], bool]:
         """Up to ``width`` tokens from the start of ``ids``, and whether they reach its end or fill ``room`` bytes."""
@@ -98,7 +111,7 @@ class TreeCodec:
         """The ids of each text, without special tokens."""
         pieces, first_pieces = [], [0]
         for text in texts:
-            pieces += self.pattern.findall(text)
+            pieces += self.split(text)
             first_pieces.append(len(pieces))
         data, piece_bounds = flat_bytes(pa.array(pieces, pa.large_string()))
         trees, leaf_bounds = self._trees(piece_bounds[first_pieces].tolist(), piece_bounds)

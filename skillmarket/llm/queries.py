@@ -7,13 +7,13 @@ The folder holds ``documents``, ``pages`` and ``benchmark`` as ``<name>.parquet`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillmarket.llm.bpe import TreeCodec, encode_documents
+from skillmarket.llm.bpe import encode_documents
 from skillmarket.llm.decontamination import mark_contamination
 from skillmarket.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
 from skillmarket.llm.language_id import fit_language_model, identify_language
 from skillmarket.llm.line_dedup import dedup_lines
-from skillmarket.llm.merges import Vocabulary
 from skillmarket.llm.near_dedup import near_duplicate_groups
+from skillmarket.llm.rank_files import read_codec
 from skillmarket.llm.secret_scan import RULES, find_secrets
 from skillmarket.llm.substring_dedup import dedup_passages
 from skillmarket.llm.tables import read_benchmark, read_corpus_table, tokenizer_file
@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
-    codec = TreeCodec(Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir)))
+    codec = read_codec(tokenizer_file(RANK_FILE, tokenizer_dir))
     encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), codec, round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from skillmarket.llm import queries
 from skillmarket.llm.bpe import ID_TYPE, SPLIT_PATTERN, TreeCodec, decode_documents, encode_documents
 from skillmarket.llm.merges import Vocabulary
+from skillmarket.llm.rank_files import read_codec
 from skillmarket.llm.tables import tokenizer_file
 from tests.llm.corpus import assert_passed_through, documents, prose, stored_texts, with_clashing_columns
 from tests.support import assert_rows
@@ -51,6 +52,13 @@ def test_joining_is_associative_and_equals_encoding_at_once(vocabulary, parts):
     assert codec.join(a, codec.join(b, c, *unbounded), *unbounded).tolist() == whole
 
 
+def test_characters_of_any_unicode_version_split_as_in_tiktoken(expected_ids):
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s ".join(characters[at : at + 1000]) for at in range(0, len(characters), 1000)]
+    encoded = read_codec(tokenizer_file(queries.RANK_FILE)).encode(texts)
+    assert [at for at, text in enumerate(texts) if encoded[at].tolist() != expected_ids(text)] == []
+
+
 def test_a_token_that_merging_cannot_reach_is_refused():
     with pytest.raises(ValueError, match="cannot produce"):
         Vocabulary({bytes([value]): value for value in range(256)} | {b"abc": 256})
