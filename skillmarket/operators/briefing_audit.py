@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skillmarket.defaults import SKILLS
 from skillmarket.functions.matching import WORD_CHARACTER, WORD_CHARACTER_BEHIND
 from skillmarket.functions.skill_lists import or_no_skills, skill_set
+from skillmarket.functions.stats import percent
 from skillmarket.operators.briefings import GAP_LISTS, SECTIONS
 from skillmarket.operators.tagging import Vocabulary, find_terms
 
@@ -25,6 +26,7 @@ FINDINGS = {
     "unsupported_figure": "unsupported_figures",
 }
 
+_SECONDS_PER_DAY = 86_400
 _CALLS_MISSING = f"(?<!{WORD_CHARACTER_BEHIND})(?:lacks|missing)(?!{WORD_CHARACTER})"
 _FIGURE = rf"(?<!{WORD_CHARACTER_BEHIND})(?<![0-9][.,])[0-9]++(?:[.,][0-9]++)*+(?!{WORD_CHARACTER})"
 
@@ -75,6 +77,24 @@ def briefing_findings(
     return findings.dropna().distinct()
 
 
+def daily_findings(briefings: DataFrame, findings: DataFrame) -> DataFrame:
+    """Per UTC ``day`` of stored calls, the ``answers`` with each kind of ``briefing_findings``, and those with any."""
+    kinds = findings.groupBy("briefing_id").agg(F.collect_set("finding").alias("kinds"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("answered_at") / _SECONDS_PER_DAY).cast("int"))
+    calls = briefings.select("briefing_id", day.alias("day"), F.isnotnull("answer").alias("answered"))
+    return (
+        calls.join(kinds, "briefing_id", "left")
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("answered").alias("answers"),
+            *[F.count_if(F.array_contains("kinds", kind)).alias(kind) for kind in FINDINGS],
+            F.count("kinds").alias("flagged"),
+        )
+        .withColumn("flagged_pct", percent("flagged", "answers"))
+    )
+
+
 def audit_briefings(briefings: DataFrame, vocabulary: Vocabulary = SKILLS) -> DataFrame:
     """Add to each company's ``briefing`` the lists of ``FINDINGS`` and its ``missing_sections``.
 

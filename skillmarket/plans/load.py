@@ -37,7 +37,7 @@ class LoadStopped(RuntimeError):
 
 
 class BrokenWarehouse(RuntimeError):
-    """The tables break a unique, not-null or foreign-key rule."""
+    """The tables break a unique, not-null or foreign-key rule, or differ from those they were copied from."""
 
 
 class LoadSummary(NamedTuple):

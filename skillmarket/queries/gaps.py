@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from skillmarket.models.writers import configured_model, placeholder_model
 from skillmarket.operators import briefings, gaps, peers
-from skillmarket.operators.briefing_audit import FINDINGS, audit_briefings
+from skillmarket.operators.briefing_audit import FINDINGS, audit_briefings, briefing_findings, daily_findings
 from skillmarket.plans.briefings import audit_stored_briefings, brief_company, run_briefings
 from skillmarket.queries.common import flat, output_folder, read_taxonomy
 from skillmarket.schemas import BOOLEAN, INT, STRING, TABLES, record
@@ -133,6 +133,12 @@ def briefing_audit(spark: SparkSession, data_dir: str, output: str | None = None
     return audit_stored_briefings(stored, read_taxonomy(spark, data_dir), output_folder(spark, output)).findings
 
 
+def briefing_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many stored answers went beyond their prompts, which shows what a new model or prompt changed."""
+    stored = read_text_table(spark, data_dir, "stored_briefings")
+    return daily_findings(stored, briefing_findings(stored, read_taxonomy(spark, data_dir)))
+
+
 def briefing_narratives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every eligible company's four-section briefing, with the statements that go beyond its gap flagged.
 

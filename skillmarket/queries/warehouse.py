@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skillmarket.operators import job_views, loading
 from skillmarket.operators.cleaning import clean_postings
-from skillmarket.plans import load, publish, repair, sync
+from skillmarket.plans import compact, load, publish, repair, sync
 from skillmarket.plans.refresh import run_file_stages, run_refresh
 from skillmarket.queries.common import flat, output_folder, postings_to_tag, read_feed, read_vocabulary, working_copy
-from skillmarket.schemas import BIGINT, JOB_KEY, record
+from skillmarket.schemas import BIGINT, JOB_KEY, STRING, record
 from skillmarket.sources import warehouse as storage
 from skillmarket.sources.jdbc import Database, embedded_database, read_jdbc
 from skillmarket.sources.scratch import materialize, scratch_folder
@@ -142,6 +142,15 @@ def repair_warehouse(spark: SparkSession, data_dir: str, output: str | None = No
     return flat(job_views.with_skills(jobs.join(merged, "job_id", "left").fillna({"merged_jobs": 0}), job_skills))
 
 
+def compact_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_bytes: int = compact.FILE_BYTES
+) -> DataFrame:
+    """Rewrite the tables as few large files sorted by key, and return each table's rows and its files."""
+    tables = compact.compact_warehouse(spark, data_dir, output_folder(spark, output), file_bytes)
+    schema = record(table_name=STRING, row_count=BIGINT, files_before=BIGINT, files_after=BIGINT)
+    return small_table(spark, tables, schema)
+
+
 def _through_database(spark: SparkSession, data_dir: str, database: Database | None, times: int) -> storage.Warehouse:
     """The tables as the database holds them after they were published so many times."""
     stored, folder = storage.open_warehouse(spark, data_dir), scratch_folder(spark, "read-back")
