@@ -7,7 +7,6 @@ article's own. One linear scan finds the run of tokens with the highest sum.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -86,13 +85,15 @@ def fit_content_model(labelled: DataFrame) -> dict[tuple, float]:
     schema = to_arrow_schema(_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, total = Counter(), Counter()
+        seen, content, total = Counter(), Counter(), Counter()
         for page in (page for b in batches for rows in slices(b["html"]) for page in b[rows].to_pylist()):
             tokens, sizes, zones = read_page(page["html"])
-            for view in (zones, repeat(UNMARKED)):
-                for token, size, feature in zip(tokens, sizes, _features(tokens, view)):
-                    total[feature] += size
-                    content[feature] += size * (page["start"] <= token.offset < page["end"])
+            for token, size, feature in zip(tokens, sizes, _features(tokens, zones)):
+                seen[feature, page["start"] <= token.offset < page["end"]] += size
+        for (feature, in_article), n in seen.items():
+            for view in (feature, feature._replace(zone=UNMARKED)):
+                total[view] += n
+                content[view] += n * in_article
         rows = [feature._asdict() | {"content": content[feature], "total": n} for feature, n in total.items()]
         yield pa.RecordBatch.from_pylist(rows, schema)
 

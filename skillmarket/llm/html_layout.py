@@ -30,8 +30,12 @@ class _Element(NamedTuple):
     words: int
 
 
+def _is_plain(token: Token) -> bool:
+    return not token.context.link and token.context.block != "h1"
+
+
 def _plain_words(tokens: list[Token]) -> list[int]:
-    return [0 if t.context.link or t.context.block == "h1" else len(t.text.split()) for t in tokens]
+    return [len(token.text.split()) if _is_plain(token) else 0 for token in tokens]
 
 
 def _headline(tokens: list[Token]) -> int | None:
@@ -76,8 +80,8 @@ def _container(tokens: list[Token], words: list[int]) -> range:
     return range(len(tokens))
 
 
-def _zones(tokens: list[Token]) -> list[str]:
-    words = [0 if token.context.furniture else count for token, count in zip(tokens, _plain_words(tokens))]
+def _zones(tokens: list[Token], sizes: list[int]) -> list[str]:
+    words = [size if not t.tag and not t.context.furniture and _is_plain(t) else 0 for t, size in zip(tokens, sizes)]
     container, by_mark = _container(tokens, words), [0] * (ARTICLE + 1)
     for at in container:
         by_mark[tokens[at].context.mark] += words[at]
@@ -95,4 +99,4 @@ def read_page(html: str) -> Page:
     for token in tokens:
         hidden, in_furniture = in_furniture and token.context.furniture, token.context.furniture
         sizes.append(0 if hidden else 1 if token.tag else len(token.text.split()))
-    return Page(tokens, sizes, _zones(tokens))
+    return Page(tokens, sizes, _zones(tokens, sizes))

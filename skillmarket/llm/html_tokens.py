@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAY_HINT = re.compile("class|id|role|hidden|style")
 
 NO_MARK, MAIN, ARTICLE = range(3)
 
@@ -59,7 +60,9 @@ class Token(NamedTuple):
 
 def _hints(attributes: str) -> tuple[bool, bool]:
     """Whether a start tag's attributes declare furniture or hide the element, and whether they declare main content."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if not _MAY_HINT.search(lowered := attributes.lower()):
+        return False, False
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(lowered)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     parts = [re.split(r"[^a-z]+", label) for label in labels]
     words = {word for label in parts if label[0] not in _LAYOUT_WORDS for word in label}
