@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ PLAUSIBLE_SALARY = (10_000.0, 300_000.0)
 # The ridge penalty on a token's effect, in jobs: a token seen this often keeps half of its effect.
 SHRINKAGE_JOBS = 1.0
 
-# Every token is hashed to a weight of the salary model, which has this many per token so that few share one.
+# Every token is hashed to a slot for a weight of the salary model. There are this many per token, so few share one.
 WEIGHTS_PER_TOKEN = 32
 
 
@@ -66,13 +66,29 @@ def estimate_salary(warehouse: Warehouse) -> DataFrame:
     label = F.when(stated, F.col("salary_min").cast("double"))
     jobs = with_skills(warehouse.jobs, warehouse.job_skills)
     examples = in_folds(jobs, job_tokens("location", "category", skills=True), label)
-    known = examples.where(F.col("label").isNotNull()).select(F.explode("tokens")).distinct().count()
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WEIGHTS_PER_TOKEN * (known + 1))
-    regress = partial(_regress_salary, hashing.transform(examples))
+    regress = partial(_regress_salary, _with_features(examples))
     estimates = concurrently(warehouse.spark, *(partial(regress, fold) for fold in FOLDS))
     return materialize(reduce(DataFrame.union, estimates).toDF("job_id", "stated_salary", "estimated_salary"), "scores")
 
 
+def _with_features(examples: DataFrame) -> DataFrame:
+    """``examples`` with their hashed tokens as ``features``, without the slots that no labelled job fills.
+
+    Such slots would keep a weight of 0, yet be broadcast and collected in every step of the solver.
+    """
+    labelled = F.col("label").isNotNull()
+    known = examples.where(labelled).select(F.explode("tokens")).distinct().count()
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WEIGHTS_PER_TOKEN * (known + 1))
+    hashed = hashing.transform(examples)
+    if not known:
+        return hashed
+    vector = F.unwrap_udt(F.col("features"))
+    slots = F.zip_with(vector["indices"].cast("array<string>"), vector["values"].cast("array<int>"), F.array_repeat)
+    slotted = hashed.withColumn("slots", F.flatten(slots)).drop("features")
+    filled = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=known).fit(slotted.where(labelled))
+    return filled.transform(slotted)
+
+
 def _regress_salary(vectors: DataFrame, fold: int) -> DataFrame:
     """Ridge regression on the logarithm, since seniority and place scale pay rather than add to it."""
     training = vectors.where(F.col("label").isNotNull() & (F.col("fold") != fold)).withColumn("label", F.log("label"))

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from skillmarket.defaults import SKILLS
@@ -87,6 +88,28 @@ def test_salaries_are_learned_from_other_plausible_statements_only(spark):
     assert rows_of(estimates) == [(0, 40_000, 90_000), (1, 90_000, 40_000), (2, None, 60_000), (3, None, 60_000)]
 
 
+def test_the_salary_solver_carries_no_more_weights_than_labelled_tokens(spark, monkeypatch):
+    sizes, fit = [], LinearRegression.fit
+
+    def watched(estimator, jobs):
+        model = fit(estimator, jobs)
+        sizes.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(LinearRegression, "fit", watched)
+    labelled = [{"title": f"t{n % 50}", "salary_min": Decimal(30_000 + n % 50 * 1000)} for n in range(200)]
+    unlabelled = [{"title": f"u{n}"} for n in range(100)]
+    estimates = job_attributes.estimate_salary(with_jobs(spark, *labelled, *unlabelled))
+    assert len(sizes) == 5 and all(45 <= size <= 50 for size in sizes)
+    assert estimates.where(F.isnotnull("estimated_salary")).count() == 300
+
+
+def test_salaries_are_learned_from_jobs_without_a_token(spark):
+    jobs = [{"title": "", "salary_min": Decimal(amount)} for amount in (40_000, 90_000)]
+    estimates = job_attributes.estimate_salary(with_jobs(spark, *jobs, {}))
+    assert rows_of(estimates) == [(0, 40_000, 90_000), (1, 90_000, 40_000), (2, None, 60_000)]
+
+
 def test_suggested_skills_beat_the_overall_favourites(sample):
     suggestions = job_attributes.predict_hidden_skills(sample)
     detected, suggested = defaultdict(set), defaultdict(dict)
