@@ -1,14 +1,13 @@
 """The themes of posting texts, which describe demand where the vocabulary and the category say nothing."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmarket.functions.stats import percent, total
 from skillmarket.functions.text import words
 from skillmarket.functions.values import is_unknown_category
+from skillmarket.models.lda import BatchedLDA
 from skillmarket.models.stop_words import is_content_word
 from skillmarket.schemas import INT, STRING, record
 from skillmarket.sources.scratch import materialize
@@ -28,8 +27,8 @@ def description_topics(
 ) -> DataFrame:
     """One row per ``topic`` of a latent Dirichlet allocation, with its ``top_words``.
 
-    Each of the ``passes`` learns from every text, and from every content word whose share of the texts lies in
-    ``text_share_range``.
+    Each of the ``passes`` draws as many texts as there are, with replacement, and learns from every content word whose
+    share of the texts lies in ``text_share_range``.
 
     Every distinct description is assigned to its strongest topic. ``texts``, ``postings`` and ``pct`` of
     all postings with a description say how common the topic is; ``unknown_category_postings`` and
@@ -51,15 +50,10 @@ def description_topics(
     labels, assigned = [], texts.withColumn("topic", F.lit(None).cast("int"))
     if known_words:
         vectors = CountVectorizerModel.from_vocabulary(known_words, "words", "features").transform(texts)
-        model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
-        for topic, indices, _ in model.describeTopics(top_words).collect():
+        model = BatchedLDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+        for topic, indices in enumerate(model.top_words(top_words)):
             labels.append((topic, ", ".join(known_words[index] for index in indices)))
-        strongest = F.array_max("weights")
-        assigned = (
-            model.transform(vectors)
-            .withColumn("weights", vector_to_array(F.col("topicDistribution")))
-            .withColumn("topic", F.when(strongest > 0, F.array_position("weights", strongest) - 1).cast("int"))
-        )
+        assigned = vectors.withColumn("topic", model.strongest_topic("features"))
     sizes = assigned.groupBy("topic").agg(
         F.count("*").alias("texts"),
         F.sum("postings").alias("postings"),
@@ -77,5 +71,6 @@ def _telling_words(texts: DataFrame, fewest: float, most: float) -> list[str]:
     Their number does not grow with the corpus: it is below the words of a mean text divided by the least share.
     """
     counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(max(fewest, 2), most) & is_content_word("word"))
+    # Joined by AND, the test of the word would be pushed below the count and run for each of its occurrences.
+    telling = counts.where(F.when(F.col("count").between(max(fewest, 2), most), is_content_word("word")))
     return sorted(row.word for row in telling.collect())
